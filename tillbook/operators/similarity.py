@@ -1,0 +1,205 @@
+"""Exact similarity joins that never compare all pairs: by shared words, and by edit distance."""
+
+import math
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.operators.dedup import keep_first
+from tillbook.operators.joins import lookup
+
+# Sets of up to this many words are matched through their subsets: 37 at a threshold of 0.65.
+SHORT_SET = 8
+
+# Texts are cut into this many segments to find those within two edits. More segments mean
+# fewer false candidates and more signatures per text.
+SEGMENTS = 6
+MAX_EDITS = 2
+
+
+def _jaccard_at_least(pairs: DataFrame, shared: Column, total: Column, t: Fraction) -> DataFrame:
+    """Add ``similarity`` from the overlap and the summed sizes, testing it in whole numbers."""
+    either = total - shared
+    similar = pairs.where(shared.cast("long") * t.denominator >= either.cast("long") * t.numerator)
+    return similar.withColumn("similarity", shared / either)
+
+
+def _with_subsets(sets: DataFrame, t: Fraction) -> DataFrame:
+    """One row per subset of a short set that is large enough to be the overlap of a match."""
+    masks = [
+        [mask for mask in range(1 << size) if mask.bit_count() >= t * size]
+        for size in range(1, SHORT_SET + 1)
+    ]
+    masks_by_size = F.from_json(F.lit(str(masks)), "array<array<int>>")
+    chosen = [F.when(F.getbit("_mask", F.lit(i)) == 1, F.get("words", i)) for i in range(SHORT_SET)]
+    return (
+        sets.where(F.size("words").between(1, SHORT_SET))
+        .withColumn("_mask", F.explode(F.get(masks_by_size, F.size("words") - 1)))
+        .withColumn("_subset", F.concat_ws(" ", *chosen))
+    )
+
+
+def _short_matches(
+    queries: DataFrame, targets: DataFrame, variant: Sequence[str], label: str, t: Fraction
+) -> DataFrame:
+    """Match short sets by joining on the overlap itself.
+
+    Of all targets that contain a given subset, the smallest is the most similar to any query that
+    overlaps them in just that subset. Keeping only that one means that no pairs are listed, even
+    when thousands of names differ by a single word.
+    """
+    offered = _with_subsets(targets, t).select(
+        "_subset", *variant, label, F.size("words").alias("_size")
+    )
+    smallest = keep_first(offered, ["_subset", *variant], "_size", label)
+    pairs = lookup(_with_subsets(queries, t), smallest, ["_subset"], "inner")
+    return _jaccard_at_least(pairs, F.bit_count("_mask"), F.size("words") + F.col("_size"), t)
+
+
+def _size_class(size: Column) -> Column:
+    """Sizes in steps of 9%, so that a set of any size has few classes of possible partners."""
+    return F.floor(F.log2(size) * 8)
+
+
+def _prefix_keys(sets: DataFrame, t: Fraction) -> DataFrame:
+    """The rarest words of each set, each with the partner sizes that it can be the first link to.
+
+    When the first shared word stands at some position, only the words from there on can overlap,
+    and that bounds how large a similar partner can be.
+    """
+    tokens = sets.select(
+        "is_query", "set_id", F.size("words").alias("size"), F.explode("words").alias("word")
+    )
+    pair_count = F.count_if("is_query").cast("double") * F.count_if(~F.col("is_query"))
+    rarity = tokens.groupBy("word").agg(pair_count.alias("pair_count"))
+    rarest_first = Window.partitionBy("is_query", "set_id").orderBy("pair_count", "word")
+
+    size = F.col("size").cast("long")
+    room = size - F.row_number().over(rarest_first) + 1
+    least = F.when(size <= SHORT_SET, SHORT_SET + 1).otherwise(
+        F.ceil(size * t.numerator / t.denominator)
+    )
+    most = F.floor(room * (t.numerator + t.denominator) / t.numerator) - size
+    classes = F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))
+    return (
+        lookup(tokens, rarity, ["word"], "inner")
+        .withColumns({"least": least, "most": most, "own_class": _size_class(size)})
+        .where((F.col("pair_count") > 0) & (F.col("least") <= F.col("most")))
+        .select("is_query", "set_id", "word", "own_class", F.explode(classes).alias("other_class"))
+    )
+
+
+def _long_matches(queries: DataFrame, targets: DataFrame, t: Fraction) -> DataFrame:
+    """Match the pairs in which either set is long, by prefix and position filtering.
+
+    After Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008.
+    """
+
+    def identified(sets: DataFrame) -> DataFrame:
+        eligible = sets.where(F.size("words") >= math.ceil(t * (SHORT_SET + 1)))
+        return eligible.withColumn("set_id", F.unhex(F.md5(F.array_join("words", " "))))
+
+    queries, targets = identified(queries), identified(targets)
+    distinct_targets = targets.select("words", "set_id").distinct()
+    keys = _prefix_keys(
+        queries.withColumn("is_query", F.lit(True)).unionByName(
+            distinct_targets.withColumn("is_query", F.lit(False))
+        ),
+        t,
+    )
+    seen_from_target = {"own_class": "other_class", "other_class": "own_class", "set_id": "target"}
+    target_keys = keys.where(~F.col("is_query")).select(
+        "word", *(F.col(name).alias(other) for name, other in seen_from_target.items())
+    )
+    candidates = keys.where("is_query").join(target_keys, ["word", "own_class", "other_class"])
+    pairs = lookup(candidates.select("set_id", "target").distinct(), queries, ["set_id"], "inner")
+    partners = targets.withColumnsRenamed({"set_id": "target", "words": "_other"})
+    shared = F.size(F.array_intersect("words", "_other"))
+    return _jaccard_at_least(
+        lookup(pairs, partners, ["target"], "inner"), shared, F.size("words") + F.size("_other"), t
+    )
+
+
+def most_similar(
+    queries: DataFrame, targets: DataFrame, variant: Sequence[str], label: str, threshold: float
+) -> DataFrame:
+    """For each distinct word set of ``queries``, the most similar target of every ``variant``.
+
+    Both sides hold their sorted, distinct words in ``words``. Similarity is the number of shared
+    words over the number in either set, and must reach ``threshold``. Ties go to the lowest
+    ``label``. No match is missed. Returns ``words``, the variant, the label and ``similarity``.
+
+    Both inputs are read several times: materialize them if they are costly.
+    """
+    t = Fraction(str(threshold))
+    if not 0 < t <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    asked = queries.select("words").distinct()
+    offered = keep_first(targets.select("words", *variant, label), ["words", *variant], label)
+    columns = ["words", *variant, label, "similarity"]
+    short = _short_matches(asked, offered, variant, label, t).select(columns)
+    long = _long_matches(asked, offered, t).select(columns)
+    return keep_first(short.unionByName(long), ["words", *variant], F.desc("similarity"), label)
+
+
+def _edit_patterns() -> list[tuple[int, int, int, int]]:
+    """Every way for two edits to fall: the two segments hit, and how much each of them grew.
+
+    Two edits in one segment count as hitting it and its neighbour. Between neighbours nothing is
+    left to shift, so only their joint growth matters.
+    """
+    patterns = []
+    for first, second in combinations(range(SEGMENTS), 2):
+        if second == first + 1:
+            growths = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
+        else:
+            growths = list(product((-1, 0, 1), repeat=2))
+        patterns += [(first, second, *growth) for growth in growths]
+    return patterns
+
+
+def _edit_signatures(texts: DataFrame, patterns: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Hash what each pattern leaves untouched of each text, along with its length before."""
+    text = F.col("text")
+    first, second, first_growth, second_growth = (F.col("pattern")[i] for i in range(4))
+    length = F.length(text) - first_growth - second_growth
+
+    def start_of(segment: Column) -> Column:
+        return F.floor(segment * length.cast("long") / SEGMENTS).cast("int")
+
+    head = F.left(text, start_of(first))
+    middle_start = start_of(first + 1)
+    middle = F.substr(text, middle_start + first_growth + 1, start_of(second) - middle_start)
+    tail = F.right(text, length - start_of(second + 1))
+    listed = F.from_json(F.lit(str([list(pattern) for pattern in patterns])), "array<array<int>>")
+    return texts.withColumn("pattern", F.explode(listed)).select(
+        F.xxhash64(length, first, second, head, middle, tail).alias("signature"),
+        F.xxhash64(text).alias("text_id"),
+    )
+
+
+def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All pairs of distinct values of ``text`` that are one or two edits apart.
+
+    Two edits leave all but two segments of a text intact, so candidates are texts that agree on
+    everything outside two segments. Only hashes are shuffled to find them; the distance is then
+    computed in full. Returns ``left_text``, ``right_text`` and ``edit_distance``.
+    """
+    left, right = (side.select("text").dropna().distinct() for side in (left, right))
+    patterns = _edit_patterns()
+    unedited = [pattern for pattern in patterns if pattern[2:] == (0, 0)]
+    pairs = (
+        _edit_signatures(left, patterns)
+        .withColumnRenamed("text_id", "left_id")
+        .join(_edit_signatures(right, unedited).withColumnRenamed("text_id", "right_id"), "signature")
+        .select("left_id", "right_id")
+        .distinct()
+    )
+    for name, side in (("left", left), ("right", right)):
+        texts = side.select(F.xxhash64("text").alias(f"{name}_id"), F.col("text").alias(f"{name}_text"))
+        pairs = lookup(pairs, texts, [f"{name}_id"], "inner")
+    distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("edit_distance")
+    return pairs.select("left_text", "right_text", distance).where(F.col("edit_distance") > 0)
