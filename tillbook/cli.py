@@ -1,0 +1,200 @@
+"""The command line: ``python -m tillbook <command>``, or ``spark-submit tillbook/__main__.py``."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.functions.price_rules import PricingPolicy
+from tillbook.jobs import clean_lines, offers, orders, repricing, sales_batch, staging, warehouse
+from tillbook.operators.offers import weekly_intake
+from tillbook.plans import demand, geography, inputs, loads, matching, pricing, quality, sales
+from tillbook.plans import warehouse as star
+from tillbook.session import get_session
+from tillbook.sources.csv import write_csv
+from tillbook.sources.parquet import LoadMode, read_verified, write_table
+from tillbook.streaming import pricing as live_pricing
+from tillbook.streaming import sales as live_sales
+from tillbook.streaming import warehouse as live_warehouse
+from tillbook.streaming.runner import Pace
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+STREAMS = {
+    "orders-enriched": live_sales.keep_orders_enriched,
+    "items-clean": live_sales.keep_items_clean,
+    "low-margin-alerts": live_sales.keep_low_margin_alerts,
+    "aov-by-city": live_sales.keep_aov_by_city,
+    "current-orders": live_warehouse.keep_current_orders,
+    "address-history": live_warehouse.keep_address_history,
+    "price-war-reviews": live_pricing.keep_price_war_reviews,
+    "recommendations": live_pricing.keep_recommendations,
+}
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the ``plans`` modules, by name."""
+    return {
+        name: function
+        for module in (sales, geography, quality, loads, star, pricing, matching, demand)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _policy(args: argparse.Namespace) -> PricingPolicy:
+    return PricingPolicy(**{field.name: getattr(args, field.name) for field in fields(PricingPolicy)})
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query, and show or save its result."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.csv:
+        write_csv(result, args.csv)
+    elif args.parquet:
+        write_table(result, args.parquet)
+    else:
+        result.show(truncate=False)
+
+
+def _sales_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn the two CSV exports into six CSV result tables."""
+    directory = inputs.postal_directory(spark, args.places)
+    sales_batch.run_sales_batch(spark, args.input, args.output, directory).control_totals().show()
+
+
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a landed table into staging, divided by month."""
+    staging.load_staging(read_verified(spark, args.data, args.table), args.output, args.mode)
+
+
+def _load_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the orders changed since the last run."""
+    orders.load_changed_orders(read_verified(spark, args.data, "shop_orders"), args.store, args.run_no)
+
+
+def _refresh_margins(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a load of orders and lines into the stored monthly margin report."""
+    load = [read_verified(spark, args.data, name) for name in ("sales_order", "sales_order_item")]
+    clean_lines.refresh_monthly_margin(*load, args.store)
+
+
+def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the operational extracts and store the star schema."""
+    job = warehouse.merge_warehouse if args.merge else warehouse.load_warehouse
+    stored = job(spark, args.source, args.warehouse, inputs.postal_directory(spark, args.places))
+    warehouse.summarize(stored).show(truncate=False)
+
+
+def _load_offers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add delivered competitor prices to the offer history."""
+    store = offers.load_offers(spark, args.input, args.store)
+    intake = weekly_intake(store.read(offers.HISTORY), store.read(offers.QUARANTINE))
+    intake.orderBy(intake.week_start.desc(), "competitor").show()
+
+
+def _reprice(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a pricing cycle, and store its decisions, queues and alerts."""
+    decisions = pricing.repricing_run(spark, args.data, args.output, args.cycle_date, _policy(args))
+    decisions.groupBy("decision").count().show()
+
+
+def _apply_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a cycle's automatic decisions to the stored price list."""
+    if args.start_from:
+        repricing.store_price_list(read_verified(spark, args.start_from, "price_list"), args.store)
+    path = repricing.cycle_path(args.cycles, "recommendations", args.cycle_date)
+    store = repricing.apply_cycle(spark.read.parquet(path), args.store, args.cycle_date)
+    store.read(repricing.PRICE_CHANGES, [args.cycle_date]).show(truncate=False)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a stored table current as files arrive."""
+    job = STREAMS[args.name]
+    standing = {
+        "directory": partial(inputs.postal_directory, spark, args.data),
+        "orders": partial(spark.read.parquet, f"{args.data}/orders_enriched"),
+        "price_list": partial(read_verified, spark, args.data, "price_list"),
+    }
+    needed = standing.keys() & inspect.signature(job).parameters.keys()
+    if needed and not args.data:
+        raise SystemExit(f"{args.name} needs --data")
+    tables = {name: standing[name]() for name in needed}
+    pace = Pace(args.interval, args.files_per_batch)
+    job(spark, args.inbox, args.store, pace=pace, **tables).awaitTermination()
+
+
+def _add_policy_options(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("pricing policy")
+    for field in fields(PricingPolicy):
+        option = f"--{field.name.replace('_', '-')}"
+        kind = {"nargs": "*"} if isinstance(field.default, tuple) else {"type": field.type}
+        group.add_argument(option, default=field.default, help="default: %(default)s", **kind)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets ``run`` to the function that carries it out."""
+    parser = argparse.ArgumentParser(prog="tillbook", description="Retail analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Command, **folders: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        for folder, meaning in folders.items():
+            sub.add_argument(f"--{folder}", required=True, metavar="DIR", help=meaning)
+        return sub
+
+    landed = "landed tables, each as <table>.parquet"
+    places = "holds gazetteer.parquet and geocoder_replies.parquet"
+    kept = "the tables that the job keeps"
+
+    sub = command("query", _query, data=landed)
+    sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    target = sub.add_mutually_exclusive_group()
+    target.add_argument("--csv", metavar="DIR", help="replace this folder with the result")
+    target.add_argument("--parquet", metavar="DIR", help="replace this folder with the result")
+
+    exports = "holds sales_order.csv and sales_order_item.csv"
+    command("sales-batch", _sales_batch, input=exports, places=places, output="for the six tables")
+
+    sub = command("stage", _stage, data=landed, output="the staging table")
+    sub.add_argument("table")
+    sub.add_argument("--mode", type=LoadMode, choices=list(LoadMode), default=LoadMode.REPLACE)
+
+    sub = command("load-orders", _load_orders, data=landed, store=kept)
+    sub.add_argument("--run-no", type=int, required=True, help="recorded with the rows taken")
+
+    command("refresh-margins", _refresh_margins, data=landed, store=kept)
+
+    sub = command("load-warehouse", _load_warehouse, source=landed, places=places, warehouse=kept)
+    sub.add_argument("--merge", action="store_true", help="the source holds only new rows")
+
+    command("load-offers", _load_offers, input="delivered CSV files", store=kept)
+
+    sub = command("reprice", _reprice, data=landed, output="for the tables of all cycles")
+    sub.add_argument("--cycle-date", type=date.fromisoformat, required=True)
+    _add_policy_options(sub)
+
+    sub = command("apply-prices", _apply_prices, cycles="the output of reprice", store=kept)
+    sub.add_argument("--cycle-date", type=date.fromisoformat, required=True)
+    sub.add_argument("--start-from", metavar="DIR", help="fills an empty store from its price_list")
+
+    sub = command("stream", _stream, inbox="Parquet files arrive in <inbox>/<table>", store=kept)
+    sub.add_argument("name", choices=STREAMS, metavar="name", help="%(choices)s")
+    sub.add_argument("--data", metavar="DIR", help="the standing tables that the job looks up")
+    sub.add_argument("--interval", help='keep running, with a batch every so often: "5 minutes"')
+    sub.add_argument("--files-per-batch", type=int)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    args.run(get_session(), args)

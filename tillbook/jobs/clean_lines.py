@@ -4,16 +4,15 @@ A line may arrive long before or after its order, and any row may be sent again.
 by month, so those still waiting for their order lie together under the null month.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, margins
-from tillbook.operators.joins import having_key, lacking_key, lookup
+from tillbook.operators.dedup import keep_first
+from tillbook.operators.joins import having_key, history_of, lacking_key, lookup
 from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft, partitions_of, updating
 
 ITEMS_CLEAN = "items_clean"
@@ -23,68 +22,87 @@ _ORDER_TERMS = "order_terms"
 _LINE_KEYS = "line_keys"
 _ORDER_KEY = "pk_sales_order"
 _LINE_KEY = "pk_sales_order_item"
+_TERMS = ["row_no", _ORDER_KEY, "currency", "currency_rate", "created_at"]
 
 
 def _first_so_far(draft: Draft, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` that come before every stored row of their key, which usually means: new keys."""
-    if table in draft:
-        stored = having_key(draft.read(table), rows, [key])
-        earliest = stored.groupBy(key).agg(F.min("row_no").alias("_stored"))
-        compared = lookup(rows, earliest, [key], null_safe=True)
-        is_first = F.isnull("_stored") | (F.col("row_no") < F.col("_stored"))
-        rows = compared.where(is_first).drop("_stored")
-    return materialize(rows, table)
+    """Each key's first raw row, unless an earlier one is stored.
 
+    These are nearly always new keys. The rest have ``displaces`` set: they were delivered after a
+    row that follows them in the export.
+    """
+    firsts = keep_first(rows, [key], "row_no")
+    if table not in draft:
+        return draft.materialize(firsts.withColumn("displaces", F.lit(False)), table)
+    stored = history_of(draft.read(table), rows, key).groupBy(key).agg(F.min("row_no").alias("was"))
+    winners = (
+        lookup(firsts, stored, [key], null_safe=True)
+        .where(F.isnull("was") | (F.col("row_no") < F.col("was")))
+        .select(*firsts.columns, F.isnotnull("was").alias("displaces"))
+    )
+    return draft.materialize(winners, table)
+
+
+def _take_orders(draft: Draft, raw_orders: DataFrame) -> DataFrame:
+    orders = _first_so_far(draft, _ORDER_TERMS, raw_orders.select(_TERMS), _ORDER_KEY)
+    draft.append(_ORDER_TERMS, cleaning.type_orders(orders.select(_TERMS)))
+    return orders
 
-def _price(draft: Draft, lines: DataFrame) -> DataFrame:
-    """Price typed lines, reading only their own orders out of all that are stored."""
-    wanted = lines.select(F.col("fk_sales_order").alias(_ORDER_KEY))
-    orders = cleaning.first_orders(having_key(draft.read(_ORDER_TERMS), wanted, [_ORDER_KEY]))
-    return cleaning.price_lines(lines, orders)
 
+def _outdated_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored lines that the new ``orders`` price differently or the new ``lines`` displace.
 
-def _store_lines(draft: Draft, lines: DataFrame, replacing: Sequence[str | None] = ()) -> None:
-    draft.append(ITEMS_CLEAN, lines.hint("rebalance", "month"), "month", replacing)
+    Unless something is displaced, only the lines waiting under the null month need to be read.
+    """
+    arrived = orders.select(F.col(_ORDER_KEY).alias("fk_sales_order"))
+    if orders.select("displaces").union(lines.select("displaces")).where("displaces").isEmpty():
+        return lookup(draft.read(ITEMS_CLEAN, [None]), arrived, ["fk_sales_order"], "left_semi")
+    stored = draft.read(ITEMS_CLEAN)
+    repriced = lookup(stored, arrived, ["fk_sales_order"], "left_semi")
+    return repriced.unionByName(having_key(stored, lines.where("displaces"), [_LINE_KEY]))
 
 
-def merge_clean_lines(draft: Draft, raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    """Take in raw orders and lines, and return a ``month`` for every line that came or went.
+def _store_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> set[str | None]:
+    """Price the new lines and the outdated ones, and return the months whose content changed."""
+    entering, vacated = cleaning.type_lines(lines), []
+    if ITEMS_CLEAN in draft:
+        leaving = draft.materialize(_outdated_lines(draft, orders, lines), "outdated-lines")
+        vacated = partitions_of(leaving, "month")
+    if vacated:
+        returning = lacking_key(leaving, lines.where("displaces"), [_LINE_KEY])
+        entering = entering.unionByName(returning.select(entering.columns))
+
+    wanted = entering.select(F.col("fk_sales_order").alias(_ORDER_KEY))
+    terms = cleaning.first_orders(history_of(draft.read(_ORDER_TERMS), wanted, _ORDER_KEY))
+    rows = cleaning.price_lines(entering, terms)
+    if vacated:
+        rows = rows.unionByName(lacking_key(draft.read(ITEMS_CLEAN, vacated), leaving, ["row_no"]))
+    return draft.append(ITEMS_CLEAN, rows.hint("rebalance", "month"), "month", replacing=vacated)
+
+
+def merge_clean_lines(draft: Draft, raw_orders: DataFrame, raw_lines: DataFrame) -> set[str | None]:
+    """Take in raw orders and lines, and return the months whose clean lines changed.
 
     New lines are appended. A month is rewritten only when lines leave it: waiting lines whose
     order has come, or lines that an earlier row of the export displaces.
     """
-    typed_orders = cleaning.type_orders(cleaning.first_orders(raw_orders))
     orders, lines = concurrently(
         draft.spark,
-        partial(_first_so_far, draft, _ORDER_TERMS, typed_orders, _ORDER_KEY),
-        partial(_first_so_far, draft, _LINE_KEYS, cleaning.first_lines(raw_lines), _LINE_KEY),
+        partial(_take_orders, draft, raw_orders),
+        partial(_first_so_far, draft, _LINE_KEYS, raw_lines, _LINE_KEY),
     )
-    concurrently(
+    months, _ = concurrently(
         draft.spark,
-        partial(draft.append, _ORDER_TERMS, orders.drop("postal_code", "country_code")),
+        partial(_store_lines, draft, orders, lines),
         partial(draft.append, _LINE_KEYS, lines.select(_LINE_KEY, "row_no")),
     )
-    new_lines = cleaning.type_lines(lines)
-    if ITEMS_CLEAN not in draft:
-        _store_lines(draft, cleaning.price_lines(new_lines, orders))
-        return draft.read(ITEMS_CLEAN).select("month")
-
-    stored = draft.read(ITEMS_CLEAN)
-    arrived = orders.select(F.col(_ORDER_KEY).alias("fk_sales_order"))
-    outdated = lookup(stored, arrived, ["fk_sales_order"], "left_semi")
-    leaving = materialize(outdated.unionByName(having_key(stored, lines, [_LINE_KEY])), "leaving")
-    returning = lacking_key(leaving, lines, [_LINE_KEY]).select(new_lines.columns)
-    entering = materialize(_price(draft, new_lines.unionByName(returning)), "entering")
-    vacated = partitions_of(leaving, "month")
-    staying = lacking_key(draft.read(ITEMS_CLEAN, vacated), leaving, ["row_no"])
-    _store_lines(draft, entering.unionByName(staying), replacing=vacated)
-    return entering.select("month").unionByName(leaving.select("month"))
+    return months
 
 
 def refresh_monthly_margin(raw_orders: DataFrame, raw_lines: DataFrame, store_dir: str) -> DataFrame:
     """Take in a load, recompute the report for the months that it touches, and return the report."""
     with updating(raw_lines.sparkSession, store_dir) as draft:
-        months = partitions_of(merge_clean_lines(draft, raw_orders, raw_lines), "month")
+        months = merge_clean_lines(draft, raw_orders, raw_lines)
         report = margins.monthly_margin(draft.read(ITEMS_CLEAN, months))
         draft.append(MONTHLY_MARGIN, report.hint("rebalance", "month"), "month", replacing=months)
         return draft.read(MONTHLY_MARGIN)

@@ -12,9 +12,8 @@ from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import star
 from tillbook.operators.geography import CODE
 from tillbook.operators.history import extend_keys
-from tillbook.operators.joins import lacking_key
+from tillbook.operators.joins import having_key, lacking_key
 from tillbook.operators.ranking import number_rows
-from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft
 
 PRODUCT_DAYS = KeyedTable("product_days", ["product_id"], serial=True)
@@ -33,12 +32,14 @@ def _last_key(draft: Draft, stored: DataFrame, name: str) -> int:
 
 
 def _keyed_product_versions(draft: Draft, days: DataFrame) -> DataFrame:
-    versions = materialize(star.product_versions(days), "product-versions")
+    versions = star.product_versions(days)
     if PRODUCT_VERSIONS.name not in draft:
         return number_rows(versions, star.PRODUCT_VERSION, "product_key")
+    versions = draft.materialize(versions, "product-versions")
     stored = PRODUCT_VERSIONS.read(draft)
     last_key = _last_key(draft, stored, "product_key")
-    return extend_keys(versions, stored, star.PRODUCT_VERSION, "product_key", last_key)
+    same_products = having_key(stored, versions, ["product_id"])
+    return extend_keys(versions, same_products, star.PRODUCT_VERSION, "product_key", last_key)
 
 
 def rebuild_product_history(draft: Draft, products: DataFrame) -> None:

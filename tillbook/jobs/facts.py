@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_id, day_of, month_of
@@ -12,9 +12,8 @@ from tillbook.jobs import dimensions
 from tillbook.jobs.dimensions import DIM_ADDRESS, GEO_KEYS, PRODUCT_VERSIONS
 from tillbook.jobs.orders import ORDERS
 from tillbook.operators import star
-from tillbook.operators.joins import having_key, lacking_key, lookup
+from tillbook.operators.joins import having_key, history_of, lacking_key, lookup
 from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft, Store, partitions_of
 
 FACT_SALES = "fact_sales"
@@ -22,12 +21,14 @@ QUARANTINE = "order_line_quarantine"
 SALE_MONTH = "sale_month"
 
 
-def by_month(facts: DataFrame) -> DataFrame:
+def _sale_month() -> Column:
+    return month_of(day_of(F.col("date_id")))
+
+
+def _by_month(facts: DataFrame) -> DataFrame:
     """Lay facts out for writing: in files of even size, each of one month and sorted by day."""
-    dated = facts.withColumn(SALE_MONTH, month_of(day_of(F.col("date_id"))))
-    return dated.hint("rebalance", SALE_MONTH).sortWithinPartitions(
-        SALE_MONTH, "date_id", "product_key"
-    )
+    spread = facts.withColumn(SALE_MONTH, _sale_month()).hint("rebalance", SALE_MONTH)
+    return spread.sortWithinPartitions(SALE_MONTH, "date_id", "product_key")
 
 
 def facts_between(store: Store, start: date, end: date) -> DataFrame:
@@ -38,61 +39,96 @@ def facts_between(store: Store, start: date, end: date) -> DataFrame:
     return store.read(FACT_SALES).where(months & days)
 
 
-def _screen(draft: Draft, items: DataFrame) -> DataFrame:
-    lines = star.distinct_lines(items)
-    screened = star.screen_lines(lines, ORDERS.read(draft), PRODUCT_VERSIONS.read(draft))
-    return materialize(screened, "screened-lines")
-
-
-def _facts(draft: Draft, screened: DataFrame) -> DataFrame:
-    products, addresses = PRODUCT_VERSIONS.read(draft), DIM_ADDRESS.read(draft)
-    return star.fact_sales(screened, products, addresses, draft.read(GEO_KEYS))
-
-
 def rebuild_facts(draft: Draft, extracts: Mapping[str, DataFrame]) -> None:
     """Replace the facts, the quarantine and the histories behind them. No stored key changes."""
-    concurrently(
+
+    def screen() -> DataFrame:
+        orders = ORDERS.replace(draft, star.current_orders(extracts["shop_orders"]))
+        lines = star.distinct_lines(extracts["shop_order_items"])
+        screened = star.screen_lines(lines, orders, extracts["shop_products"])
+        return draft.materialize(screened, "screened-lines")
+
+    screened, geo_keys, *_ = concurrently(
         draft.spark,
-        partial(ORDERS.replace, draft, star.current_orders(extracts["shop_orders"])),
+        screen,
+        partial(dimensions.extend_geo_keys, draft, extracts["shop_addresses"]),
         partial(dimensions.rebuild_product_history, draft, extracts["shop_products"]),
         partial(dimensions.rebuild_address_history, draft, extracts["shop_addresses"]),
-        partial(dimensions.extend_geo_keys, draft, extracts["shop_addresses"]),
     )
-    screened = _screen(draft, extracts["shop_order_items"])
+    products, addresses = PRODUCT_VERSIONS.read(draft), DIM_ADDRESS.read(draft)
+    facts = star.fact_sales(screened, products, addresses, geo_keys)
     concurrently(
         draft.spark,
+        partial(draft.replace, FACT_SALES, _by_month(facts), SALE_MONTH),
         partial(draft.replace, QUARANTINE, star.refused(screened)),
-        partial(draft.replace, FACT_SALES, by_month(_facts(draft, screened)), SALE_MONTH),
     )
 
 
-def _changed_since(rows: DataFrame, changes: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the first day that ``changes`` can affect for each row's ``key``, null when none."""
-    first_days = changes.groupBy(key).agg(F.to_date(F.min("updated_at")).alias(name))
+def _changed_from(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Add ``changed_from``: the first day that ``changes`` affect for each row's ``key``, if any."""
+    first_days = changes.groupBy(key).agg(F.to_date(F.min("updated_at")).alias("changed_from"))
     return lookup(rows, first_days, [key])
 
 
-def _facts_in_doubt(draft: Draft, delivery: Mapping[str, DataFrame]) -> DataFrame:
+def _facts_in_doubt(draft: Draft, orders: DataFrame, delivery: Mapping[str, DataFrame]) -> DataFrame:
     """The stored facts that a delivery repeats, or whose order, product or address it changes.
 
-    A change to a product or an address cannot affect what was sold before its day.
+    ``orders`` are those that the facts were built from. A change to a product or an address cannot
+    affect what was sold before its day, so earlier months are not even read.
     """
-    orders = _changed_since(ORDERS.read(draft), delivery["shop_addresses"], "address_id", "_moved")
-    changed_orders = (
-        orders.where(F.to_date("ordered_at") >= F.col("_moved"))
-        .select("order_id")
-        .unionByName(delivery["shop_orders"].select("order_id"))
-        .unionByName(delivery["shop_order_items"].select("order_id"))
-        .distinct()
-        .withColumn("_order_changed", F.lit(True))
+    named = delivery["shop_orders"].select("order_id").union(delivery["shop_order_items"].select("order_id"))
+    moved = _changed_from(orders, delivery["shop_addresses"], "address_id").where(
+        F.to_date("ordered_at") >= F.col("changed_from")
     )
-    stored = draft.read(FACT_SALES)
-    marked = _changed_since(stored, delivery["shop_products"], "product_id", "_repriced")
-    return (
-        lookup(marked, changed_orders, ["order_id"])
-        .where(F.col("_order_changed") | (F.col("date_id") >= date_id(F.col("_repriced"))))
+    touched = having_key(orders, named, ["order_id"]).unionByName(moved.select(orders.columns))
+    touched = draft.materialize(touched.select("order_id", "ordered_at").distinct(), "orders")
+
+    month = F.col(SALE_MONTH)
+    order_months = partitions_of(touched, month_of(F.col("ordered_at")))
+    (repriced_from,) = delivery["shop_products"].agg(month_of(F.min("updated_at"))).first()
+    stored = draft.read(FACT_SALES).where(
+        month.isNull() | month.isin(order_months) | (month >= repriced_from)
+    )
+    flags = touched.select("order_id", F.lit(True).alias("touched"))
+    in_doubt = (
+        lookup(_changed_from(stored, delivery["shop_products"], "product_id"), flags, ["order_id"])
+        .where(F.col("touched") | (F.col("date_id") >= date_id(F.col("changed_from"))))
         .select(stored.columns)
     )
+    return draft.materialize(in_doubt, "facts-in-doubt")
+
+
+def _screen_again(draft: Draft, items: DataFrame, in_doubt: DataFrame) -> DataFrame:
+    """Screen the delivered lines, those waiting in quarantine, and those of the facts in doubt."""
+    is_waiting = F.col("reason").isin(star.UNKNOWN_ORDER, star.UNKNOWN_PRODUCT)
+    parts = [
+        items,
+        draft.read(QUARANTINE).where(is_waiting),
+        in_doubt.withColumnRenamed("sale_id", "item_id"),
+    ]
+    lines = reduce(DataFrame.unionByName, (part.select(star.LINE_COLUMNS) for part in parts))
+    screened = star.screen_lines(
+        star.distinct_lines(lines),
+        having_key(ORDERS.read(draft), lines, ["order_id"]),
+        having_key(PRODUCT_VERSIONS.read(draft), lines, ["product_id"]),
+    )
+    return draft.materialize(screened, "screened-lines")
+
+
+def _upsert_facts(draft: Draft, screened: DataFrame, in_doubt: DataFrame) -> None:
+    """Store the facts of ``screened`` that are new or differ, rewriting only their months."""
+    facts = star.fact_sales(
+        screened,
+        having_key(PRODUCT_VERSIONS.read(draft), screened, ["product_id"]),
+        having_key(DIM_ADDRESS.read(draft), screened, ["address_id"]),
+        draft.read(GEO_KEYS),
+    )
+    changed = draft.materialize(lacking_key(facts, in_doubt, facts.columns), "changed-facts")
+    superseded = having_key(in_doubt, changed, ["sale_id"])
+    dates = changed.select("date_id").union(superseded.select("date_id"))
+    if months := partitions_of(dates, _sale_month()):
+        others = lacking_key(draft.read(FACT_SALES, months).drop(SALE_MONTH), changed, ["sale_id"])
+        draft.append(FACT_SALES, _by_month(others.unionByName(changed)), SALE_MONTH, months)
 
 
 def merge_facts(draft: Draft, delivery: Mapping[str, DataFrame]) -> None:
@@ -105,33 +141,18 @@ def merge_facts(draft: Draft, delivery: Mapping[str, DataFrame]) -> None:
     if FACT_SALES not in draft:
         rebuild_facts(draft, delivery)
         return
-    concurrently(
+    in_doubt, *_ = concurrently(
         draft.spark,
+        partial(_facts_in_doubt, draft, ORDERS.read(draft), delivery),
         partial(ORDERS.merge, draft, delivery["shop_orders"], star.current_orders),
         partial(dimensions.merge_product_history, draft, delivery["shop_products"]),
         partial(dimensions.merge_address_history, draft, delivery["shop_addresses"]),
         partial(dimensions.extend_geo_keys, draft, delivery["shop_addresses"]),
     )
-    in_doubt = materialize(_facts_in_doubt(draft, delivery), "facts-in-doubt")
-    quarantine = draft.read(QUARANTINE)
-    is_waiting = F.col("reason").isin(star.UNKNOWN_ORDER, star.UNKNOWN_PRODUCT)
-    screened = _screen(
-        draft,
-        delivery["shop_order_items"]
-        .select(star.LINE_COLUMNS)
-        .unionByName(quarantine.where(is_waiting).select(star.LINE_COLUMNS))
-        .unionByName(in_doubt.withColumnRenamed("sale_id", "item_id").select(star.LINE_COLUMNS)),
-    )
-    still_refused = lacking_key(quarantine, screened, ["item_id"]).unionByName(star.refused(screened))
-    facts = _facts(draft, screened)
-    changed, _ = concurrently(
+    screened = _screen_again(draft, delivery["shop_order_items"], in_doubt)
+    not_retried = lacking_key(draft.read(QUARANTINE), screened, ["item_id"])
+    concurrently(
         draft.spark,
-        partial(materialize, lacking_key(facts, in_doubt, facts.columns), "changed-facts"),
-        partial(draft.replace, QUARANTINE, still_refused),
+        partial(_upsert_facts, draft, screened, in_doubt),
+        partial(draft.replace, QUARANTINE, not_retried.unionByName(star.refused(screened))),
     )
-
-    superseded = having_key(in_doubt, changed, ["sale_id"])
-    dates = changed.select("date_id").unionByName(superseded.select("date_id"))
-    if months := partitions_of(dates, month_of(day_of(F.col("date_id")))):
-        others = lacking_key(draft.read(FACT_SALES, months).drop(SALE_MONTH), changed, ["sale_id"])
-        draft.append(FACT_SALES, by_month(others.unionByName(changed)), SALE_MONTH, replacing=months)

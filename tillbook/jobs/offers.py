@@ -12,7 +12,6 @@ from tillbook.operators.offers import quarantine_reason
 from tillbook.session import concurrently
 from tillbook.sources.csv import read_csv
 from tillbook.sources.schemas import LANDED
-from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store, partitions_of, updating
 
 HISTORY = "offer_history"
@@ -26,20 +25,20 @@ def load_offers(spark: SparkSession, paths: str | list[str], store_dir: str) ->
     Both tables are divided by the week of observation. Each ``offer_id`` is stored once, however
     often it is delivered; only the weeks that the files touch are read to make sure of that.
     """
-    delivered = keep_first(read_csv(spark, paths, LANDED["competitor_offers"]), ["offer_id"], "loaded_on")
+    delivered = read_csv(spark, paths, LANDED["competitor_offers"])
     labels = {_WEEK: week_start(F.col("observed_on")), "reason": quarantine_reason()}
-    offers = materialize(delivered.withColumns(labels), "delivered-offers")
+    distinct = keep_first(delivered, ["offer_id"], "loaded_on").withColumns(labels)
     with updating(spark, store_dir) as draft:
+        offers = draft.materialize(distinct, "delivered-offers")
         if HISTORY in draft:
             weeks = partitions_of(offers, _WEEK)
             for table in (HISTORY, QUARANTINE):
                 offers = lacking_key(offers, draft.read(table, weeks), ["offer_id"])
-        parts = {
-            HISTORY: offers.where(F.isnull("reason")).drop("reason"),
-            QUARANTINE: offers.where(F.isnotnull("reason")),
-        }
+        accepted = offers.where(F.isnull("reason")).drop("reason")
+        refused = offers.where(F.isnotnull("reason"))
         concurrently(
             spark,
-            *(partial(draft.append, name, df.hint("rebalance", _WEEK), _WEEK) for name, df in parts.items()),
+            partial(draft.append, HISTORY, accepted.hint("rebalance", _WEEK), _WEEK),
+            partial(draft.append, QUARANTINE, refused.hint("rebalance", _WEEK), _WEEK),
         )
     return Store(spark, store_dir)

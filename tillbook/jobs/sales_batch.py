@@ -1,6 +1,7 @@
 """The sales batch: two raw CSV exports in, six CSV result tables out."""
 
 import logging
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.money import or_zero
 from tillbook.operators import cleaning, geography, margins, order_value, quality
-from tillbook.operators.geography import PostalDirectory
+from tillbook.operators.geography import LOOKUP_KEY, PLACE, PostalDirectory
 from tillbook.session import concurrently
 from tillbook.sources.csv import read_csv, write_csv
-from tillbook.sources.schemas import LANDED
-from tillbook.sources.scratch import materialize
+from tillbook.sources.schemas import LANDED, MissingColumnError
+from tillbook.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +51,18 @@ class BatchResult:
 
 
 def _read_export(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """Read an export. One that is a single file may leave out ``row_no``: its own order serves."""
+    path = f"{input_dir}/{table}.csv"
     needed = StructType([field for field in LANDED[table] if field.name != "loaded_on"])
-    return read_csv(spark, f"{input_dir}/{table}.csv", needed)
+    try:
+        return read_csv(spark, path, needed)
+    except MissingColumnError as error:
+        if error.missing != ["row_no"]:
+            raise
+        unnumbered = read_csv(spark, path, needed[1:])
+        if len(unnumbered.inputFiles()) > 1:
+            raise
+        return unnumbered.select(F.monotonically_increasing_id().alias("row_no"), "*")
 
 
 def _export(df: DataFrame, path: str) -> DataFrame:
@@ -59,6 +70,32 @@ def _export(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema)
 
 
+def _outputs(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    looked_up = orders.where(F.isnotnull("source"))
+    return {
+        "orders_enriched": orders,
+        "items_clean": lines,
+        "geo_lookup_cache": looked_up.select(*LOOKUP_KEY, *PLACE, "source").distinct(),
+        "monthly_margin": margins.by_product_and_month(margins.monthly_margin_detail(lines)),
+        "aov_by_city": order_value.by_aov(order_value.aov_all_orders(orders, lines)),
+        "top_products": margins.by_impact(margins.product_impact(lines)),
+    }
+
+
+def _report_counts(
+    raw_orders: DataFrame, raw_lines: DataFrame, orders: DataFrame, lines: DataFrame
+) -> dict[str, int]:
+    coverage = {
+        "orders_with_city": F.count("city"),
+        "orders_without_city": F.count_if(F.isnull("city")),
+    }
+    report = quality.input_quality(raw_orders, raw_lines, margins.monthly_margin(lines))
+    counts = dict(report.unionByName(quality.metrics(orders, coverage)).collect())
+    for metric, total in counts.items():
+        log.info("%s: %d", metric, total)
+    return counts
+
+
 def run_sales_batch(
     spark: SparkSession, input_dir: str, output_dir: str, directory: PostalDirectory
 ) -> BatchResult:
@@ -69,31 +106,21 @@ def run_sales_batch(
     a stop or not, appends nothing.
     """
     exports = [_read_export(spark, input_dir, name) for name in ("sales_order", "sales_order_item")]
-    # CSV is parsed once. All later steps read Parquet, which can be split and read by column.
-    raw_orders, raw_lines = concurrently(
-        spark, *(partial(materialize, export, "export") for export in exports)
-    )
-    enriched = geography.enrich_orders(cleaning.first_orders(raw_orders), directory.places())
-    orders, lines = concurrently(
-        spark,
-        partial(materialize, enriched, "orders"),
-        partial(materialize, cleaning.clean_lines(raw_lines, raw_orders), "lines"),
-    )
-    tables = {
-        "orders_enriched": orders,
-        "items_clean": lines,
-        "geo_lookup_cache": geography.lookup_table(geography.postal_keys(orders), directory),
-        "monthly_margin": margins.by_product_and_month(margins.monthly_margin_detail(lines)),
-        "aov_by_city": order_value.by_aov(order_value.aov_all_orders(orders, lines)),
-        "top_products": margins.by_impact(margins.product_impact(lines)),
-    }
-    coverage = {"orders_with_city": F.count("city"), "orders_without_city": F.count_if(F.isnull("city"))}
-    report = quality.input_quality(raw_orders, raw_lines, margins.monthly_margin(lines))
-    counts, *outputs = concurrently(
-        spark,
-        report.unionByName(quality.metrics(orders, coverage)).collect,
-        *(partial(_export, df, f"{output_dir}/{name}") for name, df in tables.items()),
-    )
-    for metric, total in counts:
-        log.info("%s: %d", metric, total)
-    return BatchResult(dict(zip(tables, outputs)), dict(counts))
+    with closing(Workspace(spark)) as workspace:
+        # CSV is parsed once. All later steps read Parquet, which can be split and read by column.
+        raw_orders, raw_lines = concurrently(
+            spark, *(partial(workspace.materialize, export, "export") for export in exports)
+        )
+        enriched = geography.enrich_orders(cleaning.first_orders(raw_orders), directory.places())
+        orders, lines = concurrently(
+            spark,
+            partial(workspace.materialize, enriched, "orders"),
+            partial(workspace.materialize, cleaning.clean_lines(raw_lines, raw_orders), "lines"),
+        )
+        tables = _outputs(orders, lines)
+        counts, *exported = concurrently(
+            spark,
+            partial(_report_counts, raw_orders, raw_lines, orders, lines),
+            *(partial(_export, df, f"{output_dir}/{name}") for name, df in tables.items()),
+        )
+    return BatchResult(dict(zip(tables, exported)), counts)

@@ -40,13 +40,20 @@ def lacking_key(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(rows, other.select(*on).distinct(), on, "left_anti", null_safe=True)
 
 
-def unseen(batch: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
-    """As :func:`lacking_key`, for a ``history`` that is much larger than the ``batch``.
+def history_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """As :func:`having_key`, for a stored ``history`` that is much larger than the ``batch``.
 
-    The history is first narrowed to the batch's keys. A small batch is thus broadcast, and the
-    history's key column is scanned without being shuffled.
+    The batch's range of keys is measured at once and pushed into the scan. Where keys rise over
+    time, as serial ids do, Parquet's statistics then skip all but the recent files.
     """
-    return lacking_key(batch, having_key(history.select(*on), batch, on), on)
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    in_range = history.where(F.col(key).between(lowest, highest) | F.isnull(key))
+    return having_key(in_range, batch, [key])
+
+
+def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose key a much larger, stored ``history`` does not hold."""
+    return lacking_key(batch, history_of(history, batch, key), [key])
 
 
 def versions_in_force(facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:

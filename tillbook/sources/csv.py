@@ -18,11 +18,12 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     **_DIALECT,
+    "recursiveFileLookup": True,
     "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
     # With the default, "" is read as null too. This marker is a Unicode noncharacter.
-    "nullValue": "￿",
+    "nullValue": "\uffff",
 }
 
 
@@ -39,8 +40,7 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     Columns may come in any order and others are ignored, but all files must share one header.
     A missing column raises ``MissingColumnError``; a value of the wrong type fails the read.
     """
-    options = {**_READ_OPTIONS, "recursiveFileLookup": True}
-    header = spark.read.options(**options).csv(paths).columns
+    header = spark.read.options(**_READ_OPTIONS).csv(paths).columns if paths else schema.names
     require_columns(str(paths), header, schema.names)
     fields = [schema[name] if name in schema.names else StructField(name, TEXT) for name in header]
-    return spark.read.options(**options).csv(paths, StructType(fields)).select(schema.names)
+    return spark.read.options(**_READ_OPTIONS).csv(paths, StructType(fields)).select(schema.names)

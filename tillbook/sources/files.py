@@ -6,20 +6,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as it takes it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    filesystem, target = _resolve(spark, path)
-    return filesystem.exists(target)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none when it does not exist."""
-    filesystem, target = _resolve(spark, folder)
+    filesystem, target = resolve(spark, folder)
     if not filesystem.exists(target):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
@@ -27,7 +22,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     stream = filesystem.open(target)
     try:
         return stream.readAllBytes().decode()
@@ -37,7 +32,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replace one."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = filesystem.create(draft)
     try:

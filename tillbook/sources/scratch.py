@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -29,12 +31,31 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/tillbook-{application}/{label}-{uuid4().hex[:12]}"
 
 
+class Workspace:
+    """A new scratch folder for intermediate results. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = scratch_dir(spark, "work")
+        self._filesystem, self._folder = files.resolve(spark, self._path)
+        self._filesystem.mkdirs(self._folder)
+        self._filesystem.deleteOnExit(self._folder)
+
+    def materialize(self, df: DataFrame, label: str) -> DataFrame:
+        """Compute ``df`` once into this folder and continue from there.
+
+        The copy survives lost executors and cuts the lineage. Being Parquet, it also lets each
+        later step read only its own columns and tells the planner the true size.
+        """
+        path = f"{self._path}/{label}-{uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        """Remove the folder now. What was materialized in it can no longer be read."""
+        self._filesystem.cancelDeleteOnExit(self._folder)
+        self._filesystem.delete(self._folder, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into shared scratch space and continue from there.
-
-    The copy survives lost executors and cuts the lineage. Being Parquet, it also lets each later
-    step read only its own columns and tells the planner the true size.
-    """
-    path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Compute ``df`` once into a :class:`Workspace` that lasts as long as the application."""
+    return Workspace(df.sparkSession).materialize(df, label)

@@ -17,13 +17,14 @@ import copy
 import itertools
 import json
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.sources import files
+from tillbook.sources.scratch import Workspace
 
 # Spark's folder name for a null partition value. A table without partitions is filed under it too.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -92,8 +93,9 @@ class Draft(Store):
     Partition values are months, dates or numbers. Different tables may be written concurrently.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, workspace: Workspace) -> None:
         super().__init__(spark, root)
+        self._workspace = workspace
         self._opened_as = copy.deepcopy((self._tables, self.marks))
         self._taken = {
             (name, slot)
@@ -102,6 +104,10 @@ class Draft(Store):
             for slot in itertools.chain(*table["slots"].values())
         }
 
+    def materialize(self, df: DataFrame, label: str) -> DataFrame:
+        """Compute an intermediate result once. It can be read until the update ends."""
+        return self._workspace.materialize(df, label)
+
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
         self._write(name, df, partition_by, kept={})
@@ -113,8 +119,11 @@ class Draft(Store):
         df: DataFrame,
         partition_by: str | None = None,
         replacing: Collection[object] = (),
-    ) -> None:
-        """Add rows to a table, in place of the partitions named in ``replacing``."""
+    ) -> set[str | None]:
+        """Add rows to a table, in place of the partitions named in ``replacing``.
+
+        Returns the values, as text, of the partitions that were written or emptied.
+        """
         stored = self._tables[name]["slots"] if name in self else {}
         replaced = set(map(_partition_name, replacing))
         kept = {part: slots for part, slots in stored.items() if part not in replaced}
@@ -123,6 +132,9 @@ class Draft(Store):
             df = df.unionByName(self.read(name, crowded))
             kept = {part: slots for part, slots in kept.items() if part not in crowded}
         self._write(name, df, partition_by, kept)
+        now = self._tables[name]["slots"]
+        changed = {part for part in stored | now if stored.get(part) != now.get(part)}
+        return {None if part == _NULL_PARTITION else part for part in changed}
 
     def _write(
         self, name: str, df: DataFrame, partition_by: str | None, kept: dict[str, list[int]]
@@ -140,7 +152,8 @@ class Draft(Store):
         schema = df.schema.jsonValue()
         self._tables[name] = _Table(schema=schema, partition_by=partition_by, slots=slots)
 
-    def _publish(self) -> None:
+    def publish(self) -> None:
+        """Make all changes visible at once. Fails if another job has published in the meantime."""
         if (self._tables, self.marks) != self._opened_as:
             listing = json.dumps({"tables": self._tables, "marks": self.marks})
             files.create_text(self.spark, self._listing_path(self.version + 1), listing)
@@ -149,6 +162,7 @@ class Draft(Store):
 @contextmanager
 def updating(spark: SparkSession, root: str) -> Iterator[Draft]:
     """Open a store for changes, and publish them together if the block ends without an error."""
-    draft = Draft(spark, root)
-    yield draft
-    draft._publish()
+    with closing(Workspace(spark)) as workspace:
+        draft = Draft(spark, root, workspace)
+        yield draft
+        draft.publish()

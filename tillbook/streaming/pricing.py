@@ -8,7 +8,6 @@ from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import offers
 from tillbook.operators.joins import having_key
 from tillbook.operators.pricing import recommend_prices
-from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, maintain
 
@@ -54,7 +53,7 @@ def keep_recommendations(
     """
 
     def update_recommendations(draft: Draft, batch: DataFrame) -> None:
-        new_quotes = materialize(offers.competitor_quotes(batch, price_list), "quotes")
+        new_quotes = draft.materialize(offers.competitor_quotes(batch, price_list), "quotes")
         quotes = _QUOTES.merge(draft, new_quotes, offers.latest_quotes)
         products = price_list
         if RECOMMENDATIONS.name in draft:
