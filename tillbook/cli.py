@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -11,13 +12,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.price_rules import PricingPolicy
-from tillbook.jobs import clean_lines, offers, orders, repricing, sales_batch, staging, warehouse
+from tillbook.jobs import (
+    clean_lines,
+    geocoding,
+    offers,
+    orders,
+    repricing,
+    sales_batch,
+    staging,
+    warehouse,
+)
+from tillbook.operators.geography import PostalDirectory, postal_keys
 from tillbook.operators.offers import weekly_intake
 from tillbook.plans import demand, geography, inputs, loads, matching, pricing, quality, sales
 from tillbook.plans import warehouse as star
 from tillbook.session import get_session
-from tillbook.sources.csv import write_csv
+from tillbook.sources.csv import read_csv, write_csv
 from tillbook.sources.parquet import LoadMode, read_verified, write_table
+from tillbook.sources.schemas import LANDED, TEXT, schema_of
 from tillbook.streaming import pricing as live_pricing
 from tillbook.streaming import sales as live_sales
 from tillbook.streaming import warehouse as live_warehouse
@@ -25,6 +37,8 @@ from tillbook.streaming.runner import Pace
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+STAGEABLE = [name for name, schema in LANDED.items() if "loaded_on" in schema.names]
+
 STREAMS = {
     "orders-enriched": live_sales.keep_orders_enriched,
     "items-clean": live_sales.keep_items_clean,
@@ -48,7 +62,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _policy(args: argparse.Namespace) -> PricingPolicy:
-    return PricingPolicy(**{field.name: getattr(args, field.name) for field in fields(PricingPolicy)})
+    thresholds = {field.name: getattr(args, field.name) for field in fields(PricingPolicy)}
+    return PricingPolicy(**thresholds)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,6 +83,16 @@ def _sales_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     sales_batch.run_sales_batch(spark, args.input, args.output, directory).control_totals().show()
 
 
+def _geocode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask a geocoder about the orders' unresolved postal codes, and refresh the lookup table."""
+    keys = postal_keys(inputs.first_orders(spark, args.data))
+    gazetteer = read_verified(spark, args.data, "gazetteer")
+    codes = geocoding.unresolved_codes(keys, gazetteer)
+    requests = geocoding.fetch_replies(codes, args.geocoder, args.store, args.pause, args.timeout)
+    directory = PostalDirectory(gazetteer, geocoding.as_replies(requests))
+    geocoding.refresh_lookup(keys, directory, args.store).groupBy("source").count().show()
+
+
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a landed table into staging, divided by month."""
     staging.load_staging(read_verified(spark, args.data, args.table), args.output, args.mode)
@@ -75,7 +100,8 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the orders changed since the last run."""
-    orders.load_changed_orders(read_verified(spark, args.data, "shop_orders"), args.store, args.run_no)
+    versions = read_verified(spark, args.data, "shop_orders")
+    orders.load_changed_orders(versions, args.store, args.run_no)
 
 
 def _refresh_margins(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,9 +133,10 @@ def _reprice(spark: SparkSession, args: argparse.Namespace) -> None:
 def _apply_prices(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a cycle's automatic decisions to the stored price list."""
     if args.start_from:
-        repricing.store_price_list(read_verified(spark, args.start_from, "price_list"), args.store)
+        repricing.open_price_list(read_verified(spark, args.start_from, "price_list"), args.store)
     path = repricing.cycle_path(args.cycles, "recommendations", args.cycle_date)
-    store = repricing.apply_cycle(spark.read.parquet(path), args.store, args.cycle_date)
+    approved = args.approved and read_csv(spark, args.approved, schema_of(product_id=TEXT))
+    store = repricing.apply_cycle(spark.read.parquet(path), args.store, args.cycle_date, approved)
     store.read(repricing.PRICE_CHANGES, [args.cycle_date]).show(truncate=False)
 
 
@@ -162,8 +189,13 @@ def build_parser() -> argparse.ArgumentParser:
     exports = "holds sales_order.csv and sales_order_item.csv"
     command("sales-batch", _sales_batch, input=exports, places=places, output="for the six tables")
 
+    sub = command("geocode", _geocode, data=landed, store=kept)
+    sub.add_argument("geocoder", type=pkgutil.resolve_name, help="a function, as module:name")
+    sub.add_argument("--pause", type=float, default=geocoding.PAUSE, help="between requests, in s")
+    sub.add_argument("--timeout", type=float, default=geocoding.TIMEOUT, help="per request, in s")
+
     sub = command("stage", _stage, data=landed, output="the staging table")
-    sub.add_argument("table")
+    sub.add_argument("table", choices=STAGEABLE)
     sub.add_argument("--mode", type=LoadMode, choices=list(LoadMode), default=LoadMode.REPLACE)
 
     sub = command("load-orders", _load_orders, data=landed, store=kept)
@@ -183,6 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("apply-prices", _apply_prices, cycles="the output of reprice", store=kept)
     sub.add_argument("--cycle-date", type=date.fromisoformat, required=True)
     sub.add_argument("--start-from", metavar="DIR", help="fills an empty store from its price_list")
+    sub.add_argument("--approved", metavar="CSV", help="the product_id of each approved change")
 
     sub = command("stream", _stream, inbox="Parquet files arrive in <inbox>/<table>", store=kept)
     sub.add_argument("name", choices=STREAMS, metavar="name", help="%(choices)s")

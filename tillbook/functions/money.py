@@ -12,8 +12,9 @@ RATE = DecimalType(18, 8)
 # cast is laxer: it also reads non-ASCII digits and, for doubles, "NaN", "Infinity" and "1d".
 _NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})? *\z"
 
-# Spark rounds a quotient to six places when the dividend has this type.
-_DIVIDEND = DecimalType(38, 6)
+# Spark rounds the quotient of two such operands to six places.
+_OPERAND = DecimalType(38, 8)
+_QUOTIENT_PLACES = 6
 
 
 def parse_number(text: Column, dtype: DataType = AMOUNT) -> Column:
@@ -27,13 +28,13 @@ def number_or(text: Column, default: int, dtype: DecimalType = AMOUNT) -> Column
 
 
 def ratio(dividend: Column, divisor: Column, dtype: DecimalType = CENTS) -> Column:
-    """Divide and round exactly once, to at most six places. Null when ``divisor`` is zero.
+    """Divide and round exactly once, to at most four places. Null when ``divisor`` is zero.
 
     ``round(a / b, 2)`` rounds twice, first to six places, and so turns 0.1249996 into 0.13.
     Shifting the quotient until its last wanted digit is the sixth leaves a single rounding.
     """
-    shift = 10 ** (_DIVIDEND.scale - dtype.scale)
-    shifted = F.try_divide(dividend.cast(_DIVIDEND), divisor.cast(_DIVIDEND) * shift)
+    shift = 10 ** (_QUOTIENT_PLACES - dtype.scale)
+    shifted = F.try_divide(dividend.cast(_OPERAND), divisor.cast(_OPERAND) * shift)
     return (shifted * shift).try_cast(dtype)
 
 

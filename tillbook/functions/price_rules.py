@@ -83,10 +83,12 @@ class PricingPolicy:
 
     def target(self, price: Column, cost: Column, rivals: Column) -> Column:
         """The price in cents that the first applying rule asks for, before the cap."""
+        lowered = F.round(rivals * self.overpriced_target, 2)
+        raised = F.floor(price * (1 + self.underpriced_step), 2)
         return (
             F.when(self.is_low_margin(price, cost), self.floor_price(cost))
-            .when(self.is_overpriced(price, rivals), F.round(rivals * self.overpriced_target, 2))
-            .when(self.is_underpriced(price, rivals), F.floor(price * (1 + self.underpriced_step), 2))
+            .when(self.is_overpriced(price, rivals), lowered)
+            .when(self.is_underpriced(price, rivals), raised)
             .otherwise(price)
         )
 

@@ -99,8 +99,10 @@ def merge_clean_lines(draft: Draft, raw_orders: DataFrame, raw_lines: DataFrame)
     return months
 
 
-def refresh_monthly_margin(raw_orders: DataFrame, raw_lines: DataFrame, store_dir: str) -> DataFrame:
-    """Take in a load, recompute the report for the months that it touches, and return the report."""
+def refresh_monthly_margin(
+    raw_orders: DataFrame, raw_lines: DataFrame, store_dir: str
+) -> DataFrame:
+    """Take in a load, recompute the months that it touches, and return the stored report."""
     with updating(raw_lines.sparkSession, store_dir) as draft:
         months = merge_clean_lines(draft, raw_orders, raw_lines)
         report = margins.monthly_margin(draft.read(ITEMS_CLEAN, months))

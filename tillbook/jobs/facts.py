@@ -12,7 +12,7 @@ from tillbook.jobs import dimensions
 from tillbook.jobs.dimensions import DIM_ADDRESS, GEO_KEYS, PRODUCT_VERSIONS
 from tillbook.jobs.orders import ORDERS
 from tillbook.operators import star
-from tillbook.operators.joins import having_key, history_of, lacking_key, lookup
+from tillbook.operators.joins import having_key, lacking_key, lookup
 from tillbook.session import concurrently
 from tillbook.sources.store import Draft, Store, partitions_of
 
@@ -65,18 +65,21 @@ def rebuild_facts(draft: Draft, extracts: Mapping[str, DataFrame]) -> None:
 
 
 def _changed_from(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Add ``changed_from``: the first day that ``changes`` affect for each row's ``key``, if any."""
+    """Add ``changed_from``: the first day that ``changes`` affect for each row's ``key``."""
     first_days = changes.groupBy(key).agg(F.to_date(F.min("updated_at")).alias("changed_from"))
     return lookup(rows, first_days, [key])
 
 
-def _facts_in_doubt(draft: Draft, orders: DataFrame, delivery: Mapping[str, DataFrame]) -> DataFrame:
+def _facts_in_doubt(
+    draft: Draft, orders: DataFrame, delivery: Mapping[str, DataFrame]
+) -> DataFrame:
     """The stored facts that a delivery repeats, or whose order, product or address it changes.
 
     ``orders`` are those that the facts were built from. A change to a product or an address cannot
     affect what was sold before its day, so earlier months are not even read.
     """
-    named = delivery["shop_orders"].select("order_id").union(delivery["shop_order_items"].select("order_id"))
+    versions, items = delivery["shop_orders"], delivery["shop_order_items"]
+    named = versions.select("order_id").union(items.select("order_id"))
     moved = _changed_from(orders, delivery["shop_addresses"], "address_id").where(
         F.to_date("ordered_at") >= F.col("changed_from")
     )

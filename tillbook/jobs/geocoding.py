@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from threading import Thread
 
@@ -20,13 +20,19 @@ from tillbook.sources.store import Store, updating
 # Given a country, a postal code and a timeout in seconds, returns the reply's body or raises.
 Geocoder = Callable[[str, str, float], str | None]
 
+# What a public geocoding service allows, in seconds: between two requests, and for each.
+PAUSE = 1.0
+TIMEOUT = 8.0
+
 REQUESTS = "geocoder_requests"
 GEO_LOOKUP_CACHE = "geo_lookup_cache"
 
 
-def unresolved_codes(keys: DataFrame, directory: PostalDirectory) -> DataFrame:
+def unresolved_codes(
+    keys: DataFrame, gazetteer: DataFrame, countries: Sequence[str] = geography.OFFLINE_COUNTRIES
+) -> DataFrame:
     """The distinct codes among postal ``keys`` that the offline gazetteer cannot resolve."""
-    offline = geography.gazetteer_places(directory.gazetteer, directory.offline_countries)
+    offline = geography.gazetteer_places(gazetteer, countries)
     return lacking_key(keys.select(CODE).distinct(), offline, CODE)
 
 
@@ -69,15 +75,16 @@ def _ask_all(
     replies = codes.repartition(lanes, *CODE).mapInPandas(
         ask_in_turn, "postal_code string, country_code string, body string"
     )
-    return replies.select("country_code", "postal_code", F.isnotnull("body").alias("answered"), "body")
+    answered = F.isnotnull("body").alias("answered")
+    return replies.select("country_code", "postal_code", answered, "body")
 
 
 def fetch_replies(
     codes: DataFrame,
     geocoder: Geocoder,
     store_dir: str,
-    pause: float = 1.0,
-    timeout: float = 8.0,
+    pause: float = PAUSE,
+    timeout: float = TIMEOUT,
     save_every: float = 600.0,
 ) -> DataFrame:
     """Ask ``geocoder`` once for each code that has no stored outcome, and return all outcomes.
@@ -106,6 +113,11 @@ def fetch_replies(
     return Store(spark, store_dir).read(REQUESTS)
 
 
+def as_replies(requests: DataFrame) -> DataFrame:
+    """The outcomes of :func:`fetch_replies`, one per code, as a ``PostalDirectory`` takes them."""
+    return requests.select(F.lit(0).alias("reply_id"), *CODE, "body")
+
+
 def refresh_lookup(keys: DataFrame, directory: PostalDirectory, store_dir: str) -> DataFrame:
     """Look up new postal ``keys`` and earlier misses, and return the stored lookup table.
 
@@ -129,4 +141,5 @@ def refresh_lookup(keys: DataFrame, directory: PostalDirectory, store_dir: str)
         added = marked(lacking_key(needed, stored, LOOKUP_KEY), "added")
         retried = marked(stored.where(missed).select(LOOKUP_KEY), "retried")
         kept = marked(stored.where(~missed), "kept")
-        return draft.replace(GEO_LOOKUP_CACHE, kept.unionByName(look_up(added.unionByName(retried))))
+        looked_up = look_up(added.unionByName(retried))
+        return draft.replace(GEO_LOOKUP_CACHE, kept.unionByName(looked_up))

@@ -29,8 +29,9 @@ class KeyedTable:
 
     def _bucket(self, store: Store) -> Column:
         count = store.marks.setdefault("buckets", store.spark.sparkContext.defaultParallelism)
-        spread = F.floor(F.col(self.key[0]) / _IDS_PER_BLOCK) if self.serial else F.xxhash64(*self.key)
-        return F.pmod(spread, count).cast("int")
+        if self.serial:
+            return F.pmod(F.floor(F.col(self.key[0]) / _IDS_PER_BLOCK), count).cast("int")
+        return F.pmod(F.xxhash64(*self.key), count).cast("int")
 
     def _laid_out(self, store: Store, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_BUCKET, self._bucket(store)).hint("rebalance", _BUCKET)

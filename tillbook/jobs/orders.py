@@ -43,7 +43,7 @@ def store_order_lines(order_versions: DataFrame, items: DataFrame, path: str) ->
 
 
 def lines_ordered_between(stored: DataFrame, start: date, end: date) -> DataFrame:
-    """The stored lines ordered from ``start`` up to but excluding ``end``; reads only their months."""
+    """The lines ordered from ``start`` up to but excluding ``end``; reads only their months."""
     months = F.col("order_month").between(f"{start:%Y-%m}", f"{end - timedelta(days=1):%Y-%m}")
     since, until = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
     in_range = (F.col("ordered_at") >= since) & (F.col("ordered_at") < until)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
 from tillbook.operators import matching, pricing
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import having_key, lookup
 from tillbook.operators.offers import (
     competitor_average,
     competitor_quotes,
@@ -63,7 +63,8 @@ def run_cycle(
 
     contested = lookup(quotes.select("product_id", "offer_id"), cuts, ["offer_id"], "inner")
     recommendations = pricing.recommend_prices(due, competitor_average(quotes), policy)
-    decisions = write("recommendations", pricing.decide(recommendations, contested, profile, policy))
+    decided = pricing.decide(recommendations, contested, profile, policy)
+    decisions = write("recommendations", decided)
     concurrently(
         spark,
         partial(write, "approval_queue", decisions.where(F.col("decision") == "approval")),
@@ -73,22 +74,35 @@ def run_cycle(
     return decisions
 
 
-def store_price_list(price_list: DataFrame, store_dir: str) -> DataFrame:
-    """Make ``price_list`` the stored catalogue that cycles are applied to."""
+def open_price_list(price_list: DataFrame, store_dir: str) -> None:
+    """Start a stored catalogue from ``price_list``. One that is already stored is left alone."""
     with updating(price_list.sparkSession, store_dir) as draft:
-        return draft.replace(PRICE_LIST, price_list)
+        if PRICE_LIST not in draft:
+            draft.replace(PRICE_LIST, price_list)
 
 
-def apply_cycle(decisions: DataFrame, store_dir: str, cycle_date: date) -> Store:
+def apply_cycle(
+    decisions: DataFrame, store_dir: str, cycle_date: date, approved: DataFrame | None = None
+) -> Store:
     """Apply a cycle's ``auto`` and ``hold`` decisions to the stored catalogue, and log the changes.
 
+    Products awaiting approval or review stay as they are, unless their ``product_id`` is among the
+    ``approved``: those get their recommended price, in this run or a later one.
+
     A decision applies only while its product still has the price that it was made for and has
     not been priced on or after ``cycle_date``. Applying a cycle twice therefore changes nothing.
     The catalogue and the log are published together.
     """
     spark = decisions.sparkSession
-    settled = decisions.where(F.col("decision").isin("auto", "hold")).select(
-        "product_id", F.col("price").alias("old_price"), "new_price"
+    is_settled = F.col("decision").isin("auto", "hold")
+    settled = decisions.where(is_settled)
+    if approved is not None:
+        released = having_key(decisions.where(~is_settled), approved, ["product_id"])
+        settled = settled.unionByName(released)
+    settled = settled.select(
+        "product_id",
+        F.col("price").alias("old_price"),
+        F.col("recommended_price").alias("new_price"),
     )
     price, last = F.col("price"), F.col("last_priced_on")
     applies = (price == F.col("old_price")) & (last.isNull() | (last < cycle_date))
@@ -98,13 +112,15 @@ def apply_cycle(decisions: DataFrame, store_dir: str, cycle_date: date) -> Store
         changes = matched.where(applies & (F.col("new_price") != price)).select(
             *settled.columns, F.lit(cycle_date).alias("changed_on")
         )
-        updates = {
-            "price": F.when(applies, F.col("new_price")).otherwise(price),
-            "last_priced_on": F.when(applies, cycle_date).otherwise(last),
-        }
+        updated = matched.withColumns(
+            {
+                "price": F.when(applies, F.col("new_price")).otherwise(price),
+                "last_priced_on": F.when(applies, cycle_date).otherwise(last),
+            }
+        )
         concurrently(
             spark,
             partial(draft.append, PRICE_CHANGES, changes, "changed_on"),
-            partial(draft.replace, PRICE_LIST, matched.withColumns(updates).select(catalogue.columns)),
+            partial(draft.replace, PRICE_LIST, updated.select(catalogue.columns)),
         )
     return Store(spark, store_dir)

@@ -96,6 +96,7 @@ def summarize(warehouse: Store) -> DataFrame:
         if "is_current" in table.columns:
             figures.append(F.count_if("is_current").alias("current_rows"))
         if name == FACT_SALES:
-            figures += [or_zero(F.sum(money), CENTS).alias(money) for money in ("revenue", "margin")]
+            for measure in ("revenue", "margin"):
+                figures.append(or_zero(F.sum(measure), CENTS).alias(measure))
         rows.append(table.agg(*figures))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)

@@ -1,34 +1,42 @@
 """How demand responds to price, and the price that makes the most of it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillbook.functions.money import CENTS, ratio
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
+from tillbook.operators.joins import lookup
 
 MIN_OBSERVATIONS = 6
 
 # How far products' true elasticities are assumed to lie from the assortment's, as a variance.
 _BETWEEN_PRODUCTS = 0.25
 
+# A month whose unit price is off the product's usual one by more than this factor is taken for
+# a data error, such as an order with a wrong exchange rate.
+_OUTLIER_FACTOR = 1.5
+
 _UNIT_PRICE = DecimalType(22, 2)
 
 
-def _regressions(monthly: DataFrame, min_observations: int) -> DataFrame:
-    """Regress log units on log unit price, for each product with enough months and two prices."""
-    observations = (
-        monthly.where(F.isnotnull("month") & (F.col("total_qty") > 0))
-        .withColumn("unit_price", ratio(F.col("total_revenue_eur"), F.col("total_qty"), _UNIT_PRICE))
-        .where(F.col("unit_price") > 0)
-    )
-    y, x = F.log("total_qty"), F.log("unit_price")
+def _observations(monthly: DataFrame) -> DataFrame:
+    """The dated product-months with units sold at a positive ``unit_price``."""
+    unit_price = ratio(F.col("total_revenue_eur"), F.col("total_qty"), _UNIT_PRICE)
+    sold = monthly.where(F.isnotnull("month") & (F.col("total_qty") > 0))
+    return sold.withColumn("unit_price", unit_price).where(F.col("unit_price") > 0)
+
+
+def _regressions(observations: DataFrame, demand: Column, min_observations: int) -> DataFrame:
+    """Regress log demand on log unit price, for each product with enough months and two prices."""
+    y, x = F.log(demand), F.log("unit_price")
     fits = observations.groupBy("fk_item").agg(
         F.count("*").alias("months_observed"),
+        F.avg("order_count").alias("monthly_orders"),
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
         F.regr_sxx(y, x).alias("price_spread"),
-        F.regr_syy(y, x).alias("units_spread"),
+        F.regr_syy(y, x).alias("demand_spread"),
         (F.min("unit_price") < F.max("unit_price")).alias("price_moved"),
     )
     return fits.where(F.col("price_moved") & (F.col("months_observed") >= min_observations))
@@ -36,7 +44,7 @@ def _regressions(monthly: DataFrame, min_observations: int) -> DataFrame:
 
 def price_elasticity(monthly: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Each product's least-squares elasticity: the percent change in units per percent of price."""
-    return _regressions(monthly, min_observations).select(
+    return _regressions(_observations(monthly), F.col("total_qty"), min_observations).select(
         "fk_item",
         "months_observed",
         F.round("slope", 6).alias("elasticity"),
@@ -44,28 +52,43 @@ def price_elasticity(monthly: DataFrame, min_observations: int = MIN_OBSERVATION
     )
 
 
+def _robust_regressions(monthly: DataFrame) -> DataFrame:
+    """Fit each product's share of the month's orders, which has no season, without odd prices."""
+    observations = _observations(monthly)
+    activity = observations.groupBy("month").agg(F.sum("order_count").alias("activity"))
+    off_by = F.col("unit_price") / F.median("unit_price").over(Window.partitionBy("fk_item"))
+    usual = observations.withColumn("off_by", off_by).where(
+        F.col("off_by").between(1 / _OUTLIER_FACTOR, _OUTLIER_FACTOR)
+    )
+    share = F.try_divide(F.col("total_qty").cast("double"), "activity")
+    return _regressions(lookup(usual, activity, ["month"]), share, MIN_OBSERVATIONS)
+
+
 def with_shrunk_elasticity(products: DataFrame, monthly: DataFrame) -> DataFrame:
     """Add an ``elasticity`` that is safe to price by, and never positive.
 
     A dozen months give a noisy slope. Each is pulled towards the assortment's pooled slope, the
-    more so the less its product's price has varied. A product without one gets the pooled slope.
+    more so the less its product sells and the less its price has varied. A product without a
+    slope gets the pooled one, and an assortment without any gets -1.
     """
-    slope, spread = F.col("slope"), F.col("price_spread")
-    fits = _regressions(monthly, MIN_OBSERVATIONS).withColumnRenamed("fk_item", "product_id")
-    residual = F.col("units_spread") - slope * slope * spread
+    fits = _robust_regressions(monthly).withColumnRenamed("fk_item", "product_id")
+    slope, orders = F.col("slope"), F.col("monthly_orders")
+    evidence = F.col("price_spread") * orders
+    residual = F.col("demand_spread") * orders - slope * slope * evidence
     pooled, noise = fits.agg(
-        F.round(F.try_divide(F.sum(slope * spread), F.sum(spread)), 6),
-        F.round(F.try_divide(F.sum(residual), F.sum(F.col("months_observed") - 2)), 6),
+        F.round(F.coalesce(F.try_divide(F.sum(slope * evidence), F.sum(evidence)), F.lit(-1)), 6),
+        F.round(F.zeroifnull(F.sum(residual) / F.sum(F.col("months_observed") - 2)), 6),
     ).first()
-    pooled = -1.0 if pooled is None else pooled
-    trust = F.try_divide(spread, spread + (noise or 0.0) / _BETWEEN_PRODUCTS)
+    trust = F.try_divide(evidence, evidence + noise / _BETWEEN_PRODUCTS)
     shrunk = F.coalesce(pooled + trust * (slope - pooled), F.lit(pooled))
     return products.join(fits, "product_id", "left").select(
         *products.columns, F.round(F.least(shrunk, F.lit(0.0)), 4).alias("elasticity")
     )
 
 
-def most_profitable_prices(products: DataFrame, policy: PricingPolicy = DEFAULT_POLICY) -> DataFrame:
+def most_profitable_prices(
+    products: DataFrame, policy: PricingPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Choose the price in cents with the highest monthly profit that the guardrails allow.
 
     ``products`` has ``price``, ``unit_cost``, ``elasticity`` and the ``forecast_units`` at the
@@ -89,7 +112,8 @@ def most_profitable_prices(products: DataFrame, policy: PricingPolicy = DEFAULT_
     peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(highest)
     allowed = F.least(F.greatest(peak, lowest), highest).cast("decimal(18,6)")
     below, above = F.floor("_peak", 2), F.ceil("_peak", 2)
-    choice = F.when(cost.isNull(), price).when(profit(above) > profit(below), above).otherwise(below)
+    better_cent = F.when(profit(above) > profit(below), above).otherwise(below)
+    choice = F.when(cost.isNull(), price).otherwise(better_cent)
     best = F.col("best_price")
     limited_by = (
         F.when(cost.isNull(), "no_cost")

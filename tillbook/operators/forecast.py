@@ -52,8 +52,8 @@ def _rates(activity: Mapping[int, int], origin: int, decay: float) -> Column:
         since += [F.lit(month), F.lit(exposure)]
     number = F.col("number")
     weighted = F.when(number <= origin, F.col("total_qty") * F.pow(F.lit(decay), origin - number))
-    exposure_since = F.create_map(*since).cast("map<int,double>")
-    return F.try_divide(F.sum(weighted.cast(_EXACT)), F.try_element_at(exposure_since, F.min(number)))
+    since_first_sale = F.try_element_at(F.create_map(*since).cast("map<int,double>"), F.min(number))
+    return F.try_divide(F.sum(weighted.cast(_EXACT)), since_first_sale)
 
 
 def _units(rate: Column, level: Column | float, discount: float) -> Column:

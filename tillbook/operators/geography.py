@@ -105,7 +105,7 @@ class PostalDirectory:
         return offline.unionByName(remote)
 
     def resolve(self, codes: DataFrame) -> DataFrame:
-        """Add the place and source of each ``postal_code`` and ``country_code``, misses included."""
+        """Add the place and source of each ``postal_code`` and ``country_code``. Misses stay."""
         return lookup(codes, self.places(), CODE).fillna({"source": NOT_FOUND})
 
 

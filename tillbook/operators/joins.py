@@ -30,6 +30,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def shuffled(exploded: DataFrame) -> DataFrame:
+    """Keep the next join from broadcasting either side.
+
+    Spark estimates an exploded table at the size that it had before, and would broadcast it.
+    """
+    return exploded.hint("merge")
+
+
 def having_key(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``other``. Null counts as a key."""
     return lookup(rows, other.select(*on).distinct(), on, "left_semi", null_safe=True)

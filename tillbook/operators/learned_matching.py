@@ -2,39 +2,48 @@
 
 A listing's candidates are the products with which it shares a distinctive word or pair of
 words. A logistic regression, trained on the earlier listings' labels, scores each candidate by
-wording, pack weight and price, and the best one wins.
+wording, pack weight and price, and the best one wins. A listing whose wording is further from
+every candidate than that of nearly all true matches stands for goods that we do not sell.
 """
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import pack_grams, word_set, words
+from tillbook.functions.text import pack_grams, words
 from tillbook.operators.dedup import keep_first
 from tillbook.operators.joins import lacking_key, lookup
 from tillbook.operators.matching import MIN_SIMILARITY
 from tillbook.operators.offers import LISTING
 from tillbook.operators.similarity import most_similar
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 
 # A term in more names than this does not single out a product. Listings that have only such
 # terms get their candidates from an exact search for the most similar names instead.
 DISTINCTIVE_IN = 48
 
-# Below this score, the best candidate is taken for goods that we do not sell.
-MIN_SCORE = 0.02
+# The share of true matches that is given up in order to recognise goods that we do not sell.
+FORGONE_MATCHES = 0.01
+
+# For training, features are rounded to this many steps between 0 and 1.
+_STEPS = 50
+
+_PAIR = ["listing_id", "product_id"]
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """A logistic regression's intercept and its weight for each feature."""
+    """A logistic regression, and the least overlap in wording that a match needs."""
 
     intercept: float
     weights: dict[str, float]
+    min_overlap: float
 
     def score(self) -> Column:
         """The probability that a row of features describes a true match."""
@@ -42,17 +51,11 @@ class MatchModel:
         return 1 / (1 + F.exp(-logit))
 
 
-# Used until there are labels to learn from: wording and pack count for a match, a price gap against.
+# Used until there are labels: wording counts for a match, another pack or price against it.
 UNTRAINED = MatchModel(
-    intercept=-8.0,
-    weights={
-        "name_words_found": 3.0,
-        "title_words_found": 2.0,
-        "name_trigrams_found": 5.0,
-        "same_pack": 1.0,
-        "other_pack": -1.0,
-        "price_gap": -2.0,
-    },
+    intercept=-6.0,
+    weights={"overlap": 3.0, "best_wording": 5.0, "other_pack": -2.0, "price_gap": -2.0},
+    min_overlap=0.6,
 )
 FEATURES = list(UNTRAINED.weights)
 
@@ -80,20 +83,18 @@ def label_listings(offers: DataFrame, price_list: DataFrame, test_from: date) ->
 
 def _describe(df: DataFrame, text: str, grams: Column) -> DataFrame:
     """Add what candidates are found and compared by: words, search terms, trigrams and weight."""
-    phrase = F.col("_phrase")
-    adjacent = F.regexp_extract_all(phrase, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"))
-    trigrams = F.regexp_extract_all(F.concat(F.lit(" "), phrase, F.lit(" ")), F.lit("(?=(.[^ ].))"))
-    described = df.withColumns(
-        {"_phrase": F.array_join(words(F.col(text)), " "), "words": word_set(F.col(text))}
-    )
-    return described.withColumns(
+    phrase = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    adjacent_words = F.regexp_extract_all(phrase, F.lit(" (?=([^ ]+ [^ ]+))"))
+    trigrams = F.regexp_extract_all(phrase, F.lit("(?=(.[^ ].))."))
+    return df.withColumn("words", words(F.col(text))).withColumns(
         {
-            "terms": F.array_union("words", adjacent),
+            "words": F.sort_array(F.array_distinct("words")),
+            "terms": F.array_union("words", adjacent_words),
             "trigrams": F.array_distinct(F.transform(trigrams, lambda trigram: F.hash(trigram))),
             "grams": F.when(grams > 0, grams).cast("double"),
             "price": F.when(F.col("price") > 0, F.col("price")).cast("double"),
         }
-    ).drop("_phrase")
+    )
 
 
 def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
@@ -102,74 +103,85 @@ def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
     distinctive = named.groupBy("term").count().where(F.col("count") <= DISTINCTIVE_IN)
     index = lookup(named, distinctive, ["term"], "left_semi")
     searched = listings.select("listing_id", F.explode("terms").alias("term"))
-    pair = ["listing_id", "product_id"]
-    by_term = materialize(lookup(searched, index, ["term"], "inner").select(pair).distinct(), "pairs")
+    by_term = lookup(searched, index, ["term"], "inner").select(_PAIR).distinct()
+    by_term = materialize(by_term, "candidates")
 
     generic = lacking_key(listings.select("listing_id", "words"), by_term, ["listing_id"])
     generic = materialize(generic, "generic-listings")
     closest = most_similar(generic, products, ["grams"], "product_id", MIN_SIMILARITY)
-    return by_term.unionByName(lookup(generic, closest, ["words"], "inner").select(pair))
+    return by_term.unionByName(lookup(generic, closest, ["words"], "inner").select(_PAIR))
 
 
 def _features(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Describe each pair by :data:`FEATURES`, all between 0 and 1, and label the training pairs."""
-    facets = F.struct("words", "trigrams", "grams", "price")
+    """Describe each pair by :data:`FEATURES`, all between 0 and 1, and label the training pairs.
+
+    ``overlap`` is the share of the shorter text's trigrams that the other has too, so it forgives
+    typos and added or dropped words. ``best_wording`` marks the candidates that share the most.
+    """
+    facets = F.struct("trigrams", "grams", "price")
     training_label = F.when(F.col("split") == "train", F.col("label_product_id"))
     left = listings.select("listing_id", facets.alias("theirs"), training_label.alias("label"))
     right = products.select("product_id", facets.alias("ours"))
-    both = lookup(lookup(pairs, left, ["listing_id"], "inner"), right, ["product_id"], "inner")
-
-    ours, theirs = F.col("ours"), F.col("theirs")
-
-    def found(facet: str, among: Column) -> Column:
-        return F.size(F.array_intersect(ours[facet], theirs[facet])) / F.size(among[facet])
+    both = lookup(pairs, right, ["product_id"], "inner").join(left, "listing_id")
 
+    ours, theirs, shared = F.col("ours"), F.col("theirs"), F.col("shared")
+    most_shared = F.max(shared).over(Window.partitionBy("listing_id"))
     for_our_pack = theirs["price"] * F.coalesce(ours["grams"] / theirs["grams"], F.lit(1.0))
     gap = F.coalesce(F.abs(F.log(for_our_pack / ours["price"])), F.lit(0.25))
-    features = {
-        "name_words_found": found("words", ours),
-        "title_words_found": found("words", theirs),
-        "name_trigrams_found": found("trigrams", ours),
-        "same_pack": F.when(ours["grams"] == theirs["grams"], 1.0).otherwise(0.0),
-        "other_pack": F.when(ours["grams"] != theirs["grams"], 1.0).otherwise(0.0),
-        "price_gap": F.least(gap, F.lit(1.0)),
+    compared = both.select(
+        *_PAIR,
+        F.size(F.array_intersect("ours.trigrams", "theirs.trigrams")).alias("shared"),
+        F.least(F.size("ours.trigrams"), F.size("theirs.trigrams")).alias("shorter"),
+        F.when(ours["grams"] != theirs["grams"], 1.0).otherwise(0.0).alias("other_pack"),
+        F.least(gap, F.lit(1.0)).alias("price_gap"),
+        (F.col("label") == F.col("product_id")).cast("double").alias("is_match"),
+    )
+    wording = {
+        "overlap": shared / F.col("shorter"),
+        "best_wording": (shared == most_shared).cast("double"),
     }
-    is_match = (F.col("label") == F.col("product_id")).cast("double").alias("is_match")
-    return both.withColumns(features).select(*pairs.columns, *FEATURES, is_match)
+    return compared.withColumns(wording).select(*_PAIR, *FEATURES, "is_match")
 
 
 def fit(features: DataFrame) -> MatchModel:
     """Train on the labelled pairs.
 
-    Features are rounded to tenths and counted first. That leaves at most 11**4 * 6 weighted rows
-    at any scale, and fitting them in one fixed order makes the model reproducible.
+    Pairs with the same rounded features are counted first. That leaves about 20,000 weighted rows
+    at most, at any scale, and fitting them in one fixed order makes the model reproducible.
     """
-    cells = (
-        features.where(F.isnotnull("is_match"))
-        .groupBy(*(F.round(name, 1).alias(name) for name in FEATURES), "is_match")
-        .count()
-        .repartition(1)
-        .sortWithinPartitions(*FEATURES, "is_match")
-    )
-    cells = materialize(cells, "training-cells")
-    if cells.select("is_match").distinct().count() < 2:
+    rounded = [(F.round(F.col(name) * _STEPS) / _STEPS).alias(name) for name in FEATURES]
+    counted = features.where(F.isnotnull("is_match")).groupBy(*rounded, "is_match").count()
+    cells = materialize(counted, "training-cells").coalesce(1)
+    cells = cells.sortWithinPartitions(*FEATURES, "is_match")
+
+    true_overlap = F.when(F.col("is_match") == 1, F.col("overlap"))
+    classes, lowest = cells.agg(
+        F.count_distinct("is_match"), F.percentile(true_overlap, FORGONE_MATCHES, F.col("count"))
+    ).first()
+    if classes < 2:
         return UNTRAINED
     examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cells)
-    trainer = LogisticRegression(labelCol="is_match", weightCol="count", regParam=1e-3, tol=1e-4)
+    trainer = LogisticRegression(labelCol="is_match", weightCol="count", regParam=1e-4, tol=1e-4)
     model = trainer.fit(examples)
-    return MatchModel(model.intercept, dict(zip(FEATURES, map(float, model.coefficients))))
+    weights = dict(zip(FEATURES, map(float, model.coefficients)))
+    return MatchModel(model.intercept, weights, min_overlap=lowest - 0.5 / _STEPS)
 
 
 def learned_product_match(offers: DataFrame, price_list: DataFrame, test_from: date) -> DataFrame:
     """Predict every listing's product, or none, beside its label and its split."""
-    labelled = label_listings(offers, price_list, test_from).withColumn(
-        "listing_id", F.unhex(F.md5(F.to_json(F.struct(LISTING))))
+    listing_id = F.unhex(F.md5(F.to_json(F.struct(LISTING))))
+    labelled = label_listings(offers, price_list, test_from).withColumn("listing_id", listing_id)
+    listings, products = concurrently(
+        offers.sparkSession,
+        partial(materialize, _describe(labelled, "title", pack_grams(F.col("title"))), "listings"),
+        partial(materialize, _describe(price_list, "name", F.col("pack_grams")), "products"),
     )
-    listings = materialize(_describe(labelled, "title", pack_grams(F.col("title"))), "listings")
-    products = materialize(_describe(price_list, "name", F.col("pack_grams")), "products")
-    features = materialize(_features(_candidates(listings, products), listings, products), "features")
+    pairs = _candidates(listings, products)
+    features = materialize(_features(pairs, listings, products), "features")
 
-    scored = features.withColumn("score", fit(features).score()).where(F.col("score") >= MIN_SCORE)
+    model = fit(features)
+    plausible = features.where(F.col("overlap") >= model.min_overlap)
+    scored = plausible.withColumn("score", model.score())
     best = keep_first(scored, ["listing_id"], F.desc("score"), "product_id").select(
         "listing_id", F.col("product_id").alias("predicted_product_id"), "score"
     )

@@ -123,6 +123,36 @@ def margin_lag(monthly: DataFrame) -> DataFrame:
     ).withColumn("change_points", (F.col("margin_pct") - F.col("prev_margin")).try_cast(CENTS))
 
 
+def margin_bridge(monthly_detail: DataFrame) -> DataFrame:
+    """Split each change in a product's monthly margin into what volume, price and cost did.
+
+    A month is compared with the product's previous month that sold units. The volume effect takes
+    the rounding difference, so the three effects add up to the change exactly.
+    """
+    units = F.col("total_qty")
+    figures = F.struct("month", "total_qty", "total_revenue_eur", "total_cost_eur", "margin_eur")
+    compared = (
+        monthly_detail.where(F.isnotnull("month") & (units > 0))
+        .withColumn("before", F.lag(figures).over(Window.partitionBy("fk_item").orderBy("month")))
+        .where(F.isnotnull("before"))
+    )
+
+    def beyond_old_terms(total: str) -> Column:
+        at_old_terms = ratio(F.col(f"before.{total}") * units, F.col("before.total_qty"), AMOUNT)
+        return F.col(total) - at_old_terms
+
+    change = F.col("margin_eur") - F.col("before.margin_eur")
+    effects = compared.select(
+        *PRODUCT_MONTH,
+        F.col("before.month").alias("prev_month"),
+        change.try_cast(AMOUNT).alias("margin_change_eur"),
+        beyond_old_terms("total_revenue_eur").try_cast(AMOUNT).alias("price_effect_eur"),
+        (-beyond_old_terms("total_cost_eur")).try_cast(AMOUNT).alias("cost_effect_eur"),
+    )
+    rest = F.col("margin_change_eur") - F.col("price_effect_eur") - F.col("cost_effect_eur")
+    return effects.withColumn("volume_effect_eur", rest.try_cast(AMOUNT))
+
+
 def _falls(monthly: DataFrame) -> DataFrame:
     return margin_lag(monthly).where(F.col("margin_pct") < F.col("prev_margin"))
 

@@ -38,9 +38,10 @@ def with_comparable_price(offers: DataFrame, price_list: DataFrame) -> DataFrame
     price = F.when(F.col("price") > 0, F.col("price"))
     theirs, ours = F.col("offer_grams"), F.col("_our_grams")
     by_the_piece = F.col("_is_ours") & theirs.isNull() & ours.isNull()
+    by_weight = ratio(price * ours, theirs, AMOUNT)
     prices = {
         "price_per_100g": ratio(price * 100, theirs, AMOUNT),
-        "comparable_price": F.when(by_the_piece, price).otherwise(ratio(price * ours, theirs, AMOUNT)),
+        "comparable_price": F.when(by_the_piece, price).otherwise(by_weight),
     }
     weighed = offers.withColumn("offer_grams", pack_grams(F.col("title")))
     return lookup(weighed, packs, ["product_id"]).withColumns(prices).drop("_our_grams", "_is_ours")

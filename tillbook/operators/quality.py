@@ -1,14 +1,21 @@
 """Reports on the state of the sales exports: duplicates, damaged codes, coverage and gifts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillbook.functions.money import AMOUNT, percent
+from tillbook.functions.money import AMOUNT, RATE, percent
 from tillbook.functions.postal import lost_leading_zero
-from tillbook.operators.geography import LOOKUP_KEY, NOT_FOUND, with_clean_postal_code
+from tillbook.operators.geography import (
+    LOOKUP_KEY,
+    NOT_FOUND,
+    directory_code,
+    with_clean_postal_code,
+)
+from tillbook.operators.joins import lookup
 
 _COVERAGE_PCT = DecimalType(4, 1)
 
@@ -109,3 +116,50 @@ def zero_price_share(lines: DataFrame) -> DataFrame:
         percent(F.col("zero_price_lines"), F.col("line_count")).alias("zero_price_pct"),
         F.col("zero_price_cost_eur").try_cast(AMOUNT),
     )
+
+
+def unresolved_postal_codes(orders: DataFrame) -> DataFrame:
+    """The valid codes that no source knows, with the number of enriched orders that each costs."""
+    missed = orders.where(F.col("source") == NOT_FOUND)
+    by_code = missed.groupBy("country_code", directory_code().alias("postal_code"))
+    return by_code.agg(F.count("*").alias("order_count"))
+
+
+def conflicting_repeats(raw: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The repeated keys whose rows disagree, with the columns in which they do.
+
+    Keeping a key's first row is harmless when the others are copies. Here it discards something.
+    """
+    disagreements = [
+        F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in columns
+    ]
+    keys = raw.groupBy(F.col(key).alias("key_value")).agg(
+        F.count("*").alias("row_count"),
+        F.min("row_no").alias("kept_row_no"),
+        F.concat_ws(", ", *disagreements).alias("differing_columns"),
+    )
+    return keys.where(F.col("differing_columns") != "")
+
+
+def suspect_rates(orders: DataFrame, tolerance: Decimal = Decimal("0.10")) -> DataFrame:
+    """The typed orders whose exchange rate is off the median of their currency and month.
+
+    An unreadable rate counts as 1, which makes an order in forints look 400 times its size. The
+    median is the lower one, of rates rounded to three significant digits: a month's few thousand
+    possible values are counted first, so no month of orders is sorted in one place.
+    """
+    period = ["currency", "month"]
+    rate, usual = F.col("currency_rate"), F.col("usual_rate")
+    rounded = F.format_string("%.2e", rate.cast("double")).try_cast(RATE)
+    counts = orders.groupBy(*period, rate).count()
+    counts = counts.groupBy(*period, rounded.alias("usual_rate")).agg(F.sum("count").alias("count"))
+    month = Window.partitionBy(period)
+    reaches_half = F.sum("count").over(month.orderBy(usual)) * 2 >= F.sum("count").over(month)
+    medians = (
+        counts.withColumn("reaches_half", reaches_half)
+        .where("reaches_half")
+        .groupBy(period)
+        .agg(F.min(usual).alias("usual_rate"))
+    )
+    suspects = lookup(orders, medians, period).where(F.abs(rate - usual) > F.abs(usual) * tolerance)
+    return suspects.select("row_no", "pk_sales_order", *period, rate, usual)

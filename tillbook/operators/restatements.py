@@ -36,8 +36,9 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     pointers = F.struct("product_valid_from", "postal_code", "country_code")
     earlier = before.select("sale_id", pointers.alias("earlier"))
     then = before.select(month, "revenue", F.lit(False).alias("is_after"))
+    moved = (F.col("earlier") != pointers).alias("moved")
     now = after.join(earlier, "sale_id", "left").select(
-        month, "revenue", F.lit(True).alias("is_after"), (F.col("earlier") != pointers).alias("moved")
+        month, "revenue", F.lit(True).alias("is_after"), moved
     )
     figures = []
     for name, side in (("before", ~F.col("is_after")), ("after", F.col("is_after"))):

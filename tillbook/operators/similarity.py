@@ -1,5 +1,6 @@
 """Exact similarity joins that never compare all pairs: by shared words, and by edit distance."""
 
+import json
 import math
 from collections.abc import Sequence
 from fractions import Fraction
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, shuffled
 
 # Sets of up to this many words are matched through their subsets: 37 at a threshold of 0.65.
 SHORT_SET = 8
@@ -19,6 +20,14 @@ SHORT_SET = 8
 SEGMENTS = 6
 MAX_EDITS = 2
 
+# The two segments that edits fall in, and by how many characters each of them grew.
+EditPattern = tuple[int, int, int, int]
+
+
+def _table(rows: Sequence[Sequence[int]]) -> Column:
+    """Rows of integers as one constant. Building it cell by cell would bloat the plan."""
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<int>>")
+
 
 def _jaccard_at_least(pairs: DataFrame, shared: Column, total: Column, t: Fraction) -> DataFrame:
     """Add ``similarity`` from the overlap and the summed sizes, testing it in whole numbers."""
@@ -33,11 +42,10 @@ def _with_subsets(sets: DataFrame, t: Fraction) -> DataFrame:
         [mask for mask in range(1 << size) if mask.bit_count() >= t * size]
         for size in range(1, SHORT_SET + 1)
     ]
-    masks_by_size = F.from_json(F.lit(str(masks)), "array<array<int>>")
     chosen = [F.when(F.getbit("_mask", F.lit(i)) == 1, F.get("words", i)) for i in range(SHORT_SET)]
     return (
         sets.where(F.size("words").between(1, SHORT_SET))
-        .withColumn("_mask", F.explode(F.get(masks_by_size, F.size("words") - 1)))
+        .withColumn("_mask", F.explode(F.get(_table(masks), F.size("words") - 1)))
         .withColumn("_subset", F.concat_ws(" ", *chosen))
     )
 
@@ -55,7 +63,7 @@ def _short_matches(
         "_subset", *variant, label, F.size("words").alias("_size")
     )
     smallest = keep_first(offered, ["_subset", *variant], "_size", label)
-    pairs = lookup(_with_subsets(queries, t), smallest, ["_subset"], "inner")
+    pairs = lookup(_with_subsets(queries, t), shuffled(smallest), ["_subset"], "inner")
     return _jaccard_at_least(pairs, F.bit_count("_mask"), F.size("words") + F.col("_size"), t)
 
 
@@ -145,8 +153,8 @@ def most_similar(
     return keep_first(short.unionByName(long), ["words", *variant], F.desc("similarity"), label)
 
 
-def _edit_patterns() -> list[tuple[int, int, int, int]]:
-    """Every way for two edits to fall: the two segments hit, and how much each of them grew.
+def _edit_patterns() -> list[EditPattern]:
+    """Every way for two edits to fall.
 
     Two edits in one segment count as hitting it and its neighbour. Between neighbours nothing is
     left to shift, so only their joint growth matters.
@@ -161,7 +169,7 @@ def _edit_patterns() -> list[tuple[int, int, int, int]]:
     return patterns
 
 
-def _edit_signatures(texts: DataFrame, patterns: list[tuple[int, int, int, int]]) -> DataFrame:
+def _edit_signatures(texts: DataFrame, patterns: list[EditPattern]) -> DataFrame:
     """Hash what each pattern leaves untouched of each text, along with its length before."""
     text = F.col("text")
     first, second, first_growth, second_growth = (F.col("pattern")[i] for i in range(4))
@@ -174,11 +182,8 @@ def _edit_signatures(texts: DataFrame, patterns: list[tuple[int, int, int, int]]
     middle_start = start_of(first + 1)
     middle = F.substr(text, middle_start + first_growth + 1, start_of(second) - middle_start)
     tail = F.right(text, length - start_of(second + 1))
-    listed = F.from_json(F.lit(str([list(pattern) for pattern in patterns])), "array<array<int>>")
-    return texts.withColumn("pattern", F.explode(listed)).select(
-        F.xxhash64(length, first, second, head, middle, tail).alias("signature"),
-        F.xxhash64(text).alias("text_id"),
-    )
+    signature = F.xxhash64(length, first, second, head, middle, tail).alias("signature")
+    return texts.withColumn("pattern", F.explode(_table(patterns))).select(signature, "text_id")
 
 
 def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -188,18 +193,16 @@ def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     everything outside two segments. Only hashes are shuffled to find them; the distance is then
     computed in full. Returns ``left_text``, ``right_text`` and ``edit_distance``.
     """
-    left, right = (side.select("text").dropna().distinct() for side in (left, right))
+    left, right = (
+        side.select("text").dropna().distinct().select(F.xxhash64("text").alias("text_id"), "text")
+        for side in (left, right)
+    )
     patterns = _edit_patterns()
     unedited = [pattern for pattern in patterns if pattern[2:] == (0, 0)]
-    pairs = (
-        _edit_signatures(left, patterns)
-        .withColumnRenamed("text_id", "left_id")
-        .join(_edit_signatures(right, unedited).withColumnRenamed("text_id", "right_id"), "signature")
-        .select("left_id", "right_id")
-        .distinct()
-    )
-    for name, side in (("left", left), ("right", right)):
-        texts = side.select(F.xxhash64("text").alias(f"{name}_id"), F.col("text").alias(f"{name}_text"))
-        pairs = lookup(pairs, texts, [f"{name}_id"], "inner")
+    probes = _edit_signatures(left, patterns).toDF("signature", "left_id")
+    index = _edit_signatures(right, unedited).toDF("signature", "right_id")
+    pairs = probes.join(shuffled(index), "signature").select("left_id", "right_id").distinct()
+    pairs = lookup(pairs, left.toDF("left_id", "left_text"), ["left_id"], "inner")
+    pairs = lookup(pairs, right.toDF("right_id", "right_text"), ["right_id"], "inner")
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("edit_distance")
     return pairs.select("left_text", "right_text", distance).where(F.col("edit_distance") > 0)

@@ -48,7 +48,7 @@ def clean_code(raw: str) -> str:
 
 def padded_code(code: str) -> str:
     """A cleaned postal code with a Slovak one's leading zero put back."""
-    return f"CASE WHEN country_code = 'SK' AND length({code}) = 4 THEN '0' || {code} ELSE {code} END"
+    return f"if(country_code = 'SK' AND length({code}) = 4, '0' || {code}, {code})"
 
 
 def as_loaded_before(day: str, tables: list[str], query: str) -> str:

@@ -1,6 +1,5 @@
 """What the queries in ``matching`` return, in DuckDB SQL that compares every candidate pair."""
 
-from tillbook.plans.common_sql import divide
 from tillbook.plans.sales_sql import PRODUCT_TOTALS
 
 # DuckDB's patterns cannot look around, so a weight takes in its two neighbours. Doubling the
@@ -48,7 +47,6 @@ QUALIFY row_number() OVER (
 
 NEAREST_PRICE_MATCH = f"""
 WITH sold AS (
-    SELECT fk_item, {divide("total_revenue_eur", "total_qty")} AS avg_unit_price
     FROM ({PRODUCT_TOTALS}) WHERE total_qty > 0
 ), listed AS (
     FROM price_list WHERE price > 0 QUALIFY product_id = min(product_id) OVER (PARTITION BY price)

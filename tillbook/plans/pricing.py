@@ -33,8 +33,8 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_per_100g(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's pack weight, and its price per 100 g and for our own pack."""
-    distinct = _offers(spark, data_dir).select("offer_id", "title", "price", "product_id").distinct()
-    priced = offers.with_comparable_price(distinct, _price_list(spark, data_dir))
+    readings = _offers(spark, data_dir).select("offer_id", "title", "price", "product_id")
+    priced = offers.with_comparable_price(readings.distinct(), _price_list(spark, data_dir))
     return priced.select("offer_id", "offer_grams", "price_per_100g", "comparable_price")
 
 
@@ -115,7 +115,7 @@ def price_list_update(
     decisions, _ = concurrently(
         spark,
         partial(repricing_run, spark, data_dir, cycle_date=cycle_date),
-        partial(repricing.store_price_list, _price_list(spark, data_dir), store_dir),
+        partial(repricing.open_price_list, _price_list(spark, data_dir), store_dir),
     )
     store = repricing.apply_cycle(decisions, store_dir, cycle_date)
     changes = store.read(repricing.PRICE_CHANGES, [cycle_date])

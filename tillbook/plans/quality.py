@@ -1,11 +1,13 @@
 """Named queries on the quality of the sales exports and the operational extracts."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.jobs.warehouse import EXTRACTS
-from tillbook.operators import constraints, geography, margins, quality
+from tillbook.operators import cleaning, constraints, geography, margins, quality
 from tillbook.plans import inputs
 from tillbook.sources.parquet import read_landed
 
@@ -38,6 +40,28 @@ def postal_code_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.postal_code_defects(inputs.enriched_orders(spark, data_dir))
 
 
+def unresolved_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postal codes worth looking up by hand, those that cost the most orders first."""
+    codes = quality.unresolved_postal_codes(inputs.enriched_orders(spark, data_dir))
+    return codes.orderBy(F.desc("order_count"), "country_code", "postal_code")
+
+
+def conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated order and line keys whose rows disagree, so that deduplication loses data."""
+    findings = []
+    for table in ("sales_order", "sales_order_item"):
+        raw, key = read_landed(spark, data_dir, table), f"pk_{table}"
+        values = [name for name in raw.columns if name not in ("row_no", key, "loaded_on")]
+        conflicts = quality.conflicting_repeats(raw, key, values)
+        findings.append(conflicts.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, findings)
+
+
+def currency_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose rate is more than 10% off the usual one of their currency and month."""
+    return quality.suspect_rates(cleaning.type_orders(inputs.first_orders(spark, data_dir)))
+
+
 def zero_price_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines are gifts, and the cost that margin reports leave out with them."""
     return quality.zero_price_share(inputs.clean_lines(spark, data_dir))

@@ -1,7 +1,12 @@
 """What the queries in ``quality`` return, in DuckDB SQL."""
 
-from tillbook.plans.common_sql import percent
-from tillbook.plans.geography_sql import CODED_ORDERS, GEO_LOOKUP_CACHE, ORDERS_ENRICHED
+from tillbook.plans.common_sql import moment, number, padded_code, percent
+from tillbook.plans.geography_sql import (
+    CODED_ORDERS,
+    FIRST_ORDERS,
+    GEO_LOOKUP_CACHE,
+    ORDERS_ENRICHED,
+)
 from tillbook.plans.sales_sql import FIRST_LINES, ITEMS_CLEAN, MONTHLY_MARGIN
 
 INPUT_QUALITY_REPORT = f"""
@@ -43,6 +48,46 @@ SELECT country_code, count(*) AS total_orders,
 FROM ({ORDERS_ENRICHED}) GROUP BY country_code
 """
 
+UNRESOLVED_POSTAL_CODES = f"""
+SELECT country_code, {padded_code("postal_code_clean")} AS postal_code, count(*) AS order_count
+FROM ({ORDERS_ENRICHED}) WHERE source = 'not_found' GROUP BY 1, 2
+"""
+
+
+def _conflicts(table: str, key: str, columns: str) -> str:
+    differing = ", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in columns.split())
+    return f"""
+    SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS row_count,
+           min(row_no) AS kept_row_no, concat_ws(', ', {differing}) AS differing_columns
+    FROM {table} GROUP BY {key} HAVING differing_columns <> ''
+    """
+
+
+_ORDER_VALUES = "postal_code country_code currency currency_rate created_at"
+_LINE_VALUES = "fk_sales_order fk_item product_price_local_currency product_cost_eur sold_qty"
+
+CONFLICTING_REPEATS = f"""
+{_conflicts("sales_order", "pk_sales_order", _ORDER_VALUES)}
+UNION ALL
+{_conflicts("sales_order_item", "pk_sales_order_item", _LINE_VALUES)}
+"""
+
+CURRENCY_RATE_AUDIT = f"""
+WITH rated AS (
+    SELECT row_no, pk_sales_order, currency, strftime({moment("created_at")}, '%Y-%m') AS month,
+           {number("o.currency_rate", 1, 8)} AS currency_rate
+    FROM ({FIRST_ORDERS}) o
+), rounded AS (
+    SELECT *, (abs(currency_rate)::DECIMAL(28,8) * 100000000)::BIGINT AS units,
+           (10 ** greatest(length(units::VARCHAR) - 3, 0))::BIGINT AS step,
+           sign(currency_rate) * ((units + step // 2) // step * step) * 0.00000001 AS rough
+    FROM rated WHERE currency IS NOT NULL AND month IS NOT NULL
+)
+SELECT * EXCLUDE (units, step, rough),
+       (quantile_disc(rough, 0.5) OVER (PARTITION BY currency, month))::DECIMAL(18,8) AS usual_rate
+FROM rounded QUALIFY abs(currency_rate - usual_rate) > 0.10 * abs(usual_rate)
+"""
+
 ZERO_PRICE_SHARE = f"""
 SELECT * EXCLUDE (given_away), {percent("zero_price_lines", "line_count")} AS zero_price_pct,
        try_cast(given_away AS DECIMAL(18,4)) AS zero_price_cost_eur

@@ -113,6 +113,17 @@ def margin_alert_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.margin_alert_streak(margins.monthly_margin(inputs.clean_lines(spark, data_dir)))
 
 
+def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each product's margin moved from one month to the next: volume, price or cost."""
+    return margins.margin_bridge(margins.monthly_margin_detail(inputs.clean_lines(spark, data_dir)))
+
+
+def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold product's revenue, cost, units, orders and average unit price, gifts included."""
+    totals = margins.product_totals(inputs.clean_lines(spark, data_dir))
+    return totals.withColumn("avg_unit_price", margins.average_unit_price())
+
+
 def product_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the contribution to profit of every profitable product with at least 100 orders."""
     report = margins.by_impact(margins.product_impact(inputs.clean_lines(spark, data_dir)))

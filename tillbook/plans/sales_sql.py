@@ -54,7 +54,9 @@ def _order_value(join: str, located: str) -> str:
     """
 
 
-AOV_ALL_ORDERS = _order_value("LEFT JOIN", "city || region || country_code || latitude || longitude")
+AOV_ALL_ORDERS = _order_value(
+    "LEFT JOIN", "city || region || country_code || latitude || longitude"
+)
 
 AOV_PAID_ORDERS = _order_value("JOIN", "city")
 
@@ -124,12 +126,33 @@ SELECT fk_item, min(month) AS first_month, max(month) AS last_month, count(*) AS
 FROM runs WHERE falls GROUP BY fk_item, breaks HAVING count(*) >= 3
 """
 
-PRODUCT_TOTALS = f"SELECT fk_item, {_TOTALS} FROM ({ITEMS_CLEAN}) GROUP BY ALL"
+
+def _at_old_terms(total: str) -> str:
+    return divide(f"o.{total}::DECIMAL(20,4) * n.total_qty * 10000", "o.total_qty * 10000", 4)
+
+
+MARGIN_BRIDGE = f"""
+WITH sold AS (
+    FROM ({MONTHLY_MARGIN_DETAIL}) WHERE month IS NOT NULL AND total_qty > 0
+)
+SELECT n.fk_item, n.month, o.month AS prev_month, n.margin_eur - o.margin_eur AS margin_change_eur,
+       n.total_revenue_eur - {_at_old_terms("total_revenue_eur")} AS price_effect_eur,
+       {_at_old_terms("total_cost_eur")} - n.total_cost_eur AS cost_effect_eur,
+       margin_change_eur - price_effect_eur - cost_effect_eur AS volume_effect_eur
+FROM sold n ASOF JOIN sold o ON n.fk_item = o.fk_item AND n.month > o.month
+"""
+
+_PER_PRODUCT = f"SELECT fk_item, {_TOTALS} FROM ({ITEMS_CLEAN}) GROUP BY ALL"
+
+PRODUCT_TOTALS = f"""
+SELECT *, if(total_qty > 0, {divide("total_revenue_eur", "total_qty")}, NULL) AS avg_unit_price
+FROM ({_PER_PRODUCT})
+"""
 
 PRODUCT_IMPACT = f"""
 FROM (SELECT *, {_MARGIN_PCT} AS margin_pct,
              {times("total_revenue_eur", "margin_pct * 0.01", 2)} AS impact_score
-      FROM ({PRODUCT_TOTALS}))
+      FROM ({_PER_PRODUCT}))
 WHERE order_count >= 100 AND impact_score > 0
 """
 
@@ -138,6 +161,6 @@ SELECT fk_item, t.total_revenue_eur::DECIMAL(18,2) AS total_revenue_eur,
        t.total_cost_eur::DECIMAL(18,2) AS total_cost_eur, order_count, margin_pct, impact_score
 FROM (SELECT *, {_MARGIN_PCT} AS margin_pct,
              if(total_revenue_eur <> 0, {_PROFIT}, NULL)::DECIMAL(18,2) AS impact_score
-      FROM ({PRODUCT_TOTALS}) WHERE order_count >= 100) t
+      FROM ({_PER_PRODUCT}) WHERE order_count >= 100) t
 ORDER BY impact_score DESC NULLS LAST, fk_item LIMIT 5
 """
