@@ -28,6 +28,7 @@ WORDS = "whey Whey protein bar crème creme choco vanilla max pro 90 caps zinc 2
 WEIGHTS = ["", "", "500g", "1,5 kg", "~300G", "1kg", "0g", "5g 500 g", "2x250g", "0.0004 kg"]
 NAMES = ["Alfa", "Béta", "béta", "", "Žiar", "x" * 256]
 QUARTER_EDGES = ["2023-12-31 23:59:59", "2024-01-01", "2024-03-31 23:59:59.9", "2024-04-01"]
+ORDER_IDS = [number * 100_003 for number in range(155)]
 PRODUCTS = [f"p{number:02d}" for number in range(60)]
 
 
@@ -153,8 +154,8 @@ def _competitor_offers(dice):
 
 def _shop_categories(dice):
     for category_id in range(40):
-        parents = [category_id - 1, category_id - 1, dice.randrange(42), None]
-        yield {"category_id": category_id, "name": dice.of(NAMES), "parent_id": dice.choice(parents)}
+        parent_id = dice.choice([category_id - 1, category_id - 1, dice.randrange(42), None])
+        yield {"category_id": category_id, "name": dice.of(NAMES), "parent_id": parent_id}
 
 
 def _shop_products(dice):
@@ -206,7 +207,7 @@ def _shop_addresses(dice):
 def _shop_orders(dice):
     for _ in range(400):
         yield {
-            "order_id": dice.key(range(0, 150_000, 1000)),
+            "order_id": dice.key(ORDER_IDS[:-5]),
             "customer_id": dice.reference(range(32)),
             "address_id": dice.reference(range(43)),
             "ordered_at": dice.of([dice.moment()] * 12 + QUARTER_EDGES),
@@ -220,7 +221,7 @@ def _shop_order_items(dice):
     for item_id in range(700):
         yield {
             "item_id": item_id,
-            "order_id": dice.reference(range(0, 155_000, 1000)),
+            "order_id": dice.reference(ORDER_IDS),
             "product_id": dice.reference(range(27)),
             "quantity": dice.of([1, 2, 3, 5] * 4 + [0, -1]),
             "unit_price": dice.of(MONEY * 2 + ["99999999.99", "-100000000.00"]),

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Santiago",
             # Hundreds of tiny queries spend most of their time compiling; these keep that short.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

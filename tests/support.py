@@ -15,6 +15,9 @@ from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZTyp
 from tillbook.sources.schemas import LANDED
 from tillbook.sources.store import Draft
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
+
 _FROM_TEXT = {
     DecimalType: lambda value: Decimal(str(value)),
     DateType: lambda value: date.fromisoformat(str(value)),
@@ -68,12 +71,19 @@ def run_sql(data_dir, sql):
 
 
 def assert_matches_sql(df, data_dir, sql, unchecked=()):
-    """Check that ``df`` has exactly the statement's rows and, but for ``unchecked``, its columns."""
+    """Check that ``df`` has the statement's rows and, but for ``unchecked``, its columns."""
     columns, expected = run_sql(data_dir, sql)
     assert [name for name in df.columns if name not in unchecked] == columns
     assert Counter(map(tuple, df.select(columns).collect())) == Counter(expected)
 
 
+def partitions_scanned(df):
+    """Run a plain filter over a stored table and count the partitions that its scan opened."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()
+
+
 def final_plan(df):
     """Run ``df`` and return its physical plan as adaptive execution left it."""
     df.collect()

@@ -6,13 +6,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, frame, rows, settings
+from tests.support import NO_BROADCASTS, WHOLE_PLANS, final_plan, frame, rows, settings
 from tillbook.operators import history, joins, ranking
 from tillbook.operators.dedup import keep_first
 
 # Thresholds at which a few megabytes behave as terabytes would.
 AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    **NO_BROADCASTS,
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -28,7 +28,8 @@ def skewed(spark):
 
 
 def test_keep_first_treats_null_as_a_key_and_keeps_the_winners_nulls(spark):
-    df = frame(spark, "n int, k string, v int", (2, "a", 1), (1, "a", None), (4, None, 2), (3, None, 3))
+    values = [(2, "a", 1), (1, "a", None), (4, None, 2), (3, None, 3)]
+    df = frame(spark, "n int, k string, v int", *values)
     assert rows(keep_first(df, ["k"], "n")) == [(1, "a", None), (3, None, 3)]
 
 
@@ -37,14 +38,28 @@ def test_keep_first_reduces_a_hot_key_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in above and "WindowGroupLimit" in below
 
 
-def test_lookup_spreads_a_hot_key_where_a_plain_join_does_not(spark, skewed):
-    def busiest_task(joined):
-        return joined.groupBy(F.spark_partition_id()).agg(F.count("first").alias("n")).agg(F.max("n"))
+def busiest_task(joined):
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("first"))
+    return max(count for _, count, _ in per_task.collect())
 
+
+def test_spark_can_split_a_lookup_where_it_cannot_split_a_plain_join(spark, skewed):
+    table = skewed.groupBy("key").agg(F.min("id").alias("first"))
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" not in final_plan(skewed.join(table, "key", "left"))
+        assert "skew=true" in final_plan(joins.lookup(skewed, table, ["key"]))
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salted_lookup_spreads_a_hot_key_where_a_plain_join_does_not(spark, skewed, hot_key):
+    skewed = skewed.replace(0, hot_key, "key")
     table = skewed.groupBy("key").agg(F.min("id").alias("first"))
     with settings(spark, AS_IF_HUGE):
-        assert busiest_task(skewed.join(table, "key", "left").where("id >= first")).first()[0] >= 30_000
-        assert busiest_task(joins.lookup(skewed, table, ["key"]).where("id >= first")).first()[0] < 9_000
+        plain = skewed.join(table, "key", "left")
+        salted = joins.salted_lookup(skewed, table, ["key"], "id")
+        assert busiest_task(plain) >= 30_000
+        assert busiest_task(salted) < 9_000
+        assert rows(salted, "id first") == rows(plain, "id first")
 
 
 def test_lookup_matches_nulls_only_on_request_and_across_integer_types(spark):
@@ -54,18 +69,21 @@ def test_lookup_matches_nulls_only_on_request_and_across_integer_types(spark):
     assert rows(joins.lacking_key(left, right, ["k"])) == [(2,)]
 
 
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
 @pytest.mark.parametrize("keys, new", [(["b", "b", "d", None], ["d"]), ([None], []), ([], [])])
-def test_unseen_keeps_only_keys_that_the_history_lacks(spark, keys, new):
+def test_narrowing_a_history_keeps_the_keys_of_the_batch(spark, monkeypatch, keys, new, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     stored = frame(spark, "k string", ("a",), ("b",), (None,))
     batch = frame(spark, "k string", *zip(keys))
-    assert rows(joins.unseen(batch, stored, "k")) == list(zip(new))
+    narrowed = joins.narrow_to(stored, batch, "k")
+    assert rows(joins.lacking_key(batch, narrowed, ["k"])) == list(zip(new))
 
 
 def test_history_is_read_only_in_the_range_of_the_batch(spark, tmp_path):
     spark.range(1000).write.parquet(str(tmp_path / "history"))
     stored = spark.read.parquet(str(tmp_path / "history"))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(joins.history_of(stored, spark.range(990, 1010), "id"))
+    with settings(spark, WHOLE_PLANS):
+        plan = final_plan(joins.narrow_to(stored, spark.range(990, 1010), "id"))
     assert "GreaterThanOrEqual(id,990)" in plan
 
 
@@ -82,7 +100,8 @@ def test_point_in_time_join_agrees_with_a_range_join(spark):
 
     covers = (f.k == v.k) & (v.valid_from <= f.day) & (v.valid_to.isNull() | (f.day < v.valid_to))
     expected = rows(f.join(v, covers, "left"), "n valid_from valid_to")
-    assert rows(joins.point_in_time_join(f, v, "k", "day"), "n valid_from valid_to") == expected
+    joined = joins.point_in_time_join(f, v, "k", "day", row_id="n")
+    assert rows(joined, "n valid_from valid_to") == expected
 
 
 def test_numbers_are_dense_and_independent_of_partitioning(spark):

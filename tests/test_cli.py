@@ -27,7 +27,8 @@ def test_a_query_is_saved_where_asked(spark, tillbook, small_dir, store_dir):
 
 def test_prices_move_within_the_cap_given_on_the_command_line(spark, tillbook, small_dir, tmp_path):
     cycles, store, day = tmp_path / "cycles", tmp_path / "store", "2025-07-07"
-    tillbook("reprice", data=small_dir, output=cycles, cycle_date=day, max_change=0.02, approval_top=0)
+    policy = {"max_change": "0.02", "approval_top": 0}
+    tillbook("reprice", data=small_dir, output=cycles, cycle_date=day, **policy)
     tillbook("apply-prices", cycles=cycles, store=store, cycle_date=day, start_from=small_dir)
     changes = Store(spark, str(store)).read("price_changes").collect()
     assert changes
@@ -35,12 +36,19 @@ def test_prices_move_within_the_cap_given_on_the_command_line(spark, tillbook, s
 
 
 def test_merging_what_is_loaded_changes_nothing(spark, tillbook, small_dir, store_dir):
-    for _ in range(2):
-        tillbook("load-warehouse", "--merge", source=small_dir, places=small_dir, warehouse=store_dir)
+    folders = {"source": small_dir, "places": small_dir, "warehouse": store_dir}
+    tillbook("load-warehouse", **folders)
+    tillbook("load-warehouse", "--merge", **folders)
     summary = warehouse.summarize(Store(spark, store_dir))
     assert_matches_sql(summary, small_dir, warehouse_sql.WAREHOUSE_LOAD)
 
 
+def test_sql_sees_the_tables_of_a_store(tillbook, small_dir, store_dir, capsys):
+    tillbook("load-orders", data=small_dir, store=store_dir, run_no=41)
+    tillbook("sql", "SELECT max(run_no) + 1 AS next_run FROM orders", store=store_dir)
+    assert "|42 " in capsys.readouterr().out
+
+
 def test_a_stream_finds_its_standing_tables(spark, tillbook, small_dir, tmp_path, store_dir):
     (tmp_path / "competitor_offers").mkdir()
     shutil.copy(f"{small_dir}/competitor_offers.parquet", tmp_path / "competitor_offers")

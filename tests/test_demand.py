@@ -66,8 +66,12 @@ def test_the_chosen_price_is_the_best_cent_that_the_guardrails_allow(spark):
         (Decimal(cents) / 100, Decimal(dice.randrange(cents)) / 100, -dice.uniform(0, 5), 10.0)
         for cents in [1, 5, *dice.choices(range(100, 5000), k=300)]
     ]
-    columns = "price decimal(10,2), unit_cost decimal(10,2), elasticity double, forecast_units double"
-    for row in elasticity.most_profitable_prices(frame(spark, columns, *cases)).collect():
+    products = frame(
+        spark,
+        "price decimal(10,2), unit_cost decimal(10,2), elasticity double, forecast_units double",
+        *cases,
+    )
+    for row in elasticity.most_profitable_prices(products).collect():
         reachable = range(math.ceil(row.price * 88), math.floor(row.price * 112) + 1)
         allowed = [c for c in reachable if c * 3 >= row.unit_cost * 400] or [reachable[-1]]
         profit = {c: float(c - row.unit_cost * 100) * c**row.elasticity for c in allowed}

@@ -32,7 +32,7 @@ amounts = st.decimals(min_value=-(10**13), max_value=10**13, places=4)
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(amounts, amounts), min_size=50))
-@example([(Decimal("1249.996"), Decimal(10000)), (Decimal(-1), Decimal(8)), (Decimal(1), Decimal(0))])
+@example([("1249.996", 10_000), (-1, 8), (1, 0), (10**13, "0.0001")])
 def test_ratio_is_the_exact_quotient_rounded_once(spark, pairs):
     df = frame(spark, "a decimal(18,4), b decimal(18,4)", *pairs)
     quotients = [money.ratio(df.a, df.b, dtype) for dtype in (money.CENTS, money.AMOUNT)]
@@ -96,8 +96,8 @@ def test_the_last_weight_in_a_title_counts(spark):
 
 
 def test_words_leave_out_weights_and_keep_accents(spark):
-    cases = {"Crème-BAR 50g, 12 pcs_bar": ["crème", "bar", "12", "pcs", "bar"], "1kg": [], None: None}
-    check(spark, text.words, cases)
+    cases = {"Crème-BAR 50g, 12 pcs_bar": ["crème", "bar", "12", "pcs", "bar"]}
+    check(spark, text.words, cases | {"1kg": [], None: None})
 
 
 def test_long_texts_are_read_to_the_end(spark):

@@ -40,7 +40,8 @@ def requests_in(log):
 
 def test_failures_are_stored_and_nothing_is_asked_twice(spark, store_dir, geocoder, log):
     def fetch(*values):
-        return geocoding.fetch_replies(codes(spark, *values), geocoder, store_dir, pause=0, timeout=2)
+        wanted = codes(spark, *values)
+        return geocoding.fetch_replies(wanted, geocoder, store_dir, pause=0, timeout=2)
 
     fetch("1", "1", "error", "hangs")
     assert rows(fetch("1", "2", "error"), "postal_code answered body") == [
@@ -56,7 +57,8 @@ def test_the_pause_holds_across_tasks_and_replies_are_saved_in_portions(
     spark, store_dir, geocoder, log
 ):
     wanted = codes(spark, *map(str, range(8)))
-    stored = geocoding.fetch_replies(wanted, geocoder, store_dir, pause=0.4, timeout=1, save_every=2)
+    limits = {"pause": 0.4, "timeout": 1, "save_every": 2}
+    stored = geocoding.fetch_replies(wanted, geocoder, store_dir, **limits)
     times = [at for at, _ in requests_in(log)]
     assert stored.count() == len(times) == 8
     assert min(later - earlier for earlier, later in pairwise(times)) > 0.3

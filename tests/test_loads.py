@@ -6,8 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import final_plan, landed, rows, run_sql, stopped_before_publishing
+from tests.support import landed, partitions_scanned, rows, run_sql, stopped_before_publishing
 from tillbook.jobs import clean_lines, orders, staging
+from tillbook.operators.cleaning import LINE_IDS
 from tillbook.operators.load_audits import estimate_load_growth
 from tillbook.plans import loads
 from tillbook.sources.parquet import LoadMode, read_landed
@@ -54,9 +55,7 @@ def test_stored_order_lines_are_laid_out_by_month_and_customer(spark, small_dir,
         customers = pq.ParquetFile(file).read()["customer_id"].drop_null().to_pylist()
         assert customers == sorted(customers)
     served = orders.lines_ordered_between(stored, date(2024, 2, 10), date(2024, 4, 1))
-    assert "order_month" in final_plan(served).partition("PartitionFilters")[2].partition("]")[0]
-    months = {Path(file).parent.name for (file,) in served.selectExpr("input_file_name()").collect()}
-    assert months == {"order_month=2024-02", "order_month=2024-03"}
+    assert partitions_scanned(served) == 2
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -93,9 +92,10 @@ def test_load_summaries_accumulate_and_a_repeated_load_replaces_its_own(spark, s
 
 def test_a_late_order_moves_its_lines_and_rewrites_only_their_months(spark, store_dir):
     def refresh(new_orders, new_lines):
-        line = "row_no pk_sales_order_item fk_sales_order fk_item product_price_local_currency sold_qty"
+        order = "row_no pk_sales_order currency_rate created_at"
+        line = " ".join([*LINE_IDS, "product_price_local_currency", "sold_qty"])
         return clean_lines.refresh_monthly_margin(
-            landed(spark, "sales_order", "row_no pk_sales_order currency_rate created_at", *new_orders),
+            landed(spark, "sales_order", order, *new_orders),
             landed(spark, "sales_order_item", line, *new_lines),
             store_dir,
         )

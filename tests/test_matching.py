@@ -51,7 +51,8 @@ def test_within_two_edits_misses_nothing_at_any_length(spark):
     def misspell(text):
         for _ in range(dice.randrange(4)):
             at = dice.randrange(len(text) + 1)
-            text = text[:at] + dice.choice(["", dice.choice(letters)]) + text[at + dice.randrange(2) :]
+            inserted, removed = dice.choice(["", dice.choice(letters)]), dice.randrange(2)
+            text = text[:at] + inserted + text[at + removed :]
         return text
 
     names = ["".join(dice.choices(letters, k=length)) for length in [*range(1, 30), 500] * 3]
@@ -67,14 +68,16 @@ def test_misspelt_titles_are_paired_with_every_product_of_that_name(spark, small
         return df.withColumn(f"{column}_form", F.array_join(words(F.col(column)), " "))
 
     listings = matching.unmapped_listings(read_landed(spark, small_dir, "competitor_offers"))
-    pairs = forms(listings, "title").crossJoin(forms(read_landed(spark, small_dir, "price_list"), "name"))
+    products = read_landed(spark, small_dir, "price_list")
+    pairs = forms(listings, "title").crossJoin(forms(products, "name"))
     expected = pairs.withColumn("d", F.levenshtein("title_form", "name_form")).where("d IN (1, 2)")
     found = rows(queries.misspelt_product_match(spark, small_dir))
     assert found and found == rows(expected, "competitor title product_id d")
 
 
 def test_texts_without_words_are_no_misspelling(spark):
-    products = landed(spark, "price_list", "product_id name", ("1", "B6"), ("2", "1kg"), ("3", None))
+    names = [("1", "B6"), ("2", "1kg"), ("3", None)]
+    products = landed(spark, "price_list", "product_id name", *names)
     listings = frame(spark, "competitor string, title string", ("a", "-"), ("a", "b12 (50g)"))
     assert rows(matching.misspelt_product_match(products, listings)) == [("a", "b12 (50g)", "1", 2)]
 
@@ -83,7 +86,8 @@ def test_the_nearest_price_is_found_across_empty_bands_and_ties_go_to_the_lowest
     prices = [("d", 10), ("c", 10), ("b", 20), ("a", 50_000), ("free", 0), ("unpriced", None)]
     expected = {-5: "c", 10: "c", 15: "b", 25_009: "b", 25_010: "a", 10**12: "a", None: None}
     sold = frame(spark, "asked long, avg_unit_price decimal(18,2)", *((p, p) for p in expected))
-    matched = matching.nearest_price_match(sold, landed(spark, "price_list", "product_id price", *prices))
+    catalogue = landed(spark, "price_list", "product_id price", *prices)
+    matched = matching.nearest_price_match(sold, catalogue)
     assert dict(rows(matched, "asked product_id")) == expected
 
 
@@ -122,8 +126,9 @@ def test_matching_works_without_labels_or_distinctive_words(spark, monkeypatch):
     monkeypatch.setattr(learned_matching, "DISTINCTIVE_IN", 1)
     packs = [("small", "Whey Vanilla", 500), ("large", "Whey Vanilla", 1000), ("odd", None, 0)]
     titles = {"VANILLA whey 1kg": "large", "Garden hose": None, " ": None}
+    listings = [("a", title) for title in [*titles, None]]
     result = learned_matching.learned_product_match(
-        landed(spark, "competitor_offers", "competitor title", *(("a", t) for t in [*titles, None])),
+        landed(spark, "competitor_offers", "competitor title", *listings),
         landed(spark, "price_list", "product_id name pack_grams", *packs),
         TEST_FROM,
     )

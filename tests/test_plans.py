@@ -4,16 +4,15 @@ import re
 
 import pytest
 
-from tests.support import settings
+from tests.support import NO_BROADCASTS, WHOLE_PLANS, settings
 from tillbook.plans import loads, matching, pricing, quality, sales, warehouse
 
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|collect_list|collect_set")
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|collect_list|collect_set")
 
 
 def plan_at_scale(spark, query, data_dir):
     """The plan that ``query`` gets when no table is small enough to broadcast."""
-    huge = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
-    with settings(spark, huge):
+    with settings(spark, NO_BROADCASTS | WHOLE_PLANS):
         return query(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
 
 
@@ -39,7 +38,8 @@ def test_queries_use_only_equality_joins_and_stay_in_the_jvm(spark, small_dir, q
 
 
 def test_reports_read_only_the_columns_that_they_need(spark, small_dir):
-    read = " ".join(re.findall("ReadSchema: .*", plan_at_scale(spark, sales.order_revenue, small_dir)))
+    plan = plan_at_scale(spark, sales.order_revenue, small_dir)
+    read = " ".join(re.findall("ReadSchema: .*", plan))
     assert "sold_qty" in read
     assert not re.search("product_cost_eur|postal_code|created_at|loaded_on", read)
 

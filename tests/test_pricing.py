@@ -16,7 +16,8 @@ def recommendations(spark, *cases, **thresholds):
     """Recommendations for (price, cost, competitor average) cases, named "00", "01" and so on."""
     named = [(f"{n:02d}", *case) for n, case in enumerate(cases)]
     prices = landed(spark, "price_list", "product_id price unit_cost", *(c[:3] for c in named))
-    averages = frame(spark, "product_id string, competitor_avg decimal(18,4)", *(c[::3] for c in named))
+    quoted = [(name, average) for name, _, _, average in named]
+    averages = frame(spark, "product_id string, competitor_avg decimal(18,4)", *quoted)
     return pricing.recommend_prices(prices, averages, PricingPolicy(**thresholds))
 
 
@@ -38,7 +39,8 @@ def test_the_first_applying_rule_sets_the_price_within_the_cap(spark):
 
 def test_thresholds_come_from_the_policy(spark):
     strict = {"margin_floor": Decimal("0.3"), "max_change": Decimal("0.5")}
-    assert rows(recommendations(spark, (10, 9, None), **strict), "recommended_price") == [("12.86",)]
+    recommended = recommendations(spark, (10, 9, None), **strict)
+    assert rows(recommended, "recommended_price") == [("12.86",)]
     with pytest.raises(TypeError, match="max_change"):
         PricingPolicy(max_change=0.1)
     with pytest.raises(ValueError, match="margin_floor"):
@@ -122,7 +124,8 @@ def cycles_dir(spark, catalogue, tmp_path_factory):
         ("bestseller", "2025-01", 10, 1000, 100),
     )
     for day, top in ((CYCLE, 0), (date(2025, 6, 9), 0), (CYCLE, 1)):
-        repricing.run_cycle(catalogue, readings, lines, folder, day, PricingPolicy(approval_top=top))
+        policy = PricingPolicy(approval_top=top)
+        repricing.run_cycle(catalogue, readings, lines, folder, day, policy)
     return folder
 
 
@@ -143,7 +146,8 @@ def test_a_cycle_stores_its_decisions_and_queues(spark, cycles_dir):
 
 def test_running_a_cycle_again_leaves_other_cycles_alone(spark, cycles_dir):
     cycles = spark.read.parquet(f"{cycles_dir}/recommendations").where("product_id = 'bestseller'")
-    assert rows(cycles, "cycle_date decision") == [("2025-06-02", "approval"), ("2025-06-09", "auto")]
+    decisions = dict(rows(cycles, "cycle_date decision"))
+    assert decisions == {"2025-06-02": "approval", "2025-06-09": "auto"}
 
 
 def test_decisions_are_applied_exactly_once(spark, catalogue, cycles_dir, store_dir):

@@ -1,10 +1,11 @@
 """Every named query that SQL can state gives the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCASTS, assert_matches_sql, settings
 from tillbook.cli import named_queries
 
 SURROGATE_KEYS = ("product_key", "geo_key", "first_run_key")
@@ -17,11 +18,26 @@ def statement_of(query):
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """Start the selected comparisons a few at a time: alone, each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query), SURROGATE_KEYS)
+
+    users = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    # The awkward tables get the plans of large ones: shuffled joins, salted where keys are hot.
+    as_if_large = NO_BROADCASTS if request.param == "awkward_dir" else {}
+    with settings(spark, as_if_large), ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, STATED[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir, query = request.getfixturevalue(tables), STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query), SURROGATE_KEYS)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_and_models_lack_a_statement():

@@ -74,7 +74,8 @@ def test_the_gazetteer_answers_only_for_its_countries(spark):
         (None, None),
         (None, None),
     ]
-    assert located(geography.PostalDirectory(gazetteer, replies, ["SK"]))[1] == ("Žilina", "pgeocode")
+    slovak = geography.PostalDirectory(gazetteer, replies, offline_countries=["SK"])
+    assert located(slovak)[1] == ("Žilina", "pgeocode")
 
 
 def test_the_two_order_value_reports_count_different_orders(spark):

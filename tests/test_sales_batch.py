@@ -17,7 +17,8 @@ o2,"ring ""B""
 twice",SK,EUR,1,2025-02-10 09:00:00
 """
 LINES = """\
-row_no,pk_sales_order_item,fk_sales_order,fk_item,product_price_local_currency,product_cost_eur,sold_qty
+row_no,pk_sales_order_item,fk_sales_order,fk_item,\
+product_price_local_currency,product_cost_eur,sold_qty
 1,l1,o1,whey,4000,6,2
 2,l2,o1,shaker,0,1,1
 3,l3,o2,whey,11,6,1

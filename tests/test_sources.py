@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from unittest import mock
 
@@ -16,7 +17,8 @@ def monthly(spark, *values):
 
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
-    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\\", '\\"', "#", "01", "NULL"]
+    texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\\", '\\"']
+    texts += ["#", "01", "NULL"]
     df = frame(spark, "first string, n int, last string", *((t, n, t) for n, t in enumerate(texts)))
     write_csv(df, str(tmp_path / "out"))
     assert rows(read_csv(spark, str(tmp_path / "out"), df.schema)) == rows(df)
@@ -96,28 +98,43 @@ def test_append_replaces_and_empties_only_the_named_partitions(spark, store_dir)
     assert rows(Store(spark, store_dir).read("t", ["2025-02", "2031-01"]), "n") == [(2,), (5,)]
 
 
-def test_storage_stays_bounded_and_the_previous_version_readable(spark, store_dir):
+def test_obsolete_folders_leave_two_versions_and_a_running_update_intact(spark, store_dir):
+    def update(draft, n):
+        months = ["2025-01", "2025-02"] if n == 0 else ["2025-02"]
+        draft.append("t", monthly(spark, *((n, month) for month in months)), "month", months)
+
     versions = []
-    for n in range(6):
+    for n in range(4):
         with updating(spark, store_dir) as draft:
-            versions.append(draft.replace("t", monthly(spark, (n, None))))
-    assert rows(versions[-2], "n") == [(4,)]
-    assert len(list(Path(store_dir, "t").iterdir())) == 3
+            update(draft, n)
+        versions.append(Store(spark, store_dir))
+    with updating(spark, store_dir) as draft:
+        update(draft, 4)
+        obsolete = Store(spark, store_dir).obsolete_folders()
+        for folder in obsolete:
+            shutil.rmtree(folder)
+
+    assert len(obsolete) == 2
+    readable = [*versions[2:], Store(spark, store_dir)]
+    assert [rows(version.read("t"), "n") for version in readable] == [
+        [(0,), (n,)] for n in (2, 3, 4)
+    ]
 
 
-def test_a_partition_with_many_appends_is_compacted(spark, store_dir, monkeypatch):
+def test_appends_are_merged_once_and_never_again(spark, store_dir, monkeypatch):
     monkeypatch.setattr(store, "MAX_APPENDS", 2)
-    for n in range(5):
+    for n in range(7):
         with updating(spark, store_dir) as draft:
             draft.append("t", monthly(spark, (n, "2025-01")), "month")
     table = Store(spark, store_dir).read("t")
-    assert rows(table, "n") == list(zip(range(5)))
-    assert len({Path(file).parent for file in table.inputFiles()}) <= 2
+    assert rows(table, "n") == list(zip(range(7)))
+    writes = {Path(file).parents[1].name.partition("_")[0] for file in table.inputFiles()}
+    assert writes == {"write=3", "write=6", "write=7"}
 
 
-def test_the_slower_of_two_writers_fails(spark, store_dir):
+def test_the_slower_of_two_writers_fails_and_harms_nothing(spark, store_dir):
     with pytest.raises(FileExistsError), updating(spark, store_dir) as slow:
-        slow.marks["writer"] = "slow"
         with updating(spark, store_dir) as fast:
-            fast.marks["writer"] = "fast"
-    assert Store(spark, store_dir).marks == {"writer": "fast"}
+            fast.replace("t", monthly(spark, (1, None)))
+        slow.replace("t", monthly(spark, (2, None)))
+    assert rows(Store(spark, store_dir).read("t"), "n") == [(1,)]

@@ -40,7 +40,8 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def directory(spark):
-    gazetteer = landed(spark, "gazetteer", "country_code postal_code place_name", ("HU", "111", "Eger"))
+    columns = "country_code postal_code place_name"
+    gazetteer = landed(spark, "gazetteer", columns, ("HU", "111", "Eger"))
     return PostalDirectory(gazetteer, landed(spark, "geocoder_replies", ""))
 
 
@@ -67,10 +68,10 @@ def test_every_batch_is_applied_once_wherever_the_job_stops(feed, tmp_path):
 def test_a_repeated_order_is_ignored_in_any_later_batch(feed, directory):
     job = partial(sales.keep_orders_enriched, directory=directory)
     run = partial(feed.run, job, sales.ORDERS_ENRICHED, "row_no city")
-    columns = "row_no pk_sales_order postal_code country_code"
-    feed.deliver("sales_order", columns, (2, "a", "x", "HU"), (1, "a", "111", "HU"), (3, None, "", ""))
+    deliver = partial(feed.deliver, "sales_order", "row_no pk_sales_order postal_code country_code")
+    deliver((2, "a", "x", "HU"), (1, "a", "111", "HU"), (3, None, "", ""))
     assert run() == [(1, "Eger"), (3, None)]
-    feed.deliver("sales_order", columns, (4, "a", "", ""), (5, None, "", ""), (6, "b", "111", "HU"))
+    deliver((4, "a", "", ""), (5, None, "", ""), (6, "b", "111", "HU"))
     assert run() == [(1, "Eger"), (3, None), (6, "Eger")]
 
 
@@ -106,7 +107,8 @@ def test_an_alert_is_withdrawn_when_the_margin_recovers(spark, feed):
 
 
 def test_an_order_split_over_batches_counts_once_and_is_rounded_once(spark, feed, directory):
-    raw = landed(spark, "sales_order", "pk_sales_order postal_code country_code", ("o", "111", "HU"))
+    columns = "pk_sales_order postal_code country_code"
+    raw = landed(spark, "sales_order", columns, ("o", "111", "HU"))
     job = partial(sales.keep_aov_by_city, orders=enrich_orders(raw, directory.places()))
     run = partial(feed.run, job, sales.AOV_BY_CITY, "city order_count aov")
     feed.deliver("sales_order_item", LINE, (1, "a", "o", "p", "1.004", "0", "1"))
@@ -125,7 +127,8 @@ def test_an_older_order_version_never_overwrites_a_newer(feed):
 
 
 def test_a_late_move_turns_an_unchanged_row_into_a_version(feed):
-    run = partial(feed.run, warehouse.keep_address_history, "dim_address", "valid_from valid_to city")
+    shown = "valid_from valid_to city"
+    run = partial(feed.run, warehouse.keep_address_history, "dim_address", shown)
     columns = "address_id city updated_at"
     feed.deliver("shop_addresses", columns, (1, "A", "2025-01-01"), (1, "A", "2025-03-01"))
     assert run() == [("2025-01-01", None, "A")]

@@ -1,9 +1,8 @@
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
-from tests.support import frame, landed, rows, stopped_before_publishing
+from tests.support import frame, landed, partitions_scanned, rows, stopped_before_publishing
 from tillbook.jobs import dimensions, facts, warehouse
 from tillbook.operators import constraints, hierarchy
 from tillbook.plans import inputs
@@ -45,8 +44,7 @@ def test_violations_are_stored_as_findings(loaded):
 
 def test_a_date_filter_reads_only_its_months(loaded):
     autumn = facts.facts_between(loaded, date(2024, 9, 15), date(2024, 11, 1))
-    read = {Path(file).parent.name for (file,) in autumn.selectExpr("input_file_name()").collect()}
-    assert read == {"sale_month=2024-09", "sale_month=2024-10"}
+    assert partitions_scanned(autumn) == 2
     assert min(rows(autumn, "date_id")) >= (20240915,)
 
 
@@ -76,7 +74,7 @@ def test_late_price_changes_keep_surviving_keys_and_never_reuse_one(spark, store
     assert merge((1, 12, "2025-03-01 08:00")) == [opening, ("2025-03-01", "12.00", 2)]
     assert merge((1, 10, "2025-03-01 09:00")) == [opening]
     split = merge((1, 11, "2025-02-01"))
-    assert [version[:2] for version in split[1:]] == [("2025-02-01", "11.00"), ("2025-03-01", "10.00")]
+    assert [row[:2] for row in split[1:]] == [("2025-02-01", "11.00"), ("2025-03-01", "10.00")]
     assert {key for *_, key in split} == {1, 3, 4}
 
 
@@ -124,7 +122,8 @@ def test_a_merge_retries_and_repoints_lines_and_rewrites_only_their_months(spark
 
 
 def test_omitted_columns_take_their_defaults(spark):
-    extract = frame(spark, "product_id int, name string, price string", (1, "a", "9.5"), (2, "b", "x"))
+    columns = "product_id int, name string, price string"
+    extract = frame(spark, columns, (1, "a", "9.5"), (2, "b", "x"))
     conformed = constraints.conform(extract, "shop_products", datetime(2024, 9, 8, 0, 30))
     assert rows(conformed) == [
         (1, "a", "9.50", None, True, None, "2024-09-08 00:30:00", True),

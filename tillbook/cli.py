@@ -28,8 +28,9 @@ from tillbook.plans import demand, geography, inputs, loads, matching, pricing,
 from tillbook.plans import warehouse as star
 from tillbook.session import get_session
 from tillbook.sources.csv import read_csv, write_csv
-from tillbook.sources.parquet import LoadMode, read_verified, write_table
+from tillbook.sources.parquet import LoadMode, read_verified
 from tillbook.sources.schemas import LANDED, TEXT, schema_of
+from tillbook.sources.store import Store
 from tillbook.streaming import pricing as live_pricing
 from tillbook.streaming import sales as live_sales
 from tillbook.streaming import warehouse as live_warehouse
@@ -66,17 +67,34 @@ def _policy(args: argparse.Namespace) -> PricingPolicy:
     return PricingPolicy(**thresholds)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query, and show or save its result."""
-    result = named_queries()[args.name](spark, args.data)
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.csv:
-        write_csv(result, args.csv)
+        write_csv(result, args.csv, mode="errorifexists")
     elif args.parquet:
-        write_table(result, args.parquet)
+        result.write.parquet(args.parquet)
     else:
         result.show(truncate=False)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query, and show or save its result."""
+    _deliver(named_queries()[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the tables of a store, and show or save its result."""
+    store = Store(spark, args.store)
+    for table in store:
+        store.read(table).createOrReplaceTempView(table)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _list_obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a store that are no longer used and may be deleted."""
+    for folder in Store(spark, args.store).obsolete_folders():
+        print(folder)
+
+
 def _sales_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the two CSV exports into six CSV result tables."""
     directory = inputs.postal_directory(spark, args.places)
@@ -156,6 +174,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.inbox, args.store, pace=pace, **tables).awaitTermination()
 
 
+def _add_result_options(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group()
+    for option in ("--csv", "--parquet"):
+        target.add_argument(option, metavar="DIR", help="a new folder to save the result in")
+
+
 def _add_policy_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("pricing policy")
     for field in fields(PricingPolicy):
@@ -182,9 +206,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("query", _query, data=landed)
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    target = sub.add_mutually_exclusive_group()
-    target.add_argument("--csv", metavar="DIR", help="replace this folder with the result")
-    target.add_argument("--parquet", metavar="DIR", help="replace this folder with the result")
+    _add_result_options(sub)
+
+    sub = command("sql", _sql, store="the tables to query")
+    sub.add_argument("statement")
+    _add_result_options(sub)
+
+    command("list-obsolete", _list_obsolete, store="the store to look through")
 
     exports = "holds sales_order.csv and sales_order_item.csv"
     command("sales-batch", _sales_batch, input=exports, places=places, output="for the six tables")

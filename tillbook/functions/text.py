@@ -9,8 +9,10 @@ GRAMS = DecimalType(18, 3)
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
-# A pack weight such as "500g", "1,5 kg" or "~300G" that is not part of a longer word.
-_WEIGHT = rf"(?<!{_LETTER_OR_DIGIT})[0-9]++(?:[.,][0-9]++)? *+[kK]?[gG](?!{_LETTER_OR_DIGIT})"
+# A pack weight such as "500g", "1,5 kg" or "~300G" that is not part of a longer word. Looking
+# back only after the first digit lets the search pass over all other characters quickly.
+_FIRST_DIGIT = rf"[0-9](?<!{_LETTER_OR_DIGIT}.)"
+_WEIGHT = rf"{_FIRST_DIGIT}[0-9]*+(?:[.,][0-9]++)? *+[kK]?[gG](?!{_LETTER_OR_DIGIT})"
 
 
 def strip(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, margins
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import having_key, history_of, lacking_key, lookup
+from tillbook.operators.joins import having_key, lacking_key, lookup, narrow_to
 from tillbook.session import concurrently
 from tillbook.sources.store import Draft, partitions_of, updating
 
@@ -34,7 +34,7 @@ def _first_so_far(draft: Draft, table: str, rows: DataFrame, key: str) -> DataFr
     firsts = keep_first(rows, [key], "row_no")
     if table not in draft:
         return draft.materialize(firsts.withColumn("displaces", F.lit(False)), table)
-    stored = history_of(draft.read(table), rows, key).groupBy(key).agg(F.min("row_no").alias("was"))
+    stored = narrow_to(draft.read(table), rows, key).groupBy(key).agg(F.min("row_no").alias("was"))
     winners = (
         lookup(firsts, stored, [key], null_safe=True)
         .where(F.isnull("was") | (F.col("row_no") < F.col("was")))
@@ -62,21 +62,24 @@ def _outdated_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFr
     return repriced.unionByName(having_key(stored, lines.where("displaces"), [_LINE_KEY]))
 
 
+def _price(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Price typed lines at the stored terms of their orders."""
+    wanted = lines.select(F.col("fk_sales_order").alias(_ORDER_KEY))
+    terms = narrow_to(draft.read(_ORDER_TERMS), wanted, _ORDER_KEY)
+    return cleaning.price_lines(lines, cleaning.first_orders(terms))
+
+
 def _store_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> set[str | None]:
     """Price the new lines and the outdated ones, and return the months whose content changed."""
-    entering, vacated = cleaning.type_lines(lines), []
+    new = cleaning.type_lines(lines)
     if ITEMS_CLEAN in draft:
-        leaving = draft.materialize(_outdated_lines(draft, orders, lines), "outdated-lines")
-        vacated = partitions_of(leaving, "month")
-    if vacated:
-        returning = lacking_key(leaving, lines.where("displaces"), [_LINE_KEY])
-        entering = entering.unionByName(returning.select(entering.columns))
-
-    wanted = entering.select(F.col("fk_sales_order").alias(_ORDER_KEY))
-    terms = cleaning.first_orders(history_of(draft.read(_ORDER_TERMS), wanted, _ORDER_KEY))
-    rows = cleaning.price_lines(entering, terms)
-    if vacated:
-        rows = rows.unionByName(lacking_key(draft.read(ITEMS_CLEAN, vacated), leaving, ["row_no"]))
+        outdated = draft.materialize(_outdated_lines(draft, orders, lines), "outdated-lines")
+        vacated = partitions_of(outdated, "month")
+        staying = lacking_key(draft.read(ITEMS_CLEAN, vacated), outdated, ["row_no"])
+        returning = lacking_key(outdated, lines.where("displaces"), [_LINE_KEY])
+        rows = _price(draft, new.unionByName(returning.select(new.columns))).unionByName(staying)
+    else:
+        vacated, rows = [], cleaning.price_lines(new, draft.read(_ORDER_TERMS))
     return draft.append(ITEMS_CLEAN, rows.hint("rebalance", "month"), "month", replacing=vacated)
 
 

@@ -44,9 +44,8 @@ def rebuild_facts(draft: Draft, extracts: Mapping[str, DataFrame]) -> None:
 
     def screen() -> DataFrame:
         orders = ORDERS.replace(draft, star.current_orders(extracts["shop_orders"]))
-        lines = star.distinct_lines(extracts["shop_order_items"])
-        screened = star.screen_lines(lines, orders, extracts["shop_products"])
-        return draft.materialize(screened, "screened-lines")
+        lines = star.screen_lines(extracts["shop_order_items"], orders, extracts["shop_products"])
+        return draft.materialize(lines, "screened-lines")
 
     screened, geo_keys, *_ = concurrently(
         draft.spark,
@@ -111,7 +110,7 @@ def _screen_again(draft: Draft, items: DataFrame, in_doubt: DataFrame) -> DataFr
     ]
     lines = reduce(DataFrame.unionByName, (part.select(star.LINE_COLUMNS) for part in parts))
     screened = star.screen_lines(
-        star.distinct_lines(lines),
+        lines,
         having_key(ORDERS.read(draft), lines, ["order_id"]),
         having_key(PRODUCT_VERSIONS.read(draft), lines, ["product_id"]),
     )

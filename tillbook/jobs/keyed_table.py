@@ -12,7 +12,7 @@ from tillbook.sources.store import Draft, Store, partitions_of
 _BUCKET = "bucket"
 
 # Consecutive serial ids share a bucket, so that changes to recent rows touch few buckets.
-_IDS_PER_BLOCK = 1 << 14
+_IDS_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,7 @@ def store_order_lines(order_versions: DataFrame, items: DataFrame, path: str) ->
 
     The layout does the work of indexes on the order date and the customer.
     """
-    lines = star.order_lines(star.current_orders(order_versions), star.distinct_lines(items))
+    lines = star.order_lines(star.current_orders(order_versions), items)
     dated = lines.withColumn("order_month", month_of(F.col("ordered_at")))
     laid_out = cluster(dated, ["order_month", "customer_id", "order_id", "item_id"])
     return write_table(laid_out, path, "order_month")

@@ -89,9 +89,9 @@ def _report_counts(
         "orders_with_city": F.count("city"),
         "orders_without_city": F.count_if(F.isnull("city")),
     }
-    report = quality.input_quality(raw_orders, raw_lines, margins.monthly_margin(lines))
+    report = quality.input_quality(raw_orders, raw_lines, orders, lines)
     counts = dict(report.unionByName(quality.metrics(orders, coverage)).collect())
-    for metric, total in counts.items():
+    for metric, total in sorted(counts.items()):
         log.info("%s: %d", metric, total)
     return counts
 
@@ -105,17 +105,14 @@ def run_sales_batch(
     Every output is a folder in ``output_dir`` and is replaced as a whole, so running again, after
     a stop or not, appends nothing.
     """
-    exports = [_read_export(spark, input_dir, name) for name in ("sales_order", "sales_order_item")]
+    order_export = _read_export(spark, input_dir, "sales_order")
+    line_export = _read_export(spark, input_dir, "sales_order_item")
     with closing(Workspace(spark)) as workspace:
         # CSV is parsed once. All later steps read Parquet, which can be split and read by column.
-        raw_orders, raw_lines = concurrently(
-            spark, *(partial(workspace.materialize, export, "export") for export in exports)
-        )
-        enriched = geography.enrich_orders(cleaning.first_orders(raw_orders), directory.places())
-        orders, lines = concurrently(
-            spark,
-            partial(workspace.materialize, enriched, "orders"),
-            partial(workspace.materialize, cleaning.clean_lines(raw_lines, raw_orders), "lines"),
+        raw_orders, raw_lines = workspace.materialize_all(orders=order_export, lines=line_export)
+        orders, lines = workspace.materialize_all(
+            enriched=geography.enrich_orders(cleaning.first_orders(raw_orders), directory.places()),
+            clean=cleaning.clean_lines(raw_lines, raw_orders),
         )
         tables = _outputs(orders, lines)
         counts, *exported = concurrently(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of, parse_timestamp
 from tillbook.functions.money import AMOUNT, RATE, number_or, percent
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import salted_lookup
 
 LINE_IDS = ["row_no", "pk_sales_order_item", "fk_sales_order", "fk_item"]
 LINE_NUMBERS = ["product_price_local_currency", "product_cost_eur", "sold_qty"]
@@ -38,11 +38,12 @@ def type_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("fk_item").isNotNull()).select(*LINE_IDS, *numbers)
 
 
-def price_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def price_lines(lines: DataFrame, orders: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Attach typed ``lines`` to their typed ``orders`` and work out revenue, cost and margin.
 
     A line without an order stays, with rate 1 and no month. Costs are in EUR already. Every
-    amount is rounded to four places before the next one is derived from it.
+    amount is rounded to four places before the next one is derived from it. Huge orders are
+    looked for in ``probe``, such as the raw lines, where ``lines`` are costly to compute.
     """
     terms = orders.select(
         F.col("pk_sales_order").alias("fk_sales_order"),
@@ -55,7 +56,7 @@ def price_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     price = F.col("product_price_local_currency") * F.col("currency_rate")
     quantity = F.col("sold_qty")
     priced = (
-        lookup(lines.select(*LINE_IDS, *LINE_NUMBERS), terms, ["fk_sales_order"])
+        salted_lookup(lines, terms, ["fk_sales_order"], "row_no", probe=probe)
         .withColumn("currency_rate", F.coalesce("currency_rate", F.lit(1).cast(RATE)))
         .withColumn("price_eur", price.try_cast(AMOUNT))
         .withColumn("revenue_eur", (F.col("price_eur") * quantity).try_cast(AMOUNT))
@@ -71,7 +72,8 @@ def clean_lines(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFrame:
 
     Repeats go first, so a key whose first row has no product is not revived by a later row.
     """
-    return price_lines(type_lines(first_lines(raw_lines)), type_orders(first_orders(raw_orders)))
+    lines, orders = type_lines(first_lines(raw_lines)), type_orders(first_orders(raw_orders))
+    return price_lines(lines, orders, probe=raw_lines)
 
 
 def is_paid() -> Column:

@@ -11,7 +11,7 @@ from tillbook.functions.money import parse_number
 from tillbook.functions.postal import clean_postal_code, is_valid_postal_code, restore_leading_zero
 from tillbook.functions.text import strip
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lacking_key, lookup
+from tillbook.operators.joins import lacking_key, lookup, salted_lookup
 
 CODE = ["postal_code", "country_code"]
 LOOKUP_KEY = ["postal_code_clean", "country_code"]
@@ -144,8 +144,7 @@ def enrich_orders(orders: DataFrame, places: DataFrame) -> DataFrame:
     """
     cleaned = with_clean_postal_code(orders)
     coded = cleaned.withColumn("_code", F.when(can_be_looked_up(), directory_code()))
-    located = lookup(
-        coded, places.withColumnRenamed("postal_code", "_code"), ["_code", "country_code"]
-    )
+    known = places.withColumnRenamed("postal_code", "_code")
+    located = salted_lookup(coded, known, ["_code", "country_code"], "row_no")
     source = F.when(F.isnotnull("_code"), F.coalesce("source", F.lit(NOT_FOUND)))
     return located.select(*cleaned.columns, *PLACE, source.alias("source"))

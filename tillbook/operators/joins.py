@@ -5,6 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is hot when it holds at least one in this many rows, so there are at most this many.
+MAX_HOT_KEYS = 200
+_PROBE_FRACTION = 0.02
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a broadcast hash table needs for each key, besides the key itself.
+_BYTES_PER_ENTRY = 96
+
 
 def lookup(
     rows: DataFrame,
@@ -30,6 +39,46 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys that are hot in a sample of ``rows``. Null may be among them."""
+    hashes = rows.select(F.xxhash64(*on).alias("hash")).sample(_PROBE_FRACTION, seed=0)
+    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * MAX_HOT_KEYS >= total]
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """As :func:`lookup`, for the largest joins, where skew must not be left to Spark to notice.
+
+    Spark judges partitions by their compressed size, and the rows of one key compress well. So
+    unless ``table`` is broadcast, hot keys are looked for at once. Their rows are spread over all
+    partitions by ``row_id``, and only their rows of ``table`` are copied. The result is the same
+    whichever keys are found. ``probe`` is a cheaper stand-in for ``rows`` to look for them in.
+    """
+    hot = [] if _will_be_broadcast(table) else _hot_hashes(rows if probe is None else probe, on)
+    if not hot:
+        return lookup(rows, table, on, how)
+    typed_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several salts per partition even out the partitions that happen to get more than one.
+    salts = F.when(F.xxhash64(*typed_key).isin(hot), 4 * partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*on, "_salt"], how).drop("_salt")
+
+
 def shuffled(exploded: DataFrame) -> DataFrame:
     """Keep the next join from broadcasting either side.
 
@@ -48,20 +97,19 @@ def lacking_key(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(rows, other.select(*on).distinct(), on, "left_anti", null_safe=True)
 
 
-def history_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """As :func:`having_key`, for a stored ``history`` that is much larger than the ``batch``.
+def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Cheaply cut a large stored ``history`` down before it is joined to a ``batch``.
 
-    The batch's range of keys is measured at once and pushed into the scan. Where keys rise over
-    time, as serial ids do, Parquet's statistics then skip all but the recent files.
+    All rows of the batch's keys stay, and some others may. The batch is measured at once. Its
+    range of keys is pushed into the scan, so where keys rise over time, Parquet's statistics skip
+    all but the recent files. Keys that fit into ``MAX_BROADCAST_BYTES`` also filter row by row.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    entry = F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _BYTES_PER_ENTRY
+    lowest, highest, size = batch.agg(F.min(key), F.max(key), F.zeroifnull(F.sum(entry))).first()
     in_range = history.where(F.col(key).between(lowest, highest) | F.isnull(key))
-    return having_key(in_range, batch, [key])
-
-
-def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose key a much larger, stored ``history`` does not hold."""
-    return lacking_key(batch, history_of(history, batch, key), [key])
+    if size > MAX_BROADCAST_BYTES:
+        return in_range
+    return lookup(in_range, F.broadcast(batch.select(key)), [key], "left_semi", null_safe=True)
 
 
 def versions_in_force(facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
@@ -89,6 +137,8 @@ def versions_in_force(facts: DataFrame, versions: DataFrame, key: str, day: str)
     )
 
 
-def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+def point_in_time_join(
+    facts: DataFrame, versions: DataFrame, key: str, day: str, row_id: str
+) -> DataFrame:
     """Add to each fact the columns of its version on ``day``, or nulls when none covers it."""
-    return lookup(facts, versions_in_force(facts, versions, key, day), [key, day])
+    return salted_lookup(facts, versions_in_force(facts, versions, key, day), [key, day], row_id)

@@ -8,7 +8,6 @@ every candidate than that of nearly all true matches stands for goods that we do
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -17,12 +16,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import pack_grams, words
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lacking_key, lookup
+from tillbook.operators.joins import lacking_key, lookup, salted_lookup, shuffled
 from tillbook.operators.matching import MIN_SIMILARITY
 from tillbook.operators.offers import LISTING
 from tillbook.operators.similarity import most_similar
-from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_all
 
 # A term in more names than this does not single out a product. Listings that have only such
 # terms get their candidates from an exact search for the most similar names instead.
@@ -66,7 +64,7 @@ def label_listings(offers: DataFrame, price_list: DataFrame, test_from: date) ->
     Labelled listings first seen before ``test_from`` are for training; later ones are held out.
     """
     known = price_list.select("product_id", F.col("product_id").alias("label"))
-    titled = lookup(offers.where(F.isnotnull("title")), known, ["product_id"])
+    titled = salted_lookup(offers.where(F.isnotnull("title")), known, ["product_id"], "offer_id")
     offer_id, regular = F.col("offer_id"), ~F.col("is_promo").eqNullSafe(True)
     listings = titled.groupBy(LISTING).agg(
         F.max_by("label", F.when(F.isnotnull("label"), offer_id)).alias("label_product_id"),
@@ -103,7 +101,7 @@ def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
     distinctive = named.groupBy("term").count().where(F.col("count") <= DISTINCTIVE_IN)
     index = lookup(named, distinctive, ["term"], "left_semi")
     searched = listings.select("listing_id", F.explode("terms").alias("term"))
-    by_term = lookup(searched, index, ["term"], "inner").select(_PAIR).distinct()
+    by_term = lookup(searched, shuffled(index), ["term"], "inner").select(_PAIR).distinct()
     by_term = materialize(by_term, "candidates")
 
     generic = lacking_key(listings.select("listing_id", "words"), by_term, ["listing_id"])
@@ -171,10 +169,9 @@ def learned_product_match(offers: DataFrame, price_list: DataFrame, test_from: d
     """Predict every listing's product, or none, beside its label and its split."""
     listing_id = F.unhex(F.md5(F.to_json(F.struct(LISTING))))
     labelled = label_listings(offers, price_list, test_from).withColumn("listing_id", listing_id)
-    listings, products = concurrently(
-        offers.sparkSession,
-        partial(materialize, _describe(labelled, "title", pack_grams(F.col("title"))), "listings"),
-        partial(materialize, _describe(price_list, "name", F.col("pack_grams")), "products"),
+    listings, products = materialize_all(
+        listings=_describe(labelled, "title", pack_grams(F.col("title"))),
+        products=_describe(price_list, "name", F.col("pack_grams")),
     )
     pairs = _candidates(listings, products)
     features = materialize(_features(pairs, listings, products), "features")

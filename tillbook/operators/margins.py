@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_number
 from tillbook.functions.money import AMOUNT, CENTS, margin_pct, ratio
 from tillbook.operators.cleaning import is_paid
+from tillbook.operators.ranking import top_k
 
 PRODUCT_MONTH = ["fk_item", "month"]
 
@@ -56,7 +57,7 @@ def by_product_and_month(report: DataFrame) -> DataFrame:
     return report.orderBy("fk_item", F.asc_nulls_last("month"))
 
 
-def low_margin_months(monthly: DataFrame, floor: Decimal = Decimal("0.25")) -> DataFrame:
+def low_margin_months(monthly: DataFrame, floor: Decimal) -> DataFrame:
     """The dated product-months with revenue whose realised margin is strictly below ``floor``."""
     revenue, cost = F.col("total_revenue_eur"), F.col("total_cost_eur")
     low = monthly.where(F.isnotnull("month") & (revenue > 0) & (cost > revenue * (1 - floor)))
@@ -91,6 +92,11 @@ def by_impact(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("impact_score"), "fk_item")
 
 
+def top_by_impact(impact: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best rows of :func:`product_impact`, with their ``rank_no``."""
+    return top_k(impact, k, F.desc("impact_score"), "fk_item")
+
+
 def top_products(lines: DataFrame, k: int = 5, min_orders: int = MIN_ORDERS) -> DataFrame:
     """The ``k`` established products with the highest profit, from unrounded sums.
 

@@ -9,7 +9,7 @@ from tillbook.operators.dedup import keep_first
 from tillbook.operators.joins import lookup
 from tillbook.operators.offers import LISTING
 from tillbook.operators.similarity import most_similar, within_two_edits
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize_all
 
 MIN_SIMILARITY = 0.65
 
@@ -35,7 +35,7 @@ def fuzzy_product_match(
     title = F.col("title")
     ours = price_list.select("product_id", "pack_grams", word_set(F.col("name")).alias("words"))
     theirs = listings.withColumns({"offer_grams": pack_grams(title), "words": word_set(title)})
-    ours, theirs = materialize(ours, "product-words"), materialize(theirs, "listing-words")
+    ours, theirs = materialize_all(product_words=ours, listing_words=theirs)
 
     best_per_pack = most_similar(ours, theirs, ["competitor", "offer_grams"], "title", threshold)
     weight_gap = F.abs(F.col("offer_grams") - F.col("pack_grams"))
@@ -55,8 +55,10 @@ def misspelt_product_match(price_list: DataFrame, listings: DataFrame) -> DataFr
     def with_text(df: DataFrame, column: str) -> DataFrame:
         return df.withColumn("text", F.nullif(F.array_join(words(F.col(column)), " "), F.lit("")))
 
-    ours = materialize(with_text(price_list.select("product_id", "name"), "name"), "product-texts")
-    theirs = materialize(with_text(listings, "title"), "listing-texts")
+    ours, theirs = materialize_all(
+        product_texts=with_text(price_list.select("product_id", "name"), "name"),
+        listing_texts=with_text(listings, "title"),
+    )
     return (
         within_two_edits(theirs, ours)
         .join(theirs.withColumnRenamed("text", "left_text"), "left_text")

@@ -1,5 +1,7 @@
 """Competitors' offers: made comparable with our packs, averaged, and watched for price wars."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillbook.functions.money import AMOUNT, percent, ratio
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
 from tillbook.functions.text import pack_grams
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_lookup
 
 # A listing is one competitor's page for one article, observed again and again.
 LISTING = ["competitor", "title"]
@@ -44,7 +46,8 @@ def with_comparable_price(offers: DataFrame, price_list: DataFrame) -> DataFrame
         "comparable_price": F.when(by_the_piece, price).otherwise(by_weight),
     }
     weighed = offers.withColumn("offer_grams", pack_grams(F.col("title")))
-    return lookup(weighed, packs, ["product_id"]).withColumns(prices).drop("_our_grams", "_is_ours")
+    paired = salted_lookup(weighed, packs, ["product_id"], "offer_id")
+    return paired.withColumns(prices).drop("_our_grams", "_is_ours")
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
@@ -123,6 +126,15 @@ def sharp_cuts(daily: DataFrame, policy: PricingPolicy = DEFAULT_POLICY) -> Data
     return cuts.withColumn("drop_pct", percent(previous - price, previous))
 
 
+def sharp_cuts_since(
+    offers: DataFrame, day: date, policy: PricingPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The :func:`sharp_cuts` from ``day`` on. Of older offers, only each listing's last is used."""
+    is_older = F.col("observed_on") < day
+    last_before = keep_first(regular_offers(offers.where(is_older)), LISTING, *_newest_first())
+    return sharp_cuts(daily_prices(offers.where(~is_older).unionByName(last_before)), policy)
+
+
 def quarantine_reason() -> Column:
     """Why a delivered offer is unusable, or null. A missing price is a reading of "no quote"."""
     untitled = F.isnull("title") | (F.trim("title") == "")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from tillbook.functions.money import AMOUNT, RATE, percent
 from tillbook.functions.postal import lost_leading_zero
+from tillbook.operators.cleaning import is_paid
 from tillbook.operators.geography import (
     LOOKUP_KEY,
     NOT_FOUND,
@@ -16,6 +17,7 @@ from tillbook.operators.geography import (
     with_clean_postal_code,
 )
 from tillbook.operators.joins import lookup
+from tillbook.operators.margins import PRODUCT_MONTH
 
 _COVERAGE_PCT = DecimalType(4, 1)
 
@@ -37,32 +39,37 @@ def _with_grand_total(report: DataFrame, key: str, scope: str) -> DataFrame:
     return report.select(F.lit(scope).alias("scope"), "*").unionByName(grand_total(report, key))
 
 
-def _copies_per_key(raw: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Count each key's rows and keep ``columns`` of its first."""
-    firsts = [F.min_by(name, "row_no").alias(name) for name in columns]
-    return raw.groupBy(key).agg(F.count("*").alias("copies"), *firsts)
+def input_quality(
+    raw_orders: DataFrame, raw_lines: DataFrame, orders: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """A run's sizes, duplicates and defects, from the exports and what cleaning left of them.
 
-
-def input_quality(raw_orders: DataFrame, raw_lines: DataFrame, monthly: DataFrame) -> DataFrame:
-    """A run's sizes, duplicates and defects. Defects are counted once repeats are gone."""
-    orders = _copies_per_key(raw_orders, "pk_sales_order", "postal_code", "country_code")
-    lines = _copies_per_key(raw_lines, "pk_sales_order_item", "fk_item")
-    valid, repeats = F.col("postal_code_valid"), F.sum(F.col("copies") - 1)
-    order_totals = {
-        "order_rows": F.sum("copies"),
-        "duplicate_orders": repeats,
+    ``orders`` are the first orders and ``lines`` the clean lines. Each table is aggregated once.
+    What a step dropped is the rows that went in, counted up, and those that came out, counted down.
+    """
+    rows, valid = F.count("*"), F.col("postal_code_valid")
+    line_keys = F.count_distinct(F.struct("pk_sales_order_item"))
+    of_orders = {
+        "duplicate_orders": -rows,
         "invalid_postal_codes": F.count_if(~valid),
         "postal_keys": F.count_distinct(F.when(valid, F.struct(LOOKUP_KEY))),
     }
-    line_totals = {
-        "item_rows": F.sum("copies"),
-        "duplicate_items": repeats,
-        "null_product_lines": F.count_if(F.isnull("fk_item")),
+    of_raw_lines = {
+        "item_rows": rows,
+        "duplicate_items": rows - line_keys,
+        "null_product_lines": line_keys,
+    }
+    of_lines = {
+        "null_product_lines": -rows,
+        "monthly_margin_rows": F.count_distinct(F.when(is_paid(), F.struct(PRODUCT_MONTH))),
     }
     return (
-        metrics(with_clean_postal_code(orders), order_totals)
-        .unionByName(metrics(lines, line_totals))
-        .unionByName(metrics(monthly, {"monthly_margin_rows": F.count("*")}))
+        metrics(raw_orders, {"order_rows": rows, "duplicate_orders": rows})
+        .unionByName(metrics(with_clean_postal_code(orders), of_orders))
+        .unionByName(metrics(raw_lines, of_raw_lines))
+        .unionByName(metrics(lines, of_lines))
+        .groupBy("metric")
+        .agg(F.sum("total").alias("total"))
     )
 
 

@@ -14,7 +14,7 @@ from tillbook.operators.geography import (
     with_clean_postal_code,
 )
 from tillbook.operators.history import last_change_per_day, versions_of
-from tillbook.operators.joins import lookup, versions_in_force
+from tillbook.operators.joins import lookup, salted_lookup, versions_in_force
 from tillbook.sources.model import OPERATIONAL, STAR
 from tillbook.sources.schemas import PRICE
 
@@ -104,7 +104,7 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     return items.select(LINE_COLUMNS).dropDuplicates(["item_id"])
 
 
-def screen_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def screen_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Give each distinct line the first ``reason`` to refuse it, or null when it is accepted.
 
     The join that finds a line's current order also brings its ``sale_day`` and ``address_id``.
@@ -123,8 +123,9 @@ def screen_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         .when(F.isnull("_has_order"), UNKNOWN_ORDER)
         .when(F.isnull("_has_product"), UNKNOWN_PRODUCT)
     )
-    joined = lookup(lookup(lines, placed, ["order_id"]), listed, ["product_id"])
-    return joined.select(*LINE_COLUMNS, "address_id", "sale_day", reason.alias("reason"))
+    lines = salted_lookup(distinct_lines(items), placed, ["order_id"], "item_id", probe=items)
+    lines = salted_lookup(lines, listed, ["product_id"], "item_id", probe=items)
+    return lines.select(*LINE_COLUMNS, "address_id", "sale_day", reason.alias("reason"))
 
 
 def refused(screened: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def fact_sales(
     """Tie each accepted line to the product version and the place valid on its day of sale.
 
     ``products`` are keyed product versions and ``addresses`` the address history. What cannot be
-    found is null, and the line stays. ``screened`` is read three times: materialize it first.
+    found is null, and the line stays. ``screened`` is read repeatedly: materialize it first.
     """
     versions = products.select("product_id", "product_key", "valid_from", "valid_to")
     places = lookup(_with_directory_code(addresses), geo_keys.select(*CODE, "geo_key"), CODE)
@@ -169,13 +170,16 @@ def fact_sales(
         "product_id", "sale_day", "product_key", F.col("valid_from").alias("product_valid_from")
     )
     place_by_day = versions_in_force(facts, places, "address_id", "sale_day")
-    facts = lookup(facts, product_by_day, ["product_id", "sale_day"])
-    return _as_declared(lookup(facts, place_by_day, ["address_id", "sale_day"]), "fact_sales")
+    keyed = facts
+    for by_day, key in ((product_by_day, "product_id"), (place_by_day, "address_id")):
+        keyed = salted_lookup(keyed, by_day, [key, "sale_day"], "sale_id", probe=facts)
+    return _as_declared(keyed, "fact_sales")
 
 
-def order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pair distinct lines with their current orders. Nothing is validated."""
-    return lookup(lines, orders, ["order_id"], "inner").select(
+def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Pair each distinct line with its current order. Nothing is validated."""
+    lines = distinct_lines(items)
+    return salted_lookup(lines, orders, ["order_id"], "item_id", "inner", probe=items).select(
         "item_id",
         "order_id",
         "customer_id",
@@ -187,9 +191,9 @@ def order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def order_item_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_item_counts(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every current order with its number of distinct lines, both as 0 and as null for none."""
-    counts = lines.groupBy("order_id").agg(F.count("*").alias("item_count_or_null"))
+    counts = distinct_lines(items).groupBy("order_id").agg(F.count("*").alias("item_count_or_null"))
     return orders.join(counts, "order_id", "left").select(
         "order_id",
         "customer_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import day_of
 from tillbook.functions.money import CENTS, or_zero, percent
 from tillbook.operators.hierarchy import subtree_sums
-from tillbook.operators.joins import lookup, point_in_time_join
+from tillbook.operators.joins import lookup, point_in_time_join, versions_in_force
 
 # The grains of the period report, by the grouping id that rolling up year, quarter, month gives.
 _GRAINS = {0b000: "month", 0b001: "quarter", 0b011: "year", 0b111: "all"}
@@ -29,10 +29,8 @@ def _in_cents(df: DataFrame, *names: str) -> DataFrame:
     return df.withColumns({name: F.col(name).try_cast(CENTS) for name in names})
 
 
-def _with_product_version(facts: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
-    versions = products.select("product_id", attribute, "valid_from", "valid_to")
-    dated = facts.withColumn("sale_day", day_of(F.col("date_id")))
-    return point_in_time_join(dated, versions, "product_id", "sale_day")
+def _with_sale_day(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("sale_day", day_of(F.col("date_id")))
 
 
 def sales_by_period(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -90,8 +88,9 @@ def price_snapshot_audit(facts: DataFrame, products: DataFrame) -> DataFrame:
         .when(charged < listed, "below_list")
         .otherwise("above_list")
     )
+    prices = products.select("product_id", "price", "valid_from", "valid_to")
     return (
-        _with_product_version(facts, products, "price")
+        point_in_time_join(_with_sale_day(facts), prices, "product_id", "sale_day", "sale_id")
         .where(~charged.eqNullSafe(listed))
         .select(
             "sale_id",
@@ -109,9 +108,11 @@ def price_snapshot_audit(facts: DataFrame, products: DataFrame) -> DataFrame:
 def category_tree_sales(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every category's own revenue, and the sales of itself and everything below it."""
     measures = ["line_count", "revenue", "margin"]
-    daily = facts.groupBy("product_id", "date_id").agg(*_measure_facts())
+    product_day = ["product_id", "sale_day"]
+    daily = _with_sale_day(facts).groupBy(product_day).agg(*_measure_facts())
+    filed = products.select("product_id", "category_id", "valid_from", "valid_to")
     own = (
-        _with_product_version(daily, products, "category_id")
+        daily.join(versions_in_force(daily, filed, *product_day), product_day)
         .groupBy("category_id")
         .agg(*_sums(*measures))
     )

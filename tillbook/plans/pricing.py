@@ -10,8 +10,8 @@ from tillbook.functions.money import CENTS
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
 from tillbook.jobs import repricing
 from tillbook.operators import margins, matching, offers, pricing
-from tillbook.operators.ranking import top_k
 from tillbook.plans import inputs
+from tillbook.plans.sales import top_products_rounded
 from tillbook.session import concurrently
 from tillbook.sources.parquet import read_landed
 from tillbook.sources.scratch import materialize, scratch_dir
@@ -130,8 +130,7 @@ def price_list_update(
 
 def top_product_price_review(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The highest-impact products, named after their unit price, with a recommended price."""
-    impact = margins.product_impact(inputs.clean_lines(spark, data_dir))
-    best = top_k(impact, k, F.desc("impact_score"), "fk_item").select(
+    best = top_products_rounded(spark, data_dir, k).select(
         "rank_no",
         "fk_item",
         "margin_pct",

@@ -2,7 +2,7 @@
 
 from tillbook.plans.common_sql import divide, percent, times
 from tillbook.plans.matching_sql import FUZZY_PRODUCT_MATCH, NEAREST_PRICE_MATCH, grams
-from tillbook.plans.sales_sql import MONTHLY_MARGIN_DETAIL, PRODUCT_IMPACT, PRODUCT_TOTALS
+from tillbook.plans.sales_sql import MONTHLY_MARGIN_DETAIL, PRODUCT_TOTALS, TOP_PRODUCTS_ROUNDED
 
 
 def _comparable(offers: str) -> str:
@@ -198,8 +198,7 @@ FROM cycles QUALIFY len(earlier) = max(len(earlier)) OVER (PARTITION BY product_
 TOP_PRODUCT_PRICE_REVIEW = f"""
 SELECT rank_no, fk_item, margin_pct, impact_score, avg_unit_price, product_id, name, m.price,
        competitor_avg, rule_no, recommended_price
-FROM (SELECT *, row_number() OVER (ORDER BY impact_score DESC, fk_item)::INT AS rank_no
-      FROM ({PRODUCT_IMPACT}) QUALIFY rank_no <= 5)
+FROM ({TOP_PRODUCTS_ROUNDED})
 LEFT JOIN ({NEAREST_PRICE_MATCH}) m USING (fk_item)
 LEFT JOIN ({RECOMMEND_PRICE}) USING (product_id)
 """

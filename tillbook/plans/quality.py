@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.jobs.warehouse import EXTRACTS
-from tillbook.operators import cleaning, constraints, geography, margins, quality
+from tillbook.operators import cleaning, constraints, geography, quality
 from tillbook.plans import inputs
 from tillbook.sources.parquet import read_landed
 
@@ -17,7 +17,8 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.input_quality(
         read_landed(spark, data_dir, "sales_order"),
         read_landed(spark, data_dir, "sales_order_item"),
-        margins.monthly_margin(inputs.clean_lines(spark, data_dir)),
+        inputs.first_orders(spark, data_dir),
+        inputs.clean_lines(spark, data_dir),
     )
 
 

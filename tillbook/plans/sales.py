@@ -130,6 +130,11 @@ def product_impact(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return margins.by_impact(publish(report, "top_products", out_dir))
 
 
+def top_products_rounded(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The head of the impact ranking, which scores by the rounded margin, with rank numbers."""
+    return margins.top_by_impact(margins.product_impact(inputs.clean_lines(spark, data_dir)), k)
+
+
 def top_products(
     spark: SparkSession, data_dir: str, clean_dir: str | None = None, k: int = 5
 ) -> DataFrame:

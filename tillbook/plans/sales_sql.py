@@ -156,6 +156,11 @@ FROM (SELECT *, {_MARGIN_PCT} AS margin_pct,
 WHERE order_count >= 100 AND impact_score > 0
 """
 
+TOP_PRODUCTS_ROUNDED = f"""
+SELECT row_number() OVER (ORDER BY impact_score DESC, fk_item)::INT AS rank_no, *
+FROM ({PRODUCT_IMPACT}) QUALIFY rank_no <= 5
+"""
+
 TOP_PRODUCTS = f"""
 SELECT fk_item, t.total_revenue_eur::DECIMAL(18,2) AS total_revenue_eur,
        t.total_cost_eur::DECIMAL(18,2) AS total_cost_eur, order_count, margin_pct, impact_score

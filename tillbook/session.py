@@ -12,6 +12,9 @@ SETTINGS = {
     # Joins on a hot key count on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job generates more classes than the default cache holds, and would compile them again and
+    # again, as would every batch of a stream.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for every expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

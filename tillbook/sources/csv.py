@@ -27,11 +27,12 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as a folder of headered CSV files, replacing what was there."""
-    df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS).save(
-        path, format="csv", mode="overwrite", partitionBy=partition_by
-    )
+def write_csv(
+    df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite"
+) -> None:
+    """Write ``df`` as a folder of headered CSV files, by default replacing the old table."""
+    writer = df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS)
+    writer.save(path, format="csv", mode=mode, partitionBy=partition_by)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import concurrently
 from tillbook.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -35,6 +36,7 @@ class Workspace:
     """A new scratch folder for intermediate results. It is removed when the application ends."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._path = scratch_dir(spark, "work")
         self._filesystem, self._folder = files.resolve(spark, self._path)
         self._filesystem.mkdirs(self._folder)
@@ -50,6 +52,11 @@ class Workspace:
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def materialize_all(self, **labelled: DataFrame) -> list[DataFrame]:
+        """Materialize independent results side by side, and return them in the order given."""
+        steps = [functools.partial(self.materialize, df, label) for label, df in labelled.items()]
+        return concurrently(self._spark, *steps)
+
     def close(self) -> None:
         """Remove the folder now. What was materialized in it can no longer be read."""
         self._filesystem.cancelDeleteOnExit(self._folder)
@@ -59,3 +66,9 @@ class Workspace:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a :class:`Workspace` that lasts as long as the application."""
     return Workspace(df.sparkSession).materialize(df, label)
+
+
+def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
+    """As :func:`materialize`, for several independent results at once."""
+    spark = next(iter(labelled.values())).sparkSession
+    return Workspace(spark).materialize_all(**labelled)

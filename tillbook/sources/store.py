@@ -1,24 +1,23 @@
-"""Parquet tables that are updated in place and must never be seen half written.
+"""Parquet tables that jobs keep updating, and that must never be seen half written.
 
 Spark cannot overwrite files that it is reading, and a job that stops between two writes would
 leave its tables out of step. So a job writes new Parquet folders beside the live ones and then
 publishes them together, by creating one small JSON file that lists the live folders::
 
-    <root>/fact_sales/slot=0/sale_month=2025-01/part-....parquet
-    <root>/fact_sales/slot=1/sale_month=2025-02/part-....parquet
+    <root>/fact_sales/write=1_5be0c7a1/sale_month=2025-01/part-....parquet
+    <root>/fact_sales/write=2_90d3f44e/sale_month=2025-02/part-....parquet
     <root>/_published/0000000002.json
 
-A run that stops earlier has changed nothing. Slots that neither of the last two publications
-lists are written again, so a reader has one publication's time to finish. One job writes to a
-store at a time.
+A run that stops earlier has changed nothing, and of two overlapping runs the slower one fails.
+Nothing in a store is overwritten or removed: see :meth:`Store.obsolete_folders`.
 """
 
 import copy
-import itertools
 import json
 from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 from typing import Any, TypedDict
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,17 +25,23 @@ from pyspark.sql.types import StructType
 from tillbook.sources import files
 from tillbook.sources.scratch import Workspace
 
+# Once a partition has had this many appends, they are merged, to keep small files in check.
+MAX_APPENDS = 32
+
+# Ends the name of a write that is large enough never to be merged again.
+_SEALED = "_sealed"
+
 # Spark's folder name for a null partition value. A table without partitions is filed under it too.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition that has been appended to this often is rewritten, to keep small files in check.
-MAX_APPENDS = 32
+# For each partition of a table, the writes that hold its rows.
+_Writes = dict[str, list[str]]
 
 
 class _Table(TypedDict):
     schema: dict[str, Any]
     partition_by: str | None
-    slots: dict[str, list[int]]
+    writes: _Writes
 
 
 def _partition_name(value: object) -> str:
@@ -55,7 +60,8 @@ class Store:
         self.spark = spark
         self.root = root
         names = files.list_names(spark, f"{root}/_published")
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self.version = max(versions, default=0)
         listing = self._listing(self.version)
         self._tables: dict[str, _Table] = listing["tables"]
         self.marks: dict[str, Any] = listing["marks"]
@@ -63,20 +69,54 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
         """A table, or only the partitions with the given values."""
         if name not in self:
             raise LookupError(f"no table {name} has been published in {self.root}")
+        writes = self._tables[name]["writes"]
+        if partitions is not None:
+            writes = {part: writes.get(part, []) for part in map(_partition_name, partitions)}
+        return self._read(name, writes)
+
+    def obsolete_folders(self) -> list[str]:
+        """What a retention job may delete: folders that the last two publications do not use.
+
+        Readers thus have one publication's time to finish. A running update's folders are spared.
+        """
+        used = {
+            folder
+            for version in (self.version - 1, self.version)
+            for name, table in self._listing(version)["tables"].items()
+            for folder in self._folders(name, table["partition_by"], table["writes"])
+        }
+        written = []
+        for name in self:
+            for write in files.list_names(self.spark, f"{self.root}/{name}"):
+                if int(write.removeprefix("write=").partition("_")[0]) <= self.version:
+                    folder = f"{self.root}/{name}/{write}"
+                    written += [f"{folder}/{part}" for part in self._parts(folder)] or [folder]
+        return [folder for folder in written if folder not in used]
+
+    def _read(self, name: str, writes: _Writes) -> DataFrame:
         table = self._tables[name]
-        schema, column = StructType.fromJson(table["schema"]), table["partition_by"]
-        wanted = table["slots"] if partitions is None else set(map(_partition_name, partitions))
-        paths = [
-            f"{self.root}/{name}/slot={slot}" + (f"/{column}={partition}" if column else "")
-            for partition in sorted(wanted)
-            for slot in table["slots"].get(partition, [])
-        ]
+        schema = StructType.fromJson(table["schema"])
+        folders = self._folders(name, table["partition_by"], writes)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*paths).select(schema.names)
+        return reader.parquet(*folders).select(schema.names)
+
+    def _folders(self, name: str, column: str | None, writes: _Writes) -> list[str]:
+        return [
+            f"{self.root}/{name}/write={write}" + (f"/{column}={partition}" if column else "")
+            for partition, its_writes in writes.items()
+            for write in its_writes
+        ]
+
+    def _parts(self, folder: str) -> list[str]:
+        """The ``column=value`` folders of one write."""
+        return [name for name in files.list_names(self.spark, folder) if "=" in name]
 
     def _listing_path(self, version: int) -> str:
         return f"{self.root}/_published/{version:010d}.json"
@@ -97,12 +137,6 @@ class Draft(Store):
         super().__init__(spark, root)
         self._workspace = workspace
         self._opened_as = copy.deepcopy((self._tables, self.marks))
-        self._taken = {
-            (name, slot)
-            for tables in (self._tables, self._listing(self.version - 1)["tables"])
-            for name, table in tables.items()
-            for slot in itertools.chain(*table["slots"].values())
-        }
 
     def materialize(self, df: DataFrame, label: str) -> DataFrame:
         """Compute an intermediate result once. It can be read until the update ends."""
@@ -110,7 +144,7 @@ class Draft(Store):
 
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
-        self._write(name, df, partition_by, kept={})
+        self._write(name, df, partition_by, kept={}, sealed=True)
         return self.read(name)
 
     def append(
@@ -124,40 +158,41 @@ class Draft(Store):
 
         Returns the values, as text, of the partitions that were written or emptied.
         """
-        stored = self._tables[name]["slots"] if name in self else {}
+        before = self._tables[name]["writes"] if name in self else {}
         replaced = set(map(_partition_name, replacing))
-        kept = {part: slots for part, slots in stored.items() if part not in replaced}
-        crowded = [part for part, slots in kept.items() if len(slots) >= MAX_APPENDS]
+        kept = {part: writes for part, writes in before.items() if part not in replaced}
+        crowded = {}
+        for part, writes in kept.items():
+            appended = [write for write in writes if not write.endswith(_SEALED)]
+            if len(appended) >= MAX_APPENDS:
+                crowded[part] = appended
+                kept[part] = [write for write in writes if write not in appended]
         if crowded:
-            df = df.unionByName(self.read(name, crowded))
-            kept = {part: slots for part, slots in kept.items() if part not in crowded}
-        self._write(name, df, partition_by, kept)
-        now = self._tables[name]["slots"]
-        changed = {part for part in stored | now if stored.get(part) != now.get(part)}
+            df = df.unionByName(self._read(name, crowded))
+        after = self._write(name, df, partition_by, kept, sealed=bool(crowded))
+        changed = {part for part in before | after if before.get(part) != after.get(part)}
         return {None if part == _NULL_PARTITION else part for part in changed}
 
-    def _write(
-        self, name: str, df: DataFrame, partition_by: str | None, kept: dict[str, list[int]]
-    ) -> None:
-        slot = next(slot for slot in itertools.count() if (name, slot) not in self._taken)
-        self._taken.add((name, slot))
-        path = f"{self.root}/{name}/slot={slot}"
-        writer = df.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-        written = [_NULL_PARTITION]
-        if partition_by:
-            folders = files.list_names(self.spark, path)
-            written = [folder.partition("=")[2] for folder in folders if "=" in folder]
-        slots = kept | {part: [*kept.get(part, []), slot] for part in written}
-        schema = df.schema.jsonValue()
-        self._tables[name] = _Table(schema=schema, partition_by=partition_by, slots=slots)
-
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another job has published in the meantime."""
         if (self._tables, self.marks) != self._opened_as:
             listing = json.dumps({"tables": self._tables, "marks": self.marks})
             files.create_text(self.spark, self._listing_path(self.version + 1), listing)
 
+    def _write(
+        self, name: str, df: DataFrame, partition_by: str | None, kept: _Writes, sealed: bool
+    ) -> _Writes:
+        write = f"{self.version + 1}_{uuid4().hex[:8]}{_SEALED if sealed else ''}"
+        folder = f"{self.root}/{name}/write={write}"
+        df.write.parquet(folder, partitionBy=partition_by)
+        written = [_NULL_PARTITION]
+        if partition_by:
+            written = [part.partition("=")[2] for part in self._parts(folder)]
+        writes = kept | {part: [*kept.get(part, []), write] for part in written}
+        schema = df.schema.jsonValue()
+        self._tables[name] = _Table(schema=schema, partition_by=partition_by, writes=writes)
+        return writes
+
 
 @contextmanager
 def updating(spark: SparkSession, root: str) -> Iterator[Draft]:

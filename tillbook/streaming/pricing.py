@@ -1,6 +1,9 @@
 """Live pricing tables, fed by competitor offers that may come late, twice or out of order."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
@@ -11,10 +14,10 @@ from tillbook.operators.pricing import recommend_prices
 from tillbook.sources.store import Draft
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, maintain
 
-REVIEW_QUEUE = KeyedTable("review_queue", offers.LISTING)
+REVIEW_QUEUE = "review_queue"
 RECOMMENDATIONS = KeyedTable("recommendations", ["product_id"])
 
-_DAILY_PRICES = KeyedTable("daily_prices", offers.LISTING)
+_DAILY_PRICES = "daily_prices"
 _QUOTES = KeyedTable("quotes", ["product_id"])
 
 
@@ -28,12 +31,18 @@ def keep_price_war_reviews(
     """Keep the ``review_queue`` of sharp competitor cuts current.
 
     A late offer takes its place in its listing's history, and may raise, alter or withdraw a
-    review. Only the listings in a batch are looked at again.
+    review. The history is only ever appended to, and a batch recomputes the reviews from its
+    earliest observation on.
     """
 
     def update_queue(draft: Draft, batch: DataFrame) -> None:
-        histories = _DAILY_PRICES.merge(draft, batch, offers.daily_prices)
-        REVIEW_QUEUE.replace_keys(draft, batch, offers.sharp_cuts(histories, policy))
+        draft.append(_DAILY_PRICES, offers.daily_prices(batch))
+        (since,) = batch.agg(F.coalesce(F.min("observed_on"), F.lit(date.max))).first()
+        reviews = offers.sharp_cuts_since(draft.read(_DAILY_PRICES), since, policy)
+        if REVIEW_QUEUE in draft:
+            settled = draft.read(REVIEW_QUEUE).where(F.col("observed_on") < since)
+            reviews = reviews.unionByName(settled)
+        draft.replace(REVIEW_QUEUE, reviews)
 
     stream = arriving(spark, inbox_dir, "competitor_offers", pace)
     return maintain(stream, store_dir, update_queue, pace)
