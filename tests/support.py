@@ -54,11 +54,15 @@ def landed(spark, table, columns, *values):
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
+def _plain(row):
+    return tuple(str(value) if isinstance(value, Decimal | date) else value for value in row)
+
+
 def rows(df, columns=None):
     """The result as tuples, sorted by all columns. Money, dates and times come as text."""
     picked = df.select(columns.split()) if columns else df
     collected = sorted(picked.collect(), key=lambda row: [(v is None, v) for v in row])
-    return [tuple(str(v) if isinstance(v, Decimal | date) else v for v in row) for row in collected]
+    return list(map(_plain, collected))
 
 
 def run_sql(data_dir, sql):
@@ -74,7 +78,7 @@ def assert_matches_sql(df, data_dir, sql, unchecked=()):
     """Check that ``df`` has the statement's rows and, but for ``unchecked``, its columns."""
     columns, expected = run_sql(data_dir, sql)
     assert [name for name in df.columns if name not in unchecked] == columns
-    assert Counter(map(tuple, df.select(columns).collect())) == Counter(expected)
+    assert Counter(rows(df.select(columns))) == Counter(map(_plain, expected))
 
 
 def partitions_scanned(df):

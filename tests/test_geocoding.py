@@ -38,10 +38,10 @@ def requests_in(log):
     return sorted((float(at), code) for at, code in map(str.split, log.read_text().splitlines()))
 
 
-def test_failures_are_stored_and_nothing_is_asked_twice(spark, store_dir, geocoder, log):
-    def fetch(*values):
-        wanted = codes(spark, *values)
-        return geocoding.fetch_replies(wanted, geocoder, store_dir, pause=0, timeout=2)
+def test_failures_are_stored_and_only_repeated_on_request(spark, store_dir, geocoder, log):
+    def fetch(*values, retry_failures=False):
+        wanted, limits = codes(spark, *values), geocoding.Limits(pause=0, timeout=2)
+        return geocoding.fetch_replies(wanted, geocoder, store_dir, limits, retry_failures)
 
     fetch("1", "1", "error", "hangs")
     assert rows(fetch("1", "2", "error"), "postal_code answered body") == [
@@ -52,13 +52,16 @@ def test_failures_are_stored_and_nothing_is_asked_twice(spark, store_dir, geocod
     ]
     assert sorted(code for _, code in requests_in(log)) == ["1", "2", "error", "hangs"]
 
+    assert fetch("1", "error", retry_failures=True).count() == 4
+    assert [code for _, code in requests_in(log)][4:] == ["error"]
+
 
 def test_the_pause_holds_across_tasks_and_replies_are_saved_in_portions(
     spark, store_dir, geocoder, log
 ):
     wanted = codes(spark, *map(str, range(8)))
-    limits = {"pause": 0.4, "timeout": 1, "save_every": 2}
-    stored = geocoding.fetch_replies(wanted, geocoder, store_dir, **limits)
+    limits = geocoding.Limits(pause=0.4, timeout=1, save_every=2)
+    stored = geocoding.fetch_replies(wanted, geocoder, store_dir, limits)
     times = [at for at, _ in requests_in(log)]
     assert stored.count() == len(times) == 8
     assert min(later - earlier for earlier, later in pairwise(times)) > 0.3

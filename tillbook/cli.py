@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from decimal import Decimal, InvalidOperation
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from tillbook.plans import warehouse as star
 from tillbook.session import get_session
 from tillbook.sources.csv import read_csv, write_csv
 from tillbook.sources.parquet import LoadMode, read_verified
-from tillbook.sources.schemas import LANDED, TEXT, schema_of
+from tillbook.sources.schemas import LANDED, TEXT, MissingColumnError, schema_of
 from tillbook.sources.store import Store
 from tillbook.streaming import pricing as live_pricing
 from tillbook.streaming import sales as live_sales
@@ -64,7 +65,17 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _policy(args: argparse.Namespace) -> PricingPolicy:
     thresholds = {field.name: getattr(args, field.name) for field in fields(PricingPolicy)}
-    return PricingPolicy(**thresholds)
+    try:
+        return PricingPolicy(**thresholds)
+    except ValueError as error:
+        raise SystemExit(str(error)) from None
+
+
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -106,8 +117,9 @@ def _geocode(spark: SparkSession, args: argparse.Namespace) -> None:
     keys = postal_keys(inputs.first_orders(spark, args.data))
     gazetteer = read_verified(spark, args.data, "gazetteer")
     codes = geocoding.unresolved_codes(keys, gazetteer)
-    requests = geocoding.fetch_replies(codes, args.geocoder, args.store, args.pause, args.timeout)
-    directory = PostalDirectory(gazetteer, geocoding.as_replies(requests))
+    limits = geocoding.Limits(args.pause, args.timeout)
+    geocoding.fetch_replies(codes, args.geocoder, args.store, limits, args.retry_failures)
+    directory = PostalDirectory(gazetteer, Store(spark, args.store).read(geocoding.REPLIES))
     geocoding.refresh_lookup(keys, directory, args.store).groupBy("source").count().show()
 
 
@@ -182,9 +194,10 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_policy_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("pricing policy")
+    kinds = {Decimal: {"type": _decimal}, int: {"type": int}, tuple: {"nargs": "*"}}
     for field in fields(PricingPolicy):
         option = f"--{field.name.replace('_', '-')}"
-        kind = {"nargs": "*"} if isinstance(field.default, tuple) else {"type": field.type}
+        kind = kinds[type(field.default)]
         group.add_argument(option, default=field.default, help="default: %(default)s", **kind)
 
 
@@ -219,8 +232,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("geocode", _geocode, data=landed, store=kept)
     sub.add_argument("geocoder", type=pkgutil.resolve_name, help="a function, as module:name")
-    sub.add_argument("--pause", type=float, default=geocoding.PAUSE, help="between requests, in s")
-    sub.add_argument("--timeout", type=float, default=geocoding.TIMEOUT, help="per request, in s")
+    public = geocoding.PUBLIC_SERVICE
+    sub.add_argument("--pause", type=float, default=public.pause, help="seconds between requests")
+    sub.add_argument("--timeout", type=float, default=public.timeout, help="seconds per request")
+    sub.add_argument("--retry-failures", action="store_true", help="repeat unanswered requests")
 
     sub = command("stage", _stage, data=landed, output="the staging table")
     sub.add_argument("table", choices=STAGEABLE)
@@ -258,4 +273,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    args.run(get_session(), args)
+    try:
+        args.run(get_session(), args)
+    except MissingColumnError as error:
+        raise SystemExit(str(error)) from None

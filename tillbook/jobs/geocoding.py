@@ -4,6 +4,7 @@ import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from dataclasses import dataclass
 from threading import Thread
 
 import pandas as pd
@@ -20,14 +21,28 @@ from tillbook.sources.store import Store, updating
 # Given a country, a postal code and a timeout in seconds, returns the reply's body or raises.
 Geocoder = Callable[[str, str, float], str | None]
 
-# What a public geocoding service allows, in seconds: between two requests, and for each.
-PAUSE = 1.0
-TIMEOUT = 8.0
-
-REQUESTS = "geocoder_requests"
+REPLIES = "geocoder_replies"
 GEO_LOOKUP_CACHE = "geo_lookup_cache"
 
 
+@dataclass(frozen=True)
+class Limits:
+    """How a geocoding service may be used. The defaults suit a free public one.
+
+    Attributes:
+        pause: Seconds between two requests, across the whole cluster.
+        timeout: Seconds after which a request counts as failed.
+        save_every: About this many seconds of requests are saved at a time.
+    """
+
+    pause: float = 1.0
+    timeout: float = 8.0
+    save_every: float = 600.0
+
+
+PUBLIC_SERVICE = Limits()
+
+
 def unresolved_codes(
     keys: DataFrame, gazetteer: DataFrame, countries: Sequence[str] = geography.OFFLINE_COUNTRIES
 ) -> DataFrame:
@@ -36,15 +51,18 @@ def unresolved_codes(
     return lacking_key(keys.select(CODE).distinct(), offline, CODE)
 
 
-def _ask_all(
-    codes: DataFrame, geocoder: Geocoder, pause: float, timeout: float, lanes: int
-) -> DataFrame:
-    """Send one request per code from ``lanes`` tasks, which take turns by the clock.
+def _ask_all(codes: DataFrame, geocoder: Geocoder, limits: Limits) -> DataFrame:
+    """Add the ``body`` of each code's reply, asking from several tasks that take turns.
 
-    Time is cut into slots of ``pause`` seconds, and a task only sends at the start of every
-    ``lanes``-th slot. The cluster thus keeps to the limit without any coordination, however its
-    tasks are scheduled or retried.
+    Time is cut into slots as long as the pause, and each of n tasks only sends at the start of
+    every n-th slot. The cluster thus keeps to the limit by its clocks alone, however its tasks are
+    scheduled or retried.
     """
+    pause, timeout = limits.pause, limits.timeout
+    lanes = codes.sparkSession.sparkContext.defaultParallelism
+    if pause:
+        # With this many, every slot is used even when every request runs into the timeout.
+        lanes = min(lanes, math.floor(timeout / pause) + 1)
 
     # These are nested so that executors receive them by value and need not import this package.
     def wait_for_turn() -> None:
@@ -72,50 +90,42 @@ def _ask_all(
         for batch in batches:
             yield batch.assign(body=list(map(ask, batch["country_code"], batch["postal_code"])))
 
-    replies = codes.repartition(lanes, *CODE).mapInPandas(
-        ask_in_turn, "postal_code string, country_code string, body string"
-    )
-    answered = F.isnotnull("body").alias("answered")
-    return replies.select("country_code", "postal_code", answered, "body")
+    columns = "postal_code string, country_code string, body string"
+    return codes.repartition(lanes, *CODE).mapInPandas(ask_in_turn, columns)
 
 
 def fetch_replies(
     codes: DataFrame,
     geocoder: Geocoder,
     store_dir: str,
-    pause: float = PAUSE,
-    timeout: float = TIMEOUT,
-    save_every: float = 600.0,
+    limits: Limits = PUBLIC_SERVICE,
+    retry_failures: bool = False,
 ) -> DataFrame:
-    """Ask ``geocoder`` once for each code that has no stored outcome, and return all outcomes.
+    """Ask ``geocoder`` once for each code without a stored reply, and return every code's outcome.
 
-    The whole cluster sends one request per ``pause`` seconds at most. A request that fails or
-    outlasts ``timeout`` is stored as unanswered and never stops the job. Outcomes are saved about
-    every ``save_every`` seconds, so a restart repeats little. Run without speculative execution,
-    which would ask twice.
+    A request that fails or times out never stops the job. It is stored with a null body, and only
+    repeated by a run with ``retry_failures``. Replies are saved in portions, so a restart repeats
+    little. Run without speculative execution, which would ask twice.
     """
     spark = codes.sparkSession
     store = Store(spark, store_dir)
     pending = codes.select(CODE).distinct()
-    if REQUESTS in store:
-        pending = lacking_key(pending, store.read(REQUESTS), CODE)
+    if REPLIES in store:
+        asked = store.read(REPLIES)
+        settled = asked.where(F.isnotnull("body")) if retry_failures else asked
+        pending = lacking_key(pending, settled, CODE)
     pending = materialize(pending, "pending-codes")
 
-    lanes, portions = spark.sparkContext.defaultParallelism, 1
-    if pause:
-        # With this many lanes, every slot is used even when every request runs into the timeout.
-        lanes = min(lanes, math.floor(timeout / pause) + 1)
-        portions = max(1, math.ceil(pending.count() * pause / save_every))
+    portions = max(1, math.ceil(pending.count() * limits.pause / limits.save_every))
     for portion in range(portions):
         due = pending.where(F.pmod(F.xxhash64(*CODE), portions) == portion)
         with updating(spark, store_dir) as draft:
-            draft.append(REQUESTS, _ask_all(due, geocoder, pause, timeout, lanes))
-    return Store(spark, store_dir).read(REQUESTS)
-
-
-def as_replies(requests: DataFrame) -> DataFrame:
-    """The outcomes of :func:`fetch_replies`, one per code, as a ``PostalDirectory`` takes them."""
-    return requests.select(F.lit(0).alias("reply_id"), *CODE, "body")
+            # Among the replies for one code, a higher id is a newer one.
+            reply_id = F.lit(draft.version).cast("long")
+            draft.append(REPLIES, _ask_all(due, geocoder, limits).withColumn("reply_id", reply_id))
+    return geography.latest_replies(Store(spark, store_dir).read(REPLIES)).select(
+        "country_code", "postal_code", F.isnotnull("body").alias("answered"), "body"
+    )
 
 
 def refresh_lookup(keys: DataFrame, directory: PostalDirectory, store_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ from tillbook.functions.money import or_zero
 DECAYS = (0.8, 0.5, 0.65, 0.9, 1.0)
 DISCOUNTS = (0.5, 0.0, 0.25, 0.75, 1.0)
 
+# Older months carry no weight.
+MEMORY_MONTHS = 60
+
 # Sums are taken in decimals, so that they do not depend on the order in which tasks finish.
 _EXACT = "decimal(28,8)"
 
@@ -44,7 +47,7 @@ def expected_activity(activity: Mapping[int, int], origin: int, target: int) ->
     return known[target - 12] * statistics.median([1.0, *growth])
 
 
-def _rates(activity: Mapping[int, int], origin: int, decay: float) -> Column:
+def _rate(activity: Mapping[int, int], origin: int, decay: float) -> Column:
     """Aggregate a product's months up to ``origin`` into smoothed units per unit of activity."""
     exposure, since = 0.0, []
     for month in sorted((month for month in activity if month <= origin), reverse=True):
@@ -75,7 +78,7 @@ def _best_settings(
         for month, units in zip(targets, sold)
     ]
     trials = history.groupBy("fk_item").agg(
-        F.array([_rates(activity, start, decay) for decay in DECAYS]).alias("rates"),
+        F.array([_rate(activity, start, decay) for decay in DECAYS]).alias("rates"),
         F.array(outcomes).alias("outcomes"),
     )
     settings = list(product(DECAYS, DISCOUNTS))
@@ -95,11 +98,11 @@ def forecast_units(monthly: DataFrame, last_month: str, horizon: int = 3) -> Dat
     read three times, so pass a stored copy.
     """
     origin = _number(last_month)
-    history = monthly.where(F.col("month") <= last_month).withColumn(
-        "number", month_number(F.col("month"))
-    )
+    number = month_number(F.col("month"))
+    remembered = F.when(number > origin - MEMORY_MONTHS, number)
+    history = monthly.where(F.col("month") <= last_month).withColumn("number", remembered)
     # Orders measure activity better than units, which one mistyped quantity can swamp.
-    activity = dict(history.groupBy("number").sum("order_count").collect())
+    activity = dict(history.groupBy("number").sum("order_count").dropna().collect())
     decay, discount = _best_settings(history, activity, origin, horizon)
     future = [
         F.struct(
@@ -111,7 +114,7 @@ def forecast_units(monthly: DataFrame, last_month: str, horizon: int = 3) -> Dat
     forecast = F.round(_units(F.col("rate"), F.col("level"), discount), 4)
     return (
         history.groupBy("fk_item")
-        .agg(_rates(activity, origin, decay).alias("rate"))
+        .agg(_rate(activity, origin, decay).alias("rate"))
         .select("fk_item", "rate", F.inline(F.array(future)))
         .select("fk_item", "month", forecast.alias("forecast_units"))
     )

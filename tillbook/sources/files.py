@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it is there."""
+    filesystem, target = resolve(spark, path)
+    filesystem.mkdirs(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none when it does not exist."""
     filesystem, target = resolve(spark, folder)

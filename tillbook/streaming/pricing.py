@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
 from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import offers
-from tillbook.operators.joins import having_key
+from tillbook.operators.joins import having_key, lacking_key, narrow_to
+from tillbook.operators.offers import LISTING
 from tillbook.operators.pricing import recommend_prices
 from tillbook.sources.store import Draft
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, maintain
@@ -31,17 +32,19 @@ def keep_price_war_reviews(
     """Keep the ``review_queue`` of sharp competitor cuts current.
 
     A late offer takes its place in its listing's history, and may raise, alter or withdraw a
-    review. The history is only ever appended to, and a batch recomputes the reviews from its
-    earliest observation on.
+    review. The history is only ever appended to, and a batch recomputes the reviews of its own
+    listings, from its earliest observation on.
     """
 
     def update_queue(draft: Draft, batch: DataFrame) -> None:
         draft.append(_DAILY_PRICES, offers.daily_prices(batch))
         (since,) = batch.agg(F.coalesce(F.min("observed_on"), F.lit(date.max))).first()
-        reviews = offers.sharp_cuts_since(draft.read(_DAILY_PRICES), since, policy)
+        histories = narrow_to(draft.read(_DAILY_PRICES), batch, "title")
+        reviews = having_key(offers.sharp_cuts_since(histories, since, policy), batch, LISTING)
         if REVIEW_QUEUE in draft:
-            settled = draft.read(REVIEW_QUEUE).where(F.col("observed_on") < since)
-            reviews = reviews.unionByName(settled)
+            queue, is_older = draft.read(REVIEW_QUEUE), F.col("observed_on") < since
+            of_other_listings = lacking_key(queue.where(~is_older), batch, LISTING)
+            reviews = reviews.unionByName(queue.where(is_older)).unionByName(of_other_listings)
         draft.replace(REVIEW_QUEUE, reviews)
 
     stream = arriving(spark, inbox_dir, "competitor_offers", pace)
