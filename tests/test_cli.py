@@ -25,20 +25,26 @@ def test_a_query_is_saved_where_asked(spark, tillbook, small_dir, store_dir):
     assert_matches_sql(spark.read.parquet(store_dir), small_dir, pricing_sql.REPRICING_DUE)
 
 
-def test_prices_move_within_the_cap_given_on_the_command_line(spark, tillbook, small_dir, tmp_path):
-    cycles, store, day = tmp_path / "cycles", tmp_path / "store", "2025-07-07"
-    policy = {"max_change": "0.02", "approval_top": 0}
-    tillbook("reprice", data=small_dir, output=cycles, cycle_date=day, **policy)
-    tillbook("apply-prices", cycles=cycles, store=store, cycle_date=day, start_from=small_dir)
-    changes = Store(spark, str(store)).read("price_changes").collect()
-    assert changes
-    assert all(abs(row.new_price - row.old_price) * 50 <= row.old_price for row in changes)
+def test_each_cycle_continues_from_the_last_within_its_cap(spark, tillbook, small_dir, tmp_path):
+    cycles, store = tmp_path / "cycles", tmp_path / "store"
+
+    def run_cycle(day, **options):
+        policy = {"max_change": "0.02", "approval_top": 0}
+        tillbook("reprice", data=small_dir, output=cycles, cycle_date=day, **policy, **options)
+        tillbook("apply-prices", data=small_dir, cycles=cycles, store=store, cycle_date=day)
+        changes = Store(spark, str(store)).read("price_changes", [day]).collect()
+        assert all(abs(row.new_price - row.old_price) * 50 <= row.old_price for row in changes)
+        return {row.product_id: row for row in changes}
+
+    first, second = run_cycle("2025-07-07"), run_cycle("2025-08-07", use=store)
+    moved_twice = first.keys() & second.keys()
+    assert moved_twice
+    assert all(second[product].old_price == first[product].new_price for product in moved_twice)
 
 
 def test_merging_what_is_loaded_changes_nothing(spark, tillbook, small_dir, store_dir):
-    folders = {"source": small_dir, "places": small_dir, "warehouse": store_dir}
-    tillbook("load-warehouse", **folders)
-    tillbook("load-warehouse", "--merge", **folders)
+    tillbook("load-warehouse", data=small_dir, store=store_dir)
+    tillbook("load-warehouse", "--merge", data=small_dir, store=store_dir)
     summary = warehouse.summarize(Store(spark, store_dir))
     assert_matches_sql(summary, small_dir, warehouse_sql.WAREHOUSE_LOAD)
 

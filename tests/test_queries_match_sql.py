@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from tests.support import NO_BROADCASTS, assert_matches_sql, settings
-from tillbook.cli import named_queries
+from tillbook.plans.index import NAMED_QUERIES
 
 SURROGATE_KEYS = ("product_key", "geo_key", "first_run_key")
 
@@ -15,7 +15,7 @@ def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
+STATED = {name: query for name, query in NAMED_QUERIES.items() if statement_of(query)}
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
@@ -41,7 +41,7 @@ def test_query_matches_its_statement(comparisons, name):
 
 
 def test_only_estimates_and_models_lack_a_statement():
-    assert named_queries().keys() - STATED.keys() == {
+    assert NAMED_QUERIES.keys() - STATED.keys() == {
         "demand_based_prices",
         "demand_forecast",
         "learned_product_match",

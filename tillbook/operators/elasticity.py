@@ -94,7 +94,8 @@ def most_profitable_prices(
     ``products`` has ``price``, ``unit_cost``, ``elasticity`` and the ``forecast_units`` at the
     current price. With constant elasticity e, profit peaks at cost * e / (1 + e) when e < -1 and
     otherwise rises with the price. Where one cycle cannot reach the margin floor, the cap wins.
-    A product without a cost keeps its price. ``limited_by`` names the guardrail that binds.
+    A product without a cost keeps its price, and one without demand moves only for the floor.
+    ``limited_by`` names the guardrail that binds.
     """
     price, cost, elasticity = F.col("price"), F.col("unit_cost"), F.col("elasticity")
 
@@ -109,7 +110,11 @@ def most_profitable_prices(
 
     highest, floor = policy.highest_allowed(price), policy.floor_price(cost)
     lowest = F.greatest(policy.lowest_allowed(price), floor)
-    peak = F.when(elasticity < -1, cost * elasticity / (1 + elasticity)).otherwise(highest)
+    peak = (
+        F.when(F.col("forecast_units") == 0, price)
+        .when(elasticity < -1, cost * elasticity / (1 + elasticity))
+        .otherwise(highest)
+    )
     allowed = F.least(F.greatest(peak, lowest), highest).cast("decimal(18,6)")
     below, above = F.floor("_peak", 2), F.ceil("_peak", 2)
     better_cent = F.when(profit(above) > profit(below), above).otherwise(below)

@@ -8,7 +8,7 @@ forecasting the last known months from those before them.
 """
 
 import statistics
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,11 @@ def _units(rate: Column, level: Column | float, discount: float) -> Column:
 
 
 def _best_settings(
-    history: DataFrame, activity: Mapping[int, int], origin: int, horizon: int
+    history: DataFrame,
+    activity: Mapping[int, int],
+    origin: int,
+    horizon: int,
+    discounts: Sequence[float],
 ) -> tuple[float, float]:
     """The decay and discount with the least absolute error over the last ``horizon`` months."""
     start = origin - horizon
@@ -81,7 +85,7 @@ def _best_settings(
         F.array([_rate(activity, start, decay) for decay in DECAYS]).alias("rates"),
         F.array(outcomes).alias("outcomes"),
     )
-    settings = list(product(DECAYS, DISCOUNTS))
+    settings = list(product(DECAYS, discounts))
     guesses = [
         _units(F.col("rates")[DECAYS.index(decay)], F.col("level"), discount)
         for decay, discount in settings
@@ -91,11 +95,14 @@ def _best_settings(
     return min(zip(settings, errors), key=lambda trial: trial[1] or 0)[0]
 
 
-def forecast_units(monthly: DataFrame, last_month: str, horizon: int = 3) -> DataFrame:
+def forecast_units(
+    monthly: DataFrame, last_month: str, horizon: int = 3, typical: bool = True
+) -> DataFrame:
     """Forecast the ``horizon`` months after ``last_month`` for every product sold by then.
 
     ``monthly`` is the detailed monthly margin report; its later months are never looked at. It is
-    read three times, so pass a stored copy.
+    read three times, so pass a stored copy. Without ``typical``, no discount is taken, and the
+    forecast is the mean that expected profits call for.
     """
     origin = _number(last_month)
     number = month_number(F.col("month"))
@@ -103,7 +110,8 @@ def forecast_units(monthly: DataFrame, last_month: str, horizon: int = 3) -> Dat
     history = monthly.where(F.col("month") <= last_month).withColumn("number", remembered)
     # Orders measure activity better than units, which one mistyped quantity can swamp.
     activity = dict(history.groupBy("number").sum("order_count").dropna().collect())
-    decay, discount = _best_settings(history, activity, origin, horizon)
+    discounts = DISCOUNTS if typical else (0.0,)
+    decay, discount = _best_settings(history, activity, origin, horizon, discounts)
     future = [
         F.struct(
             F.lit(_label(month)).alias("month"),

@@ -1,9 +1,10 @@
 """Learning from hand-mapped offers which of our products a competitor's listing stands for.
 
-A listing's candidates are the products with which it shares a distinctive word or pair of
-words. A logistic regression, trained on the earlier listings' labels, scores each candidate by
-wording, pack weight and price, and the best one wins. A listing whose wording is further from
-every candidate than that of nearly all true matches stands for goods that we do not sell.
+A listing's candidates are the most similar product of each pack size, and all products with which
+it shares a distinctive word or pair of words. A logistic regression, trained on the earlier
+listings' labels, scores each by wording, pack weight and price, and the best one wins. A listing
+whose wording is further from every candidate than that of nearly all true matches stands for
+goods that we do not sell.
 """
 
 from dataclasses import dataclass
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import pack_grams, words
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lacking_key, lookup, salted_lookup, shuffled
+from tillbook.operators.joins import lookup, salted_lookup, shuffled
 from tillbook.operators.matching import MIN_SIMILARITY
 from tillbook.operators.offers import LISTING
 from tillbook.operators.similarity import most_similar
 from tillbook.sources.scratch import materialize, materialize_all
 
-# A term in more names than this does not single out a product. Listings that have only such
-# terms get their candidates from an exact search for the most similar names instead.
+# A term in more names than this does not single out a product. Matches that rest on such terms
+# alone are left to the exact search for the most similar names.
 DISTINCTIVE_IN = 48
 
 # The share of true matches that is given up in order to recognise goods that we do not sell.
@@ -101,13 +102,11 @@ def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
     distinctive = named.groupBy("term").count().where(F.col("count") <= DISTINCTIVE_IN)
     index = lookup(named, distinctive, ["term"], "left_semi")
     searched = listings.select("listing_id", F.explode("terms").alias("term"))
-    by_term = lookup(searched, shuffled(index), ["term"], "inner").select(_PAIR).distinct()
-    by_term = materialize(by_term, "candidates")
+    by_term = lookup(searched, shuffled(index), ["term"], "inner").select(_PAIR)
 
-    generic = lacking_key(listings.select("listing_id", "words"), by_term, ["listing_id"])
-    generic = materialize(generic, "generic-listings")
-    closest = most_similar(generic, products, ["grams"], "product_id", MIN_SIMILARITY)
-    return by_term.unionByName(lookup(generic, closest, ["words"], "inner").select(_PAIR))
+    closest = most_similar(listings, products, ["grams"], "product_id", MIN_SIMILARITY)
+    by_words = lookup(listings.select("listing_id", "words"), closest, ["words"], "inner")
+    return by_term.unionByName(by_words.select(_PAIR)).distinct()
 
 
 def _features(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:

@@ -126,11 +126,17 @@ def sharp_cuts(daily: DataFrame, policy: PricingPolicy = DEFAULT_POLICY) -> Data
     return cuts.withColumn("drop_pct", percent(previous - price, previous))
 
 
+def observed_before(day: date) -> Column:
+    """Whether an offer was read before ``day``."""
+    # PySpark cannot send a date before the year 1000 as such, and one bad row can produce it.
+    return F.col("observed_on") < F.lit(day.isoformat()).cast("date")
+
+
 def sharp_cuts_since(
     offers: DataFrame, day: date, policy: PricingPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The :func:`sharp_cuts` from ``day`` on. Of older offers, only each listing's last is used."""
-    is_older = F.col("observed_on") < day
+    is_older = observed_before(day)
     last_before = keep_first(regular_offers(offers.where(is_older)), LISTING, *_newest_first())
     return sharp_cuts(daily_prices(offers.where(~is_older).unionByName(last_before)), policy)
 

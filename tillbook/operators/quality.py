@@ -152,8 +152,8 @@ def suspect_rates(orders: DataFrame, tolerance: Decimal = Decimal("0.10")) -> Da
     """The typed orders whose exchange rate is off the median of their currency and month.
 
     An unreadable rate counts as 1, which makes an order in forints look 400 times its size. The
-    median is the lower one, of rates rounded to three significant digits: a month's few thousand
-    possible values are counted first, so no month of orders is sorted in one place.
+    median is taken from counts of the rates rounded to three significant digits. There are only
+    some thousands of those, so no month of orders is sorted in one place.
     """
     period = ["currency", "month"]
     rate, usual = F.col("currency_rate"), F.col("usual_rate")

@@ -39,7 +39,7 @@ def demand_based_prices(
     The competitor average and the price that the rules recommend stand beside it for comparison.
     """
     monthly = materialize(_monthly_sales(spark, data_dir), "monthly-sales")
-    demand = forecast.forecast_units(monthly, last_month, horizon=1)
+    demand = forecast.forecast_units(monthly, last_month, horizon=1, typical=False)
     products = (
         recommend_price(spark, data_dir, policy)
         .join(demand.withColumnRenamed("fk_item", "product_id"), "product_id", "left")

@@ -135,11 +135,13 @@ MARGIN_BRIDGE = f"""
 WITH sold AS (
     FROM ({MONTHLY_MARGIN_DETAIL}) WHERE month IS NOT NULL AND total_qty > 0
 )
-SELECT n.fk_item, n.month, o.month AS prev_month, n.margin_eur - o.margin_eur AS margin_change_eur,
-       n.total_revenue_eur - {_at_old_terms("total_revenue_eur")} AS price_effect_eur,
-       {_at_old_terms("total_cost_eur")} - n.total_cost_eur AS cost_effect_eur,
-       margin_change_eur - price_effect_eur - cost_effect_eur AS volume_effect_eur
-FROM sold n ASOF JOIN sold o ON n.fk_item = o.fk_item AND n.month > o.month
+SELECT fk_item, month, prev_month, try_cast(COLUMNS('_eur$') AS DECIMAL(18,4))
+FROM (SELECT n.fk_item, n.month, o.month AS prev_month,
+             n.margin_eur - o.margin_eur AS margin_change_eur,
+             n.total_revenue_eur - {_at_old_terms("total_revenue_eur")} AS price_effect_eur,
+             {_at_old_terms("total_cost_eur")} - n.total_cost_eur AS cost_effect_eur,
+             margin_change_eur - price_effect_eur - cost_effect_eur AS volume_effect_eur
+      FROM sold n ASOF JOIN sold o ON n.fk_item = o.fk_item AND n.month > o.month)
 """
 
 _PER_PRODUCT = f"SELECT fk_item, {_TOTALS} FROM ({ITEMS_CLEAN}) GROUP BY ALL"

@@ -42,7 +42,7 @@ def keep_price_war_reviews(
         histories = narrow_to(draft.read(_DAILY_PRICES), batch, "title")
         reviews = having_key(offers.sharp_cuts_since(histories, since, policy), batch, LISTING)
         if REVIEW_QUEUE in draft:
-            queue, is_older = draft.read(REVIEW_QUEUE), F.col("observed_on") < since
+            queue, is_older = draft.read(REVIEW_QUEUE), offers.observed_before(since)
             of_other_listings = lacking_key(queue.where(~is_older), batch, LISTING)
             reviews = reviews.unionByName(queue.where(is_older)).unionByName(of_other_listings)
         draft.replace(REVIEW_QUEUE, reviews)
