@@ -30,7 +30,7 @@ def half_away_from_zero(value, places):
 amounts = st.decimals(min_value=-(10**13), max_value=10**13, places=4)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(amounts, amounts), min_size=50))
 @example([("1249.996", 10_000), (-1, 8), (1, 0), (10**13, "0.0001")])
 def test_ratio_is_the_exact_quotient_rounded_once(spark, pairs):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, landed, rows
 from tillbook.functions.text import words
-from tillbook.operators import learned_matching, matching, similarity
+from tillbook.operators import edit_distance, learned_matching, matching, word_overlap
 from tillbook.plans import matching as queries
 from tillbook.sources.parquet import read_landed
 
@@ -35,7 +35,7 @@ def test_most_similar_misses_nothing_at_any_length(spark, threshold):
                 found = (-shared / either, label)
                 best[query, variant] = min(best.get((query, variant), found), found)
 
-    result = similarity.most_similar(
+    result = word_overlap.most_similar(
         frame(spark, "words array<string>", *zip(asked)),
         frame(spark, "words array<string>, variant int, label int", *offered),
         ["variant"],
@@ -45,7 +45,9 @@ def test_most_similar_misses_nothing_at_any_length(spark, threshold):
     assert {(tuple(w), v): (-s, label) for w, v, label, s in result.collect()} == best
 
 
-def test_within_two_edits_misses_nothing_at_any_length(spark):
+@pytest.mark.parametrize("crowded", [1, edit_distance.CROWDED])
+def test_within_two_edits_misses_nothing_at_any_length(spark, monkeypatch, crowded):
+    monkeypatch.setattr(edit_distance, "CROWDED", crowded)
     dice, letters = random.Random(8), "abč 🙂"
 
     def misspell(text):
@@ -56,11 +58,12 @@ def test_within_two_edits_misses_nothing_at_any_length(spark):
         return text
 
     names = ["".join(dice.choices(letters, k=length)) for length in [*range(1, 30), 500] * 3]
+    names += map(misspell, names[::2])
     right = frame(spark, "text string", *zip(names))
     left = frame(spark, "text string", *zip(map(misspell, names * 8)))
     every_pair = left.distinct().toDF("a").crossJoin(right.distinct().toDF("b"))
     expected = every_pair.withColumn("d", F.levenshtein("a", "b")).where("d IN (1, 2)")
-    assert rows(similarity.within_two_edits(left, right)) == rows(expected)
+    assert rows(edit_distance.within_two_edits(left, right)) == rows(expected)
 
 
 def test_misspelt_titles_are_paired_with_every_product_of_that_name(spark, small_dir):

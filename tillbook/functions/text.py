@@ -25,7 +25,7 @@ def pack_grams(title: Column) -> Column:
     weight = F.try_element_at(F.regexp_extract_all(title, F.lit(_WEIGHT), 0), F.lit(-1))
     # "1,5 KG" becomes "1.5k" and then "1.5e3", so that one cast both scales and rounds it.
     number = F.replace(F.translate(weight, ",K gG", ".k"), F.lit("k"), F.lit("e3"))
-    return F.nullifzero(number.try_cast(GRAMS))
+    return F.nullif(number.try_cast(GRAMS), F.lit(0))
 
 
 def words(title: Column) -> Column:

@@ -11,7 +11,7 @@ from tillbook.functions.money import parse_number
 from tillbook.functions.postal import clean_postal_code, is_valid_postal_code, restore_leading_zero
 from tillbook.functions.text import strip
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lacking_key, lookup, salted_lookup
+from tillbook.operators.joins import lookup, salted_lookup
 
 CODE = ["postal_code", "country_code"]
 LOOKUP_KEY = ["postal_code_clean", "country_code"]
@@ -73,16 +73,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def gazetteer_places(
     gazetteer: DataFrame, countries: Sequence[str] = OFFLINE_COUNTRIES
 ) -> DataFrame:
-    """The offline directory's answer for each code of ``countries``: its first named place."""
+    """The named places that the offline directory lists for the codes of ``countries``."""
     named = gazetteer.where(F.col("country_code").isin(*countries) & F.isnotnull("place_name"))
-    return keep_first(named, CODE, "place_id").select(
-        *CODE,
-        F.col("place_name").alias("city"),
-        F.col("state_name").alias("region"),
-        "latitude",
-        "longitude",
-        F.lit(FROM_GAZETTEER).alias("source"),
-    )
+    places = named.withColumnsRenamed({"place_name": "city", "state_name": "region"})
+    return places.withColumn("source", F.lit(FROM_GAZETTEER))
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -99,10 +93,11 @@ class PostalDirectory:
     offline_countries: Sequence[str] = OFFLINE_COUNTRIES
 
     def places(self) -> DataFrame:
-        """One place and source per code that either side knows, the gazetteer taking priority."""
+        """One place and source per known code: the gazetteer's first, or else the newest reply."""
         offline = gazetteer_places(self.gazetteer, self.offline_countries)
-        remote = parse_replies(lacking_key(latest_replies(self.replies), offline, CODE))
-        return offline.unionByName(remote)
+        answers = offline.unionByName(parse_replies(self.replies), allowMissingColumns=True)
+        best = keep_first(answers, CODE, F.asc_nulls_last("place_id"), F.desc("reply_id"))
+        return best.select(*CODE, *PLACE, "source")
 
     def resolve(self, codes: DataFrame) -> DataFrame:
         """Add the place and source of each ``postal_code`` and ``country_code``. Misses stay."""
@@ -115,7 +110,7 @@ def with_clean_postal_code(df: DataFrame) -> DataFrame:
     return cleaned.withColumn("postal_code_valid", is_valid_postal_code(F.col("postal_code_clean")))
 
 
-def can_be_looked_up() -> Column:
+def _can_be_looked_up() -> Column:
     """Whether a row with a cleaned postal code has a valid code and a country."""
     return F.col("postal_code_valid") & F.isnotnull("country_code")
 
@@ -125,11 +120,16 @@ def directory_code() -> Column:
     return restore_leading_zero(F.col("postal_code_clean"), F.col("country_code"))
 
 
+def with_directory_code(df: DataFrame) -> DataFrame:
+    """Keep the rows that can be looked up, with ``postal_code`` as directories list it."""
+    # A filter would be pushed below the cleaning and repeat it. Exploding a null drops the row too.
+    code = F.explode(F.when(_can_be_looked_up(), F.array(directory_code())))
+    return with_clean_postal_code(df).withColumn("postal_code", code)
+
+
 def postal_keys(df: DataFrame) -> DataFrame:
     """The distinct cleaned codes and countries worth a lookup, with the ``postal_code`` to ask."""
-    spellings = with_clean_postal_code(df.select(CODE).distinct())
-    keys = spellings.where(can_be_looked_up()).select(LOOKUP_KEY).distinct()
-    return keys.withColumn("postal_code", directory_code())
+    return with_directory_code(df).select(*LOOKUP_KEY, "postal_code").distinct()
 
 
 def lookup_table(keys: DataFrame, directory: PostalDirectory) -> DataFrame:
@@ -143,7 +143,7 @@ def enrich_orders(orders: DataFrame, places: DataFrame) -> DataFrame:
     No order is added or lost. One with an invalid code or no country gets a null ``source``.
     """
     cleaned = with_clean_postal_code(orders)
-    coded = cleaned.withColumn("_code", F.when(can_be_looked_up(), directory_code()))
+    coded = cleaned.withColumn("_code", F.when(_can_be_looked_up(), directory_code()))
     known = places.withColumnRenamed("postal_code", "_code")
     located = salted_lookup(coded, known, ["_code", "country_code"], "row_no")
     source = F.when(F.isnotnull("_code"), F.coalesce("source", F.lit(NOT_FOUND)))

@@ -20,7 +20,7 @@ from tillbook.operators.dedup import keep_first
 from tillbook.operators.joins import lookup, salted_lookup, shuffled
 from tillbook.operators.matching import MIN_SIMILARITY
 from tillbook.operators.offers import LISTING
-from tillbook.operators.similarity import most_similar
+from tillbook.operators.word_overlap import most_similar
 from tillbook.sources.scratch import materialize, materialize_all
 
 # A term in more names than this does not single out a product. Matches that rest on such terms

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import CENTS
 from tillbook.functions.text import pack_grams, word_set, words
 from tillbook.operators.dedup import keep_first
+from tillbook.operators.edit_distance import within_two_edits
 from tillbook.operators.joins import lookup
 from tillbook.operators.offers import LISTING
-from tillbook.operators.similarity import most_similar, within_two_edits
+from tillbook.operators.word_overlap import most_similar
 from tillbook.sources.scratch import materialize_all
 
 MIN_SIMILARITY = 0.65
@@ -35,8 +36,6 @@ def fuzzy_product_match(
     title = F.col("title")
     ours = price_list.select("product_id", "pack_grams", word_set(F.col("name")).alias("words"))
     theirs = listings.withColumns({"offer_grams": pack_grams(title), "words": word_set(title)})
-    ours, theirs = materialize_all(product_words=ours, listing_words=theirs)
-
     best_per_pack = most_similar(ours, theirs, ["competitor", "offer_grams"], "title", threshold)
     weight_gap = F.abs(F.col("offer_grams") - F.col("pack_grams"))
     best = keep_first(

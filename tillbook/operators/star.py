@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import date_id
 from tillbook.functions.money import CENTS
 from tillbook.operators.dedup import latest_version
-from tillbook.operators.geography import (
-    CODE,
-    PostalDirectory,
-    can_be_looked_up,
-    directory_code,
-    with_clean_postal_code,
-)
+from tillbook.operators.geography import CODE, PostalDirectory, with_directory_code
 from tillbook.operators.history import last_change_per_day, versions_of
 from tillbook.operators.joins import lookup, salted_lookup, versions_in_force
 from tillbook.sources.model import OPERATIONAL, STAR
@@ -50,15 +44,9 @@ def dim_date(orders: DataFrame) -> DataFrame:
     )
 
 
-def _with_directory_code(addresses: DataFrame) -> DataFrame:
-    """Keep the addresses that can be looked up, with ``postal_code`` as directories list it."""
-    valid = with_clean_postal_code(addresses).where(can_be_looked_up())
-    return valid.withColumn("postal_code", directory_code())
-
-
 def geography_codes(addresses: DataFrame) -> DataFrame:
     """The distinct repaired postal codes and countries: the geography dimension's natural keys."""
-    return _with_directory_code(addresses).select(CODE).distinct()
+    return with_directory_code(addresses).select(CODE).distinct()
 
 
 def dim_geography(geo_keys: DataFrame, directory: PostalDirectory) -> DataFrame:
@@ -163,7 +151,7 @@ def fact_sales(
     found is null, and the line stays. ``screened`` is read repeatedly: materialize it first.
     """
     versions = products.select("product_id", "product_key", "valid_from", "valid_to")
-    places = lookup(_with_directory_code(addresses), geo_keys.select(*CODE, "geo_key"), CODE)
+    places = lookup(with_directory_code(addresses), geo_keys.select(*CODE, "geo_key"), CODE)
     places = places.select("address_id", *CODE, "geo_key", "valid_from", "valid_to")
     facts = sales(screened)
     product_by_day = versions_in_force(facts, versions, "product_id", "sale_day").select(

@@ -1,33 +1,20 @@
-"""Exact similarity joins that never compare all pairs: by shared words, and by edit distance."""
+"""An exact search for the texts that share most words, without comparing all pairs."""
 
-import json
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.constants import integer_table
 from tillbook.operators.dedup import keep_first
 from tillbook.operators.joins import lookup, shuffled
+from tillbook.sources.scratch import materialize_all
 
 # Sets of up to this many words are matched through their subsets: 37 at a threshold of 0.65.
 SHORT_SET = 8
 
-# Texts are cut into this many segments to find those within two edits. More segments mean
-# fewer false candidates and more signatures per text.
-SEGMENTS = 6
-MAX_EDITS = 2
-
-# The two segments that edits fall in, and by how many characters each of them grew.
-EditPattern = tuple[int, int, int, int]
-
-
-def _table(rows: Sequence[Sequence[int]]) -> Column:
-    """Rows of integers as one constant. Building it cell by cell would bloat the plan."""
-    return F.from_json(F.lit(json.dumps(rows)), "array<array<int>>")
-
 
 def _jaccard_at_least(pairs: DataFrame, shared: Column, total: Column, t: Fraction) -> DataFrame:
     """Add ``similarity`` from the overlap and the summed sizes, testing it in whole numbers."""
@@ -45,7 +32,7 @@ def _with_subsets(sets: DataFrame, t: Fraction) -> DataFrame:
     chosen = [F.when(F.getbit("_mask", F.lit(i)) == 1, F.get("words", i)) for i in range(SHORT_SET)]
     return (
         sets.where(F.size("words").between(1, SHORT_SET))
-        .withColumn("_mask", F.explode(F.get(_table(masks), F.size("words") - 1)))
+        .withColumn("_mask", F.explode(F.get(integer_table(masks), F.size("words") - 1)))
         .withColumn("_subset", F.concat_ws(" ", *chosen))
     )
 
@@ -118,11 +105,14 @@ def _long_matches(queries: DataFrame, targets: DataFrame, t: Fraction) -> DataFr
         ),
         t,
     )
-    seen_from_target = {"own_class": "other_class", "other_class": "own_class", "set_id": "target"}
+    query_keys = keys.where("is_query")
     target_keys = keys.where(~F.col("is_query")).select(
-        "word", *(F.col(name).alias(other) for name, other in seen_from_target.items())
+        F.col("set_id").alias("target"),
+        "word",
+        F.col("other_class").alias("own_class"),
+        F.col("own_class").alias("other_class"),
     )
-    candidates = keys.where("is_query").join(target_keys, ["word", "own_class", "other_class"])
+    candidates = query_keys.join(shuffled(target_keys), ["word", "own_class", "other_class"])
     pairs = lookup(candidates.select("set_id", "target").distinct(), queries, ["set_id"], "inner")
     partners = targets.withColumnsRenamed({"set_id": "target", "words": "_other"})
     shared = F.size(F.array_intersect("words", "_other"))
@@ -139,70 +129,15 @@ def most_similar(
     Both sides hold their sorted, distinct words in ``words``. Similarity is the number of shared
     words over the number in either set, and must reach ``threshold``. Ties go to the lowest
     ``label``. No match is missed. Returns ``words``, the variant, the label and ``similarity``.
-
-    Both inputs are read several times: materialize them if they are costly.
     """
     t = Fraction(str(threshold))
     if not 0 < t <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    asked = queries.select("words").distinct()
-    offered = keep_first(targets.select("words", *variant, label), ["words", *variant], label)
+    asked, offered = materialize_all(
+        asked=queries.select("words").distinct(),
+        offered=keep_first(targets.select("words", *variant, label), ["words", *variant], label),
+    )
     columns = ["words", *variant, label, "similarity"]
     short = _short_matches(asked, offered, variant, label, t).select(columns)
     long = _long_matches(asked, offered, t).select(columns)
     return keep_first(short.unionByName(long), ["words", *variant], F.desc("similarity"), label)
-
-
-def _edit_patterns() -> list[EditPattern]:
-    """Every way for two edits to fall.
-
-    Two edits in one segment count as hitting it and its neighbour. Between neighbours nothing is
-    left to shift, so only their joint growth matters.
-    """
-    patterns = []
-    for first, second in combinations(range(SEGMENTS), 2):
-        if second == first + 1:
-            growths = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
-        else:
-            growths = list(product((-1, 0, 1), repeat=2))
-        patterns += [(first, second, *growth) for growth in growths]
-    return patterns
-
-
-def _edit_signatures(texts: DataFrame, patterns: list[EditPattern]) -> DataFrame:
-    """Hash what each pattern leaves untouched of each text, along with its length before."""
-    text = F.col("text")
-    first, second, first_growth, second_growth = (F.col("pattern")[i] for i in range(4))
-    length = F.length(text) - first_growth - second_growth
-
-    def start_of(segment: Column) -> Column:
-        return F.floor(segment * length.cast("long") / SEGMENTS).cast("int")
-
-    head = F.left(text, start_of(first))
-    middle_start = start_of(first + 1)
-    middle = F.substr(text, middle_start + first_growth + 1, start_of(second) - middle_start)
-    tail = F.right(text, length - start_of(second + 1))
-    signature = F.xxhash64(length, first, second, head, middle, tail).alias("signature")
-    return texts.withColumn("pattern", F.explode(_table(patterns))).select(signature, "text_id")
-
-
-def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs of distinct values of ``text`` that are one or two edits apart.
-
-    Two edits leave all but two segments of a text intact, so candidates are texts that agree on
-    everything outside two segments. Only hashes are shuffled to find them; the distance is then
-    computed in full. Returns ``left_text``, ``right_text`` and ``edit_distance``.
-    """
-    left, right = (
-        side.select("text").dropna().distinct().select(F.xxhash64("text").alias("text_id"), "text")
-        for side in (left, right)
-    )
-    patterns = _edit_patterns()
-    unedited = [pattern for pattern in patterns if pattern[2:] == (0, 0)]
-    probes = _edit_signatures(left, patterns).toDF("signature", "left_id")
-    index = _edit_signatures(right, unedited).toDF("signature", "right_id")
-    pairs = probes.join(shuffled(index), "signature").select("left_id", "right_id").distinct()
-    pairs = lookup(pairs, left.toDF("left_id", "left_text"), ["left_id"], "inner")
-    pairs = lookup(pairs, right.toDF("right_id", "right_text"), ["right_id"], "inner")
-    distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("edit_distance")
-    return pairs.select("left_text", "right_text", distance).where(F.col("edit_distance") > 0)
