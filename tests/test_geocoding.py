@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import frame, landed, rows
 from tillbook.jobs import geocoding
-from tillbook.operators.geography import PostalDirectory
+from tillbook.operators.geography import PostalDirectory, postal_keys
 from tillbook.sources.store import Store
 
 
@@ -51,6 +51,8 @@ def test_failures_are_stored_and_only_repeated_on_request(spark, store_dir, geoc
         ("hangs", False, None),
     ]
     assert sorted(code for _, code in requests_in(log)) == ["1", "2", "error", "hangs"]
+    failures = Store(spark, store_dir).read(geocoding.REPLIES).where("body IS NULL")
+    assert rows(failures, "failure") == [("ConnectionError()",), ("timed out",)]
 
     assert fetch("1", "error", retry_failures=True).count() == 4
     assert [code for _, code in requests_in(log)][4:] == ["error"]
@@ -76,7 +78,7 @@ def test_a_refresh_keeps_found_places_and_retries_misses(spark, store_dir):
             landed(spark, "gazetteer", ""),
             landed(spark, "geocoder_replies", "country_code postal_code body", *replies),
         )
-        keys = codes(spark, *wanted).withColumnRenamed("postal_code", "postal_code_clean")
+        keys = postal_keys(codes(spark, *wanted))
         stored = geocoding.refresh_lookup(keys, directory, store_dir)
         return rows(stored, "postal_code_clean city refresh_action")
 

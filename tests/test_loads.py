@@ -1,6 +1,6 @@
 """Staging, incremental loads and table layout."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -34,9 +34,10 @@ def test_replacing_months_leaves_other_files_untouched(spark, store_dir):
 
 
 def test_incremental_load_survives_a_stop_and_skips_rows_behind_the_mark(spark, store_dir):
-    def run(run_no, *versions):
+    def run(run_no, *versions, **options):
         seen = landed(spark, "shop_orders", "order_id status updated_at", *versions)
-        return rows(orders.load_changed_orders(seen, store_dir, run_no), "order_id status run_no")
+        stored = orders.load_changed_orders(seen, store_dir, run_no, **options)
+        return rows(stored, "order_id status run_no")
 
     first = (1, "pending", "2025-01-01 10:00:00.000001")
     late, newer = (2, "pending", first[2]), (1, None, "2025-01-01 10:00:00.000002")
@@ -46,6 +47,7 @@ def test_incremental_load_survives_a_stop_and_skips_rows_behind_the_mark(spark,
         run(3, first, late, newer)
     assert run(3, first, late, newer) == [(1, None, 3)]
     assert run(4, first, late, newer) == [(1, None, 3)]
+    assert run(5, first, late, newer, look_back=timedelta(1)) == [(1, None, 3), (2, "pending", 5)]
 
 
 def test_stored_order_lines_are_laid_out_by_month_and_customer(spark, small_dir, store_dir):

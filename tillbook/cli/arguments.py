@@ -87,6 +87,7 @@ def build_parser() -> ArgumentParser:
 
     sub = command(commands.load_orders, data=_DATA, store=_STORE)
     sub.add_argument("--run-no", type=int, required=True, help="recorded with the rows taken")
+    sub.add_argument("--look-back-days", type=int, default=0, help="also take rows this late")
 
     sub = command(commands.load_warehouse, data=_DATA, store="the warehouse")
     sub.add_argument("--merge", action="store_true", help="the extracts hold only new rows")

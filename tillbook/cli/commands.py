@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from dataclasses import fields
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,7 +99,7 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 def load_orders(spark: SparkSession, args: Namespace) -> None:
     """Upsert the orders changed since the last run."""
     versions = read_verified(spark, args.data, "shop_orders")
-    orders.load_changed_orders(versions, args.store, args.run_no)
+    orders.load_changed_orders(versions, args.store, args.run_no, timedelta(args.look_back_days))
 
 
 def refresh_margins(spark: SparkSession, args: Namespace) -> None:

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import geography
-from tillbook.operators.geography import CODE, LOOKUP_KEY, NOT_FOUND, PostalDirectory
+from tillbook.operators.geography import (
+    CODE,
+    LOOKUP_KEY,
+    NOT_FOUND,
+    PostalDirectory,
+    directory_code,
+)
 from tillbook.operators.joins import lacking_key
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store, updating
@@ -52,7 +58,7 @@ def unresolved_codes(
 
 
 def _ask_all(codes: DataFrame, geocoder: Geocoder, limits: Limits) -> DataFrame:
-    """Add the ``body`` of each code's reply, asking from several tasks that take turns.
+    """Add each code's reply ``body`` or its ``failure``, asking from tasks that take turns.
 
     Time is cut into slots as long as the pause, and each of n tasks only sends at the start of
     every n-th slot. The cluster thus keeps to the limit by its clocks alone, however its tasks are
@@ -70,27 +76,29 @@ def _ask_all(codes: DataFrame, geocoder: Geocoder, limits: Limits) -> DataFrame:
             own_slot = TaskContext.get().partitionId() * pause
             time.sleep((own_slot - time.time()) % (lanes * pause))
 
-    def ask(country: str, code: str) -> str | None:
-        reply: Future[str | None] = Future()
+    def ask(country: str, code: str) -> tuple[str | None, str | None]:
+        outcome: Future[tuple[str | None, str | None]] = Future()
 
         def call() -> None:
             try:
-                reply.set_result(geocoder(country, code, timeout))
-            except Exception:
-                reply.set_result(None)
+                outcome.set_result((geocoder(country, code, timeout), None))
+            except Exception as error:
+                outcome.set_result((None, repr(error)))
 
         wait_for_turn()
+        # On a thread of its own, a geocoder that ignores the timeout cannot hold up the task.
         Thread(target=call, daemon=True).start()
         try:
-            return reply.result(timeout)
+            return outcome.result(timeout)
         except TimeoutError:
-            return None
+            return None, "timed out"
 
     def ask_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(body=list(map(ask, batch["country_code"], batch["postal_code"])))
+            outcomes = map(ask, batch["country_code"], batch["postal_code"])
+            yield batch.join(pd.DataFrame(outcomes, batch.index, ["body", "failure"]))
 
-    columns = "postal_code string, country_code string, body string"
+    columns = "postal_code string, country_code string, body string, failure string"
     return codes.repartition(lanes, *CODE).mapInPandas(ask_in_turn, columns)
 
 
@@ -103,9 +111,9 @@ def fetch_replies(
 ) -> DataFrame:
     """Ask ``geocoder`` once for each code without a stored reply, and return every code's outcome.
 
-    A request that fails or times out never stops the job. It is stored with a null body, and only
-    repeated by a run with ``retry_failures``. Replies are saved in portions, so a restart repeats
-    little. Run without speculative execution, which would ask twice.
+    A request that fails or times out never stops the job. It is stored with a null body and its
+    cause, and only repeated by a run with ``retry_failures``. Replies are saved in portions, so a
+    restart repeats little. Run without speculative execution, which would ask twice.
     """
     spark = codes.sparkSession
     store = Store(spark, store_dir)
@@ -128,28 +136,26 @@ def fetch_replies(
     )
 
 
+def _marked(df: DataFrame, action: str) -> DataFrame:
+    return df.withColumn("refresh_action", F.lit(action))
+
+
 def refresh_lookup(keys: DataFrame, directory: PostalDirectory, store_dir: str) -> DataFrame:
     """Look up new postal ``keys`` and earlier misses, and return the stored lookup table.
 
     Places already found stay as they are. ``refresh_action`` says what this run did with each
     row: ``kept``, ``retried`` or ``added``.
     """
-
-    def look_up(wanted: DataFrame) -> DataFrame:
-        resolved = directory.resolve(wanted.withColumn("postal_code", geography.directory_code()))
-        return resolved.select(*LOOKUP_KEY, *geography.PLACE, "source", "refresh_action")
-
-    def marked(df: DataFrame, action: str) -> DataFrame:
-        return df.withColumn("refresh_action", F.lit(action))
-
-    needed = keys.select(LOOKUP_KEY)
     with updating(keys.sparkSession, store_dir) as draft:
         if GEO_LOOKUP_CACHE not in draft:
-            return draft.replace(GEO_LOOKUP_CACHE, look_up(marked(needed, "added")))
+            table = geography.lookup_table(keys, directory)
+            return draft.replace(GEO_LOOKUP_CACHE, _marked(table, "added"))
         stored = draft.read(GEO_LOOKUP_CACHE)
         missed = F.col("source") == NOT_FOUND
-        added = marked(lacking_key(needed, stored, LOOKUP_KEY), "added")
-        retried = marked(stored.where(missed).select(LOOKUP_KEY), "retried")
-        kept = marked(stored.where(~missed), "kept")
-        looked_up = look_up(added.unionByName(retried))
+        added = lacking_key(keys.select(LOOKUP_KEY), stored, LOOKUP_KEY)
+        retried = stored.where(missed).select(LOOKUP_KEY)
+        wanted = _marked(added, "added").unionByName(_marked(retried, "retried"))
+        wanted = draft.materialize(wanted.withColumn("postal_code", directory_code()), "wanted")
+        looked_up = directory.limited_to(wanted).resolve(wanted).select(stored.columns)
+        kept = _marked(stored.where(~missed), "kept")
         return draft.replace(GEO_LOOKUP_CACHE, kept.unionByName(looked_up))

@@ -8,26 +8,34 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import star
+from tillbook.operators.dedup import keep_first
 from tillbook.sources.parquet import cluster, write_table
 from tillbook.sources.store import updating
 
 ORDERS = KeyedTable("orders", ["order_id"], serial=True)
 
 
-def load_changed_orders(order_versions: DataFrame, store_dir: str, run_no: int) -> DataFrame:
+def _latest_as_first_taken(versions: DataFrame) -> DataFrame:
+    return keep_first(versions, ["order_id"], F.desc("updated_at"), "run_no")
+
+
+def load_changed_orders(
+    order_versions: DataFrame, store_dir: str, run_no: int, look_back: timedelta = timedelta(0)
+) -> DataFrame:
     """Upsert the versions that are newer than the stored mark, and return the current orders.
 
     The mark is the newest ``updated_at`` taken so far. It is saved after the rows are written and
     published together with them, so a stop in between loses and doubles nothing. Versions that
-    arrive late, at or before the mark, are never taken: ``missed_by_high_water_mark`` counts them.
+    arrive later than ``look_back`` allows are never taken: ``missed_by_high_water_mark`` shows how
+    late they come.
     """
     with updating(order_versions.sparkSession, store_dir) as draft:
-        changed = order_versions
-        if mark := draft.marks.get("updated_at"):
-            changed = changed.where(F.col("updated_at") > F.lit(mark).cast("timestamp_ntz"))
-        ORDERS.merge(draft, changed.withColumn("run_no", F.lit(run_no)), star.current_orders)
-        (newest,) = changed.agg(F.max("updated_at").cast("string")).first()
-        draft.marks["updated_at"] = newest or mark
+        mark = F.lit(draft.marks.get("updated_at")).cast("timestamp_ntz")
+        changed = order_versions.where(mark.isNull() | (F.col("updated_at") > mark - look_back))
+        taken = changed.drop("loaded_on").withColumn("run_no", F.lit(run_no))
+        ORDERS.merge(draft, taken, _latest_as_first_taken)
+        newest = F.greatest(mark, F.max("updated_at")).cast("string")
+        (draft.marks["updated_at"],) = changed.agg(newest).first()
         return ORDERS.read(draft)
 
 

@@ -55,7 +55,8 @@ def load_warehouse(
 ) -> Store:
     """Rebuild the warehouse from the six full extracts in ``source_dir``, keeping stored keys.
 
-    Violated constraints are stored as findings and never stop the load.
+    Violated constraints are stored as findings and never stop the load. A postal code stays in
+    the geography dimension even when no address uses it any more.
     """
     extracts = {name: read_verified(spark, source_dir, name) for name in EXTRACTS}
     with updating(spark, warehouse_dir) as draft:

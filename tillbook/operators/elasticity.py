@@ -86,6 +86,15 @@ def with_shrunk_elasticity(products: DataFrame, monthly: DataFrame) -> DataFrame
     )
 
 
+def _demand_factor(at: Column) -> Column:
+    """By what factor a product's demand changes when its price becomes ``at``."""
+    return F.pow(at.cast("double") / F.col("price"), "elasticity")
+
+
+def _monthly_profit(at: Column) -> Column:
+    return (at - F.col("unit_cost")) * _demand_factor(at) * F.col("forecast_units")
+
+
 def most_profitable_prices(
     products: DataFrame, policy: PricingPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -98,16 +107,6 @@ def most_profitable_prices(
     ``limited_by`` names the guardrail that binds.
     """
     price, cost, elasticity = F.col("price"), F.col("unit_cost"), F.col("elasticity")
-
-    def demand(at: Column) -> Column:
-        return F.pow(at.cast("double") / price, elasticity)
-
-    def profit(at: Column) -> Column:
-        return (at - cost) * demand(at)
-
-    def monthly_profit(at: Column) -> Column:
-        return (profit(at) * F.col("forecast_units")).try_cast(CENTS)
-
     highest, floor = policy.highest_allowed(price), policy.floor_price(cost)
     lowest = F.greatest(policy.lowest_allowed(price), floor)
     peak = (
@@ -117,7 +116,7 @@ def most_profitable_prices(
     )
     allowed = F.least(F.greatest(peak, lowest), highest).cast("decimal(18,6)")
     below, above = F.floor("_peak", 2), F.ceil("_peak", 2)
-    better_cent = F.when(profit(above) > profit(below), above).otherwise(below)
+    better_cent = F.when(_monthly_profit(above) > _monthly_profit(below), above).otherwise(below)
     choice = F.when(cost.isNull(), price).otherwise(better_cent)
     best = F.col("best_price")
     limited_by = (
@@ -132,8 +131,8 @@ def most_profitable_prices(
             *products.columns,
             best,
             limited_by.alias("limited_by"),
-            F.round(F.col("forecast_units") * demand(best), 4).alias("best_units"),
-            monthly_profit(price).alias("current_profit_eur"),
-            monthly_profit(best).alias("best_profit_eur"),
+            F.round(F.col("forecast_units") * _demand_factor(best), 4).alias("best_units"),
+            _monthly_profit(price).try_cast(CENTS).alias("current_profit_eur"),
+            _monthly_profit(best).try_cast(CENTS).alias("best_profit_eur"),
         )
     )

@@ -38,7 +38,7 @@ def _label(number: int) -> str:
 
 
 def expected_activity(activity: Mapping[int, int], origin: int, target: int) -> float:
-    """The shop's activity in month ``target``, judged from the months up to ``origin``."""
+    """The shop's activity in month ``target``, expected from the months up to ``origin``."""
     known = {month: level for month, level in activity.items() if month <= origin and level > 0}
     recent = sorted(known)[-12:]
     if target - 12 not in known:

@@ -1,7 +1,8 @@
 """Resolving postal codes to places: each distinct code once, then joined back to the orders."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tillbook.functions.money import parse_number
 from tillbook.functions.postal import clean_postal_code, is_valid_postal_code, restore_leading_zero
 from tillbook.functions.text import strip
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lookup, salted_lookup
+from tillbook.operators.joins import having_key, lookup, salted_lookup
 
 CODE = ["postal_code", "country_code"]
 LOOKUP_KEY = ["postal_code_clean", "country_code"]
@@ -92,6 +93,11 @@ class PostalDirectory:
     replies: DataFrame
     offline_countries: Sequence[str] = OFFLINE_COUNTRIES
 
+    def limited_to(self, codes: DataFrame) -> Self:
+        """The part of the directory that is about ``codes``, so that no other reply is parsed."""
+        gazetteer, replies = (having_key(df, codes, CODE) for df in (self.gazetteer, self.replies))
+        return replace(self, gazetteer=gazetteer, replies=replies)
+
     def places(self) -> DataFrame:
         """One place and source per known code: the gazetteer's first, or else the newest reply."""
         offline = gazetteer_places(self.gazetteer, self.offline_countries)

@@ -62,7 +62,7 @@ def salted_lookup(
 ) -> DataFrame:
     """As :func:`lookup`, for the largest joins, where skew must not be left to Spark to notice.
 
-    Spark judges partitions by their compressed size, and the rows of one key compress well. So
+    Spark weighs partitions by their compressed size, and the rows of one key compress well. So
     unless ``table`` is broadcast, hot keys are looked for at once. Their rows are spread over all
     partitions by ``row_id``, and only their rows of ``table`` are copied. The result is the same
     whichever keys are found. ``probe`` is a cheaper stand-in for ``rows`` to look for them in.

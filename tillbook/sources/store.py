@@ -14,6 +14,7 @@ Nothing in a store is overwritten or removed: see :meth:`Store.obsolete_folders`
 
 import copy
 import json
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 from typing import Any, TypedDict
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from tillbook.sources import files
 from tillbook.sources.scratch import Workspace
 
+log = logging.getLogger(__name__)
+
 # Once a partition has had this many appends, they are merged, to keep small files in check.
 MAX_APPENDS = 32
 
@@ -178,6 +181,7 @@ class Draft(Store):
         if (self._tables, self.marks) != self._opened_as:
             listing = json.dumps({"tables": self._tables, "marks": self.marks})
             files.create_text(self.spark, self._listing_path(self.version + 1), listing)
+            log.info("published version %d of %s", self.version + 1, self.root)
 
     def _write(
         self, name: str, df: DataFrame, partition_by: str | None, kept: _Writes, sealed: bool
