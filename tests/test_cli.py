@@ -25,6 +25,13 @@ def test_a_query_is_saved_where_asked(spark, tillbook, small_dir, store_dir):
     assert_matches_sql(spark.read.parquet(store_dir), small_dir, pricing_sql.REPRICING_DUE)
 
 
+def test_a_querys_parameters_can_be_set(spark, tillbook, small_dir, store_dir):
+    with pytest.raises(SystemExit, match="this query takes.*'k'"):
+        tillbook("query", "top_cities_by_orders", data=small_dir, set="limit=3")
+    tillbook("query", "top_cities_by_orders", data=small_dir, set="k=3", csv=store_dir)
+    assert spark.read.csv(store_dir, header=True).count() == 3
+
+
 def test_each_cycle_continues_from_the_last_within_its_cap(spark, tillbook, small_dir, tmp_path):
     cycles, store = tmp_path / "cycles", tmp_path / "store"
 

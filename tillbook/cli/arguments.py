@@ -63,6 +63,7 @@ def build_parser() -> ArgumentParser:
 
     sub = command(commands.query, data=_DATA)
     sub.add_argument("name", choices=sorted(NAMED_QUERIES), metavar="name", help="%(choices)s")
+    sub.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     _add_result_options(sub)
 
     sub = command(commands.sql)

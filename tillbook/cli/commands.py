@@ -1,8 +1,11 @@
 """What each command does. A function's docstring is the command's help text."""
 
+import inspect
 from argparse import Namespace
+from collections.abc import Callable
 from dataclasses import fields
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,15 @@ STREAMS = {
     "recommendations": (live_pricing.keep_recommendations, [Tables.price_list]),
 }
 
+# How a query's parameter is read from text, by the type of its default. Folders default to None.
+_READERS = {
+    str: str,
+    NoneType: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
+
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.csv:
@@ -53,9 +65,24 @@ def _policy(args: Namespace) -> PricingPolicy:
         raise SystemExit(str(error)) from None
 
 
+def _parameters(function: Callable[..., DataFrame], assignments: list[str]) -> dict[str, object]:
+    """Read ``name=value`` pairs as the types of the function's defaults."""
+    readers = {
+        name: _READERS[type(parameter.default)]
+        for name, parameter in inspect.signature(function).parameters.items()
+        if type(parameter.default) in _READERS
+    }
+    pairs = (assignment.split("=", 1) for assignment in assignments)
+    try:
+        return {name: readers[name](value) for name, value in pairs}
+    except (KeyError, ValueError) as error:
+        raise SystemExit(f"bad --set ({error}); this query takes {list(readers)}") from None
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show or save its result."""
-    _deliver(NAMED_QUERIES[args.name](spark, args.data), args)
+    function = NAMED_QUERIES[args.name]
+    _deliver(function(spark, args.data, **_parameters(function, args.set)), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

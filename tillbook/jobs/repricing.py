@@ -49,7 +49,8 @@ def run_cycle(
 
     def gather_quotes() -> DataFrame:
         matches = matching.fuzzy_product_match(due, matching.unmapped_listings(offers))
-        return materialize(competitor_quotes(with_matched_offers(offers, matches), due), "quotes")
+        attributed = with_matched_offers(offers, materialize(matches, "matches"))
+        return materialize(competitor_quotes(attributed, due), "quotes")
 
     quotes, cuts, profile = concurrently(
         spark,

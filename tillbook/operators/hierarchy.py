@@ -6,8 +6,9 @@ per category, with no limit on depth and no table of all ancestor pairs.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
@@ -17,17 +18,14 @@ PATH_SEPARATOR = " > "
 
 
 def _settle(
-    state: DataFrame, stride: Callable[[DataFrame], DataFrame], **progress: Column
+    state: DataFrame, stride: Callable[[DataFrame], DataFrame], *progress: Column
 ) -> DataFrame:
-    """Apply ``stride`` until no row has an ``ancestor`` left, or a pass changes no figure."""
-    figures = [figure.alias(name) for name, figure in progress.items()]
+    """Apply ``stride`` until no row has an ``ancestor`` left, or a pass makes no progress."""
     before = None
     while True:
-        observation = Observation()
-        watched = state.observe(observation, F.count("ancestor").alias("walking"), *figures)
-        state = materialize(watched, "tree-walk")
-        after = observation.get
-        if not after.get("walking") or after == before:
+        state = materialize(state, "tree-walk")
+        after = state.agg(F.count("ancestor").alias("walking"), *progress).first()
+        if not after.walking or after == before:
             return state
         state, before = stride(state), after
 
@@ -72,33 +70,36 @@ def category_paths(categories: DataFrame) -> DataFrame:
     )
 
 
+def _hand_sums_up(state: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """One pass of :func:`subtree_sums`.
+
+    A row's ``sums`` cover the levels within one stride below it. Adding the sums of the rows that
+    are exactly one stride below doubles that reach. ``_reached`` says whether there were any.
+    """
+    handed_up = state.groupBy(F.col("ancestor").alias("category_id")).agg(
+        F.struct(*(F.sum(name).alias(name) for name in sums)).alias("low")
+    )
+    changes = {
+        **{name: F.col(name) + F.zeroifnull(f"low.{name}") for name in sums},
+        "ancestor": F.col("up.ancestor"),
+        "_least": F.least("_least", "up._least"),
+        "_ring": F.when(F.isnotnull("up.ancestor"), F.col("up._least")),
+        "_reached": F.isnotnull("low"),
+    }
+    moved = _with_ancestor(state, "ancestor", "_least").join(handed_up, "category_id", "left")
+    return moved.withColumns(changes).select(state.columns)
+
+
 def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Replace each category's ``measures`` by their sums over itself and all categories below it.
 
     ``nodes`` has ``category_id`` and ``parent_id``; the latter is dropped and other columns pass.
     Every member of a ring has the whole ring and all that hangs from it below it, counted once.
     """
-    partial = {name: f"_below_{name}" for name in measures}
-
-    def stride(state: DataFrame) -> DataFrame:
-        # A row's sums cover the levels within one stride below it. Adding the sums of the rows
-        # that are exactly one stride below doubles that reach.
-        handed_up = state.groupBy(F.col("ancestor").alias("category_id")).agg(
-            F.struct(*(F.sum(name).alias(name) for name in partial.values())).alias("low")
-        )
-        changes = {
-            **{name: F.col(name) + F.zeroifnull(f"low.{name}") for name in partial.values()},
-            "ancestor": F.col("up.ancestor"),
-            "_least": F.least("_least", "up._least"),
-            "_ring": F.when(F.isnotnull("up.ancestor"), F.col("up._least")),
-            "_reached": F.isnotnull("low"),
-        }
-        moved = _with_ancestor(state, "ancestor", "_least").join(handed_up, "category_id", "left")
-        return moved.withColumns(changes).select(state.columns)
-
+    sums = {name: f"_below_{name}" for name in measures}
     start = nodes.withColumnRenamed("parent_id", "ancestor").withColumns(
         {
-            **{below: F.col(name) for name, below in partial.items()},
+            **{below: F.col(name) for name, below in sums.items()},
             "_least": F.col("category_id"),
             "_ring": F.col("ancestor"),
             "_reached": F.lit(True),
@@ -106,18 +107,15 @@ def subtree_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
     # Walks that never end have settled once they all stand on a ring, so that only rings are still
     # reached from below, and the least id seen from there on names the ring.
-    settled = _settle(
-        start,
-        stride,
-        reached=F.count_if("_reached"),
-        names=F.sum(F.col("_least").cast("decimal(38,0)")),
-    )
+    progress = F.count_if("_reached"), F.sum(F.col("_least").cast("decimal(38,0)"))
+    settled = _settle(start, partial(_hand_sums_up, sums=list(sums.values())), *progress)
+
     ring_totals = settled.groupBy("_ring").agg(
         F.struct(*(F.sum(name).alias(name) for name in measures)).alias("whole")
     )
     totals = {
         name: F.coalesce(F.when(F.col("_reached"), F.col(f"whole.{name}")), below)
-        for name, below in partial.items()
+        for name, below in sums.items()
     }
     summed = lookup(settled, ring_totals, ["_ring"]).withColumns(totals)
     return summed.select(*(name for name in nodes.columns if name != "parent_id"))
