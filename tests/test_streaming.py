@@ -1,5 +1,7 @@
 """Each job is stopped and started again between deliveries."""
 
+import os
+import time
 from functools import partial
 
 import pytest
@@ -127,6 +129,28 @@ def test_an_older_order_version_never_overwrites_a_newer(feed):
     assert run() == [(1, "shipped"), (2, None)]
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(feed, tmp_path):
+    run = partial(feed.run, warehouse.keep_current_orders, "orders", "order_id")
+    feed.deliver("shop_orders", "order_id updated_at", (1, "2025-01-01"))
+    run()
+    feed.deliver("shop_orders", "order_id updated_at", (2, "2025-01-01"))
+    last_year = time.time() - 365 * 86_400
+    for file in (tmp_path / "inbox/shop_orders").iterdir():
+        os.utime(file, (last_year, last_year))
+    assert run() == [(1,), (2,)]
+
+
+def test_a_job_with_an_interval_keeps_running(spark, feed):
+    query = warehouse.keep_current_orders(spark, feed.inbox, feed.store_dir, Pace("1 second"))
+    try:
+        for order_id in (1, 2):
+            feed.deliver("shop_orders", "order_id updated_at", (order_id, "2025-01-01"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(Store(spark, feed.store_dir).read("orders"), "order_id") == [(1,), (2,)]
+
+
 def test_a_late_move_turns_an_unchanged_row_into_a_version(feed):
     shown = "valid_from valid_to city"
     run = partial(feed.run, warehouse.keep_address_history, "dim_address", shown)

@@ -1,7 +1,7 @@
 """Audits that explain a slow or wrong load: repeated appends, multiplying joins and late rows.
 
-Running figures are taken after grouping by ``loaded_on``, so their window holds one row per
-calendar day whatever the size of the table.
+Running figures are taken after grouping by ``loaded_on``, so what meets in one place or is
+broadcast is one row per calendar day, whatever the size of the table.
 """
 
 from pyspark.sql import Column, DataFrame, Window

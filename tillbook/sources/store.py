@@ -15,6 +15,7 @@ Nothing in a store is overwritten or removed: see :meth:`Store.obsolete_folders`
 import copy
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 from typing import Any, TypedDict
@@ -62,9 +63,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        names = files.list_names(spark, f"{root}/_published")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self.version = self._latest_version()
         listing = self._listing(self.version)
         self._tables: dict[str, _Table] = listing["tables"]
         self.marks: dict[str, Any] = listing["marks"]
@@ -121,6 +120,17 @@ class Store:
         """The ``column=value`` folders of one write."""
         return [name for name in files.list_names(self.spark, folder) if "=" in name]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last, however long a stream has run."""
+
+        def is_unpublished(version: int) -> bool:
+            return not files.exists(self.spark, self._listing_path(version))
+
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unpublished)
+
     def _listing_path(self, version: int) -> str:
         return f"{self.root}/_published/{version:010d}.json"
 
