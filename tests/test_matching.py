@@ -16,8 +16,11 @@ from tillbook.sources.parquet import read_landed
 TEST_FROM = date(2025, 5, 5)
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.65, 1.0])
-def test_most_similar_misses_nothing_at_any_length(spark, threshold):
+@pytest.mark.parametrize(
+    "threshold, common", [(0.5, 300), (0.65, 0), (0.65, 1000), (0.65, 10**9), (1.0, 300)]
+)
+def test_most_similar_misses_nothing_at_any_length(spark, monkeypatch, threshold, common):
+    monkeypatch.setattr(word_overlap, "COMMON_WORD_PAIRS", common)
     dice, vocabulary = random.Random(5), [f"w{n}" for n in range(70)]
     stems = [dice.sample(vocabulary, size) for size in (1, 2, 3, 5, 7, 8, 9, 10, 13, 20, 45)]
 

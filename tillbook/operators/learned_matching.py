@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import pack_grams, words
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lookup, salted_lookup, shuffled
+from tillbook.operators.joins import lookup, shuffled
 from tillbook.operators.matching import MIN_SIMILARITY
 from tillbook.operators.offers import LISTING
 from tillbook.operators.word_overlap import most_similar
@@ -60,17 +60,30 @@ FEATURES = list(UNTRAINED.weights)
 
 
 def label_listings(offers: DataFrame, price_list: DataFrame, test_from: date) -> DataFrame:
-    """One row per listing, with its latest price, its latest label and its ``split``.
+    """One row per listing, with its latest label, its ``split`` and its latest regular price.
 
     Labelled listings first seen before ``test_from`` are for training; later ones are held out.
     """
-    known = price_list.select("product_id", F.col("product_id").alias("label"))
-    titled = salted_lookup(offers.where(F.isnotnull("title")), known, ["product_id"], "offer_id")
-    offer_id, regular = F.col("offer_id"), ~F.col("is_promo").eqNullSafe(True)
-    listings = titled.groupBy(LISTING).agg(
-        F.max_by("label", F.when(F.isnotnull("label"), offer_id)).alias("label_product_id"),
-        F.max_by("price", F.when(F.col("price") > 0, F.struct(regular, offer_id))).alias("price"),
-        F.min("observed_on").alias("first_seen"),
+    reading = F.struct(~F.col("is_promo").eqNullSafe(True), "offer_id", "price")
+    mappings = (
+        offers.where(F.isnotnull("title"))
+        .groupBy(*LISTING, "product_id")
+        .agg(
+            F.max("offer_id").alias("last_offer"),
+            F.max(F.when(F.col("price") > 0, reading)).alias("reading"),
+            F.min("observed_on").alias("first_seen"),
+        )
+    )
+    known = price_list.select("product_id", F.lit(True).alias("is_ours"))
+    label = F.max_by("product_id", F.when(F.col("is_ours"), F.col("last_offer")))
+    listings = (
+        lookup(mappings, known, ["product_id"])
+        .groupBy(LISTING)
+        .agg(
+            label.alias("label_product_id"),
+            F.max("reading")["price"].alias("price"),
+            F.min("first_seen").alias("first_seen"),
+        )
     )
     split = (
         F.when(F.isnull("label_product_id"), "unlabelled")

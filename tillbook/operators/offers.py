@@ -14,7 +14,7 @@ from tillbook.operators.joins import lookup, salted_lookup
 # A listing is one competitor's page for one article, observed again and again.
 LISTING = ["competitor", "title"]
 
-_QUOTE = ["product_id", "competitor", "offer_id", "observed_on", "comparable_price"]
+_QUOTE = ["product_id", "competitor", "offer_id", "observed_on"]
 
 
 def _newest_first() -> list[Column]:
@@ -26,43 +26,57 @@ def regular_offers(offers: DataFrame) -> DataFrame:
     return offers.where((F.col("price") > 0) & ~F.col("is_promo").eqNullSafe(True))
 
 
-def with_comparable_price(offers: DataFrame, price_list: DataFrame) -> DataFrame:
-    """Add each offer's pack weight, its price per 100 g, and its price restated for our pack.
+def _with_offer_grams(offers: DataFrame) -> DataFrame:
+    return offers.withColumn("offer_grams", pack_grams(F.col("title")))
+
+
+def _our_packs(price_list: DataFrame) -> DataFrame:
+    grams = F.when(F.col("pack_grams") > 0, F.col("pack_grams"))
+    return price_list.select("product_id", grams.alias("our_grams"), F.lit(True).alias("is_ours"))
+
+
+def _comparable_price(price: Column) -> Column:
+    """An offer's ``price`` restated for our pack, once it is joined to :func:`_our_packs`.
 
     Goods that neither side sells by weight compare as they are. When only one side names a
     weight, or the offer is not tied to one of our products, there is no comparable price.
     """
-    packs = price_list.select(
-        "product_id",
-        F.when(F.col("pack_grams") > 0, F.col("pack_grams")).alias("_our_grams"),
-        F.lit(True).alias("_is_ours"),
-    )
+    theirs, ours = F.col("offer_grams"), F.col("our_grams")
+    by_the_piece = F.col("is_ours") & theirs.isNull() & ours.isNull()
+    restated = F.when(by_the_piece, price).otherwise(ratio(price * ours, theirs, AMOUNT))
+    return restated.alias("comparable_price")
+
+
+def restate_prices(offers: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Each offer's pack weight, and its price per 100 g and for our own pack."""
+    weighed = _with_offer_grams(offers).select("offer_id", "product_id", "price", "offer_grams")
+    packs = _our_packs(price_list)
+    paired = salted_lookup(weighed.distinct(), packs, ["product_id"], "offer_id", probe=offers)
     price = F.when(F.col("price") > 0, F.col("price"))
-    theirs, ours = F.col("offer_grams"), F.col("_our_grams")
-    by_the_piece = F.col("_is_ours") & theirs.isNull() & ours.isNull()
-    by_weight = ratio(price * ours, theirs, AMOUNT)
-    prices = {
-        "price_per_100g": ratio(price * 100, theirs, AMOUNT),
-        "comparable_price": F.when(by_the_piece, price).otherwise(by_weight),
-    }
-    weighed = offers.withColumn("offer_grams", pack_grams(F.col("title")))
-    paired = salted_lookup(weighed, packs, ["product_id"], "offer_id")
-    return paired.withColumns(prices).drop("_our_grams", "_is_ours")
+    per_100g = ratio(price * 100, F.col("offer_grams"), AMOUNT).alias("price_per_100g")
+    return paired.select("offer_id", "offer_grams", per_100g, _comparable_price(price))
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """Keep each competitor's newest quote for each product, however old."""
-    return keep_first(quotes.select(_QUOTE), ["product_id", "competitor"], *_newest_first())
+    """Merge :func:`competitor_quotes` of several deliveries: the newest of each stays."""
+    return keep_first(quotes, ["product_id", "competitor"], *_newest_first())
 
 
 def competitor_quotes(offers: DataFrame, price_list: DataFrame) -> DataFrame:
     """Each competitor's newest regular, comparable price for each of our products.
 
-    A newer promotion or a reading without a price does not hide it.
+    A newer promotion or a reading without a price does not hide it. A product compares either
+    with the offers that name a weight or with those that do not, so only the newest of each kind
+    is joined to the catalogue.
     """
-    mapped = regular_offers(offers).where(F.isnotnull("product_id"))
-    usable = with_comparable_price(mapped, price_list).where(F.isnotnull("comparable_price"))
-    return latest_quotes(usable)
+    mapped = _with_offer_grams(regular_offers(offers).where(F.isnotnull("product_id")))
+    kind = ["product_id", "competitor", F.isnull("offer_grams")]
+    return (
+        keep_first(mapped, kind, *_newest_first())
+        .join(_our_packs(price_list), "product_id")
+        .select(*_QUOTE, _comparable_price(F.col("price")))
+        .where(F.isnotnull("comparable_price"))
+    )
 
 
 def with_matched_offers(offers: DataFrame, matches: DataFrame) -> DataFrame:

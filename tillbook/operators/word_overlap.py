@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.constants import integer_table
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lookup, shuffled
-from tillbook.sources.scratch import materialize_all
+from tillbook.operators.joins import having_key, lookup, shuffled
+from tillbook.sources.scratch import materialize, materialize_all
 
 # Sets of up to this many words are matched through their subsets: 37 at a threshold of 0.65.
 SHORT_SET = 8
 
+# A word is common when it links more pairs of a query and a target than this.
+COMMON_WORD_PAIRS = 10_000
+
 
 def _jaccard_at_least(pairs: DataFrame, shared: Column, total: Column, t: Fraction) -> DataFrame:
     """Add ``similarity`` from the overlap and the summed sizes, testing it in whole numbers."""
@@ -59,35 +62,62 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.log2(size) * 8)
 
 
-def _prefix_keys(sets: DataFrame, t: Fraction) -> DataFrame:
-    """The rarest words of each set, each with the partner sizes that it can be the first link to.
-
-    When the first shared word stands at some position, only the words from there on can overlap,
-    and that bounds how large a similar partner can be.
-    """
+def _rarest_first(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each set's words with their ``position`` by rarity, and a hash of its common ones."""
+    sets = queries.withColumn("is_query", F.lit(True)).unionByName(
+        targets.select(queries.columns).distinct().withColumn("is_query", F.lit(False))
+    )
     tokens = sets.select(
         "is_query", "set_id", F.size("words").alias("size"), F.explode("words").alias("word")
     )
     pair_count = F.count_if("is_query").cast("double") * F.count_if(~F.col("is_query"))
-    rarity = tokens.groupBy("word").agg(pair_count.alias("pair_count"))
-    rarest_first = Window.partitionBy("is_query", "set_id").orderBy("pair_count", "word")
+    rarity = tokens.groupBy("word").agg(
+        pair_count.alias("pair_count"), (pair_count > COMMON_WORD_PAIRS).alias("is_common")
+    )
+    own_set = Window.partitionBy("is_query", "set_id")
+    return lookup(tokens, rarity, ["word"], "inner").withColumns(
+        {
+            "position": F.row_number().over(own_set.orderBy("pair_count", "word")),
+            "common_words": F.bit_xor(F.when(F.col("is_common"), F.xxhash64("word"))).over(own_set),
+        }
+    )
+
+
+def _prefix_keys(tokens: DataFrame, t: Fraction) -> DataFrame:
+    """The rarest words of each set, each with the partner sizes that it can be the first link to.
 
+    When the first shared word stands at some position, only the words from there on can overlap,
+    and that bounds how large a similar partner can be.
+    """
     size = F.col("size").cast("long")
-    room = size - F.row_number().over(rarest_first) + 1
-    least = F.when(size <= SHORT_SET, SHORT_SET + 1).otherwise(
-        F.ceil(size * t.numerator / t.denominator)
-    )
+    room = size - F.col("position") + 1
+    smallest_similar = F.ceil(size * t.numerator / t.denominator)
+    least = F.when(size <= SHORT_SET, SHORT_SET + 1).otherwise(smallest_similar)
     most = F.floor(room * (t.numerator + t.denominator) / t.numerator) - size
-    classes = F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))
     return (
-        lookup(tokens, rarity, ["word"], "inner")
-        .withColumns({"least": least, "most": most, "own_class": _size_class(size)})
-        .where((F.col("pair_count") > 0) & (F.col("least") <= F.col("most")))
-        .select("is_query", "set_id", "word", "own_class", F.explode(classes).alias("other_class"))
+        tokens.where((F.col("pair_count") > 0) & (least <= most))
+        .withColumn("own_class", _size_class(size))
+        .withColumn("other_class", F.explode(F.sequence(_size_class(least), _size_class(most))))
     )
 
 
-def _long_matches(queries: DataFrame, targets: DataFrame, t: Fraction) -> DataFrame:
+def _without_lookalikes(
+    keys: DataFrame, targets: DataFrame, variant: Sequence[str], label: str
+) -> DataFrame:
+    """Let one target stand for all of its size and variant that have the same common words.
+
+    To a query that shares no rare word with them they are equally similar, so only the first
+    needs to be found by a common word. A large family of names thus makes no pairs of all.
+    """
+    by_common_word = keys.where("is_common")
+    families = targets.join(by_common_word.dropDuplicates(["set_id"]), "set_id")
+    first = keep_first(families, ["common_words", "size", *variant], label)
+    return keys.where(~F.col("is_common")).union(having_key(by_common_word, first, ["set_id"]))
+
+
+def _long_matches(
+    queries: DataFrame, targets: DataFrame, variant: Sequence[str], label: str, t: Fraction
+) -> DataFrame:
     """Match the pairs in which either set is long, by prefix and position filtering.
 
     After Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008.
@@ -98,21 +128,15 @@ def _long_matches(queries: DataFrame, targets: DataFrame, t: Fraction) -> DataFr
         return eligible.withColumn("set_id", F.unhex(F.md5(F.array_join("words", " "))))
 
     queries, targets = identified(queries), identified(targets)
-    distinct_targets = targets.select("words", "set_id").distinct()
-    keys = _prefix_keys(
-        queries.withColumn("is_query", F.lit(True)).unionByName(
-            distinct_targets.withColumn("is_query", F.lit(False))
-        ),
-        t,
-    )
-    query_keys = keys.where("is_query")
-    target_keys = keys.where(~F.col("is_query")).select(
+    keys = materialize(_prefix_keys(_rarest_first(queries, targets), t), "prefix-keys")
+    target_keys = _without_lookalikes(keys.where(~F.col("is_query")), targets, variant, label)
+    mirrored = target_keys.select(
         F.col("set_id").alias("target"),
         "word",
         F.col("other_class").alias("own_class"),
         F.col("own_class").alias("other_class"),
     )
-    candidates = query_keys.join(shuffled(target_keys), ["word", "own_class", "other_class"])
+    candidates = keys.where("is_query").join(mirrored, ["word", "own_class", "other_class"])
     pairs = lookup(candidates.select("set_id", "target").distinct(), queries, ["set_id"], "inner")
     partners = targets.withColumnsRenamed({"set_id": "target", "words": "_other"})
     shared = F.size(F.array_intersect("words", "_other"))
@@ -139,5 +163,5 @@ def most_similar(
     )
     columns = ["words", *variant, label, "similarity"]
     short = _short_matches(asked, offered, variant, label, t).select(columns)
-    long = _long_matches(asked, offered, t).select(columns)
+    long = _long_matches(asked, offered, variant, label, t).select(columns)
     return keep_first(short.unionByName(long), ["words", *variant], F.desc("similarity"), label)

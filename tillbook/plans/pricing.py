@@ -33,9 +33,7 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_per_100g(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's pack weight, and its price per 100 g and for our own pack."""
-    readings = _offers(spark, data_dir).select("offer_id", "title", "price", "product_id")
-    priced = offers.with_comparable_price(readings.distinct(), _price_list(spark, data_dir))
-    return priced.select("offer_id", "offer_grams", "price_per_100g", "comparable_price")
+    return offers.restate_prices(_offers(spark, data_dir), _price_list(spark, data_dir))
 
 
 def competitor_average(spark: SparkSession, data_dir: str) -> DataFrame:
