@@ -9,14 +9,20 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 import tillbook
+from tillbook.operators.joins import MAX_BROADCAST_BYTES
 from tillbook.sources import files
 from tillbook.sources.scratch import Workspace, scratch_dir
 
 Batches = Iterable[pa.RecordBatch]
 
+# What a broadcast hash table needs for a row of a few numbers, and for each element of its arrays.
+_ROW_BYTES = 128
+_ELEMENT_BYTES = 48
+
 _WHILE_STORING = {
     # Once a result is stored, no retry needs the shuffles behind it. Left alone, they would fill
     # the executors' disks until the next garbage collection.
@@ -51,6 +57,17 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return Scratch(df.sparkSession).materialize(df, label)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table of numbers, and have it broadcast if it fits ``MAX_BROADCAST_BYTES``.
+
+    That spares the texts which it is joined to a shuffle. A larger table is shuffled as usual.
+    """
+    arrays = [field.name for field in stored.schema if isinstance(field.dataType, ArrayType)]
+    row = sum((F.size(name) * _ELEMENT_BYTES for name in arrays), F.lit(_ROW_BYTES))
+    (size,) = stored.agg(F.zeroifnull(F.sum(row))).first()
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

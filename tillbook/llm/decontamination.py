@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.common.arrays import let, phrases, sliding
-from tillbook.llm.common.cluster import Scratch, keep
+from tillbook.llm.common.cluster import Scratch, broadcast_if_small, keep
 from tillbook.llm.common.inputs import document_texts, one_row_per_id
 from tillbook.operators.joins import lookup
 
@@ -122,7 +122,8 @@ def _occurrences(texts: DataFrame, suspects: DataFrame, windows: DataFrame) -> D
 
         return F.transform("stretches", with_phrase)
 
-    stretches = texts.join(suspects.where(F.size("stretches") > 0), "doc_id").select(
+    with_hits = broadcast_if_small(suspects.where(F.size("stretches") > 0))
+    stretches = texts.join(with_hits, "doc_id").select(
         "doc_id", F.inline_outer(let(_words(F.col("text")), spelt_out))
     )
     return lookup(stretches, windows.select("phrase").distinct(), ["phrase"], "left_semi")
@@ -185,6 +186,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """The documents in which :func:`find_contamination` hits no word, with all their columns."""
     docs = one_row_per_id(docs)
     hit = find_contamination(docs, benchmark, window).where("n_hit > 0").select("doc_id")
-    # Stored on their own, the few ids are seen to be small enough for a broadcast.
-    hit = keep(hit, "contaminated")
-    return docs.join(hit, docs["doc_id"] == hit["doc_id"], "left_anti")
+    return docs.join(broadcast_if_small(hit), docs["doc_id"] == hit["doc_id"], "left_anti")

@@ -12,6 +12,7 @@ from tillbook.llm import (
     suffix_dedup,
     token_files,
 )
+from tillbook.llm.common.cluster import broadcast_if_small
 from tillbook.llm.common.inputs import read_table
 from tillbook.llm.warc import WarcCollection
 from tillbook.sources.scratch import scratch_dir
@@ -47,7 +48,7 @@ def quality_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """Pack documents, and list every piece with its checksum and its sequence's training step."""
     pieces = packing.pack(docs, PACKED_END_ID)
-    steps = packing.balance_steps(pieces).select("sequence_id", "step", "replica")
+    steps = broadcast_if_small(packing.balance_steps(pieces).drop("tier"))
     listed = pieces.select(
         "doc_id",
         "start",

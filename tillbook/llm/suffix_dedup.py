@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import anchors
 from tillbook.llm.common.arrays import let
 from tillbook.llm.common.batches import whole_groups
-from tillbook.llm.common.cluster import Batches, Scratch, keep, map_batches
+from tillbook.llm.common.cluster import Batches, Scratch, broadcast_if_small, keep, map_batches
 from tillbook.llm.common.inputs import (
     document_texts,
     one_row_per_id,
@@ -165,9 +165,9 @@ def _kept_pieces(text: Column, spans: Column) -> Column:
 
 def cut_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """For every document: ``n_bytes``, its :func:`repeated_spans`, and the bytes ``kept``."""
-    texts = document_texts(docs)
+    texts, found = document_texts(docs), broadcast_if_small(repeated_spans(docs, min_bytes))
     spans = F.coalesce("spans", F.array())
-    return texts.join(repeated_spans(docs, min_bytes), "doc_id", "left").select(
+    return texts.join(found, "doc_id", "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -191,7 +191,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     pieces = F.transform(_kept_pieces(text_or_empty("row.text"), F.col("spans")), whole_characters)
     text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(F.array_join(pieces, ""))
     return (
-        rows.join(repeated_spans(docs, min_bytes), "doc_id", "left")
+        rows.join(broadcast_if_small(repeated_spans(docs, min_bytes)), "doc_id", "left")
         .where(F.isnull("spans") | text.rlike(r"\S"))
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
