@@ -1,7 +1,7 @@
 """The suffixes that suffix-array deduplication sorts, and what their ranks say about each byte.
 
 A *window* is any ``min_bytes`` bytes of a text. Its *anchor* is the position, within its first
-third, whose next few bytes have the smallest hash. Equal windows thus have their anchors at equal
+half, whose next few bytes have the smallest hash. Equal windows thus have their anchors at equal
 offsets, while neighbouring windows mostly share one. The *block* at an anchor is just long enough
 to settle where the next anchor lies, so equal sequences of blocks spell equal text.
 """
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from tillbook.llm.common.batches import flat_bytes, integers, ranges
-from tillbook.llm.common.hashing import GOLDEN, eight_byte_words, fixed_hashes
+from tillbook.llm.common.hashing import GOLDEN, eight_byte_words, fixed_hashes, span_hashes
 from tillbook.llm.common.repeats import Entries
 
 ANCHOR_FIELDS = {
@@ -26,6 +26,8 @@ ANCHOR_FIELDS = {
     # The distance to the next anchor, and the number of blocks that reach ``min_bytes``.
     "gap": np.int16,
     "needed": np.int16,
+    # The fingerprint of the bytes that its windows cover.
+    "content": np.int64,
 }
 WINDOW_FIELDS = {"doc_id": np.int64, "start": np.int32}
 
@@ -49,10 +51,25 @@ def _merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(opens), reached[np.roll(opens, -1)]
 
 
+def _outside_long_periods(keys: np.ndarray, rows: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """The anchors to keep of a text such as "ha ha ha ...", which has an equal one every few bytes.
+
+    A run's first and last few spell the same text with fewer periods. That still has all the
+    windows of the run, twice, and its proven prefixes reach across the anchors left out.
+    """
+    is_last = np.ones(len(keys), bool)
+    is_last[:-1] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    number, lasts = np.arange(len(keys)), np.flatnonzero(is_last)
+    to_last = lasts[np.searchsorted(lasts, number)] - number
+    return np.flatnonzero(np.roll(is_last, 1) | (to_last <= needed))
+
+
 def merged_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Turn byte ranges, sorted by document and start, into each document's maximal ``spans``."""
+    """Turn byte ranges, sorted by document, into each document's maximal ``spans``."""
     doc_ids, starts, ends = integers(batch, "doc_id", "start", "end")
     base = _on_one_line(doc_ids)
+    order = np.argsort(base + starts)
+    starts, ends = starts[order], ends[order]
     firsts, ends = _merge(base + starts, base + ends)
     bounds = [starts[firsts].astype(np.int32), (ends - base[firsts]).astype(np.int32)]
     documents, offsets = np.unique(doc_ids[firsts], return_index=True)
@@ -74,12 +91,16 @@ class Sampling:
     @property
     def choices(self) -> int:
         """The number of positions that a window picks its anchor from."""
-        return self.min_bytes // 3
+        return (self.min_bytes - self._gram) // 2
 
     @property
     def block(self) -> int:
         """The length of a block."""
-        return self.choices + min(self.choices, 8)
+        return self.choices + self._gram
+
+    @property
+    def _gram(self) -> int:
+        return min(self.min_bytes // 3, 8)
 
     def anchors(self, chunk: pa.RecordBatch) -> Entries:
         """The anchors of some documents, keyed by the fingerprints of their blocks."""
@@ -95,21 +116,25 @@ class Sampling:
         number = np.arange(len(start))
         reaching = np.searchsorted(start, start + self.min_bytes - self.block)
         can_reach = np.append(row, -1)[reaching] == row
-        return {
+        found = {
             "key": fixed_hashes(words, start, self.block),
             "doc_id": chunk["doc_id"].to_numpy()[row],
-            "slot": number - np.searchsorted(row, row),
             "start": start - offsets[row],
             "lead": start - first,
             "windows": last - first + 1,
             "gap": gap[own],
             "needed": np.where(can_reach, reaching - number + 1, self.min_bytes),
         }
+        kept = _outside_long_periods(found["key"], row, found["needed"])
+        return {name: values[kept] for name, values in found.items()} | {
+            "slot": np.arange(len(kept)) - np.searchsorted(row[kept], row[kept]),
+            "content": span_hashes(words, first[kept], (last + self.min_bytes - first)[kept]),
+        }
 
     def _minimizers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which a window picks another anchor than the last, and those anchors."""
         firsts, anchors, previous = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], -1
-        multiplier = GOLDEN << np.uint64(64 - 8 * (self.block - self.choices))
+        multiplier = GOLDEN << np.uint64(64 - 8 * self._gram)
         places = np.arange(_SLAB + self.choices, dtype=np.uint64)
         for slab in range(0, len(words) - self.choices + 1, _SLAB):
             best = words[slab : slab + _SLAB + self.choices - 1] * multiplier
@@ -129,15 +154,19 @@ class Sampling:
         return np.concatenate(firsts), np.concatenate(anchors)
 
     def conclusions(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Sort out the windows of anchors whose block repeats, given by document and slot.
+        """Sort out the windows of the anchors whose block repeats, given by document.
 
-        ``unique_at`` is the number of blocks at which an anchor's suffix turned out unique, or 0
-        if it still repeated past ``min_bytes``. The latter kind gives rows that are ``proven``
-        repeats. A window that holds a unique prefix is unique itself. The remaining windows of
-        each anchor give a row, which is ``open`` unless it lies within proven bytes.
+        A suffix that turned out unique has a second row, with the number of blocks that took as
+        ``unique_at``. The others passed ``min_bytes``, and give rows that are ``proven`` repeats.
+        A window that holds a unique prefix is unique itself. The remaining windows of each anchor
+        give a row, which is ``open`` unless it lies within proven bytes.
         """
-        doc_ids, keys, slot, start, lead, windows, gap, needed, unique_at = integers(
-            batch, "doc_id", "key", *list(ANCHOR_FIELDS)[1:], "unique_at"
+        doc_ids, slot, unique_at = integers(batch, "doc_id", "slot", "unique_at")
+        order = np.argsort(_on_one_line(doc_ids) + 2 * slot + (unique_at > 0))
+        is_anchor = unique_at[order] == 0
+        unique_at = np.append(unique_at[order[1:]], 0)[is_anchor]
+        doc_ids, slot, start, lead, windows, gap, needed, content, keys = integers(
+            batch.take(order[is_anchor]), *ANCHOR_FIELDS, "key"
         )
         base, number = _on_one_line(doc_ids), np.arange(len(slot))
         start += base
@@ -167,6 +196,7 @@ class Sampling:
                 "key": keys[rows],
                 "start": np.concatenate((start[proven], first[remaining])) - base[rows],
                 "end": np.concatenate((proven_ends, end[remaining])) - base[rows],
+                "content": content[rows],
                 "proven": is_proven,
                 "open": ~is_proven & (end > covered_to)[rows],
             }

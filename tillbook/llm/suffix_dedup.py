@@ -1,7 +1,7 @@
 """Removing every passage that a corpus holds twice, by distributed prefix doubling.
 
 A full suffix array has a row per byte. This one is sparse: it holds the suffixes at anchors that
-equal passages are certain to share (see :mod:`tillbook.llm.anchors`), about one in 33.
+equal passages are certain to share (see :mod:`tillbook.llm.anchors`), about one in 48.
 
 1. A suffix's first rank is the fingerprint of its first block. Unique ranks leave at once.
 2. Spark pairs each rank with the one 1, 2, 4, ... anchors on, sorts the pairs and numbers them
@@ -37,9 +37,12 @@ from tillbook.llm.common.repeats import Entries, repeated_entries
 from tillbook.operators.joins import lookup
 
 _ANCHORS = (
-    "key long, doc_id long, slot int, start int, lead short, windows short, gap short, needed short"
+    "key long, doc_id long, slot int, start int, "
+    "lead short, windows short, gap short, needed short, content long"
+)
+_CONCLUSIONS = (
+    "doc_id long, key long, start long, end long, content long, proven boolean, open boolean"
 )
-_CONCLUSIONS = "doc_id long, key long, start long, end long, proven boolean, open boolean"
 _SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
 
 
@@ -52,6 +55,10 @@ def _window_rows(entries: Entries) -> pa.RecordBatch:
     return pa.record_batch({name: entries[name][reported] for name in anchors.WINDOW_FIELDS})
 
 
+def _by_document(df: DataFrame) -> DataFrame:
+    return df.repartition("doc_id").sortWithinPartitions("doc_id")
+
+
 def _conclude(batches: Batches, sampling: anchors.Sampling) -> Iterator[pa.RecordBatch]:
     return map(sampling.conclusions, whole_groups(batches, "doc_id"))
 
@@ -105,9 +112,31 @@ def _unique_prefixes(scratch: Scratch, suffixes: DataFrame) -> DataFrame:
     return unique.select("doc_id", "slot", F.col("blocks").alias("unique_at"))
 
 
-def _repeated_ends(texts: DataFrame, remaining: DataFrame, sampling: anchors.Sampling) -> DataFrame:
-    """The open windows that repeat. Only windows whose anchors have equal blocks can be equal."""
-    compared = lookup(remaining, remaining.where("open").select("key").distinct(), ["key"], "semi")
+def _conclusions(texts: DataFrame, scratch: Scratch, sampling: anchors.Sampling) -> DataFrame:
+    """Rank the suffixes, and draw from that the proven repeats and the windows that remain."""
+    expected = 2 * text_bytes(texts) // (sampling.choices + 1)
+    suffixes = repeated_entries(
+        texts, sampling.anchors, anchors.ANCHOR_FIELDS, _anchor_rows, _ANCHORS, expected
+    )
+    with Scratch(texts.sparkSession) as passes:
+        suffixes = passes.materialize(suffixes, "suffixes")
+        ranked = suffixes.unionByName(_unique_prefixes(passes, suffixes), allowMissingColumns=True)
+        known = map_batches(_by_document(ranked.fillna(0)), _conclude, _CONCLUSIONS, sampling)
+        return scratch.materialize(known, "conclusions")
+
+
+def _repeated_ends(
+    texts: DataFrame, scratch: Scratch, sampling: anchors.Sampling, remaining: DataFrame
+) -> DataFrame:
+    """The open windows that repeat.
+
+    They are compared with each other, and with one copy of every proven stretch whose anchor has
+    the same block: no other window can be equal.
+    """
+    undecided = remaining.where("open")
+    alike = lookup(remaining.where("NOT open"), undecided.select("key").distinct(), ["key"], "semi")
+    compared = undecided.unionByName(alike.dropDuplicates(["content"]))
+    compared = scratch.materialize(compared.select("doc_id", "start", "end", "open"), "stretches")
     stretches = F.collect_list(F.struct("start", "end", "open")).alias("stretches")
     n_windows = F.sum(F.col("end") - F.col("start") - sampling.min_bytes + 1)
     repeated = repeated_entries(
@@ -116,15 +145,11 @@ def _repeated_ends(texts: DataFrame, remaining: DataFrame, sampling: anchors.Sam
         anchors.WINDOW_FIELDS,
         _window_rows,
         "doc_id long, start int",
-        expected=remaining.agg(F.zeroifnull(n_windows)).first()[0],
+        expected=compared.agg(F.zeroifnull(n_windows)).first()[0],
     )
     return repeated.withColumn("end", F.col("start") + sampling.min_bytes)
 
 
-def _by_document(df: DataFrame, then: str) -> DataFrame:
-    return df.repartition("doc_id").sortWithinPartitions("doc_id", then)
-
-
 def repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """The ``spans`` of each document that has any: maximal runs of repeated UTF-8 bytes.
 
@@ -137,17 +162,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """
     sampling, texts = anchors.Sampling(min_bytes), document_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        expected = 2 * text_bytes(texts) // (sampling.choices + 1)
-        suffixes = repeated_entries(
-            texts, sampling.anchors, anchors.ANCHOR_FIELDS, _anchor_rows, _ANCHORS, expected
-        )
-        suffixes = scratch.materialize(suffixes, "suffixes")
-        ranked = suffixes.join(_unique_prefixes(scratch, suffixes), ["doc_id", "slot"], "left")
-        ranked = _by_document(ranked.fillna({"unique_at": 0}), "slot")
-        known = scratch.materialize(map_batches(ranked, _conclude, _CONCLUSIONS, sampling), "known")
-        ends = _repeated_ends(texts, known.where("NOT proven"), sampling)
+        known = _conclusions(texts, scratch, sampling)
+        ends = _repeated_ends(texts, scratch, sampling, known.where("NOT proven"))
         repeats = known.where("proven").select(ends.columns).unionByName(ends)
-        return keep(map_batches(_by_document(repeats, "start"), _merge_spans, _SPANS), "spans")
+        return keep(map_batches(_by_document(repeats), _merge_spans, _SPANS), "spans")
 
 
 def _kept_pieces(text: Column, spans: Column) -> Column:
