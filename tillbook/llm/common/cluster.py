@@ -28,6 +28,8 @@ _WHILE_STORING = {
     # the executors' disks until the next garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Tasks work on far smaller slices anyway, and both sides of the pipe keep their buffers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
