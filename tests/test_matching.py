@@ -48,6 +48,33 @@ def test_most_similar_misses_nothing_at_any_length(spark, monkeypatch, threshold
     assert {(tuple(w), v): (-s, label) for w, v, label, s in result.collect()} == best
 
 
+def test_long_names_of_common_words_give_few_candidates(spark):
+    dice, vocabulary, t = random.Random(6), [f"w{n}" for n in range(200)], Fraction("0.65")
+
+    def names():
+        values = [(sorted(dice.sample(vocabulary, 10)), label) for label in range(16_000)]
+        return word_overlap._identified(frame(spark, "words array<string>, label int", *values), t)
+
+    candidates = word_overlap._long_candidates(names().drop("label"), names(), [], "label", t)
+    assert 0 < candidates.count() < 0.01 * 16_000**2
+
+
+def test_a_crowded_family_costs_hundreds_of_signatures_a_title(spark, monkeypatch):
+    dice = random.Random(7)
+    names = [f"acme whey vanilla family pack {dice.getrandbits(36):09x}" for _ in range(1500)]
+    made, sign = [], edit_distance._signatures
+
+    def recording(texts, patterns):
+        made.append(sign(texts, patterns))
+        return made[-1]
+
+    monkeypatch.setattr(edit_distance, "_signatures", recording)
+    titles = frame(spark, "text string", *((name[:-1],) for name in names))
+    found = edit_distance.within_two_edits(titles, frame(spark, "text string", *zip(names)))
+    assert found.count() >= len(names)
+    assert len(made) > 2 and sum(signatures.count() for signatures in made) < 400 * len(names)
+
+
 @pytest.mark.parametrize("crowded", [1, edit_distance.CROWDED])
 def test_within_two_edits_misses_nothing_at_any_length(spark, monkeypatch, crowded):
     monkeypatch.setattr(edit_distance, "CROWDED", crowded)
@@ -102,10 +129,14 @@ def learned(spark, medium_dir):
     return queries.learned_product_match(spark, medium_dir)
 
 
-def test_the_learned_matcher_finds_held_out_labels(learned):
-    held_out = rows(learned.where("split = 'test'"), "label_product_id predicted_product_id")
+def held_out_accuracy(result):
+    held_out = rows(result.where("split = 'test'"), "label_product_id predicted_product_id")
     assert len(held_out) >= 100
-    assert sum(label == predicted for label, predicted in held_out) >= 0.85 * len(held_out)
+    return sum(label == predicted for label, predicted in held_out) / len(held_out)
+
+
+def test_the_learned_matcher_finds_held_out_labels(learned):
+    assert held_out_accuracy(learned) >= 0.85
 
 
 def test_a_score_is_a_probability_that_comes_with_each_prediction(learned):
@@ -128,8 +159,7 @@ def test_neither_held_out_labels_nor_partitioning_affect_predictions(spark, medi
     assert rows(again, shown) == rows(learned, shown)
 
 
-def test_matching_works_without_labels_or_distinctive_words(spark, monkeypatch):
-    monkeypatch.setattr(learned_matching, "DISTINCTIVE_IN", 1)
+def test_matching_without_labels_works_and_warns(spark, caplog):
     packs = [("small", "Whey Vanilla", 500), ("large", "Whey Vanilla", 1000), ("odd", None, 0)]
     titles = {"VANILLA whey 1kg": "large", "Garden hose": None, " ": None}
     listings = [("a", title) for title in [*titles, None]]
@@ -139,3 +169,35 @@ def test_matching_works_without_labels_or_distinctive_words(spark, monkeypatch):
         TEST_FROM,
     )
     assert dict(rows(result, "title predicted_product_id")) == titles
+    assert "hand-set weights" in caplog.text
+
+
+def test_a_misspelt_title_finds_its_pack_among_any_number_of_namesakes(spark):
+    sizes = {"Acme": 48, "Bolt": 49, "Crux": 5000}
+    products = [
+        (f"{brand}-{grams}", f"{brand} Whey Vanilla", grams, 10)
+        for brand, size in sizes.items()
+        for grams in range(480, 480 + size)
+    ]
+    listings = [("a", f"{brand} Whey Vanila 500g") for brand in sizes]
+    result = learned_matching.learned_product_match(
+        landed(spark, "competitor_offers", "competitor title", *listings),
+        landed(spark, "price_list", "product_id name pack_grams price", *products),
+        TEST_FROM,
+    )
+    assert rows(result, "predicted_product_id") == [(f"{brand}-500",) for brand in sizes]
+
+
+def test_accuracy_holds_in_a_tenfold_catalogue_of_the_same_words(spark, medium_dir, learned):
+    price_list = read_landed(spark, medium_dir, "price_list")
+    ours = price_list.where("name LIKE '% % %'").collect()
+    dice, names = random.Random(3), [row.name.split(" ", 2) for row in ours]
+    # Each decoy takes its brand, its line and its kind from three different products.
+    decoys = [
+        (f"decoy{n}", " ".join(name[i] for i, name in enumerate(dice.sample(names, 3))), *row[3:5])
+        for n, row in enumerate(ours * 9)
+    ]
+    larger = price_list.union(landed(spark, "price_list", "product_id name pack_grams price", *decoys))
+    offers = read_landed(spark, medium_dir, "competitor_offers")
+    again = learned_matching.learned_product_match(offers, larger, TEST_FROM)
+    assert held_out_accuracy(again) >= held_out_accuracy(learned) - 0.02

@@ -2,25 +2,26 @@
 
 Cut a text into segments: two edits leave all but two of them intact. Texts are therefore signed
 with everything outside each pair of segments, and only those that share a signature are compared.
+Where a family of texts crowds one signature, its two free segments are cut up in the same way,
+again and again until the groups are small.
 """
 
-from collections.abc import Sequence
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.constants import integer_table
-from tillbook.operators.joins import having_key, lacking_key, lookup, shuffled
-from tillbook.sources.scratch import materialize
+from tillbook.operators.joins import lacking_key, lookup, shuffled
+from tillbook.sources.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
+SEGMENTS = 6
 
-# All texts are cut into the first number of segments. Families of texts so alike that more than
-# CROWDED share a signature are cut into the next, at the price of many more signatures each.
-SEGMENTS = (6, 24)
-CROWDED = 500
+# A signature is crowded when more right texts than this have it.
+CROWDED = 100
 
 
 class _Pattern(NamedTuple):
@@ -32,11 +33,11 @@ class _Pattern(NamedTuple):
     second_growth: int = 0
 
 
-def _unedited(segments: int) -> list[_Pattern]:
-    return [_Pattern(*pair) for pair in combinations(range(segments), 2)]
+def _unedited() -> list[_Pattern]:
+    return [_Pattern(*pair) for pair in combinations(range(SEGMENTS), 2)]
 
 
-def _edited(segments: int) -> list[_Pattern]:
+def _edited() -> list[_Pattern]:
     """Every way for two edits to fall.
 
     Two edits in one segment count as hitting it and its neighbour. Between neighbours nothing is
@@ -46,48 +47,90 @@ def _edited(segments: int) -> list[_Pattern]:
     adjacent = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
     return [
         _Pattern(first, second, *growths)
-        for first, second in combinations(range(segments), 2)
+        for first, second in combinations(range(SEGMENTS), 2)
         for growths in (adjacent if second == first + 1 else apart)
     ]
 
 
-def _signatures(texts: DataFrame, segments: int, patterns: list[_Pattern]) -> DataFrame:
-    """Hash what each pattern leaves untouched of each ``(id, text)``, and its length before."""
-    text_id, text = map(F.col, texts.columns)
+def _signatures(texts: DataFrame, patterns: list[_Pattern]) -> DataFrame:
+    """Add to each ``(id, text, signature)`` what a pattern leaves untouched, and the length before.
+
+    What it does touch is returned as ``first_part`` and ``second_part``.
+    """
+    text_id, text, signed_so_far = map(F.col, texts.columns)
     first, second, first_growth, second_growth = (F.col("pattern")[i] for i in range(4))
     length = F.length(text) - first_growth - second_growth
 
     def start_of(segment: Column) -> Column:
-        return F.floor(segment * length.cast("long") / segments).cast("int")
+        return F.floor(segment * length.cast("long") / SEGMENTS).cast("int")
+
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + first_growth,
+        start_of(second) + first_growth,
+        start_of(second + 1) + first_growth + second_growth,
+        F.length(text),
+    ]
+    # Neighbours may have shrunk by more than the second one holds.
+    cuts[2:4] = [F.least(cut, cuts[4]) for cut in cuts[2:4]]
+    head, first_part, middle, second_part, tail = (
+        F.substr(text, start + 1, end - start) for start, end in pairwise(cuts)
+    )
+    return texts.withColumn("pattern", F.explode(integer_table(patterns))).select(
+        F.xxhash64(signed_so_far, length, first, second, head, middle, tail).alias("signature"),
+        text_id,
+        first.alias("first"),
+        second.alias("second"),
+        first_part.alias("first_part"),
+        second_part.alias("second_part"),
+    )
+
+
+def _free_parts() -> Column:
+    return F.concat("first_part", "second_part").alias("text")
+
+
+def _crowds(index: DataFrame) -> DataFrame:
+    """The crowded signatures, each with the hash of any free part that all its texts share.
+
+    Texts that differ in at most two characters are all within reach of each other, and stay whole.
+    """
+
+    def if_shared(part: str) -> Column:
+        lowest, highest = F.min(F.xxhash64(part)), F.max(F.xxhash64(part))
+        return F.when(lowest == highest, lowest).alias(f"shared_{part}")
+
+    is_crowded = (F.count("*") > CROWDED) & (F.max(F.length(_free_parts())) > MAX_EDITS)
+    measures = is_crowded.alias("crowded"), if_shared("first_part"), if_shared("second_part")
+    return index.groupBy("signature").agg(*measures).where("crowded")
+
 
-    head = F.left(text, start_of(first))
-    middle_start = start_of(first + 1)
-    middle = F.substr(text, middle_start + first_growth + 1, start_of(second) - middle_start)
-    tail = F.right(text, length - start_of(second + 1))
-    signature = F.xxhash64(length, first, second, head, middle, tail).alias("signature")
-    signed = texts.withColumn("pattern", F.explode(integer_table(patterns)))
-    return signed.select(signature, text_id)
+def _is_covered_elsewhere() -> Column:
+    """Whether a probe of a crowd has all its edits in one segment, whose own pattern finds them."""
+    first, second = (
+        F.xxhash64(part).eqNullSafe(F.col(f"shared_{part}")) for part in ("first_part", "second_part")
+    )
+    are_last, are_neighbours = F.col("first") == SEGMENTS - 2, F.col("second") == F.col("first") + 1
+    return (first & ~are_last) | (second & ~are_neighbours)
 
 
-def _candidates(left: DataFrame, right: DataFrame, cuts: Sequence[int]) -> DataFrame:
+def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of ``left_id`` and ``right_id`` that include all within two edits."""
-    segments, *finer = cuts
-    probes = _signatures(left, segments, _edited(segments))
-    index = _signatures(right, segments, _unedited(segments))
-    if not finer:
-        return probes.join(shuffled(index), "signature").drop("signature")
-
-    # A crowded signature is listed once, without an id, to mark the left texts that need more.
-    crowded = index.groupBy("signature").count().where(F.col("count") > CROWDED).drop("count")
-    uncrowded = lacking_key(index, crowded, ["signature"])
-    listed = uncrowded.unionByName(crowded, allowMissingColumns=True)
-    found = probes.join(shuffled(listed), "signature").drop("signature").distinct()
-    found = materialize(found, "edit-candidates")
-    pairs, marked = found.dropna(), found.where(F.isnull("right_id"))
-    if marked.isEmpty():
-        return pairs
-    in_crowds = having_key(right, having_key(index, crowded, ["signature"]), ["right_id"])
-    return pairs.unionByName(_candidates(having_key(left, marked, ["left_id"]), in_crowds, finer))
+    found = []
+    while True:
+        probes, index = _signatures(left, _edited()), _signatures(right, _unedited())
+        crowds = materialize(_crowds(index), "crowded-signatures")
+        uncrowded = lacking_key(index, crowds, ["signature"]).select("signature", "right_id")
+        found.append(probes.join(shuffled(uncrowded), "signature").select("left_id", "right_id"))
+        if crowds.isEmpty():
+            return reduce(DataFrame.union, found)
+        probing = lookup(probes, shuffled(crowds), ["signature"], "inner")
+        members = lookup(index, crowds, ["signature"], "left_semi")
+        left, right = materialize_all(
+            left=probing.where(~_is_covered_elsewhere()).select("left_id", _free_parts(), "signature"),
+            right=members.select("right_id", _free_parts(), "signature"),
+        )
 
 
 def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -102,7 +145,8 @@ def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
         return distinct.select(F.xxhash64("text"), "text").toDF(f"{side}_id", f"{side}_text")
 
     left, right = identified(left, "left"), identified(right, "right")
-    pairs = _candidates(left, right, SEGMENTS).distinct()
+    whole = (side.select("*", F.lit(0).alias("signature")) for side in (left, right))
+    pairs = _candidates(*whole).distinct()
     pairs = lookup(lookup(pairs, left, ["left_id"], "inner"), right, ["right_id"], "inner")
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("edit_distance")
     return pairs.select("left_text", "right_text", distance).where(F.col("edit_distance") > 0)

@@ -1,12 +1,14 @@
 """Learning from hand-mapped offers which of our products a competitor's listing stands for.
 
-A listing's candidates are the most similar product of each pack size, and all products with which
-it shares a distinctive word or pair of words. A logistic regression, trained on the earlier
-listings' labels, scores each by wording, pack weight and price, and the best one wins. A listing
-whose wording is further from every candidate than that of nearly all true matches stands for
-goods that we do not sell.
+A title's misspelt words are corrected to the catalogue's, and words that no product has are left
+out. Its candidates are then the most similar product at each price level, by an exact search that
+works alike for a catalogue of any size. A logistic regression, trained on the earlier listings'
+labels, scores each by wording, pack weight and price, and the best one wins. A listing whose
+wording is further from every candidate than that of nearly all true matches stands for goods that
+we do not sell.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,18 +19,19 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import pack_grams, words
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import lookup, shuffled
-from tillbook.operators.matching import MIN_SIMILARITY
+from tillbook.operators.edit_distance import MAX_EDITS, within_two_edits
+from tillbook.operators.joins import lacking_key, lookup
 from tillbook.operators.offers import LISTING
 from tillbook.operators.word_overlap import most_similar
 from tillbook.sources.scratch import materialize, materialize_all
 
-# A term in more names than this does not single out a product. Matches that rest on such terms
-# alone are left to the exact search for the most similar names.
-DISTINCTIVE_IN = 48
+log = logging.getLogger(__name__)
 
-# The share of true matches that is given up in order to recognise goods that we do not sell.
-FORGONE_MATCHES = 0.01
+# The share of words, the pack counting as one, that a candidate has in common with its listing.
+MIN_SIMILARITY = 0.5
+
+# Prices this far apart are different levels. All possible prices make about 240 of them.
+_PRICE_STEP = 1.1
 
 # For training, features are rounded to this many steps between 0 and 1.
 _STEPS = 50
@@ -94,14 +97,12 @@ def label_listings(offers: DataFrame, price_list: DataFrame, test_from: date) ->
 
 
 def _describe(df: DataFrame, text: str, grams: Column) -> DataFrame:
-    """Add what candidates are found and compared by: words, search terms, trigrams and weight."""
+    """Add what candidates are found and compared by: words, trigrams, weight and price."""
     phrase = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    adjacent_words = F.regexp_extract_all(phrase, F.lit(" (?=([^ ]+ [^ ]+))"))
     trigrams = F.regexp_extract_all(phrase, F.lit("(?=(.[^ ].))."))
     return df.withColumn("words", words(F.col(text))).withColumns(
         {
             "words": F.sort_array(F.array_distinct("words")),
-            "terms": F.array_union("words", adjacent_words),
             "trigrams": F.array_distinct(F.transform(trigrams, lambda trigram: F.hash(trigram))),
             "grams": F.when(grams > 0, grams).cast("double"),
             "price": F.when(F.col("price") > 0, F.col("price")).cast("double"),
@@ -109,17 +110,47 @@ def _describe(df: DataFrame, text: str, grams: Column) -> DataFrame:
     )
 
 
+def _in_catalogue_words(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Each listing's ``words`` as the catalogue has them: the same, or else the nearest by typos.
+
+    More than half of a word must survive its correction. A tie goes to the commoner word.
+    """
+
+    def vocabulary(df: DataFrame) -> DataFrame:
+        return df.select(F.explode("words").alias("text")).groupBy("text").count()
+
+    ours, theirs = materialize_all(ours=vocabulary(products), theirs=vocabulary(listings))
+    unknown = lacking_key(theirs.where(F.length("text") > MAX_EDITS), ours, ["text"])
+    near = (
+        within_two_edits(unknown, ours)
+        .where(2 * F.col("edit_distance") < F.length("left_text"))
+        .withColumnRenamed("right_text", "text")
+    )
+    by_use = lookup(near, ours, ["text"])
+    nearest = keep_first(by_use, ["left_text"], "edit_distance", F.desc("count"), "text")
+    spellings = nearest.select("left_text", "text").union(ours.select("text", "text"))
+    written = listings.select("listing_id", "grams", F.explode("words").alias("left_text"))
+    return (
+        lookup(written, spellings, ["left_text"])
+        .groupBy("listing_id", "grams")
+        .agg(F.collect_set("text").alias("words"))
+    )
+
+
+def _with_pack_as_word(df: DataFrame) -> DataFrame:
+    """Let the pack tell namesakes apart. A text with nothing but a pack matches nothing."""
+    pack = F.concat(F.lit("#"), F.col("grams").cast("string"))
+    worded = df.where(F.size("words") > 0)
+    return worded.withColumn("words", F.sort_array(F.array_compact(F.array_append("words", pack))))
+
+
 def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs of ``listing_id`` and ``product_id`` that are worth scoring."""
-    named = products.select("product_id", F.explode("terms").alias("term"))
-    distinctive = named.groupBy("term").count().where(F.col("count") <= DISTINCTIVE_IN)
-    index = lookup(named, distinctive, ["term"], "left_semi")
-    searched = listings.select("listing_id", F.explode("terms").alias("term"))
-    by_term = lookup(searched, shuffled(index), ["term"], "inner").select(_PAIR)
-
-    closest = most_similar(listings, products, ["grams"], "product_id", MIN_SIMILARITY)
-    by_words = lookup(listings.select("listing_id", "words"), closest, ["words"], "inner")
-    return by_term.unionByName(by_words.select(_PAIR)).distinct()
+    asked = materialize(_with_pack_as_word(_in_catalogue_words(listings, products)), "corrected")
+    level = F.floor(F.log(_PRICE_STEP, "price"))
+    offered = _with_pack_as_word(products).withColumn("level", level)
+    closest = most_similar(asked, offered, ["level"], "product_id", MIN_SIMILARITY)
+    return lookup(asked, closest, ["words"], "inner").select(_PAIR)
 
 
 def _features(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
@@ -153,8 +184,8 @@ def _features(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> Dat
     return compared.withColumns(wording).select(*_PAIR, *FEATURES, "is_match")
 
 
-def fit(features: DataFrame) -> MatchModel:
-    """Train on the labelled pairs.
+def fit(features: DataFrame, forgone: float) -> MatchModel:
+    """Train on the labelled pairs. Without both matches and mismatches, warn and use UNTRAINED.
 
     Pairs with the same rounded features are counted first. That leaves about 20,000 weighted rows
     at most, at any scale, and fitting them in one fixed order makes the model reproducible.
@@ -166,9 +197,10 @@ def fit(features: DataFrame) -> MatchModel:
 
     true_overlap = F.when(F.col("is_match") == 1, F.col("overlap"))
     classes, lowest = cells.agg(
-        F.count_distinct("is_match"), F.percentile(true_overlap, FORGONE_MATCHES, F.col("count"))
+        F.count_distinct("is_match"), F.percentile(true_overlap, forgone, F.col("count"))
     ).first()
     if classes < 2:
+        log.warning("the labels hold no matches or no mismatches: using hand-set weights")
         return UNTRAINED
     examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cells)
     trainer = LogisticRegression(labelCol="is_match", weightCol="count", regParam=1e-4, tol=1e-4)
@@ -177,8 +209,14 @@ def fit(features: DataFrame) -> MatchModel:
     return MatchModel(model.intercept, weights, min_overlap=lowest - 0.5 / _STEPS)
 
 
-def learned_product_match(offers: DataFrame, price_list: DataFrame, test_from: date) -> DataFrame:
-    """Predict every listing's product, or none, beside its label and its split."""
+def learned_product_match(
+    offers: DataFrame, price_list: DataFrame, test_from: date, forgone: float = 0.01
+) -> DataFrame:
+    """Predict every listing's product, or none, beside its label and its split.
+
+    ``forgone`` is the share of true matches, the worst worded, that is given up in order to
+    recognise goods that we do not sell. At 0, no match that the labels hold is ruled out.
+    """
     listing_id = F.unhex(F.md5(F.to_json(F.struct(LISTING))))
     labelled = label_listings(offers, price_list, test_from).withColumn("listing_id", listing_id)
     listings, products = materialize_all(
@@ -188,7 +226,7 @@ def learned_product_match(offers: DataFrame, price_list: DataFrame, test_from: d
     pairs = _candidates(listings, products)
     features = materialize(_features(pairs, listings, products), "features")
 
-    model = fit(features)
+    model = fit(features, forgone)
     plausible = features.where(F.col("overlap") >= model.min_overlap)
     scored = plausible.withColumn("score", model.score())
     best = keep_first(scored, ["listing_id"], F.desc("score"), "product_id").select(

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.constants import integer_table
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import having_key, lookup, shuffled
+from tillbook.operators.joins import having_key, lacking_key, lookup, shuffled
 from tillbook.sources.scratch import materialize, materialize_all
 
 # Sets of up to this many words are matched through their subsets: 37 at a threshold of 0.65.
@@ -18,6 +19,9 @@ SHORT_SET = 8
 # A word is common when it links more pairs of a query and a target than this.
 COMMON_WORD_PAIRS = 10_000
 
+# Where fewer words link too many pairs, long sets are joined on up to this many.
+MAX_KEY_WORDS = 4
+
 
 def _jaccard_at_least(pairs: DataFrame, shared: Column, total: Column, t: Fraction) -> DataFrame:
     """Add ``similarity`` from the overlap and the summed sizes, testing it in whole numbers."""
@@ -87,17 +91,22 @@ def _prefix_keys(tokens: DataFrame, t: Fraction) -> DataFrame:
     """The rarest words of each set, each with the partner sizes that it can be the first link to.
 
     When the first shared word stands at some position, only the words from there on can overlap,
-    and that bounds how large a similar partner can be.
+    and that bounds how large a similar partner can be. ``spare`` is the number of words that such
+    a partner may lack, and ``key`` is the same on both sides of a link.
     """
     size = F.col("size").cast("long")
     room = size - F.col("position") + 1
     smallest_similar = F.ceil(size * t.numerator / t.denominator)
     least = F.when(size <= SHORT_SET, SHORT_SET + 1).otherwise(smallest_similar)
     most = F.floor(room * (t.numerator + t.denominator) / t.numerator) - size
+    own, other = _size_class(size), F.col("other_class")
+    classes = F.when(F.col("is_query"), F.array(own, other)).otherwise(F.array(other, own))
+    smallest = F.greatest(least, F.ceil(F.pow(2, other / 8) - 1e-6))
+    overlap = F.ceil((size + smallest) * t.numerator / (t.numerator + t.denominator))
     return (
         tokens.where((F.col("pair_count") > 0) & (least <= most))
-        .withColumn("own_class", _size_class(size))
         .withColumn("other_class", F.explode(F.sequence(_size_class(least), _size_class(most))))
+        .withColumns({"key": F.xxhash64("word", classes), "spare": size - overlap})
     )
 
 
@@ -115,6 +124,62 @@ def _without_lookalikes(
     return keys.where(~F.col("is_common")).union(having_key(by_common_word, first, ["set_id"]))
 
 
+def _crowded(keys: DataFrame, key_words: int) -> DataFrame:
+    """The keys that link many pairs, and many more than a further word would make keys."""
+    pairs = F.count_if("is_query").cast("double") * F.count_if(~F.col("is_query"))
+    longer_keys = F.sum(F.col("spare") + key_words + 1 - F.col("position"))
+    is_crowded = (pairs > COMMON_WORD_PAIRS) & (pairs > 2 * longer_keys)
+    return keys.groupBy("key").agg(is_crowded.alias("crowded")).where("crowded").select("key")
+
+
+def _lengthened(keys: DataFrame, tokens: DataFrame, key_words: int) -> DataFrame:
+    """Add each word that can be the next shared one. No more than ``spare`` can be skipped."""
+    later = tokens.where("pair_count > 0").select(
+        "is_query", "set_id", "word", F.col("position").alias("next_position")
+    )
+    position = F.col("next_position")
+    return (
+        keys.join(later, ["is_query", "set_id"])
+        .where(position.between(F.col("position") + 1, F.col("spare") + key_words + 1))
+        .withColumns({"key": F.xxhash64("key", "word"), "position": position})
+        .select(keys.columns)
+    )
+
+
+def _long_candidates(
+    queries: DataFrame, targets: DataFrame, variant: Sequence[str], label: str, t: Fraction
+) -> DataFrame:
+    """Pairs of a query's ``set_id`` and a ``target`` that agree on their first shared words.
+
+    One word serves where it is rare. A crowded key takes on the next word, and then the next.
+    """
+
+    def linked(keys: DataFrame) -> DataFrame:
+        offered = keys.where(~F.col("is_query")).select("key", F.col("set_id").alias("target"))
+        return keys.where("is_query").join(shuffled(offered), "key").select("set_id", "target")
+
+    tokens = materialize(_rarest_first(queries, targets), "words")
+    first = _prefix_keys(tokens, t)
+    offered = _without_lookalikes(first.where(~F.col("is_query")), targets, variant, label)
+    keys = first.where("is_query").unionByName(offered)
+    keys, found = keys.select("is_query", "set_id", "key", "position", "spare"), []
+    for key_words in range(1, min(MAX_KEY_WORDS, math.ceil(t * (SHORT_SET + 1)))):
+        # Look-alikes only add to a crowd, so the first look can do without collapsing them.
+        if _crowded(keys if found else first, key_words).isEmpty():
+            break
+        crowded = materialize(_crowded(keys, key_words), "crowded-keys")
+        found.append(linked(lacking_key(keys, crowded, ["key"])))
+        keys = _lengthened(having_key(keys, crowded, ["key"]), tokens, key_words)
+        keys = materialize(keys, "prefix-keys")
+    return reduce(DataFrame.union, [*found, linked(keys)])
+
+
+def _identified(sets: DataFrame, t: Fraction) -> DataFrame:
+    """The sets that are large enough to match a long one, each with a ``set_id``."""
+    eligible = sets.where(F.size("words") >= math.ceil(t * (SHORT_SET + 1)))
+    return eligible.withColumn("set_id", F.unhex(F.md5(F.array_join("words", " "))))
+
+
 def _long_matches(
     queries: DataFrame, targets: DataFrame, variant: Sequence[str], label: str, t: Fraction
 ) -> DataFrame:
@@ -122,22 +187,9 @@ def _long_matches(
 
     After Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008.
     """
-
-    def identified(sets: DataFrame) -> DataFrame:
-        eligible = sets.where(F.size("words") >= math.ceil(t * (SHORT_SET + 1)))
-        return eligible.withColumn("set_id", F.unhex(F.md5(F.array_join("words", " "))))
-
-    queries, targets = identified(queries), identified(targets)
-    keys = materialize(_prefix_keys(_rarest_first(queries, targets), t), "prefix-keys")
-    target_keys = _without_lookalikes(keys.where(~F.col("is_query")), targets, variant, label)
-    mirrored = target_keys.select(
-        F.col("set_id").alias("target"),
-        "word",
-        F.col("other_class").alias("own_class"),
-        F.col("own_class").alias("other_class"),
-    )
-    candidates = keys.where("is_query").join(mirrored, ["word", "own_class", "other_class"])
-    pairs = lookup(candidates.select("set_id", "target").distinct(), queries, ["set_id"], "inner")
+    queries, targets = _identified(queries, t), _identified(targets, t)
+    candidates = _long_candidates(queries, targets, variant, label, t).distinct()
+    pairs = lookup(candidates, queries, ["set_id"], "inner")
     partners = targets.withColumnsRenamed({"set_id": "target", "words": "_other"})
     shared = F.size(F.array_intersect("words", "_other"))
     return _jaccard_at_least(

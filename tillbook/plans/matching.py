@@ -38,11 +38,15 @@ def misspelt_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_product_match(
-    spark: SparkSession, data_dir: str, test_from: date = date(2025, 5, 5)
+    spark: SparkSession, data_dir: str, test_from: date = date(2025, 5, 5), forgone: float = 0.01
 ) -> DataFrame:
-    """Every listing's product, as learnt from the listings mapped by hand before ``test_from``."""
+    """Every listing's product, as learnt from the listings mapped by hand before ``test_from``.
+
+    ``forgone`` is the share of true matches given up to recognise goods that we do not sell.
+    """
     return learned_matching.learned_product_match(
         read_landed(spark, data_dir, "competitor_offers"),
         read_landed(spark, data_dir, "price_list"),
         test_from,
+        forgone,
     )
