@@ -60,6 +60,43 @@ def test_the_elasticity_for_pricing_sees_through_seasons_and_wrong_rates(spark):
     assert [e for (e,) in rows(estimates, "elasticity")] == pytest.approx([-2] * 3, abs=0.25)
 
 
+def test_a_product_that_returns_after_years_is_not_taken_for_new(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "DECAYS", (1.0,))
+    months = [f"{2018 + n // 12}-{n % 12 + 1:02d}" for n in range(86)]
+    steady = [("steady", month, 1, 1, 1) for month in months[1:-1]]
+    returning = [("back", month, 43, 43, 1) for month in (months[0], months[-1])]
+    sales = frame(spark, MONTHLY, *steady, *returning)
+    forecasts = forecast.forecast_units(sales, months[-1], horizon=1, typical=False)
+    assert rows(forecasts.where("fk_item = 'back'"), "forecast_units") == [(1.0,)]
+
+
+def elasticities(spark, true_values, prices):
+    """Estimates for products with the given elasticities, sold at ``prices()`` month by month."""
+    dice = random.Random(9)
+    sales = [("staple", month, 10**6, 10**6, 10**6) for month in MONTHS]
+    for product, slope in true_values.items():
+        for month, price in zip(MONTHS, prices(), strict=True):
+            units = round(300 * (price / 10) ** slope * dice.uniform(0.97, 1.03))
+            sales.append((product, month, units, round(units * price, 2), units))
+    products = frame(spark, "product_id string", *zip(true_values))
+    return dict(rows(elasticity.with_shrunk_elasticity(products, frame(spark, MONTHLY, *sales))))
+
+
+def test_elastic_and_inelastic_products_are_told_apart_and_priced_apart(spark):
+    dice, true_values = random.Random(1), {f"p{n}": -4 if n % 2 else -0.3 for n in range(20)}
+    found = elasticities(spark, true_values, lambda: [dice.uniform(9, 11) for _ in MONTHS])
+    assert found == pytest.approx(true_values, abs=0.25)
+    ddl = "price decimal(10,2), unit_cost decimal(10,2), elasticity double, forecast_units double"
+    products = frame(spark, ddl, (10, 5, found["p0"], 1.0), (10, 5, found["p1"], 1.0))
+    assert rows(elasticity.most_profitable_prices(products), "best_price") == [("8.80",), ("11.20",)]
+
+
+def test_a_single_month_at_half_price_reveals_the_elasticity(spark):
+    true_values = {"keen": -3, "indifferent": -0.5}
+    found = elasticities(spark, true_values, lambda: [10] * 16 + [5])
+    assert found == pytest.approx(true_values, abs=0.1)
+
+
 def test_the_chosen_price_is_the_best_cent_that_the_guardrails_allow(spark):
     dice = random.Random(4)
     cases = [

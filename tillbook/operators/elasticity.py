@@ -1,5 +1,7 @@
 """How demand responds to price, and the price that makes the most of it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -7,15 +9,15 @@ from pyspark.sql.types import DecimalType
 from tillbook.functions.money import CENTS, ratio
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
 from tillbook.operators.joins import lookup
+from tillbook.sources.scratch import materialize
 
 MIN_OBSERVATIONS = 6
 
-# How far products' true elasticities are assumed to lie from the assortment's, as a variance.
-_BETWEEN_PRODUCTS = 0.25
-
-# A month whose unit price is off the product's usual one by more than this factor is taken for
-# a data error, such as an order with a wrong exchange rate.
-_OUTLIER_FACTOR = 1.5
+# A month counts for less the further its unit price is from the product's usual one. These are the
+# factors at which it counts for 60%. Promotions cut prices deeply and are the best evidence there
+# is, whereas a steep rise is mostly an order with a wrong exchange rate.
+_CREDIBLE_CUT = 2.0
+_CREDIBLE_RISE = 1.25
 
 _UNIT_PRICE = DecimalType(22, 2)
 
@@ -27,61 +29,90 @@ def _observations(monthly: DataFrame) -> DataFrame:
     return sold.withColumn("unit_price", unit_price).where(F.col("unit_price") > 0)
 
 
-def _regressions(observations: DataFrame, demand: Column, min_observations: int) -> DataFrame:
-    """Regress log demand on log unit price, for each product with enough months and two prices."""
-    y, x = F.log(demand), F.log("unit_price")
+def _fit_per_product(observations: DataFrame, min_observations: int, *sums: Column) -> DataFrame:
+    """Aggregate the months of each product that has enough of them, and two prices."""
     fits = observations.groupBy("fk_item").agg(
         F.count("*").alias("months_observed"),
-        F.avg("order_count").alias("monthly_orders"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("intercept"),
-        F.regr_sxx(y, x).alias("price_spread"),
-        F.regr_syy(y, x).alias("demand_spread"),
         (F.min("unit_price") < F.max("unit_price")).alias("price_moved"),
+        *sums,
     )
-    return fits.where(F.col("price_moved") & (F.col("months_observed") >= min_observations))
+    enough = F.col("price_moved") & (F.col("months_observed") >= min_observations)
+    return fits.where(enough).drop("price_moved")
 
 
 def price_elasticity(monthly: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Each product's least-squares elasticity: the percent change in units per percent of price."""
-    return _regressions(_observations(monthly), F.col("total_qty"), min_observations).select(
-        "fk_item",
-        "months_observed",
-        F.round("slope", 6).alias("elasticity"),
-        F.round("intercept", 6).alias("intercept"),
+    y, x = F.log("total_qty"), F.log("unit_price")
+    return _fit_per_product(
+        _observations(monthly),
+        min_observations,
+        F.round(F.regr_slope(y, x), 6).alias("elasticity"),
+        F.round(F.regr_intercept(y, x), 6).alias("intercept"),
     )
 
 
-def _robust_regressions(monthly: DataFrame) -> DataFrame:
-    """Fit each product's share of the month's orders, which has no season, without odd prices."""
+def _weighted_regressions(monthly: DataFrame) -> DataFrame:
+    """Fit each product's share of the month's orders, which has no season, on all its months.
+
+    Gives the ``slope``, the ``evidence`` for it and the ``residual``, both scaled by its orders.
+    """
     observations = _observations(monthly)
     activity = observations.groupBy("month").agg(F.sum("order_count").alias("activity"))
-    off_by = F.col("unit_price") / F.median("unit_price").over(Window.partitionBy("fk_item"))
-    usual = observations.withColumn("off_by", off_by).where(
-        F.col("off_by").between(1 / _OUTLIER_FACTOR, _OUTLIER_FACTOR)
+    x, y, weight = F.col("x"), F.col("y"), F.col("weight")
+    usual = F.median("unit_price").over(Window.partitionBy("fk_item"))
+    credible = F.when(x < 0, math.log(_CREDIBLE_CUT)).otherwise(math.log(_CREDIBLE_RISE))
+    points = (
+        lookup(observations, activity, ["month"])
+        .withColumn("x", F.log(F.col("unit_price") / usual))
+        .withColumn("y", F.log("total_qty") - F.log(F.greatest("activity", F.lit(1))))
+        .withColumn("weight", F.exp(-((x / credible) ** 2) / 2))
     )
-    share = F.try_divide(F.col("total_qty").cast("double"), "activity")
-    return _regressions(lookup(usual, activity, ["month"]), share, MIN_OBSERVATIONS)
+
+    def spread(a: Column, b: Column) -> Column:
+        centre = F.try_divide(F.sum(weight * a) * F.sum(weight * b), F.sum(weight))
+        return (F.sum(weight * a * b) - centre) * F.avg("order_count")
+
+    slope = F.try_divide(spread(x, y), spread(x, x))
+    return _fit_per_product(
+        points,
+        MIN_OBSERVATIONS,
+        slope.alias("slope"),
+        spread(x, x).alias("evidence"),
+        (spread(y, y) - slope * spread(x, y)).alias("residual"),
+    ).where(F.col("evidence") > 0)
+
+
+def _assortment(fits: DataFrame) -> tuple[float, float, float]:
+    """The mean elasticity, the variance of the true ones around it, and that of the noise.
+
+    The second is what the slopes vary by beyond their noise (DerSimonian and Laird, 1986).
+    """
+    slope, evidence = F.col("slope"), F.col("evidence")
+    total = F.sum(evidence)
+    noise = F.sum("residual") / F.sum(F.col("months_observed") - 2)
+    scatter = F.sum(evidence * slope * slope) - F.sum(evidence * slope) ** 2 / total
+    excess = F.try_divide(scatter - noise * (F.count("*") - 1), total - F.sum(evidence**2) / total)
+    # Rounding keeps the order of summation from showing; the floor keeps all weights finite.
+    variances = [F.greatest(F.round(variance, 6), F.lit(1e-6)) for variance in (excess, noise)]
+    between, noise = fits.agg(*variances).first()
+    precision = evidence / (evidence * between + noise)
+    (mean,) = fits.agg(F.round(F.try_divide(F.sum(precision * slope), F.sum(precision)), 6)).first()
+    return -1.0 if mean is None else mean, between, noise
 
 
 def with_shrunk_elasticity(products: DataFrame, monthly: DataFrame) -> DataFrame:
     """Add an ``elasticity`` that is safe to price by, and never positive.
 
-    A dozen months give a noisy slope. Each is pulled towards the assortment's pooled slope, the
-    more so the less its product sells and the less its price has varied. A product without a
-    slope gets the pooled one, and an assortment without any gets -1.
+    A dozen months give a noisy slope. Each is pulled towards the assortment's mean: the more so
+    the less its product sells, the less its price has varied, and the less products differ. A
+    product without a slope gets the mean, and an assortment without any gets -1.
     """
-    fits = _robust_regressions(monthly).withColumnRenamed("fk_item", "product_id")
-    slope, orders = F.col("slope"), F.col("monthly_orders")
-    evidence = F.col("price_spread") * orders
-    residual = F.col("demand_spread") * orders - slope * slope * evidence
-    pooled, noise = fits.agg(
-        F.round(F.coalesce(F.try_divide(F.sum(slope * evidence), F.sum(evidence)), F.lit(-1)), 6),
-        F.round(F.zeroifnull(F.sum(residual) / F.sum(F.col("months_observed") - 2)), 6),
-    ).first()
-    trust = F.try_divide(evidence, evidence + noise / _BETWEEN_PRODUCTS)
-    shrunk = F.coalesce(pooled + trust * (slope - pooled), F.lit(pooled))
-    return products.join(fits, "product_id", "left").select(
+    fits = materialize(_weighted_regressions(monthly), "elasticities")
+    mean, between, noise = _assortment(fits)
+    trust = F.col("evidence") / (F.col("evidence") + noise / between)
+    shrunk = F.coalesce(mean + trust * (F.col("slope") - mean), F.lit(mean))
+    fitted = products.join(fits.withColumnRenamed("fk_item", "product_id"), "product_id", "left")
+    return fitted.select(
         *products.columns, F.round(F.least(shrunk, F.lit(0.0)), 4).alias("elasticity")
     )
 

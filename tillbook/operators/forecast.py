@@ -21,9 +21,6 @@ from tillbook.functions.money import or_zero
 DECAYS = (0.8, 0.5, 0.65, 0.9, 1.0)
 DISCOUNTS = (0.5, 0.0, 0.25, 0.75, 1.0)
 
-# Older months carry no weight.
-MEMORY_MONTHS = 60
-
 # Sums are taken in decimals, so that they do not depend on the order in which tasks finish.
 _EXACT = "decimal(28,8)"
 
@@ -106,8 +103,7 @@ def forecast_units(
     """
     origin = _number(last_month)
     number = month_number(F.col("month"))
-    remembered = F.when(number > origin - MEMORY_MONTHS, number)
-    history = monthly.where(F.col("month") <= last_month).withColumn("number", remembered)
+    history = monthly.where(F.col("month") <= last_month).withColumn("number", number)
     # Orders measure activity better than units, which one mistyped quantity can swamp.
     activity = dict(history.groupBy("number").sum("order_count").dropna().collect())
     discounts = DISCOUNTS if typical else (0.0,)
