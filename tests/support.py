@@ -1,6 +1,6 @@
 """Building small tables, reading results, and comparing them with DuckDB."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,12 +8,13 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
 from tillbook.sources.schemas import LANDED
-from tillbook.sources.store import Draft
+from tillbook.sources.store import Draft, Store
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -43,17 +44,30 @@ def frame(spark, ddl, *values):
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
-def landed(spark, table, columns, *values):
-    """Rows of a landed table. Its first column counts up and the rest is null, unless named."""
-    schema = LANDED[table]
-    records = [
+def _landed_records(schema, columns, values):
+    return [
         {schema.names[0]: number, "loaded_on": "2025-01-01"}
         | dict(zip(columns.split(), row, strict=True))
         for number, row in enumerate(values, start=1)
     ]
+
+
+def landed(spark, table, columns, *values):
+    """Rows of a landed table. Its first column counts up and the rest is null, unless named."""
+    schema = LANDED[table]
+    records = _landed_records(schema, columns, values)
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
+def write_landed(folder, **tables):
+    """Write all landed tables, each from its columns and rows as for :func:`landed`, or empty."""
+    for table, schema in LANDED.items():
+        columns, *values = tables.get(table, [""])
+        records = _landed_records(schema, columns, values)
+        pq.write_table(arrow_table(schema, records), f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 def _plain(row):
     return tuple(str(value) if isinstance(value, Decimal | date) else value for value in row)
 
@@ -75,10 +89,14 @@ def run_sql(data_dir, sql):
 
 
 def assert_matches_sql(df, data_dir, sql, unchecked=()):
-    """Check that ``df`` has the statement's rows and, but for ``unchecked``, its columns."""
+    """Check that ``df`` has the statement's rows and, but for ``unchecked``, its columns.
+
+    Returns the number of rows, since agreeing on none proves little.
+    """
     columns, expected = run_sql(data_dir, sql)
     assert [name for name in df.columns if name not in unchecked] == columns
     assert Counter(rows(df.select(columns))) == Counter(map(_plain, expected))
+    return len(expected)
 
 
 def partitions_scanned(df):
@@ -107,6 +125,19 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def opened_partitions():
+    """Record, by table, the partitions that any store hands to a scan during the block."""
+    opened, read = defaultdict(set), Store._read
+
+    def recording(store, name, writes):
+        opened[name] |= {partition for partition, folders in writes.items() if folders}
+        return read(store, name, writes)
+
+    with mock.patch.object(Store, "_read", recording):
+        yield opened
+
+
 @contextmanager
 def stopped_before_publishing():
     """Make the job in the block fail after it has written its tables and before they go live."""

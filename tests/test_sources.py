@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from tests.support import frame, rows, settings, stopped_before_publishing
+from tillbook.session import concurrently
 from tillbook.sources import scratch, store
 from tillbook.sources.csv import read_csv, write_csv
 from tillbook.sources.parquet import read_verified, write_table
@@ -68,6 +69,16 @@ def test_an_update_leaves_no_intermediate_results_behind(spark, store_dir):
     assert not path.exists()
 
 
+def test_temporary_results_go_with_their_block_even_from_other_threads(spark):
+    def stored_file():
+        (file,) = scratch.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    with scratch.temporary_results(spark):
+        inside = [stored_file(), *concurrently(spark, stored_file)]
+    assert [path.exists() for path in [*inside, stored_file()]] == [False, False, True]
+
+
 def test_tables_and_marks_go_live_together_or_not_at_all(spark, store_dir):
     def write(n):
         with updating(spark, store_dir) as draft:

@@ -43,7 +43,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never replace one."""
+    """Create a small file that appears whole or not at all, unless one is there.
+
+    Against a writer in the very same instant, this holds only where a rename never overwrites.
+    """
     filesystem, target = resolve(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = filesystem.create(draft)

@@ -2,6 +2,9 @@
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +16,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 @functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="tillbook-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """For a session on one machine that names no checkpoint folder. It goes when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="tillbook-", ignore_cleanup_errors=True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return _local_root()
+    return _local_root().name
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -63,12 +67,26 @@ class Workspace:
         self._filesystem.delete(self._folder, True)
 
 
+_ENCLOSING: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove all that :func:`materialize` stores inside the block, when the block ends."""
+    with closing(Workspace(spark)) as workspace:
+        token = _ENCLOSING.set(workspace)
+        try:
+            yield
+        finally:
+            _ENCLOSING.reset(token)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into a :class:`Workspace` that lasts as long as the application."""
-    return Workspace(df.sparkSession).materialize(df, label)
+    """Compute ``df`` once, to last until :func:`temporary_results` or the application ends."""
+    return (_ENCLOSING.get() or Workspace(df.sparkSession)).materialize(df, label)
 
 
 def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
     """As :func:`materialize`, for several independent results at once."""
     spark = next(iter(labelled.values())).sparkSession
-    return Workspace(spark).materialize_all(**labelled)
+    return (_ENCLOSING.get() or Workspace(spark)).materialize_all(**labelled)

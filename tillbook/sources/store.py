@@ -9,6 +9,10 @@ publishes them together, by creating one small JSON file that lists the live fol
     <root>/_published/0000000002.json
 
 A run that stops earlier has changed nothing, and of two overlapping runs the slower one fails.
+That is certain only on a file system that refuses to rename onto an existing file, as HDFS does.
+On object stores and plain mounts, two runs that finish in the same instant can both succeed, and
+one is lost: there, let only one job at a time write to a store.
+
 Nothing in a store is overwritten or removed: see :meth:`Store.obsolete_folders`.
 """
 
