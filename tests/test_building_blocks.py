@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, WHOLE_PLANS, final_plan, frame, rows, settings
+from tillbook.functions.keys import Bucketing
 from tillbook.operators import history, joins, ranking
 from tillbook.operators.dedup import keep_first
 
@@ -87,6 +88,21 @@ def test_history_is_read_only_in_the_range_of_the_batch(spark, tmp_path):
     assert "GreaterThanOrEqual(id,990)" in plan
 
 
+def test_a_resent_early_key_gets_a_range_of_its_own(spark, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "history"))
+    stored = spark.read.parquet(str(tmp_path / "history"))
+    with settings(spark, WHOLE_PLANS):
+        plan = final_plan(joins.narrow_to(stored, frame(spark, "id long", (5,), (10**9,)), "id"))
+    assert "LessThanOrEqual(id,5)" in plan
+
+
+def test_serial_keys_fall_into_ranges_and_all_others_into_a_fixed_number_of_buckets(spark):
+    keys = ["7", "SO-0000000123", "999999", "1000000", "a1b2", "", None, "9" * 30]
+    bucket = Bucketing(ids_per_bucket=10, hash_buckets=1).bucket_of(F.col("key"))
+    found = dict(frame(spark, "key string", *zip(keys)).select("key", bucket).collect())
+    assert [found[key] for key in keys] == [0, 12, 99_999, -1, -1, -1, -1, -1]
+
+
 def test_point_in_time_join_agrees_with_a_range_join(spark):
     dice, days = random.Random(3), [date(2024, 1, 1) + timedelta(n) for n in range(12)]
     versions = []

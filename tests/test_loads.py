@@ -6,7 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import landed, partitions_scanned, rows, run_sql, stopped_before_publishing
+from tests.support import (
+    landed,
+    opened_partitions,
+    partitions_scanned,
+    rows,
+    run_sql,
+    stopped_before_publishing,
+)
 from tillbook.jobs import clean_lines, orders, staging
 from tillbook.operators.cleaning import LINE_IDS
 from tillbook.operators.load_audits import estimate_load_growth
@@ -118,3 +125,24 @@ def test_a_late_order_moves_its_lines_and_rewrites_only_their_months(spark, stor
     for _ in range(2):
         assert rows(refresh(*load), shown) == [("2025-01", "10.0000"), ("2025-02", "4.0000")]
     assert january_files() == untouched
+
+
+def test_an_earlier_row_that_comes_late_displaces_a_line_from_its_month_alone(spark, store_dir):
+    def refresh(new_orders, new_lines):
+        line = " ".join([*LINE_IDS, "product_price_local_currency", "sold_qty"])
+        raw_orders = landed(spark, "sales_order", "pk_sales_order created_at", *new_orders)
+        raw_lines = landed(spark, "sales_order_item", line, *new_lines)
+        return clean_lines.refresh_monthly_margin(raw_orders, raw_lines, store_dir)
+
+    refresh(
+        [(f"o{n}", f"2025-0{n}-05 10:00:00") for n in range(1, 5)],
+        [(10 + n, f"l{n}", f"o{n}", "p", "10", "1") for n in range(1, 5)],
+    )
+    with opened_partitions() as opened:
+        report = refresh([], [(1, "l2", "o4", "p", "7", "1")])
+    assert rows(report, "month total_revenue_eur") == [
+        ("2025-01", "10.0000"),
+        ("2025-03", "10.0000"),
+        ("2025-04", "17.0000"),
+    ]
+    assert opened[clean_lines.ITEMS_CLEAN] == {"2025-02", "2025-04"}

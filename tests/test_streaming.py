@@ -1,12 +1,13 @@
 """Each job is stopped and started again between deliveries."""
 
 import os
-import time
 from functools import partial
 
 import pytest
 
-from tests.support import landed, rows, stopped_before_publishing
+from tests.support import landed, opened_partitions, rows, stopped_before_publishing
+from tillbook.functions.keys import Bucketing
+from tillbook.jobs.keyed_table import create_store
 from tillbook.operators.geography import PostalDirectory, enrich_orders
 from tillbook.sources.store import Store
 from tillbook.streaming import pricing, sales, warehouse
@@ -134,9 +135,8 @@ def test_a_file_that_was_written_long_ago_is_still_taken(feed, tmp_path):
     feed.deliver("shop_orders", "order_id updated_at", (1, "2025-01-01"))
     run()
     feed.deliver("shop_orders", "order_id updated_at", (2, "2025-01-01"))
-    last_year = time.time() - 365 * 86_400
     for file in (tmp_path / "inbox/shop_orders").iterdir():
-        os.utime(file, (last_year, last_year))
+        os.utime(file, (0, 0))
     assert run() == [(1,), (2,)]
 
 
@@ -183,3 +183,47 @@ def test_recommendations_follow_the_newest_quote_and_never_compound(spark, feed)
     assert run() == [("p", "10.80"), ("q", "10.00"), ("unquoted", "10.00")]
     offer((1, "a", "tabs", "p", 5, "2025-04-01"), (3, "a", "caps", "q", 9, "2025-04-15"))
     assert run() == [("p", "10.80"), ("q", "9.45"), ("unquoted", "10.00")]
+
+
+@pytest.mark.parametrize("restart_between", [False, True])
+def test_an_unusable_newer_offer_hides_no_quote_however_the_batches_fall(spark, feed, restart_between):
+    prices = landed(spark, "price_list", "product_id price pack_grams", ("p", 40, 2000))
+    job = partial(pricing.keep_recommendations, price_list=prices)
+    run = partial(feed.run, job, "recommendations", "competitor_avg")
+    feed.deliver("competitor_offers", OFFER, (1, "a", "whey 1kg", "p", 20, "2025-04-01"))
+    if restart_between:
+        run()
+    feed.deliver("competitor_offers", OFFER, (2, "a", "whey 0.001g", "p", 99_999_999, "2025-04-08"))
+    assert run() == [("40.0000",)]
+
+
+def test_a_resent_early_line_opens_only_its_own_part_of_a_long_history(spark, feed):
+    create_store(spark, feed.store_dir, Bucketing(ids_per_bucket=10))
+    orders = landed(spark, "sales_order", ORDER, (1, "o", "1", "2024-01-01 10:00:00"))
+    job = partial(sales.keep_low_margin_alerts, orders=orders)
+    run = partial(feed.run, job, sales.LOW_MARGIN_ALERTS, "total_revenue_eur")
+
+    def deliver(first_row, *keys):
+        lines = [(n, f"LN-{key:04d}", "o", "p", "1", "1", "1") for n, key in enumerate(keys, first_row)]
+        feed.deliver("sales_order_item", LINE, *lines)
+
+    deliver(0, *range(200))
+    run()
+    deliver(200, 13, 199, 200, 201)
+    with opened_partitions() as opened:
+        assert run() == [("202.0000",)]
+    assert opened["line_keys"] == {"1", "19"}
+
+
+def test_a_late_offer_opens_and_replaces_only_the_weeks_around_it(spark, feed):
+    run = partial(feed.run, pricing.keep_price_war_reviews, "review_queue", "offer_id")
+    prices = {"01-06": 100, "02-03": 50, "03-03": 100, "04-07": 70, "05-05": 100, "06-02": 50}
+    history = [(n, "a", "whey", None, prices[day], f"2025-{day}") for n, day in enumerate(prices)]
+    feed.deliver("competitor_offers", OFFER, *history)
+    assert run() == [(1,), (3,), (5,)]
+    before = Store(spark, feed.store_dir).read("review_queue").inputFiles()
+    feed.deliver("competitor_offers", OFFER, (9, "a", "whey", None, 85, "2025-03-19"))
+    with opened_partitions() as opened:
+        assert run() == [(1,), (5,)]
+    assert opened["daily_prices"] == {"2025-03-03", "2025-03-17", "2025-04-07"}
+    assert set(Store(spark, feed.store_dir).read("review_queue").inputFiles()) < set(before)

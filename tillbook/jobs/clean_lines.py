@@ -9,64 +9,78 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import cleaning, margins
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import having_key, lacking_key, lookup, narrow_to
+from tillbook.operators.joins import having_key, lacking_key, lookup
 from tillbook.session import concurrently
 from tillbook.sources.store import Draft, partitions_of, updating
 
 ITEMS_CLEAN = "items_clean"
 MONTHLY_MARGIN = "monthly_margin"
 
-_ORDER_TERMS = "order_terms"
-_LINE_KEYS = "line_keys"
 _ORDER_KEY = "pk_sales_order"
 _LINE_KEY = "pk_sales_order_item"
+_ORDER_TERMS = KeyedTable("order_terms", _ORDER_KEY)
+_LINE_KEYS = KeyedTable("line_keys", _LINE_KEY)
 _TERMS = ["row_no", _ORDER_KEY, "currency", "currency_rate", "created_at"]
 
 
-def _first_so_far(draft: Draft, table: str, rows: DataFrame, key: str) -> DataFrame:
+def _first_so_far(draft: Draft, table: KeyedTable, rows: DataFrame) -> DataFrame:
     """Each key's first raw row, unless an earlier one is stored.
 
     These are nearly always new keys. The rest have ``displaces`` set: they were delivered after a
     row that follows them in the export.
     """
-    firsts = keep_first(rows, [key], "row_no")
-    if table not in draft:
-        return draft.materialize(firsts.withColumn("displaces", F.lit(False)), table)
-    stored = narrow_to(draft.read(table), rows, key).groupBy(key).agg(F.min("row_no").alias("was"))
+    firsts = keep_first(rows, [table.key], "row_no")
+    if table.name not in draft:
+        return draft.materialize(firsts.withColumn("displaces", F.lit(False)), table.name)
+    stored = table.near(draft, rows).groupBy(table.key).agg(F.min("row_no").alias("was"))
     winners = (
-        lookup(firsts, stored, [key], null_safe=True)
+        lookup(firsts, stored, [table.key], null_safe=True)
         .where(F.isnull("was") | (F.col("row_no") < F.col("was")))
         .select(*firsts.columns, F.isnotnull("was").alias("displaces"))
     )
-    return draft.materialize(winners, table)
+    return draft.materialize(winners, table.name)
 
 
 def _take_orders(draft: Draft, raw_orders: DataFrame) -> DataFrame:
-    orders = _first_so_far(draft, _ORDER_TERMS, raw_orders.select(_TERMS), _ORDER_KEY)
-    draft.append(_ORDER_TERMS, cleaning.type_orders(orders.select(_TERMS)))
+    orders = _first_so_far(draft, _ORDER_TERMS, raw_orders.select(_TERMS))
+    _ORDER_TERMS.append(draft, cleaning.type_orders(orders.select(_TERMS)))
     return orders
 
 
+def _take_lines(draft: Draft, raw_lines: DataFrame) -> DataFrame:
+    lines = _first_so_far(draft, _LINE_KEYS, raw_lines)
+    _LINE_KEYS.append(draft, lines.select(_LINE_KEY, "row_no", "fk_sales_order"))
+    return lines
+
+
+def _terms_of(draft: Draft, lines: DataFrame) -> DataFrame:
+    """All terms that the orders of ``lines`` have ever been stored with."""
+    return _ORDER_TERMS.rows_of(draft, lines.select(F.col("fk_sales_order").alias(_ORDER_KEY)))
+
+
 def _outdated_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored lines that the new ``orders`` price differently or the new ``lines`` displace.
 
-    Unless something is displaced, only the lines waiting under the null month need to be read.
+    They wait under the null month, or lie in a month that a displaced row's order has had.
     """
-    arrived = orders.select(F.col(_ORDER_KEY).alias("fk_sales_order"))
+    arrived = orders.select(F.col(_ORDER_KEY).alias("fk_sales_order"), "displaces")
     if orders.select("displaces").union(lines.select("displaces")).where("displaces").isEmpty():
         return lookup(draft.read(ITEMS_CLEAN, [None]), arrived, ["fk_sales_order"], "left_semi")
-    stored = draft.read(ITEMS_CLEAN)
+    displacing = lines.where("displaces")
+    displaced = _LINE_KEYS.rows_of(draft, displacing).unionByName(
+        arrived.where("displaces"), allowMissingColumns=True
+    )
+    stored = draft.read(ITEMS_CLEAN, [None, *partitions_of(_terms_of(draft, displaced), "month")])
     repriced = lookup(stored, arrived, ["fk_sales_order"], "left_semi")
-    return repriced.unionByName(having_key(stored, lines.where("displaces"), [_LINE_KEY]))
+    return repriced.unionByName(having_key(stored, displacing, [_LINE_KEY]))
 
 
 def _price(draft: Draft, lines: DataFrame) -> DataFrame:
     """Price typed lines at the stored terms of their orders."""
-    wanted = lines.select(F.col("fk_sales_order").alias(_ORDER_KEY))
-    terms = narrow_to(draft.read(_ORDER_TERMS), wanted, _ORDER_KEY)
-    return cleaning.price_lines(lines, cleaning.first_orders(terms))
+    return cleaning.price_lines(lines, cleaning.first_orders(_terms_of(draft, lines)))
 
 
 def _store_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> set[str | None]:
@@ -79,7 +93,7 @@ def _store_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> set[str |
         returning = lacking_key(outdated, lines.where("displaces"), [_LINE_KEY])
         rows = _price(draft, new.unionByName(returning.select(new.columns))).unionByName(staying)
     else:
-        vacated, rows = [], cleaning.price_lines(new, draft.read(_ORDER_TERMS))
+        vacated, rows = [], cleaning.price_lines(new, _ORDER_TERMS.read(draft))
     return draft.append(ITEMS_CLEAN, rows.hint("rebalance", "month"), "month", replacing=vacated)
 
 
@@ -92,14 +106,9 @@ def merge_clean_lines(draft: Draft, raw_orders: DataFrame, raw_lines: DataFrame)
     orders, lines = concurrently(
         draft.spark,
         partial(_take_orders, draft, raw_orders),
-        partial(_first_so_far, draft, _LINE_KEYS, raw_lines, _LINE_KEY),
-    )
-    months, _ = concurrently(
-        draft.spark,
-        partial(_store_lines, draft, orders, lines),
-        partial(draft.append, _LINE_KEYS, lines.select(_LINE_KEY, "row_no")),
+        partial(_take_lines, draft, raw_lines),
     )
-    return months
+    return _store_lines(draft, orders, lines)
 
 
 def refresh_monthly_margin(

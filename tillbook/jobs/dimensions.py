@@ -12,14 +12,14 @@ from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import star
 from tillbook.operators.geography import CODE
 from tillbook.operators.history import extend_keys
-from tillbook.operators.joins import having_key, lacking_key
+from tillbook.operators.joins import lacking_key
 from tillbook.operators.ranking import number_rows
 from tillbook.sources.store import Draft
 
-PRODUCT_DAYS = KeyedTable("product_days", ["product_id"], serial=True)
-PRODUCT_VERSIONS = KeyedTable("product_versions", ["product_id"], serial=True)
-ADDRESS_DAYS = KeyedTable("address_days", ["address_id"], serial=True)
-DIM_ADDRESS = KeyedTable("dim_address", ["address_id"], serial=True)
+PRODUCT_DAYS = KeyedTable("product_days", "product_id")
+PRODUCT_VERSIONS = KeyedTable("product_versions", "product_id")
+ADDRESS_DAYS = KeyedTable("address_days", "address_id")
+DIM_ADDRESS = KeyedTable("dim_address", "address_id")
 GEO_KEYS = "geo_keys"
 
 
@@ -36,16 +36,15 @@ def _keyed_product_versions(draft: Draft, days: DataFrame) -> DataFrame:
     if PRODUCT_VERSIONS.name not in draft:
         return number_rows(versions, star.PRODUCT_VERSION, "product_key")
     versions = draft.materialize(versions, "product-versions")
-    stored = PRODUCT_VERSIONS.read(draft)
-    last_key = _last_key(draft, stored, "product_key")
-    same_products = having_key(stored, versions, ["product_id"])
-    return extend_keys(versions, same_products, star.PRODUCT_VERSION, "product_key", last_key)
+    stored, last_key = PRODUCT_VERSIONS.rows_of(draft, versions), draft.marks["last_product_key"]
+    return extend_keys(versions, stored, star.PRODUCT_VERSION, "product_key", last_key)
 
 
 def rebuild_product_history(draft: Draft, products: DataFrame) -> None:
     """Replace the price history by that of a full extract. Surviving versions keep their keys."""
     days = PRODUCT_DAYS.replace(draft, star.product_days(products))
-    PRODUCT_VERSIONS.replace(draft, _keyed_product_versions(draft, days))
+    written = PRODUCT_VERSIONS.replace(draft, _keyed_product_versions(draft, days))
+    _last_key(draft, written, "product_key")
 
 
 def merge_product_history(draft: Draft, changes: DataFrame) -> None:
@@ -54,7 +53,8 @@ def merge_product_history(draft: Draft, changes: DataFrame) -> None:
     A version keeps its key for as long as its product and opening day stay the same.
     """
     days = PRODUCT_DAYS.merge(draft, changes, star.product_days)
-    PRODUCT_VERSIONS.replace_keys(draft, changes, _keyed_product_versions(draft, days))
+    written = PRODUCT_VERSIONS.replace_keys(draft, days, _keyed_product_versions(draft, days))
+    _last_key(draft, written, "product_key")
 
 
 def rebuild_address_history(draft: Draft, addresses: DataFrame) -> None:
@@ -66,7 +66,7 @@ def rebuild_address_history(draft: Draft, addresses: DataFrame) -> None:
 def merge_address_history(draft: Draft, changes: DataFrame) -> None:
     """Merge new and late address rows, which may split, shift or remove stored versions."""
     days = ADDRESS_DAYS.merge(draft, changes, star.address_days)
-    DIM_ADDRESS.replace_keys(draft, changes, star.dim_address(days))
+    DIM_ADDRESS.replace_keys(draft, days, star.dim_address(days))
 
 
 def extend_geo_keys(draft: Draft, addresses: DataFrame) -> DataFrame:

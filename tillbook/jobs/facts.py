@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import date_id, day_of, month_of
 from tillbook.jobs import dimensions
 from tillbook.jobs.dimensions import DIM_ADDRESS, GEO_KEYS, PRODUCT_VERSIONS
+from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.jobs.orders import ORDERS
 from tillbook.operators import star
 from tillbook.operators.joins import having_key, lacking_key, lookup
 from tillbook.session import concurrently
+from tillbook.sources.schemas import TIMESTAMP
 from tillbook.sources.store import Draft, Store, partitions_of
 
 FACT_SALES = "fact_sales"
@@ -31,12 +33,17 @@ def _by_month(facts: DataFrame) -> DataFrame:
     return spread.sortWithinPartitions(SALE_MONTH, "date_id", "product_key")
 
 
-def facts_between(store: Store, start: date, end: date) -> DataFrame:
-    """The facts sold from ``start`` up to but excluding ``end``; reads only their months."""
-    last = end - timedelta(days=1)
-    months = F.col(SALE_MONTH).between(f"{start:%Y-%m}", f"{last:%Y-%m}")
-    days = F.col("date_id").between(date_id(F.lit(start)), date_id(F.lit(last)))
-    return store.read(FACT_SALES).where(months & days)
+def facts_between(store: Store, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The facts sold from ``start`` up to but excluding ``end``; reads only their months.
+
+    Either end may be open. Undated facts come only when both are.
+    """
+    facts = store.read(FACT_SALES)
+    if start:
+        facts = facts.where(F.col(SALE_MONTH) >= start.isoformat()[:7])
+    if end:
+        facts = facts.where(F.col(SALE_MONTH) <= (end - timedelta(days=1)).isoformat()[:7])
+    return star.sold_between(facts, start, end)
 
 
 def rebuild_facts(draft: Draft, extracts: Mapping[str, DataFrame]) -> None:
@@ -69,37 +76,49 @@ def _changed_from(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return lookup(rows, first_days, [key])
 
 
-def _facts_in_doubt(
-    draft: Draft, orders: DataFrame, delivery: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The stored facts that a delivery repeats, or whose order, product or address it changes.
+def _touched_orders(before: Store, delivery: Mapping[str, DataFrame]) -> DataFrame:
+    """The stored orders that a delivery names, or whose address it changes by their day.
 
-    ``orders`` are those that the facts were built from. A change to a product or an address cannot
-    affect what was sold before its day, so earlier months are not even read.
+    The former are read from their own buckets. The latter cannot be older than the earliest move,
+    so Parquet's statistics skip the buckets before it.
     """
     versions, items = delivery["shop_orders"], delivery["shop_order_items"]
-    named = versions.select("order_id").union(items.select("order_id"))
-    moved = _changed_from(orders, delivery["shop_addresses"], "address_id").where(
-        F.to_date("ordered_at") >= F.col("changed_from")
-    )
-    touched = having_key(orders, named, ["order_id"]).unionByName(moved.select(orders.columns))
-    touched = draft.materialize(touched.select("order_id", "ordered_at").distinct(), "orders")
+    named = ORDERS.rows_of(before, versions.select("order_id").union(items.select("order_id")))
+    moves = delivery["shop_addresses"]
+    (moved_from,) = moves.agg(F.to_date(F.min("updated_at")).cast("string")).first()
+    if moved_from is None:
+        return named
+    since = ORDERS.read(before).where(F.col("ordered_at") >= F.lit(moved_from).cast(TIMESTAMP))
+    is_after_move = F.to_date("ordered_at") >= F.col("changed_from")
+    moved = _changed_from(since, moves, "address_id").where(is_after_move)
+    return named.unionByName(moved.select(named.columns))
+
+
+def _facts_in_doubt(draft: Draft, touched: DataFrame, products: DataFrame) -> DataFrame:
+    """The stored facts of the ``touched`` orders, and those that changed ``products`` may affect.
 
+    A change cannot affect what was sold before its day, so earlier months are not even read.
+    """
+    touched = draft.materialize(touched.select("order_id", "ordered_at").distinct(), "orders")
     month = F.col(SALE_MONTH)
     order_months = partitions_of(touched, month_of(F.col("ordered_at")))
-    (repriced_from,) = delivery["shop_products"].agg(month_of(F.min("updated_at"))).first()
+    (repriced_from,) = products.agg(month_of(F.min("updated_at"))).first()
     stored = draft.read(FACT_SALES).where(
         month.isNull() | month.isin(order_months) | (month >= repriced_from)
     )
     flags = touched.select("order_id", F.lit(True).alias("touched"))
     in_doubt = (
-        lookup(_changed_from(stored, delivery["shop_products"], "product_id"), flags, ["order_id"])
+        lookup(_changed_from(stored, products, "product_id"), flags, ["order_id"])
         .where(F.col("touched") | (F.col("date_id") >= date_id(F.col("changed_from"))))
         .select(stored.columns)
     )
     return draft.materialize(in_doubt, "facts-in-doubt")
 
 
+def _rows_of(draft: Draft, lines: DataFrame, *tables: KeyedTable) -> list[DataFrame]:
+    return concurrently(draft.spark, *(partial(table.rows_of, draft, lines) for table in tables))
+
+
 def _screen_again(draft: Draft, items: DataFrame, in_doubt: DataFrame) -> DataFrame:
     """Screen the delivered lines, those waiting in quarantine, and those of the facts in doubt."""
     is_waiting = F.col("reason").isin(star.UNKNOWN_ORDER, star.UNKNOWN_PRODUCT)
@@ -109,22 +128,14 @@ def _screen_again(draft: Draft, items: DataFrame, in_doubt: DataFrame) -> DataFr
         in_doubt.withColumnRenamed("sale_id", "item_id"),
     ]
     lines = reduce(DataFrame.unionByName, (part.select(star.LINE_COLUMNS) for part in parts))
-    screened = star.screen_lines(
-        lines,
-        having_key(ORDERS.read(draft), lines, ["order_id"]),
-        having_key(PRODUCT_VERSIONS.read(draft), lines, ["product_id"]),
-    )
+    screened = star.screen_lines(lines, *_rows_of(draft, lines, ORDERS, PRODUCT_VERSIONS))
     return draft.materialize(screened, "screened-lines")
 
 
 def _upsert_facts(draft: Draft, screened: DataFrame, in_doubt: DataFrame) -> None:
     """Store the facts of ``screened`` that are new or differ, rewriting only their months."""
-    facts = star.fact_sales(
-        screened,
-        having_key(PRODUCT_VERSIONS.read(draft), screened, ["product_id"]),
-        having_key(DIM_ADDRESS.read(draft), screened, ["address_id"]),
-        draft.read(GEO_KEYS),
-    )
+    histories = _rows_of(draft, screened, PRODUCT_VERSIONS, DIM_ADDRESS)
+    facts = star.fact_sales(screened, *histories, draft.read(GEO_KEYS))
     changed = draft.materialize(lacking_key(facts, in_doubt, facts.columns), "changed-facts")
     superseded = having_key(in_doubt, changed, ["sale_id"])
     dates = changed.select("date_id").union(superseded.select("date_id"))
@@ -143,9 +154,10 @@ def merge_facts(draft: Draft, delivery: Mapping[str, DataFrame]) -> None:
     if FACT_SALES not in draft:
         rebuild_facts(draft, delivery)
         return
+    touched = _touched_orders(draft, delivery)
     in_doubt, *_ = concurrently(
         draft.spark,
-        partial(_facts_in_doubt, draft, ORDERS.read(draft), delivery),
+        partial(_facts_in_doubt, draft, touched, delivery["shop_products"]),
         partial(ORDERS.merge, draft, delivery["shop_orders"], star.current_orders),
         partial(dimensions.merge_product_history, draft, delivery["shop_products"]),
         partial(dimensions.merge_address_history, draft, delivery["shop_addresses"]),

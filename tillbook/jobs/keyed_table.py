@@ -1,72 +1,95 @@
-"""Upserts into a stored table, touching only the part of it that the changed keys fall in."""
+"""Stored tables of which a batch reads and rewrites only the buckets that its keys fall in."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.keys import Bucketing
 from tillbook.operators.joins import having_key, lacking_key
-from tillbook.sources.store import Draft, Store, partitions_of
+from tillbook.sources.store import Draft, Store, partitions_of, updating
 
 _BUCKET = "bucket"
+_BUCKETING = "bucketing"
 
-# Consecutive serial ids share a bucket, so that changes to recent rows touch few buckets.
-_IDS_PER_BLOCK = 1 << 20
+
+def create_store(spark: SparkSession, store_dir: str, bucketing: Bucketing) -> None:
+    """Start an empty store whose tables will be divided by ``bucketing`` instead of the default."""
+    with updating(spark, store_dir) as draft:
+        if draft.version:
+            raise FileExistsError(f"{store_dir} is a store already")
+        draft.marks[_BUCKETING] = asdict(bucketing)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table divided into buckets by ``key``, which may have one row or several.
 
-    A store's number of buckets is the cluster's parallelism at its first write, unless the mark
-    ``buckets`` was set before. Set ``serial`` for a single numeric key that counts upwards.
+    The :class:`Bucketing` is recorded with the store, and stays the same on any cluster.
     """
 
     name: str
-    key: Sequence[str]
-    serial: bool = False
-
-    def _bucket(self, store: Store) -> Column:
-        count = store.marks.setdefault("buckets", store.spark.sparkContext.defaultParallelism)
-        if self.serial:
-            return F.pmod(F.floor(F.col(self.key[0]) / _IDS_PER_BLOCK), count).cast("int")
-        return F.pmod(F.xxhash64(*self.key), count).cast("int")
-
-    def _laid_out(self, store: Store, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket(store)).hint("rebalance", _BUCKET)
+    key: str
 
     def read(self, store: Store, buckets: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, of all buckets or of those given."""
         return store.read(self.name, buckets).drop(_BUCKET)
 
+    def near(self, store: Store, keys: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of ``keys``: all of theirs, and their neighbours'."""
+        return self.read(store, partitions_of(keys, self._bucket(store)))
+
+    def rows_of(self, store: Store, keys: DataFrame) -> DataFrame:
+        """The stored rows of ``keys``. Only their buckets are opened."""
+        return having_key(self.near(store, keys), keys, [self.key])
+
     def replace(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         return draft.replace(self.name, self._laid_out(draft, rows), _BUCKET).drop(_BUCKET)
 
-    def replace_keys(self, draft: Draft, keys: DataFrame, rows: DataFrame) -> None:
-        """Store ``rows`` in place of all rows of ``keys``. A key without new rows disappears."""
-        if self.name in draft:
-            self._rewrite(draft, partitions_of(keys, self._bucket(draft)), keys, rows)
-        else:
-            self.replace(draft, rows)
+    def append(self, draft: Draft, rows: DataFrame) -> None:
+        """Add ``rows`` to their buckets, without reading or rewriting any."""
+        draft.append(self.name, self._laid_out(draft, rows), _BUCKET)
+
+    def replace_keys(self, draft: Draft, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of all rows of ``keys``. A key without new rows disappears.
+
+        Returns what the rewritten buckets now hold.
+        """
+        if self.name not in draft:
+            return self.replace(draft, rows)
+        return self._rewrite(draft, partitions_of(keys, self._bucket(draft)), keys, rows)
 
     def merge(
         self, draft: Draft, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Store ``reduce`` of the new ``rows`` together with the stored rows of their keys.
 
-        Returns what is now stored for those keys.
+        ``rows`` are computed once. Returns what is now stored for their keys.
         """
         if self.name not in draft:
             return self.replace(draft, reduce(rows))
-        buckets = partitions_of(rows, self._bucket(draft))
-        stored = having_key(self.read(draft, buckets), rows, self.key)
-        self._rewrite(draft, buckets, rows, reduce(stored.unionByName(rows.select(stored.columns))))
-        return having_key(self.read(draft, buckets), rows, self.key)
+        batch = draft.materialize(reduce(rows), self.name)
+        buckets = partitions_of(batch, self._bucket(draft))
+        stored = having_key(self.read(draft, buckets), batch, [self.key])
+        rewritten = self._rewrite(draft, buckets, batch, reduce(stored.unionByName(batch)))
+        return having_key(rewritten, batch, [self.key])
+
+    def _bucket(self, store: Store) -> Column:
+        if self.name in store and _BUCKETING not in store.marks:
+            raise LookupError(f"{store.root} does not record how it is divided: load it anew")
+        bucketing = Bucketing(**store.marks.setdefault(_BUCKETING, asdict(Bucketing())))
+        return bucketing.bucket_of(F.col(self.key))
 
-    def _rewrite(self, draft: Draft, buckets: list[int], keys: DataFrame, rows: DataFrame) -> None:
+    def _laid_out(self, store: Store, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket(store)).hint("rebalance", _BUCKET)
+
+    def _rewrite(
+        self, draft: Draft, buckets: list[int], keys: DataFrame, rows: DataFrame
+    ) -> DataFrame:
         if buckets:
-            others = lacking_key(self.read(draft, buckets), keys, self.key)
+            others = lacking_key(self.read(draft, buckets), keys, [self.key])
             merged = self._laid_out(draft, others.unionByName(rows))
             draft.append(self.name, merged, _BUCKET, replacing=buckets)
+        return self.read(draft, buckets)

@@ -12,7 +12,7 @@ from tillbook.operators.dedup import keep_first
 from tillbook.sources.parquet import cluster, write_table
 from tillbook.sources.store import updating
 
-ORDERS = KeyedTable("orders", ["order_id"], serial=True)
+ORDERS = KeyedTable("orders", "order_id")
 
 
 def _latest_as_first_taken(versions: DataFrame) -> DataFrame:
@@ -33,9 +33,9 @@ def load_changed_orders(
         mark = F.lit(draft.marks.get("updated_at")).cast("timestamp_ntz")
         changed = order_versions.where(mark.isNull() | (F.col("updated_at") > mark - look_back))
         taken = changed.drop("loaded_on").withColumn("run_no", F.lit(run_no))
-        ORDERS.merge(draft, taken, _latest_as_first_taken)
+        merged = ORDERS.merge(draft, taken, _latest_as_first_taken)
         newest = F.greatest(mark, F.max("updated_at")).cast("string")
-        (draft.marks["updated_at"],) = changed.agg(newest).first()
+        (draft.marks["updated_at"],) = merged.agg(newest).first()
         return ORDERS.read(draft)
 
 

@@ -1,12 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least one in this many rows, so there are at most this many.
-MAX_HOT_KEYS = 200
+from tillbook.functions.keys import Bucketing
+
+# A key is hot when it fills a shuffle partition by itself, or holds one in this many rows.
+HOT_ONE_IN = 200
 _PROBE_FRACTION = 0.02
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -14,6 +18,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 # What a broadcast hash table needs for each key, besides the key itself.
 _BYTES_PER_ENTRY = 96
 
+# A scan is given up to this many ranges of keys to skip by, and else the one that spans them all.
+_MAX_PUSHED_RANGES = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -21,13 +28,14 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with one or a few rows per key.
 
     Spark broadcasts ``table`` when its measured size allows, and otherwise splits a hot partition
     of ``rows`` over many tasks. It only splits joins that have a shuffle of their own on both
     sides, though, and ``table`` has usually just been grouped by the key. Joining on the key's
-    hash as well gives the join its own shuffles.
+    hash as well gives the join its own shuffles. Where no key ``may_be_hot``, they are spared.
 
     Null keys match each other only when ``null_safe`` is set.
     """
@@ -35,7 +43,7 @@ def lookup(
     pairs = [(F.col(name), F.col(other)) for name, other in renamed.items()]
     equal = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
     alike = [F.col(other).try_cast(rows.schema[name].dataType) for name, other in renamed.items()]
-    condition = [F.xxhash64(*on) == F.xxhash64(*alike), *equal]
+    condition = [F.xxhash64(*on) == F.xxhash64(*alike), *equal] if may_be_hot else equal
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -44,12 +52,12 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the keys that are hot in a sample of ``rows``. Null may be among them."""
+def _hot_hashes(rows: DataFrame, on: Sequence[str], one_in: int) -> list[int]:
+    """The hashes of the keys, null among them, that hold one in so many of a sample of ``rows``."""
     hashes = rows.select(F.xxhash64(*on).alias("hash")).sample(_PROBE_FRACTION, seed=0)
-    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).take(one_in + 1))
     total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count * MAX_HOT_KEYS >= total]
+    return [key for key, count in counts.items() if count * one_in >= total]
 
 
 def salted_lookup(
@@ -65,13 +73,16 @@ def salted_lookup(
     Spark weighs partitions by their compressed size, and the rows of one key compress well. So
     unless ``table`` is broadcast, hot keys are looked for at once. Their rows are spread over all
     partitions by ``row_id``, and only their rows of ``table`` are copied. The result is the same
-    whichever keys are found. ``probe`` is a cheaper stand-in for ``rows`` to look for them in.
+    whichever keys are found, except that a right join may list a hot key as unmatched as well.
+    ``probe`` is a cheaper stand-in for ``rows`` to look for them in.
     """
-    hot = [] if _will_be_broadcast(table) else _hot_hashes(rows if probe is None else probe, on)
-    if not hot:
+    if how != "right" and _will_be_broadcast(table):
         return lookup(rows, table, on, how)
-    typed_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_hashes(rows if probe is None else probe, on, max(partitions, HOT_ONE_IN))
+    if not hot:
+        return lookup(rows, table, on, how, may_be_hot=False)
+    typed_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
     # Several salts per partition even out the partitions that happen to get more than one.
     salts = F.when(F.xxhash64(*typed_key).isin(hot), 4 * partitions).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
@@ -101,13 +112,20 @@ def narrow_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Cheaply cut a large stored ``history`` down before it is joined to a ``batch``.
 
     All rows of the batch's keys stay, and some others may. The batch is measured at once. Its
-    range of keys is pushed into the scan, so where keys rise over time, Parquet's statistics skip
-    all but the recent files. Keys that fit into ``MAX_BROADCAST_BYTES`` also filter row by row.
+    ranges of keys are pushed into the scan, so where keys rise over time, Parquet's statistics skip
+    all but the recent files and those of any early key. Keys that fit into
+    ``MAX_BROADCAST_BYTES`` also filter row by row.
     """
-    entry = F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _BYTES_PER_ENTRY
-    lowest, highest, size = batch.agg(F.min(key), F.max(key), F.zeroifnull(F.sum(entry))).first()
-    in_range = history.where(F.col(key).between(lowest, highest) | F.isnull(key))
-    if size > MAX_BROADCAST_BYTES:
+    value = F.col(key)
+    entry = F.zeroifnull(F.octet_length(value.cast("string"))) + _BYTES_PER_ENTRY
+    by_bucket = batch.groupBy(F.greatest(Bucketing().bucket_of(value), F.lit(-1)))
+    buckets = by_bucket.agg(F.min(key), F.max(key), F.sum(entry)).collect()
+    ranges = [(lowest, highest) for _, lowest, highest, _ in buckets if lowest is not None]
+    if len(ranges) > _MAX_PUSHED_RANGES:
+        ranges = [(min(lowest for lowest, _ in ranges), max(highest for _, highest in ranges))]
+    tests = [value.isNull(), *(value.between(*ends) for ends in ranges)]
+    in_range = history.where(reduce(operator.or_, tests))
+    if sum(size for *_, size in buckets) > MAX_BROADCAST_BYTES:
         return in_range
     return lookup(in_range, F.broadcast(batch.select(key)), [key], "left_semi", null_safe=True)
 

@@ -1,7 +1,5 @@
 """Competitors' offers: made comparable with our packs, averaged, and watched for price wars."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,18 +63,16 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
 def competitor_quotes(offers: DataFrame, price_list: DataFrame) -> DataFrame:
     """Each competitor's newest regular, comparable price for each of our products.
 
-    A newer promotion or a reading without a price does not hide it. A product compares either
-    with the offers that name a weight or with those that do not, so only the newest of each kind
-    is joined to the catalogue.
+    A newer promotion, or a newer reading that cannot be compared, does not hide it.
     """
     mapped = _with_offer_grams(regular_offers(offers).where(F.isnotnull("product_id")))
-    kind = ["product_id", "competitor", F.isnull("offer_grams")]
-    return (
-        keep_first(mapped, kind, *_newest_first())
-        .join(_our_packs(price_list), "product_id")
-        .select(*_QUOTE, _comparable_price(F.col("price")))
-        .where(F.isnotnull("comparable_price"))
-    )
+    packs = _our_packs(price_list)
+    paired = salted_lookup(mapped, packs, ["product_id"], "offer_id", "inner", probe=offers)
+    restated = paired.select(*_QUOTE, _comparable_price(F.col("price")))
+    # Sorting the unusable last, rather than filtering first, reads each title's weight only once.
+    unusable = F.isnull("comparable_price")
+    newest = keep_first(restated, ["product_id", "competitor"], unusable, *_newest_first())
+    return newest.where(~unusable)
 
 
 def with_matched_offers(offers: DataFrame, matches: DataFrame) -> DataFrame:
@@ -140,21 +136,6 @@ def sharp_cuts(daily: DataFrame, policy: PricingPolicy = DEFAULT_POLICY) -> Data
     return cuts.withColumn("drop_pct", percent(previous - price, previous))
 
 
-def observed_before(day: date) -> Column:
-    """Whether an offer was read before ``day``."""
-    # PySpark cannot send a date before the year 1000 as such, and one bad row can produce it.
-    return F.col("observed_on") < F.lit(day.isoformat()).cast("date")
-
-
-def sharp_cuts_since(
-    offers: DataFrame, day: date, policy: PricingPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """The :func:`sharp_cuts` from ``day`` on. Of older offers, only each listing's last is used."""
-    is_older = observed_before(day)
-    last_before = keep_first(regular_offers(offers.where(is_older)), LISTING, *_newest_first())
-    return sharp_cuts(daily_prices(offers.where(~is_older).unionByName(last_before)), policy)
-
-
 def quarantine_reason() -> Column:
     """Why a delivered offer is unusable, or null. A missing price is a reading of "no quote"."""
     untitled = F.isnull("title") | (F.trim("title") == "")

@@ -1,5 +1,7 @@
 """Building the star schema's dimensions and its sales fact from the operational extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,6 +166,15 @@ def fact_sales(
     return _as_declared(keyed, "fact_sales")
 
 
+def sold_between(facts: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The facts from ``start`` up to but excluding ``end``. Either may be left open."""
+    if start:
+        facts = facts.where(F.col("date_id") >= date_id(F.lit(start)))
+    if end:
+        facts = facts.where(F.col("date_id") < date_id(F.lit(end)))
+    return facts
+
+
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Pair each distinct line with its current order. Nothing is validated."""
     lines = distinct_lines(items)

@@ -1,25 +1,73 @@
 """Live pricing tables, fed by competitor offers that may come late, twice or out of order."""
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.dates import week_start
 from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
 from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import offers
-from tillbook.operators.joins import having_key, lacking_key, narrow_to
+from tillbook.operators.joins import having_key, lacking_key
 from tillbook.operators.offers import LISTING
 from tillbook.operators.pricing import recommend_prices
-from tillbook.sources.store import Draft
+from tillbook.session import concurrently
+from tillbook.sources.store import Draft, partitions_of
 from tillbook.streaming.runner import UNTIL_CAUGHT_UP, Pace, arriving, maintain
 
 REVIEW_QUEUE = "review_queue"
-RECOMMENDATIONS = KeyedTable("recommendations", ["product_id"])
+WEEK = "week_start"
+RECOMMENDATIONS = KeyedTable("recommendations", "product_id")
 
 _DAILY_PRICES = "daily_prices"
-_QUOTES = KeyedTable("quotes", ["product_id"])
+_LISTING_WEEKS = KeyedTable("listing_weeks", "title")
+_LISTING_WEEK = [*LISTING, WEEK]
+_QUOTES = KeyedTable("quotes", "product_id")
+
+
+def _by_week(readings: DataFrame) -> DataFrame:
+    return readings.withColumn(WEEK, week_start(F.col("observed_on")).cast("string"))
+
+
+def _all_weeks(listings: DataFrame) -> DataFrame:
+    weeks = F.sort_array(F.array_distinct(F.flatten(F.collect_set("weeks"))))
+    return listings.groupBy(LISTING).agg(weeks.alias("weeks"))
+
+
+def _weeks_around(draft: Draft, readings: DataFrame) -> DataFrame:
+    """The weeks of new ``readings``, and the nearest in which each listing was seen on either side.
+
+    A reading bears on its own review and the next, so all but the earlier week are ``stale``.
+    """
+    seen = readings.select(_LISTING_WEEK).distinct()
+    known = _LISTING_WEEKS.merge(draft, seen.withColumn("weeks", F.array(WEEK)), _all_weeks)
+    neighbour = F.get("weeks", F.array_position("weeks", F.col(WEEK)) - 1 + F.col("step"))
+    around = (
+        seen.join(known, LISTING)
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*LISTING, neighbour.alias(WEEK))
+        .agg((F.max("step") >= 0).alias("stale"))
+    )
+    return draft.materialize(around.dropna(), "weeks")
+
+
+def _update_reviews(draft: Draft, batch: DataFrame, policy: PricingPolicy) -> None:
+    readings = draft.materialize(_by_week(offers.daily_prices(batch)), "readings")
+    around, _ = concurrently(
+        draft.spark,
+        partial(_weeks_around, draft, readings),
+        partial(draft.append, _DAILY_PRICES, readings.hint("rebalance", WEEK), WEEK),
+    )
+    history = draft.read(_DAILY_PRICES, partitions_of(around, WEEK))
+    cuts = offers.sharp_cuts(offers.daily_prices(having_key(history, around, LISTING)), policy)
+    stale = around.where("stale")
+    reviews, weeks = having_key(_by_week(cuts), stale, _LISTING_WEEK), partitions_of(stale, WEEK)
+    if REVIEW_QUEUE in draft:
+        standing = lacking_key(draft.read(REVIEW_QUEUE, weeks), stale, _LISTING_WEEK)
+        reviews = reviews.unionByName(standing)
+    draft.append(REVIEW_QUEUE, reviews.hint("rebalance", WEEK), WEEK, replacing=weeks)
 
 
 def keep_price_war_reviews(
@@ -32,23 +80,11 @@ def keep_price_war_reviews(
     """Keep the ``review_queue`` of sharp competitor cuts current.
 
     A late offer takes its place in its listing's history, and may raise, alter or withdraw a
-    review. The history is only ever appended to, and a batch recomputes the reviews of its own
-    listings, from its earliest observation on.
+    review. The history and the queue are both divided by week. A batch reads the weeks around its
+    own offers, however long the history, and replaces only those of the queue.
     """
-
-    def update_queue(draft: Draft, batch: DataFrame) -> None:
-        draft.append(_DAILY_PRICES, offers.daily_prices(batch))
-        (since,) = batch.agg(F.coalesce(F.min("observed_on"), F.lit(date.max))).first()
-        histories = narrow_to(draft.read(_DAILY_PRICES), batch, "title")
-        reviews = having_key(offers.sharp_cuts_since(histories, since, policy), batch, LISTING)
-        if REVIEW_QUEUE in draft:
-            queue, is_older = draft.read(REVIEW_QUEUE), offers.observed_before(since)
-            of_other_listings = lacking_key(queue.where(~is_older), batch, LISTING)
-            reviews = reviews.unionByName(queue.where(is_older)).unionByName(of_other_listings)
-        draft.replace(REVIEW_QUEUE, reviews)
-
     stream = arriving(spark, inbox_dir, "competitor_offers", pace)
-    return maintain(stream, store_dir, update_queue, pace)
+    return maintain(stream, store_dir, partial(_update_reviews, policy=policy), pace)
 
 
 def keep_recommendations(
