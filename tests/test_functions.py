@@ -18,8 +18,9 @@ def check(spark, function, cases, dtype="string"):
 
 def test_only_plain_decimal_text_is_a_number(spark):
     readable = {" 9.90 ": "9.9000", "1.25e1": "12.5000", "-.00005": "-0.0001", "2.": "2.0000"}
-    unreadable = ["12,50", "NaN", "Infinity", "1d", "１", "", "1e14", "1e-99999999999", None]
-    check(spark, money.parse_number, readable | dict.fromkeys(unreadable))
+    unreadable = ["12,50", "NaN", "Infinity", "1d", "１", "", "1e14", "1e99999999999", None]
+    zeros = dict.fromkeys(["1e-10000", "1e-99999999999", "0e99999"], "0.0000")
+    check(spark, money.parse_number, readable | zeros | dict.fromkeys(unreadable))
 
 
 def half_away_from_zero(value, places):

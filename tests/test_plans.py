@@ -46,3 +46,10 @@ def test_reports_read_only_the_columns_that_they_need(spark, small_dir):
 
 def test_offer_filters_reach_the_scan(spark, small_dir):
     assert "GreaterThan(price,0.00)" in plan_at_scale(spark, pricing.price_war_guard, small_dir)
+
+
+@pytest.mark.parametrize("query", [sales.order_revenue, sales.top_cities_by_aov])
+def test_order_values_scan_the_orders_once_and_split_a_hot_one(spark, awkward_dir, query):
+    plan = plan_at_scale(spark, query, awkward_dir)
+    assert plan.count("/sales_order.parquet") == 1
+    assert "_salt" in plan

@@ -46,6 +46,7 @@ def test_no_geocoder_reply_breaks_the_parser(spark):
     }
     broken = [
         *(None, "", "[]", "<html>", good, f"[{good}", f"[{good}] x", f"[[{good}]]"),
+        *(f"[{good}]{rest}" for rest in (',"x":1', ',"whole":true}junk', ",7", "]junk")),
         f"[{good}]".replace('"', "'"),
         f"[{good}]".replace("48.5", "NaN"),
         f"[{good}]".replace("17", "1e999"),
@@ -177,3 +178,10 @@ def test_order_value_quantiles_stand_at_their_rank(spark, request, tables):
         for name, q in order_value.QUANTILES.items():
             near = [v for rank, v in enumerate(values, 1) if abs(rank - q * n) <= n / 10_000 + 1]
             assert row[name] in near
+
+
+def test_a_quantile_is_a_real_value_even_beyond_the_precision_of_a_double(spark):
+    values = [("SK", None, "12345678901234.5678"), (None, None, "-99999999999999.9999")]
+    orders = frame(spark, "country_code string, month string, revenue_eur decimal(18,4)", *values)
+    found = rows(order_value.order_value_quantiles(orders), "country_code month p50 p99")
+    assert found == [(*order, order[-1]) for order in values]

@@ -38,12 +38,28 @@ def type_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("fk_item").isNotNull()).select(*LINE_IDS, *numbers)
 
 
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Add price, revenue, cost and margin in EUR to typed lines that have their ``currency_rate``.
+
+    Costs are in EUR already. Every amount is rounded to four places before the next one is derived
+    from it.
+    """
+    price = F.col("product_price_local_currency") * F.col("currency_rate")
+    quantity = F.col("sold_qty")
+    return (
+        lines.withColumn("price_eur", price.try_cast(AMOUNT))
+        .withColumn("revenue_eur", (F.col("price_eur") * quantity).try_cast(AMOUNT))
+        .withColumn("cost_eur", (F.col("product_cost_eur") * quantity).try_cast(AMOUNT))
+        .withColumn("margin_eur", (F.col("revenue_eur") - F.col("cost_eur")).try_cast(AMOUNT))
+        .withColumn("margin_pct", percent(F.col("margin_eur"), F.col("revenue_eur")))
+    )
+
+
 def price_lines(lines: DataFrame, orders: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Attach typed ``lines`` to their typed ``orders`` and work out revenue, cost and margin.
 
-    A line without an order stays, with rate 1 and no month. Costs are in EUR already. Every
-    amount is rounded to four places before the next one is derived from it. Huge orders are
-    looked for in ``probe``, such as the raw lines, where ``lines`` are costly to compute.
+    A line without an order stays, with rate 1 and no month. Huge orders are looked for in
+    ``probe``, such as the raw lines, where ``lines`` are costly to compute.
     """
     terms = orders.select(
         F.col("pk_sales_order").alias("fk_sales_order"),
@@ -53,17 +69,9 @@ def price_lines(lines: DataFrame, orders: DataFrame, probe: DataFrame | None = N
         "created_at",
         "month",
     )
-    price = F.col("product_price_local_currency") * F.col("currency_rate")
-    quantity = F.col("sold_qty")
-    priced = (
-        salted_lookup(lines, terms, ["fk_sales_order"], "row_no", probe=probe)
-        .withColumn("currency_rate", F.coalesce("currency_rate", F.lit(1).cast(RATE)))
-        .withColumn("price_eur", price.try_cast(AMOUNT))
-        .withColumn("revenue_eur", (F.col("price_eur") * quantity).try_cast(AMOUNT))
-        .withColumn("cost_eur", (F.col("product_cost_eur") * quantity).try_cast(AMOUNT))
-        .withColumn("margin_eur", (F.col("revenue_eur") - F.col("cost_eur")).try_cast(AMOUNT))
-        .withColumn("margin_pct", percent(F.col("margin_eur"), F.col("revenue_eur")))
-    )
+    joined = salted_lookup(lines, terms, ["fk_sales_order"], "row_no", probe=probe)
+    rate = F.coalesce("currency_rate", F.lit(1).cast(RATE))
+    priced = with_amounts(joined.withColumn("currency_rate", rate))
     return priced.select(*(name for name in priced.columns if name != "month"), "month")
 
 

@@ -43,10 +43,13 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     A reply that is broken, empty, or lacks a name or coordinates gives nulls and ``not_found``.
     """
-    # Spark ignores whatever follows a JSON value. Inside an envelope, such leftovers are an error.
+    # Spark ignores whatever follows a JSON value. No leftover is valid both inside an object and
+    # inside an array, so the body is parsed in each of the two.
     wrapped = F.concat(F.lit('{"results":'), "body", F.lit(',"whole":true}'))
     envelope = F.from_json(wrapped, "results array<string>, whole boolean", _STRICT_JSON)
-    is_sound = F.col("_envelope.whole") & F.col("body").rlike(r"\A\s*\[\s*\{")
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", _STRICT_JSON)
+    is_one_value = F.col("_envelope.whole") & (F.size(listed) == 1)
+    is_sound = is_one_value & F.col("body").rlike(r"\A\s*\[\s*\{")
     first = F.when(is_sound, F.get("_envelope.results", 0))
 
     result = F.col("_result")

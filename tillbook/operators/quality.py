@@ -148,25 +148,32 @@ def conflicting_repeats(raw: DataFrame, key: str, columns: Sequence[str]) -> Dat
     return keys.where(F.col("differing_columns") != "")
 
 
+def _holding_rank(counts: DataFrame, group: Sequence[str], value: str, rank: Column) -> DataFrame:
+    """In each group of counted values, the one at ``rank``, and the ``rank`` among its own rows."""
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy(value)) - F.col("count")
+    ranked = counts.withColumn("rank", rank - before)
+    return ranked.where(F.col("rank").between(1, F.col("count"))).select(*group, value, "rank")
+
+
 def suspect_rates(orders: DataFrame, tolerance: Decimal = Decimal("0.10")) -> DataFrame:
     """The typed orders whose exchange rate is off the median of their currency and month.
 
-    An unreadable rate counts as 1, which makes an order in forints look 400 times its size. The
-    median is taken from counts of the rates rounded to three significant digits. There are only
-    some thousands of those, so no month of orders is sorted in one place.
+    An unreadable rate counts as 1, which makes an order in forints look 400 times its size. Null
+    is a currency and a month like any other, and of two middle rates the lower is the median.
+    It is first placed in a band of three significant digits, of which there are some thousands,
+    and then among the rates of that band. So no month of orders is sorted in one place.
     """
     period = ["currency", "month"]
     rate, usual = F.col("currency_rate"), F.col("usual_rate")
-    rounded = F.format_string("%.2e", rate.cast("double")).try_cast(RATE)
-    counts = orders.groupBy(*period, rate).count()
-    counts = counts.groupBy(*period, rounded.alias("usual_rate")).agg(F.sum("count").alias("count"))
-    month = Window.partitionBy(period)
-    reaches_half = F.sum("count").over(month.orderBy(usual)) * 2 >= F.sum("count").over(month)
-    medians = (
-        counts.withColumn("reaches_half", reaches_half)
-        .where("reaches_half")
-        .groupBy(period)
-        .agg(F.min(usual).alias("usual_rate"))
+    band = F.format_string("%.2e", usual.cast("double")).cast("double")
+    rates = orders.groupBy(*period, rate.alias("usual_rate")).count().withColumn("band", band)
+    bands = rates.groupBy(*period, "band").agg(F.sum("count").alias("count"))
+    middle = F.ceil(F.sum("count").over(Window.partitionBy(period)) / 2)
+    middle_band = _holding_rank(bands, period, "band", middle)
+    in_band = lookup(rates, middle_band, [*period, "band"], "inner", null_safe=True)
+    medians = _holding_rank(in_band, period, "usual_rate", F.col("rank"))
+    return (
+        lookup(orders, medians, period, null_safe=True)
+        .where(F.abs(rate - usual) > F.abs(usual) * tolerance)
+        .select("row_no", "pk_sales_order", *period, rate, usual)
     )
-    suspects = lookup(orders, medians, period).where(F.abs(rate - usual) > F.abs(usual) * tolerance)
-    return suspects.select("row_no", "pk_sales_order", *period, rate, usual)

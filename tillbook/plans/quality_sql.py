@@ -77,15 +77,9 @@ WITH rated AS (
     SELECT row_no, pk_sales_order, currency, strftime({moment("created_at")}, '%Y-%m') AS month,
            {number("o.currency_rate", 1, 8)} AS currency_rate
     FROM ({FIRST_ORDERS}) o
-), rounded AS (
-    SELECT *, (abs(currency_rate)::DECIMAL(28,8) * 100000000)::BIGINT AS units,
-           (10 ** greatest(length(units::VARCHAR) - 3, 0))::BIGINT AS step,
-           sign(currency_rate) * ((units + step // 2) // step * step) * 0.00000001 AS rough
-    FROM rated WHERE currency IS NOT NULL AND month IS NOT NULL
 )
-SELECT * EXCLUDE (units, step, rough),
-       (quantile_disc(rough, 0.5) OVER (PARTITION BY currency, month))::DECIMAL(18,8) AS usual_rate
-FROM rounded QUALIFY abs(currency_rate - usual_rate) > 0.10 * abs(usual_rate)
+SELECT *, quantile_disc(currency_rate, 0.5) OVER (PARTITION BY currency, month) AS usual_rate
+FROM rated QUALIFY abs(currency_rate - usual_rate) > 0.10 * abs(usual_rate)::DECIMAL(28,8)
 """
 
 ZERO_PRICE_SHARE = f"""

@@ -7,9 +7,10 @@ and ``orders_enriched`` wrote to. Without one, those tables are built and stored
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import AMOUNT
 from tillbook.jobs.clean_lines import refresh_monthly_margin
 from tillbook.operators import cleaning, margins, order_value
 from tillbook.operators.joins import lookup
@@ -17,7 +18,7 @@ from tillbook.plans import inputs
 from tillbook.plans.geography import orders_enriched
 from tillbook.session import concurrently
 from tillbook.sources.parquet import publish, read_landed
-from tillbook.sources.scratch import scratch_dir
+from tillbook.sources.scratch import materialize, scratch_dir
 
 
 def items_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,22 +38,31 @@ def _stored_orders(spark: SparkSession, data_dir: str, clean_dir: str | None) ->
     return spark.read.parquet(f"{clean_dir}/orders_enriched")
 
 
+def _order_values(spark: SparkSession, data_dir: str, orders: DataFrame, *keep: str) -> DataFrame:
+    return order_value.order_values(orders, read_landed(spark, data_dir, "sales_order_item"), keep)
+
+
+def _revenue() -> Column:
+    return F.col("revenue_eur").try_cast(AMOUNT)
+
+
 def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the number and the EUR revenue of its paid lines."""
-    orders = inputs.first_orders(spark, data_dir).select("row_no", "pk_sales_order", "country_code")
-    return order_value.with_revenue(orders, inputs.clean_lines(spark, data_dir))
+    orders = inputs.first_orders(spark, data_dir)
+    valued = _order_values(spark, data_dir, orders, "row_no", "country_code")
+    return valued.select("row_no", "pk_sales_order", "country_code", "paid_lines", _revenue())
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of order value beside its mean, by country and month."""
-    orders = cleaning.type_orders(inputs.first_orders(spark, data_dir))
-    valued = order_value.with_revenue(orders, inputs.clean_lines(spark, data_dir))
-    return order_value.order_value_quantiles(valued)
+    group = "country_code", "month"
+    valued = _order_values(spark, data_dir, inputs.first_orders(spark, data_dir), *group)
+    return order_value.order_value_quantiles(materialize(valued.select(*group, _revenue()), "values"))
 
 
 def _aov_of_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders, lines = inputs.enriched_orders(spark, data_dir), inputs.clean_lines(spark, data_dir)
-    return order_value.aov_all_orders(orders, lines)
+    orders = inputs.enriched_orders(spark, data_dir)
+    return order_value.aov_of_located(_order_values(spark, data_dir, orders, *order_value.LOCATION))
 
 
 def aov_all_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
