@@ -68,9 +68,10 @@ def test_a_missing_column_stops_the_batch_before_it_writes(run, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_an_export_in_several_files_must_number_its_rows(run, tmp_path):
+def test_unnumbered_files_count_in_the_order_of_their_names(run, tmp_path):
     (tmp_path / "sales_order.csv").mkdir()
-    for name in ("a.csv", "b.csv"):
-        (tmp_path / "sales_order.csv" / name).write_text(ORDERS)
-    with pytest.raises(MissingColumnError, match="row_no"):
-        run()
+    (tmp_path / "sales_order.csv/day 1.csv").write_text(ORDERS)
+    later = ORDERS.replace("0.0025", "7") + "o3,,SK,EUR,1,2025-02-10 09:00:00\n"
+    (tmp_path / "sales_order.csv/day 2.csv").write_text(later)
+    orders = rows(run().outputs["orders_enriched"], "row_no pk_sales_order currency_rate")
+    assert [order[1:] for order in orders] == [("o1", "0.0025"), ("o2", "1"), ("o3", "1")]

@@ -13,7 +13,7 @@ from tillbook.functions.money import or_zero
 from tillbook.operators import cleaning, geography, margins, order_value, quality
 from tillbook.operators.geography import LOOKUP_KEY, PLACE, PostalDirectory
 from tillbook.session import concurrently
-from tillbook.sources.csv import read_csv, write_csv
+from tillbook.sources.csv import read_csv, read_numbered_csv, write_csv
 from tillbook.sources.schemas import LANDED, MissingColumnError
 from tillbook.sources.scratch import Workspace
 
@@ -51,7 +51,7 @@ class BatchResult:
 
 
 def _read_export(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read an export. One that is a single file may leave out ``row_no``: its own order serves."""
+    """Read an export. Without ``row_no``, its rows count in the order of file name and position."""
     path = f"{input_dir}/{table}.csv"
     needed = StructType([field for field in LANDED[table] if field.name != "loaded_on"])
     try:
@@ -59,10 +59,7 @@ def _read_export(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     except MissingColumnError as error:
         if error.missing != ["row_no"]:
             raise
-        unnumbered = read_csv(spark, path, needed[1:])
-        if len(unnumbered.inputFiles()) > 1:
-            raise
-        return unnumbered.select(F.monotonically_increasing_id().alias("row_no"), "*")
+        return read_numbered_csv(spark, path, needed[1:], "row_no")
 
 
 def _export(df: DataFrame, path: str) -> DataFrame:

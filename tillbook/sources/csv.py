@@ -4,11 +4,15 @@ Files follow RFC 4180. A null is an empty field and empty text is ``""``. Since
 hold a line break, a file cannot be split between tasks: deliver large inputs as many files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.sources.schemas import TEXT, require_columns
 
+# Spark counts the rows of a task in this many bits.
+_POSITION_BITS = 33
+
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -45,3 +49,17 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     require_columns(str(paths), header, schema.names)
     fields = [schema[name] if name in schema.names else StructField(name, TEXT) for name in header]
     return spark.read.options(**_READ_OPTIONS).csv(paths, StructType(fields)).select(schema.names)
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: StructType, name: str) -> DataFrame:
+    """As :func:`read_csv`, with a first column that rises by file name and then by position.
+
+    The numbers have gaps. Only the list of files is sorted in one place.
+    """
+    file = F.input_file_name().alias("_file")
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(file)
+    ranks = listed.withColumn("_rank", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
+    rows = read_csv(spark, path, schema).select("*", file, position.alias("_position"))
+    number = F.shiftleft("_rank", _POSITION_BITS) + F.col("_position")
+    return rows.join(ranks, "_file").select(number.alias(name), *schema.names)
