@@ -230,6 +230,30 @@ def _shop_order_items(dice):
         }
 
 
+def _shop_transactions(dice):
+    for transaction_id in range(300):
+        yield {
+            "transaction_id": transaction_id,
+            "order_id": dice.reference(ORDER_IDS),
+            "transacted_at": dice.of([dice.moment()]),
+            "payment_method": dice.of(["card", "Card", "card" * 13]),
+            "amount": dice.of([*MONEY, "-10.00", "100000000.00"]),
+            "status": dice.of(["completed"] * 4 + ["failed", "Completed", "completed ", ""]),
+            "loaded_on": dice.day(),
+        }
+
+
+def _price_approvals(dice):
+    for approval_id in range(150):
+        yield {
+            "approval_id": approval_id,
+            "product_id": dice.reference([*PRODUCTS, "unlisted"]),
+            "cycle_date": dice.choice(["2025-06-02"] * 4 + ["2025-05-26"]),
+            "verdict": dice.of(["approved", "approved", "refused", "Approved", " refused"]),
+            "decided_at": dice.choice(["2025-06-03 23:59:59", "2025-06-04", "2025-06-05"]),
+        }
+
+
 def write_awkward_tables(folder, seed):
     """Write all tables to ``folder`` and return its path. Equal seeds give equal tables."""
     dice = Dice(seed)
@@ -246,6 +270,8 @@ def write_awkward_tables(folder, seed):
         "shop_addresses": dice.with_copies(_shop_addresses(dice), "address_id", "updated_at"),
         "shop_orders": dice.with_copies(_shop_orders(dice), "order_id", "updated_at"),
         "shop_order_items": dice.with_copies(_shop_order_items(dice), "item_id"),
+        "shop_transactions": dice.with_copies(_shop_transactions(dice), "transaction_id"),
+        "price_approvals": dice.with_copies(_price_approvals(dice), "approval_id"),
     }
     for name, records in tables.items():
         pq.write_table(arrow_table(LANDED[name], list(records)), f"{folder}/{name}.parquet")

@@ -2,7 +2,7 @@ import shutil
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows
 from tillbook import cli
 from tillbook.jobs import warehouse
 from tillbook.plans import pricing_sql, warehouse_sql
@@ -56,6 +56,20 @@ def test_merging_what_is_loaded_changes_nothing(spark, tillbook, small_dir, stor
     assert_matches_sql(summary, small_dir, warehouse_sql.WAREHOUSE_LOAD)
 
 
+def test_a_stored_warehouse_serves_reports_and_lookups(spark, tillbook, small_dir, tmp_path):
+    star, index, out = (tmp_path / name for name in ("star", "index", "out"))
+    tillbook("create-store", store=star, ids_per_bucket=200)
+    tillbook("load-warehouse", data=small_dir, store=star)
+    tillbook("report-sales", store=star, start="2024-02-05", end="2024-02-19", parquet=out / "weeks")
+    weeks = spark.read.parquet(f"{out}/weeks").where("breakdown = 'week'")
+    assert set(rows(weeks, "week_start")) == {("2024-02-05",), ("2024-02-12",)}
+
+    sale = Store(spark, str(star)).read("fact_sales").where("country_code = 'SK'").first()
+    tillbook("index-sales", warehouse=star, store=index, buckets=2)
+    tillbook("find-sales", "place", f"SK:{sale.postal_code}", store=index, parquet=out / "place")
+    assert (sale.sale_id,) in rows(spark.read.parquet(f"{out}/place"), "sale_id")
+
+
 def test_sql_sees_the_tables_of_a_store(tillbook, small_dir, store_dir, capsys):
     tillbook("load-orders", data=small_dir, store=store_dir, run_no=41)
     tillbook("sql", "SELECT max(run_no) + 1 AS next_run FROM orders", store=store_dir)

@@ -150,6 +150,26 @@ def test_running_a_cycle_again_leaves_other_cycles_alone(spark, cycles_dir):
     assert decisions == {"2025-06-02": "approval", "2025-06-09": "auto"}
 
 
+def test_verdicts_apply_once_and_the_undecided_wait(spark, catalogue, cycles_dir, store_dir):
+    def run(*verdicts):
+        dated = [(*verdict, CYCLE) for verdict in verdicts]
+        approvals = landed(spark, "price_approvals", "product_id verdict decided_at cycle_date", *dated)
+        store = repricing.apply_verdicts(approvals, cycles_dir, store_dir, CYCLE)
+        outcomes = rows(store.read(repricing.QUEUE_OUTCOMES), "product_id outcome")
+        return dict(outcomes), rows(store.read(repricing.PRICE_CHANGES), "product_id new_price")
+
+    repricing.open_price_list(catalogue, store_dir)
+    early = [("contested", "approved", "2025-06-03"), ("bestseller", "Approved", "2025-06-03")]
+    late = [("bestseller", "refused", "2025-06-04"), ("bestseller", "approved", "2025-06-04")]
+    backdated = [("contested", "refused", "2025-06-02"), ("steady", "approved", "2025-06-02")]
+    with stopped_before_publishing():
+        run(*early)
+    capped = [("contested", "8.80")]
+    assert run(*early) == ({"contested": "approved", "bestseller": "pending"}, capped)
+    decided = {"contested": "approved", "bestseller": "refused"}
+    assert run(*early, *late, *backdated) == (decided, capped)
+
+
 def test_decisions_are_applied_exactly_once(spark, catalogue, cycles_dir, store_dir):
     decisions = spark.read.parquet(repricing.cycle_path(cycles_dir, "recommendations", CYCLE))
     repricing.open_price_list(catalogue, store_dir)

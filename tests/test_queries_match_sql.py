@@ -24,7 +24,8 @@ def comparisons(request, spark):
     data_dir = request.getfixturevalue(request.param)
 
     def compare(query):
-        assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query), SURROGATE_KEYS)
+        result = query(spark, data_dir)
+        return assert_matches_sql(result, data_dir, statement_of(query), SURROGATE_KEYS)
 
     users = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in users)
@@ -37,7 +38,7 @@ def comparisons(request, spark):
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(comparisons, name):
-    comparisons[name].result()
+    assert comparisons[name].result() > 0
 
 
 def test_only_estimates_and_models_lack_a_statement():

@@ -1,13 +1,25 @@
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
-from tests.support import frame, landed, partitions_scanned, rows, stopped_before_publishing
-from tillbook.jobs import dimensions, facts, warehouse
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    landed,
+    opened_partitions,
+    partitions_scanned,
+    rows,
+    stopped_before_publishing,
+)
+from tillbook.functions.keys import Bucketing
+from tillbook.jobs import dimensions, facts, lookups, operational, warehouse
+from tillbook.jobs.keyed_table import create_store
+from tillbook.jobs.orders import ORDERS
 from tillbook.operators import constraints, hierarchy
-from tillbook.plans import inputs
+from tillbook.plans import inputs, warehouse_sql
 from tillbook.plans import warehouse as queries
-from tillbook.sources.model import STAR
+from tillbook.sources.model import OPERATIONAL, STAR
 from tillbook.sources.store import Store, updating
 
 
@@ -48,6 +60,49 @@ def test_a_date_filter_reads_only_its_months(loaded):
     assert min(rows(autumn, "date_id")) >= (20240915,)
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.star_sales_by_period,
+        queries.star_sales_by_category_region,
+        queries.price_snapshot_audit,
+        queries.price_change_audit,
+        queries.category_tree_sales,
+        queries.stored_star_reports,
+    ],
+)
+def test_reports_need_only_the_stored_warehouse(spark, awkward_dir, loaded, report):
+    statement = getattr(warehouse_sql, report.__name__.upper())
+    assert assert_matches_sql(report(spark, "/no/extracts", loaded.root), awkward_dir, statement)
+
+
+def test_a_lookup_of_each_kind_opens_only_the_folder_of_its_key(loaded, store_dir):
+    store = lookups.store_sales(loaded.read(facts.FACT_SALES), ORDERS.read(loaded), store_dir)
+    everything = store.read("sales_by_order").collect()
+    sale = next(row for row in everything if row.customer_id and row.postal_code)
+    for kind, columns in lookups.KINDS.items():
+        key = [sale[name] for name in columns]
+        expected = [(row.sale_id,) for row in everything if [row[name] for name in columns] == key]
+        found = lookups.find_sales(store, kind, [key, key])
+        assert rows(found, "sale_id") == sorted(expected)
+        assert partitions_scanned(found) == 1 < partitions_scanned(store.read(f"sales_by_{kind}"))
+    assert rows(lookups.find_sales(store, "customer", [[None], [-1]])) == []
+    assert rows(lookups.find_sales(store, "place", [])) == []
+
+
+def test_the_operational_tables_keep_every_constraint_after_a_restart(spark, awkward_dir, store_dir):
+    load = partial(operational.load_operational, spark, awkward_dir, store_dir, datetime(2025, 6, 2))
+    with stopped_before_publishing():
+        load()
+    store = load()
+    tables = {name: store.read(name) for name in OPERATIONAL}
+    assert all(table.schema == OPERATIONAL[name].schema for name, table in tables.items())
+    for check in (constraints.check_unique, constraints.check_foreign_keys, constraints.check_domain):
+        assert rows(check(tables)) == []
+    assert constraints.check_not_null(tables).where("null_count > 0").isEmpty()
+    assert set(rows(tables["shop_categories"], "created_at")) == {("2025-06-02 00:00:00",)}
+
+
 def test_loading_again_changes_no_row_and_no_key(spark, awkward_dir, loaded):
     directory = inputs.postal_directory(spark, awkward_dir)
     again = warehouse.load_warehouse(spark, awkward_dir, loaded.root, directory)
@@ -78,20 +133,48 @@ def test_late_price_changes_keep_surviving_keys_and_never_reuse_one(spark, store
     assert {key for *_, key in split} == {1, 3, 4}
 
 
-def test_a_merge_retries_and_repoints_lines_and_rewrites_only_their_months(spark, store_dir):
+def merge_delivery(spark, store_dir, **delivered):
     columns = {
         "shop_orders": "order_id address_id ordered_at updated_at",
         "shop_order_items": "item_id order_id product_id quantity unit_price",
         "shop_products": "product_id price updated_at",
         "shop_addresses": "address_id postal_code country_code updated_at",
     }
+    tables = {t: landed(spark, t, c, *delivered.get(t, [])) for t, c in columns.items()}
+    with updating(spark, store_dir) as draft:
+        facts.merge_facts(draft, tables)
+    return Store(spark, store_dir).read(facts.FACT_SALES)
+
+
+def test_recent_orders_neither_read_nor_rewrite_old_buckets(spark, store_dir):
+    create_store(spark, store_dir, Bucketing(ids_per_bucket=10))
+    ids = range(0, 300, 10)
+    merge_delivery(
+        spark,
+        store_dir,
+        shop_orders=[(n, n, "2025-01-15", "2025-01-15") for n in ids],
+        shop_order_items=[(n, n, n, 1, 10) for n in ids],
+        shop_products=[(n, 10, "2024-01-01") for n in ids],
+        shop_addresses=[(n, "111", "CZ", "2024-01-01") for n in ids],
+    )
+    before = set(ORDERS.read(Store(spark, store_dir)).inputFiles())
+    with opened_partitions() as opened:
+        stored = merge_delivery(
+            spark,
+            store_dir,
+            shop_orders=[(291, 50, "2025-02-01", "2025-02-01")],
+            shop_order_items=[(291, 291, 70, 1, 10)],
+            shop_products=[(70, 12, "2025-02-01")],
+        )
+    assert rows(stored.where("sale_id = 291"), "product_valid_from") == [("2025-02-01",)]
+    tables = "orders", "dim_address", "product_versions", "product_days"
+    assert [opened[table] for table in tables] == [{"29"}, {"5"}, {"7"}, {"7"}]
+    (rewritten,) = before - set(ORDERS.read(Store(spark, store_dir)).inputFiles())
+    assert len(before) == 30 and "bucket=29" in rewritten
 
-    def merge(**delivered):
-        tables = {t: landed(spark, t, c, *delivered.get(t, [])) for t, c in columns.items()}
-        with updating(spark, store_dir) as draft:
-            facts.merge_facts(draft, tables)
-        return Store(spark, store_dir).read(facts.FACT_SALES)
 
+def test_a_merge_retries_and_repoints_lines_and_rewrites_only_their_months(spark, store_dir):
+    merge = partial(merge_delivery, spark, store_dir)
     before = merge(
         shop_orders=[(n, 1, f"2025-0{n}-15", f"2025-0{n}-15") for n in (1, 2, 3, 4)],
         shop_order_items=[(n, n, 1 if n == 2 else 2, 1, 10) for n in (1, 2, 3, 4, 5)],

@@ -4,13 +4,15 @@ import pkgutil
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import SparkSession
 
 from tillbook.cli import commands
+from tillbook.functions.keys import Bucketing
 from tillbook.functions.price_rules import PricingPolicy
+from tillbook.jobs import lookups
 from tillbook.jobs.geocoding import PUBLIC_SERVICE
 from tillbook.plans.index import NAMED_QUERIES
 from tillbook.sources.parquet import LoadMode
@@ -94,6 +96,22 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--merge", action="store_true", help="the extracts hold only new rows")
     _add_use(sub)
 
+    sub = command(commands.load_operational, data=_DATA, store=_STORE)
+    sub.add_argument("--load-time", type=datetime.fromisoformat, default=datetime.now())
+
+    sub = command(commands.report_sales, store="the warehouse")
+    sub.add_argument("--start", type=date.fromisoformat, help="the first day to include")
+    sub.add_argument("--end", type=date.fromisoformat, help="the first day to leave out")
+    _add_result_options(sub)
+
+    sub = command(commands.index_sales, warehouse="the store of load-warehouse", store=_STORE)
+    sub.add_argument("--buckets", type=int, default=lookups.BUCKETS, help="folders per kind of key")
+
+    sub = command(commands.find_sales, store="the store of index-sales")
+    sub.add_argument("kind", choices=lookups.KINDS)
+    sub.add_argument("keys", nargs="+", help="ids, or places as COUNTRY:POSTAL_CODE")
+    _add_result_options(sub)
+
     command(commands.load_offers, input="delivered CSV files", store=_STORE)
 
     sub = command(commands.reprice, data=_DATA, output="for the tables of all cycles")
@@ -106,6 +124,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--data", metavar="DIR", help="its price_list fills a store that has none")
     sub.add_argument("--approved", metavar="CSV", help="the product_id of each approved change")
 
+    sub = command(commands.apply_verdicts, data=_DATA, cycles="the output of reprice", store=_STORE)
+    sub.add_argument("--cycle-date", type=date.fromisoformat, required=True)
+
     sub = command(commands.stream, inbox="Parquet files arrive in <inbox>/<table>", store=_STORE)
     sub.add_argument("name", choices=commands.STREAMS, metavar="name", help="%(choices)s")
     sub.add_argument("--data", metavar="DIR", help="landed tables that the job looks things up in")
@@ -113,5 +134,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
     _add_use(sub)
 
+    sub = command(commands.create_store, store="a new folder")
+    sub.add_argument("--ids-per-bucket", type=int, default=Bucketing.ids_per_bucket)
+    sub.add_argument("--hash-buckets", type=int, default=Bucketing.hash_buckets)
+
     command(commands.list_obsolete, store="the store to look through")
     return parser

@@ -5,13 +5,25 @@ from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import fields
 from datetime import date, datetime, timedelta
-from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.cli.tables import Tables
+from tillbook.functions.keys import Bucketing
 from tillbook.functions.price_rules import PricingPolicy
-from tillbook.jobs import clean_lines, geocoding, offers, orders, repricing, staging, warehouse
+from tillbook.jobs import (
+    clean_lines,
+    facts,
+    geocoding,
+    keyed_table,
+    lookups,
+    offers,
+    operational,
+    orders,
+    repricing,
+    staging,
+    warehouse,
+)
 from tillbook.jobs.sales_batch import run_sales_batch
 from tillbook.operators.cleaning import first_orders
 from tillbook.operators.geography import PostalDirectory, postal_keys
@@ -38,12 +50,14 @@ STREAMS = {
     "recommendations": (live_pricing.keep_recommendations, [Tables.price_list]),
 }
 
-# How a query's parameter is read from text, by the type of its default. Folders default to None.
+# How a query's parameter is read from text, by its declared type.
 _READERS = {
     str: str,
-    NoneType: str,
+    str | None: str,
     int: int,
+    float: float,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
 
@@ -66,11 +80,11 @@ def _policy(args: Namespace) -> PricingPolicy:
 
 
 def _parameters(function: Callable[..., DataFrame], assignments: list[str]) -> dict[str, object]:
-    """Read ``name=value`` pairs as the types of the function's defaults."""
+    """Read ``name=value`` pairs as the types of the function's optional parameters."""
     readers = {
-        name: _READERS[type(parameter.default)]
+        name: _READERS[parameter.annotation]
         for name, parameter in inspect.signature(function).parameters.items()
-        if type(parameter.default) in _READERS
+        if parameter.annotation in _READERS and parameter.default is not parameter.empty
     }
     pairs = (assignment.split("=", 1) for assignment in assignments)
     try:
@@ -94,6 +108,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def create_store(spark: SparkSession, args: Namespace) -> None:
+    """Start an empty store, and choose the size of the buckets that its upserts rewrite."""
+    keyed_table.create_store(spark, args.store, Bucketing(args.ids_per_bucket, args.hash_buckets))
+
+
 def list_obsolete(spark: SparkSession, args: Namespace) -> None:
     """Print the folders of a store that are no longer used and may be deleted."""
     for folder in Store(spark, args.store).obsolete_folders():
@@ -142,6 +161,30 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     warehouse.summarize(stored).show(truncate=False)
 
 
+def load_operational(spark: SparkSession, args: Namespace) -> None:
+    """Load the extracts into tables that keep every constraint, and quarantine the rest."""
+    store = operational.load_operational(spark, args.data, args.store, args.load_time)
+    operational.verdicts(store).groupBy("table_name", "reason").count().show(50)
+
+
+def report_sales(spark: SparkSession, args: Namespace) -> None:
+    """Report sales by week, product and city from a stored warehouse."""
+    _deliver(warehouse.report_sales(Store(spark, args.store), args.start, args.end), args)
+
+
+def index_sales(spark: SparkSession, args: Namespace) -> None:
+    """Store a warehouse's sales for lookups by customer, order, product and place."""
+    star = Store(spark, args.warehouse)
+    tables = star.read(facts.FACT_SALES), orders.ORDERS.read(star)
+    lookups.store_sales(*tables, args.store, args.buckets)
+
+
+def find_sales(spark: SparkSession, args: Namespace) -> None:
+    """Fetch all sales of some customers, orders, products or places."""
+    keys = [key.split(":") for key in args.keys]
+    _deliver(lookups.find_sales(Store(spark, args.store), args.kind, keys), args)
+
+
 def load_offers(spark: SparkSession, args: Namespace) -> None:
     """Add delivered competitor prices to the offer history."""
     store = offers.load_offers(spark, args.input, args.store)
@@ -167,6 +210,13 @@ def apply_prices(spark: SparkSession, args: Namespace) -> None:
     store.read(repricing.PRICE_CHANGES, [args.cycle_date]).show(truncate=False)
 
 
+def apply_verdicts(spark: SparkSession, args: Namespace) -> None:
+    """Set the queued prices of a cycle that the landed price_approvals approve."""
+    approvals = read_verified(spark, args.data, "price_approvals")
+    store = repricing.apply_verdicts(approvals, args.cycles, args.store, args.cycle_date)
+    store.read(repricing.QUEUE_OUTCOMES, [args.cycle_date]).groupBy("outcome").count().show()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current as files arrive."""
     job, needed = STREAMS[args.name]

@@ -18,11 +18,14 @@ from tillbook.operators.offers import (
 )
 from tillbook.session import concurrently
 from tillbook.sources.parquet import write_table
-from tillbook.sources.scratch import materialize
-from tillbook.sources.store import Store, updating
+from tillbook.sources.scratch import materialize, temporary_results
+from tillbook.sources.store import Draft, Store, updating
 
 PRICE_LIST = "price_list"
 PRICE_CHANGES = "price_changes"
+QUEUE_OUTCOMES = "queue_outcomes"
+
+_PROPOSAL = ["product_id", "old_price", "new_price"]
 
 
 def cycle_path(output_dir: str, table: str, cycle_date: date) -> str:
@@ -30,6 +33,10 @@ def cycle_path(output_dir: str, table: str, cycle_date: date) -> str:
     return f"{output_dir}/{table}/cycle_date={cycle_date}"
 
 
+def _proposals(decisions: DataFrame) -> DataFrame:
+    return decisions.select("product_id", "price", "recommended_price").toDF(*_PROPOSAL)
+
+
 def run_cycle(
     price_list: DataFrame,
     offers: DataFrame,
@@ -44,6 +51,18 @@ def run_cycle(
     ``recommendations``, ``approval_queue``, ``review_queue`` with the cuts behind each review, and
     ``low_margin_alerts``. Running it again replaces this cycle's part of them and no other's.
     """
+    with temporary_results(price_list.sparkSession):
+        return _run_cycle(price_list, offers, lines, output_dir, cycle_date, policy)
+
+
+def _run_cycle(
+    price_list: DataFrame,
+    offers: DataFrame,
+    lines: DataFrame,
+    output_dir: str,
+    cycle_date: date,
+    policy: PricingPolicy,
+) -> DataFrame:
     spark = price_list.sparkSession
     due = pricing.repricing_due(price_list, cycle_date, policy).where(F.col("price") > 0)
 
@@ -66,10 +85,11 @@ def run_cycle(
     recommendations = pricing.recommend_prices(due, competitor_average(quotes), policy)
     decided = pricing.decide(recommendations, contested, profile, policy)
     decisions = write("recommendations", decided)
+    reviews = contested.join(_proposals(decisions), "product_id")
     concurrently(
         spark,
         partial(write, "approval_queue", decisions.where(F.col("decision") == "approval")),
-        partial(write, "review_queue", contested),
+        partial(write, "review_queue", reviews),
         partial(write, "low_margin_alerts", decisions.where("low_margin")),
     )
     return decisions
@@ -82,6 +102,28 @@ def open_price_list(price_list: DataFrame, store_dir: str) -> None:
             draft.replace(PRICE_LIST, price_list)
 
 
+def _set_prices(draft: Draft, proposals: DataFrame, cycle_date: date) -> None:
+    """Carry out the proposals that still fit the catalogue, and log those that change a price."""
+    price, last = F.col("price"), F.col("last_priced_on")
+    applies = (price == F.col("old_price")) & (last.isNull() | (last < cycle_date))
+    catalogue = draft.read(PRICE_LIST)
+    matched = catalogue.join(proposals.select(_PROPOSAL), "product_id", "left")
+    changes = matched.where(applies & (F.col("new_price") != price)).select(
+        *_PROPOSAL, F.lit(cycle_date).alias("changed_on")
+    )
+    updated = matched.withColumns(
+        {
+            "price": F.when(applies, F.col("new_price")).otherwise(price),
+            "last_priced_on": F.when(applies, cycle_date).otherwise(last),
+        }
+    )
+    concurrently(
+        draft.spark,
+        partial(draft.append, PRICE_CHANGES, changes, "changed_on"),
+        partial(draft.replace, PRICE_LIST, updated.select(catalogue.columns)),
+    )
+
+
 def apply_cycle(
     decisions: DataFrame, store_dir: str, cycle_date: date, approved: DataFrame | None = None
 ) -> Store:
@@ -100,28 +142,33 @@ def apply_cycle(
     if approved is not None:
         released = having_key(decisions.where(~is_settled), approved, ["product_id"])
         settled = settled.unionByName(released)
-    settled = settled.select(
-        "product_id",
-        F.col("price").alias("old_price"),
-        F.col("recommended_price").alias("new_price"),
+    with updating(spark, store_dir) as draft:
+        _set_prices(draft, _proposals(settled), cycle_date)
+    return Store(spark, store_dir)
+
+
+def apply_verdicts(approvals: DataFrame, cycles_dir: str, store_dir: str, cycle_date: date) -> Store:
+    """Set the prices in a cycle's approval and review queues that people have approved.
+
+    Each queued product's outcome is kept in ``queue_outcomes``. Without a verdict it is ``pending``
+    and waits for a later run; any other outcome is final. Prices are applied as in
+    :func:`apply_cycle`, so repeating a run changes nothing.
+    """
+    spark = approvals.sparkSession
+    awaiting, contested = (
+        spark.read.parquet(cycle_path(cycles_dir, queue, cycle_date))
+        for queue in ("approval_queue", "review_queue")
     )
-    price, last = F.col("price"), F.col("last_priced_on")
-    applies = (price == F.col("old_price")) & (last.isNull() | (last < cycle_date))
+    queued = _proposals(awaiting).union(contested.select(_PROPOSAL)).distinct()
     with updating(spark, store_dir) as draft:
-        catalogue = draft.read(PRICE_LIST)
-        matched = catalogue.join(settled, "product_id", "left")
-        changes = matched.where(applies & (F.col("new_price") != price)).select(
-            *settled.columns, F.lit(cycle_date).alias("changed_on")
-        )
-        updated = matched.withColumns(
-            {
-                "price": F.when(applies, F.col("new_price")).otherwise(price),
-                "last_priced_on": F.when(applies, cycle_date).otherwise(last),
-            }
-        )
-        concurrently(
-            spark,
-            partial(draft.append, PRICE_CHANGES, changes, "changed_on"),
-            partial(draft.replace, PRICE_LIST, updated.select(catalogue.columns)),
-        )
+        verdicts = pricing.first_verdicts(approvals, cycle_date)
+        if QUEUE_OUTCOMES in draft:
+            final = draft.read(QUEUE_OUTCOMES, [cycle_date]).where("outcome != 'pending'")
+            final = final.select(verdicts.columns)
+            verdicts = final.union(verdicts.join(final, "product_id", "left_anti"))
+        outcomes = queued.join(verdicts, "product_id", "left").fillna({"outcome": "pending"})
+        dated = outcomes.withColumn("cycle_date", F.lit(cycle_date))
+        draft.append(QUEUE_OUTCOMES, dated, "cycle_date", replacing=[cycle_date])
+        approved = draft.read(QUEUE_OUTCOMES, [cycle_date]).where("outcome = 'approved'")
+        _set_prices(draft, approved, cycle_date)
     return Store(spark, store_dir)

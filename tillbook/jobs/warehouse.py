@@ -5,6 +5,7 @@ dimensions, and a run that stops between two tables can simply be started again.
 """
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import CENTS, or_zero
 from tillbook.jobs.dimensions import GEO_KEYS, PRODUCT_VERSIONS
-from tillbook.jobs.facts import FACT_SALES, QUARANTINE, merge_facts, rebuild_facts
-from tillbook.operators import constraints, star
+from tillbook.jobs.facts import FACT_SALES, QUARANTINE, facts_between, merge_facts, rebuild_facts
+from tillbook.operators import constraints, star, star_reports
 from tillbook.operators.geography import PostalDirectory
 from tillbook.session import concurrently
 from tillbook.sources.parquet import read_verified
@@ -41,9 +42,10 @@ FINDINGS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
 def _describe_dimensions(
     draft: Draft, order_times: DataFrame, categories: DataFrame, directory: PostalDirectory
 ) -> None:
-    """Write the calendar, and add today's category names and places to the stored keys."""
+    """Write the calendar and the tree, and add today's category names and places to the stored keys."""
     described = {
         "dim_date": star.dim_date(order_times),
+        "dim_category": categories.select("category_id", "name", "parent_id"),
         "dim_product": star.dim_product(PRODUCT_VERSIONS.read(draft), categories),
         "dim_geography": star.dim_geography(draft.read(GEO_KEYS), directory),
     }
@@ -88,6 +90,15 @@ def merge_warehouse(
     return Store(spark, warehouse_dir)
 
 
+def report_sales(warehouse: Store, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Sales by week, product and city from ``start`` up to but excluding ``end``.
+
+    Only the stored star is read, and of its facts only the months of the range.
+    """
+    dimensions = map(warehouse.read, ("dim_date", "dim_product", "dim_geography"))
+    return star_reports.sales_breakdowns(facts_between(warehouse, start, end), *dimensions)
+
+
 def summarize(warehouse: Store) -> DataFrame:
     """One row per star table, read back: its size, its current versions and the facts' sums."""
     rows = []

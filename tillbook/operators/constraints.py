@@ -73,7 +73,7 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table, df in tables.items():
         declared = MODEL[table]
         key = declared.key.name
-        if declared.versioned:
+        if declared.versioned and "updated_at" in df.columns:
             copies = df.groupBy(key, "updated_at").count()
             counts = {declared.key: copies.groupBy(key).agg(F.max_by("count", "updated_at"))}
         else:

@@ -1,18 +1,19 @@
 """Walking the category tree, which in practice has rings and missing parents.
 
-Both walks double their stride in each pass: a category points at its parent, then at its
+All walks double their stride in each pass: a category points at its parent, then at its
 grandparent, then four levels up. A tree of depth d thus takes about log2(d) passes of one row
 per category, with no limit on depth and no table of all ancestor pairs.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import Workspace, materialize
 
 PATH_SEPARATOR = " > "
 
@@ -22,12 +23,13 @@ def _settle(
 ) -> DataFrame:
     """Apply ``stride`` until no row has an ``ancestor`` left, or a pass makes no progress."""
     before = None
-    while True:
-        state = materialize(state, "tree-walk")
-        after = state.agg(F.count("ancestor").alias("walking"), *progress).first()
-        if not after.walking or after == before:
-            return state
-        state, before = stride(state), after
+    with closing(Workspace(state.sparkSession)) as passes:
+        while True:
+            state = passes.materialize(state, "tree-walk")
+            after = state.agg(F.count("ancestor").alias("walking"), *progress).first()
+            if not after.walking or after == before:
+                return materialize(state, "tree")
+            state, before = stride(state), after
 
 
 def _with_ancestor(state: DataFrame, *columns: str) -> DataFrame:
@@ -70,6 +72,22 @@ def category_paths(categories: DataFrame) -> DataFrame:
     )
 
 
+def below_fault(nodes: DataFrame) -> DataFrame:
+    """The ids of the categories that are ``faulty``, or lie below one that is or that is missing.
+
+    ``nodes`` also has ``category_id`` and ``parent_id``. A ring by itself is no fault.
+    """
+
+    def stride(state: DataFrame) -> DataFrame:
+        inherited = F.coalesce("up.faulty", F.isnotnull("ancestor"))
+        return _with_ancestor(state, "ancestor", "faulty").select(
+            "category_id", "up.ancestor", (F.col("faulty") | inherited).alias("faulty")
+        )
+
+    start = nodes.select("category_id", F.col("parent_id").alias("ancestor"), "faulty")
+    return _settle(stride(start), stride, F.count_if("faulty")).where("faulty").select("category_id")
+
+
 def _hand_sums_up(state: DataFrame, sums: Sequence[str]) -> DataFrame:
     """One pass of :func:`subtree_sums`.
 

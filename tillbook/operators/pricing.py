@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import AMOUNT, CENTS, margin_pct, or_zero, percent, ratio
 from tillbook.functions.price_rules import DEFAULT_POLICY, REASONS, PricingPolicy
 from tillbook.operators.cleaning import is_paid
+from tillbook.operators.dedup import keep_first
 from tillbook.operators.ranking import top_k
 
 
@@ -165,6 +166,14 @@ def decide(
     )
 
 
+def first_verdicts(approvals: DataFrame, cycle_date: date) -> DataFrame:
+    """Each product's ``outcome`` in a cycle: its earliest verdict that is approved or refused."""
+    is_clear = F.col("verdict").isin("approved", "refused")
+    given = approvals.where(is_clear & (F.col("cycle_date") == cycle_date))
+    first = keep_first(given, ["product_id"], "decided_at", "approval_id")
+    return first.select("product_id", F.col("verdict").alias("outcome"))
+
+
 def convergence(
     recommendations: DataFrame, policy: PricingPolicy = DEFAULT_POLICY, max_cycles: int = 52
 ) -> DataFrame:

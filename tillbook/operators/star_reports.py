@@ -1,12 +1,15 @@
 """Reports on the star schema. Facts are summed by their keys before any dimension is joined."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_of
+from tillbook.functions.dates import day_of, week_start
 from tillbook.functions.money import CENTS, or_zero, percent
+from tillbook.functions.price_rules import DEFAULT_POLICY, PricingPolicy
 from tillbook.operators.hierarchy import subtree_sums
-from tillbook.operators.joins import lookup, point_in_time_join, versions_in_force
+from tillbook.operators.joins import lookup, salted_lookup
 
 # The grains of the period report, by the grouping id that rolling up year, quarter, month gives.
 _GRAINS = {0b000: "month", 0b001: "quarter", 0b011: "year", 0b111: "all"}
@@ -29,10 +32,6 @@ def _in_cents(df: DataFrame, *names: str) -> DataFrame:
     return df.withColumns({name: F.col(name).try_cast(CENTS) for name in names})
 
 
-def _with_sale_day(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("sale_day", day_of(F.col("date_id")))
-
-
 def sales_by_period(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Lines, orders, units, revenue and margin by month, quarter, year and overall.
 
@@ -79,18 +78,77 @@ def sales_by_category_region(
     return _in_cents(report, "revenue", "margin")
 
 
+def sales_breakdowns(
+    facts: DataFrame, calendar: DataFrame, products: DataFrame, geography: DataFrame
+) -> DataFrame:
+    """Sales by week, by product and by city. Each ``breakdown`` has nulls in the others' columns.
+
+    An order has one day, one place and one version of each product, so order counts add up.
+    """
+    week = week_start(F.col("full_date")).alias("week_start")
+    dimensions = {
+        "week": calendar.select("date_id", week, "is_weekend"),
+        "product": products.select("product_key", "product_id", "product_name"),
+        "city": geography.select("geo_key", "country_code", "region", "city"),
+    }
+    figures = ["line_count", "order_count", "units", "revenue", "margin"]
+    orders = F.count_distinct("order_id").alias("order_count")
+    reports, columns = [], ["breakdown"]
+    for name, dimension in dimensions.items():
+        key, *attributes = dimension.columns
+        by_key = facts.groupBy(key).agg(*_measure_facts(), orders).join(dimension, key, "left")
+        groups = by_key.groupBy(F.lit(name).alias("breakdown"), *attributes)
+        reports.append(groups.agg(*_sums(*figures)))
+        columns += attributes
+    report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
+    return _in_cents(report, "revenue", "margin").select(*columns, *figures)
+
+
+def price_change_audit(
+    facts: DataFrame, products: DataFrame, policy: PricingPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each change of a list price: its size, and the days and sales of the versions around it."""
+    sold = facts.groupBy("product_key").agg(*_measure_facts())
+    version = F.struct(
+        "price",
+        F.date_diff("valid_to", "valid_from").alias("days"),
+        F.zeroifnull("units").alias("units"),
+        or_zero(F.col("revenue"), CENTS).alias("revenue"),
+    )
+    history = Window.partitionBy("product_id").orderBy("valid_from")
+    old, new = F.col("before.price"), F.col("after.price")
+    change = F.when(old > 0, new - old)
+    return (
+        products.join(sold, "product_key", "left")
+        .withColumns({"before": F.lag(version).over(history), "after": version})
+        .where(F.isnotnull("before"))
+        .select(
+            "product_id",
+            F.col("valid_from").alias("changed_on"),
+            old.alias("old_price"),
+            new.alias("new_price"),
+            percent(change, old).alias("change_pct"),
+            (F.abs(change) > old * policy.max_change).alias("over_cap"),
+            *(
+                F.col(side)[figure].alias(f"{figure}_{side}")
+                for figure in ("days", "units", "revenue")
+                for side in ("before", "after")
+            ),
+        )
+    )
+
+
 def price_snapshot_audit(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The facts whose charged price differs from the list price of their day, or that have none."""
     charged, listed = F.col("unit_price"), F.col("price")
     finding = (
-        F.when(F.isnull("valid_from"), "no_version")
+        F.when(F.isnull("product_key"), "no_version")
         .when(listed.isNull(), "no_list_price")
         .when(charged < listed, "below_list")
         .otherwise("above_list")
     )
-    prices = products.select("product_id", "price", "valid_from", "valid_to")
     return (
-        point_in_time_join(_with_sale_day(facts), prices, "product_id", "sale_day", "sale_id")
+        salted_lookup(facts, products.select("product_key", "price"), ["product_key"], "sale_id")
         .where(~charged.eqNullSafe(listed))
         .select(
             "sale_id",
@@ -108,11 +166,10 @@ def price_snapshot_audit(facts: DataFrame, products: DataFrame) -> DataFrame:
 def category_tree_sales(facts: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every category's own revenue, and the sales of itself and everything below it."""
     measures = ["line_count", "revenue", "margin"]
-    product_day = ["product_id", "sale_day"]
-    daily = _with_sale_day(facts).groupBy(product_day).agg(*_measure_facts())
-    filed = products.select("product_id", "category_id", "valid_from", "valid_to")
     own = (
-        daily.join(versions_in_force(daily, filed, *product_day), product_day)
+        facts.groupBy("product_key")
+        .agg(*_measure_facts())
+        .join(products.select("product_key", "category_id"), "product_key")
         .groupBy("category_id")
         .agg(*_sums(*measures))
     )

@@ -15,6 +15,7 @@ from tillbook.plans.sales import top_products_rounded
 from tillbook.session import concurrently
 from tillbook.sources.parquet import read_landed
 from tillbook.sources.scratch import materialize, scratch_dir
+from tillbook.sources.store import Store
 
 CYCLE_DATE = date(2025, 6, 2)
 
@@ -105,17 +106,20 @@ def repricing_run(
     )
 
 
-def price_list_update(
-    spark: SparkSession, data_dir: str, cycle_date: date = CYCLE_DATE
-) -> DataFrame:
-    """The stored price list after a cycle's automatic decisions, beside the prices they changed."""
+def _applied_cycle(
+    spark: SparkSession, data_dir: str, cycles_dir: str | None, cycle_date: date
+) -> tuple[DataFrame, Store]:
+    """A cycle's decisions, and a stored price list to which the automatic ones are applied."""
     store_dir = scratch_dir(spark, "price-list")
     decisions, _ = concurrently(
         spark,
-        partial(repricing_run, spark, data_dir, cycle_date=cycle_date),
+        partial(repricing_run, spark, data_dir, cycles_dir, cycle_date),
         partial(repricing.open_price_list, _price_list(spark, data_dir), store_dir),
     )
-    store = repricing.apply_cycle(decisions, store_dir, cycle_date)
+    return decisions, repricing.apply_cycle(decisions, store_dir, cycle_date)
+
+
+def _prices_after(store: Store, cycle_date: date) -> DataFrame:
     changes = store.read(repricing.PRICE_CHANGES, [cycle_date])
     updated = store.read(repricing.PRICE_LIST).join(changes, "product_id", "left")
     return updated.select(
@@ -126,6 +130,39 @@ def price_list_update(
     )
 
 
+def price_list_update(
+    spark: SparkSession, data_dir: str, cycle_date: date = CYCLE_DATE
+) -> DataFrame:
+    """The stored price list after a cycle's automatic decisions, beside the prices they changed."""
+    _, store = _applied_cycle(spark, data_dir, None, cycle_date)
+    return _prices_after(store, cycle_date)
+
+
+def approved_price_update(
+    spark: SparkSession,
+    data_dir: str,
+    cycle_date: date = CYCLE_DATE,
+    first_run: date = date(2025, 6, 4),
+) -> DataFrame:
+    """The stored price list after a cycle and its verdicts, with each product's ``outcome``.
+
+    The verdicts given before ``first_run`` are applied in one run, and the rest in a second.
+    """
+    cycles_dir = scratch_dir(spark, "repricing")
+    decisions, store = _applied_cycle(spark, data_dir, cycles_dir, cycle_date)
+    approvals = read_landed(spark, data_dir, "price_approvals")
+    for seen in (approvals.where(F.to_date("decided_at") < first_run), approvals):
+        store = repricing.apply_verdicts(seen, cycles_dir, store.root, cycle_date)
+    outcomes = store.read(repricing.QUEUE_OUTCOMES, [cycle_date]).select("product_id", "outcome")
+    return (
+        _prices_after(store, cycle_date)
+        .join(decisions.select("product_id", "decision"), "product_id", "left")
+        .join(outcomes, "product_id", "left")
+        .withColumn("outcome", F.coalesce("outcome", "decision"))
+        .drop("decision")
+    )
+
+
 def top_product_price_review(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The highest-impact products, named after their unit price, with a recommended price."""
     best = top_products_rounded(spark, data_dir, k).select(

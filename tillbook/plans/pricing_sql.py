@@ -202,3 +202,20 @@ FROM ({TOP_PRODUCTS_ROUNDED})
 LEFT JOIN ({NEAREST_PRICE_MATCH}) m USING (fk_item)
 LEFT JOIN ({RECOMMEND_PRICE}) USING (product_id)
 """
+
+APPROVED_PRICE_UPDATE = f"""
+WITH verdicts AS (
+    SELECT product_id, first(verdict ORDER BY decided_at, approval_id) AS verdict
+    FROM price_approvals
+    WHERE cycle_date = DATE '2025-06-02' AND verdict IN ('approved', 'refused') GROUP BY 1
+), outcomes AS (
+    SELECT product_id, recommended_price,
+           if(decision IN ('approval', 'review'), coalesce(verdict, 'pending'), decision) AS outcome,
+           outcome IN ('auto', 'hold', 'approved') AS applied
+    FROM ({REPRICING_RUN}) LEFT JOIN verdicts USING (product_id)
+)
+SELECT product_id, if(applied, recommended_price, p.price)::DECIMAL(18,2) AS price,
+       if(applied AND recommended_price != p.price, p.price, NULL)::DECIMAL(18,2) AS previous_price,
+       if(applied, DATE '2025-06-02', p.last_priced_on) AS last_priced_on, outcome
+FROM price_list p LEFT JOIN outcomes USING (product_id)
+"""

@@ -1,20 +1,27 @@
-"""Named queries that load the star schema, merge late changes into it, and report from it."""
+"""Named queries that load the star schema, merge late changes into it, and report from it.
 
-from datetime import date
-from functools import partial
+Reports with a ``warehouse_dir`` read what ``warehouse_load`` stored there, and no extract. They
+cover the sales from ``start`` up to but excluding ``end``, and open only those months. Without a
+warehouse, they first derive the parts of the star that they need.
+"""
+
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs import dimensions, facts, warehouse
-from tillbook.operators import hierarchy, restatements, star, star_reports
+from tillbook.jobs import dimensions, facts, lookups, operational, warehouse
+from tillbook.jobs.orders import ORDERS
+from tillbook.operators import hierarchy, payments, restatements, star, star_reports
 from tillbook.operators.geography import CODE
+from tillbook.operators.joins import point_in_time_join
 from tillbook.operators.ranking import number_rows
 from tillbook.plans.inputs import postal_directory, split_by_load
 from tillbook.session import concurrently
 from tillbook.sources.parquet import publish, read_landed
-from tillbook.sources.scratch import materialize, scratch_dir
-from tillbook.sources.store import updating
+from tillbook.sources.scratch import materialize, materialize_all, scratch_dir
+from tillbook.sources.store import Store, updating
 
 _FACT_INPUTS = ("shop_orders", "shop_order_items", "shop_products", "shop_addresses")
 
@@ -26,6 +33,17 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.summarize(warehouse.load_warehouse(spark, data_dir, target, directory))
 
 
+def operational_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = datetime(2025, 6, 2),
+) -> DataFrame:
+    """Load the extracts into tables that keep all constraints; list each id with any refusal."""
+    target = out_dir or scratch_dir(spark, "operational")
+    return operational.verdicts(operational.load_operational(spark, data_dir, target, load_time))
+
+
 def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the calendar dimension for all years that have orders."""
     return publish(star.dim_date(read_landed(spark, data_dir, "shop_orders")), "dim_date", out_dir)
@@ -133,32 +151,128 @@ def fact_sales_merge(
     return restatements.restated_months(before, after)
 
 
-def star_sales_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and margin by month, quarter and year. Later price changes never alter them."""
-    calendar = star.dim_date(read_landed(spark, data_dir, "shop_orders"))
-    return star_reports.sales_by_period(star.sales(_screened_lines(spark, data_dir)), calendar)
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments and refunds against its value: unpaid, overpaid or settled."""
+    return payments.reconcile(
+        star.current_orders(read_landed(spark, data_dir, "shop_orders")),
+        star.sales(_screened_lines(spark, data_dir)),
+        read_landed(spark, data_dir, "shop_transactions"),
+    )
+
+
+def warehouse_key_lookups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Store the sales for lookups, then fetch all lines of each kind's most notable keys.
+
+    Those are its busiest key, and its keys on the ``k`` sales with the highest revenue.
+    """
+    star_dir = scratch_dir(spark, "facts")
+    sales = fact_sales(spark, data_dir, star_dir)
+    orders = ORDERS.read(Store(spark, star_dir))
+    store = lookups.store_sales(sales, orders, out_dir or scratch_dir(spark, "lookups"))
+
+    def fetch(kind: str) -> DataFrame:
+        found = lookups.find_sales(store, kind, lookups.notable_keys(store, kind, k))
+        return found.select(F.lit(kind).alias("lookup"), "*")
+
+    fetched = concurrently(spark, *(partial(fetch, kind) for kind in lookups.KINDS))
+    return reduce(DataFrame.union, fetched)
 
 
-def star_sales_by_category_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_star_reports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, quarter: str = "2024-Q1"
+) -> DataFrame:
+    """Sales by week, product and city from a stored warehouse: of all time, and of one quarter."""
+    if warehouse_dir is None:
+        warehouse_dir = scratch_dir(spark, "warehouse")
+        warehouse.load_warehouse(spark, data_dir, warehouse_dir, postal_directory(spark, data_dir))
+    stored = Store(spark, warehouse_dir)
+    year, number = map(int, quarter.split("-Q"))
+    days = [date(year + passed // 4, passed % 4 * 3 + 1, 1) for passed in (number - 1, number)]
+    reports = [
+        warehouse.report_sales(stored, *bounds).select(F.lit(period).alias("period"), "*")
+        for period, bounds in {"all": [], quarter: days}.items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
+def _stored_star(
+    spark: SparkSession, warehouse_dir: str, start: date | None, end: date | None, *tables: str
+) -> list[DataFrame]:
+    """The stored facts of a date range, followed by the named dimensions."""
+    stored = Store(spark, warehouse_dir)
+    return [facts.facts_between(stored, start, end), *map(stored.read, tables)]
+
+
+def star_sales_by_period(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Revenue and margin by month, quarter and year. Later price changes never alter them."""
+    if warehouse_dir:
+        sales, calendar = _stored_star(spark, warehouse_dir, start, end, "dim_date")
+    else:
+        sales = star.sold_between(star.sales(_screened_lines(spark, data_dir)), start, end)
+        calendar = star.dim_date(read_landed(spark, data_dir, "shop_orders"))
+    return star_reports.sales_by_period(sales, calendar)
+
+
+def star_sales_by_category_region(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Quarterly revenue and margin by category and region, as they stood at the time of sale."""
+    if warehouse_dir:
+        tables = _stored_star(spark, warehouse_dir, start, end, "dim_product", "dim_geography")
+        return star_reports.sales_by_category_region(*tables)
     screened, products, addresses, places = concurrently(
         spark,
         partial(materialize, _screened_lines(spark, data_dir), "screened-lines"),
         *(partial(build, spark, data_dir) for build in (scd2_product, scd2_address, dim_geography)),
     )
-    sales = star.fact_sales(screened, products, addresses, places)
+    sales = star.sold_between(star.fact_sales(screened, products, addresses, places), start, end)
     return star_reports.sales_by_category_region(sales, products, places)
 
 
-def _stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.sales(materialize(_screened_lines(spark, data_dir), "screened-lines"))
+def _sales_and_products(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, *days: date | None
+) -> list[DataFrame]:
+    """The facts of a date range and the product versions, tied together by ``product_key``."""
+    if warehouse_dir:
+        return _stored_star(spark, warehouse_dir, *days, "dim_product")
+    sales, products = materialize_all(
+        sales=star.sold_between(star.sales(_screened_lines(spark, data_dir)), *days),
+        prices=number_rows(_product_versions(spark, data_dir), star.PRODUCT_VERSION, "product_key"),
+    )
+    keys = products.select("product_id", "product_key", "valid_from", "valid_to")
+    return [point_in_time_join(sales, keys, "product_id", "sale_day", "sale_id"), products]
 
 
-def price_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_snapshot_audit(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """The lines charged at another price than the list price of their day of sale."""
-    return star_reports.price_snapshot_audit(
-        _stored_sales(spark, data_dir), _product_versions(spark, data_dir)
-    )
+    tables = _sales_and_products(spark, data_dir, warehouse_dir, start, end)
+    return star_reports.price_snapshot_audit(*tables)
+
+
+def price_change_audit(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every list price change, whether it broke the cap, and what sold before and after it."""
+    tables = _sales_and_products(spark, data_dir, warehouse_dir, None, None)
+    return star_reports.price_change_audit(*tables)
 
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,10 +280,17 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.category_paths(read_landed(spark, data_dir, "shop_categories"))
 
 
-def category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_tree_sales(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Revenue and margin rolled up the category tree."""
-    return star_reports.category_tree_sales(
-        _stored_sales(spark, data_dir),
-        _product_versions(spark, data_dir),
-        read_landed(spark, data_dir, "shop_categories"),
-    )
+    if warehouse_dir:
+        categories = Store(spark, warehouse_dir).read("dim_category")
+    else:
+        categories = read_landed(spark, data_dir, "shop_categories")
+    tables = _sales_and_products(spark, data_dir, warehouse_dir, start, end)
+    return star_reports.category_tree_sales(*tables, categories)

@@ -230,3 +230,171 @@ SELECT ancestor AS category_id, count(DISTINCT member) AS subtree_size,
 FROM ancestors LEFT JOIN sold USING (member)
 WHERE ancestor IN (SELECT category_id FROM shop_categories) GROUP BY ancestor
 """
+
+PAYMENT_RECONCILIATION = f"""
+WITH counted AS (
+    SELECT order_id, if(status = 'completed' AND abs(t.amount) < 100000000, t.amount, NULL) AS amount
+    FROM (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions) t
+), money AS (
+    SELECT order_id, sum(greatest(amount, 0)) AS money_in, -sum(least(amount, 0)) AS money_out,
+           count(*) - count(amount) AS ignored
+    FROM counted GROUP BY 1
+), worth AS (
+    SELECT order_id, sum(revenue) AS revenue FROM ({FACT_SALES}) GROUP BY 1
+)
+SELECT coalesce(o.order_id, m.order_id) AS order_id, status AS order_status,
+       coalesce(revenue, 0)::DECIMAL(18,2) AS order_value,
+       if(status IN ('cancelled', 'returned'), 0, order_value)::DECIMAL(18,2) AS amount_due,
+       coalesce(money_in, 0)::DECIMAL(18,2) AS paid,
+       coalesce(money_out, 0)::DECIMAL(18,2) AS refunded, coalesce(ignored, 0) AS ignored_count,
+       (paid - refunded - amount_due)::DECIMAL(18,2) AS balance,
+       CASE WHEN o.order_id IS NULL THEN 'unknown_order' WHEN balance = 0 THEN 'settled'
+            WHEN balance > 0 THEN 'overpaid' WHEN paid = 0 THEN 'unpaid' ELSE 'underpaid'
+       END AS finding
+FROM ({CURRENT_ORDERS}) o LEFT JOIN worth w ON w.order_id = o.order_id
+FULL JOIN money m ON m.order_id = o.order_id
+"""
+
+PRICE_CHANGE_AUDIT = f"""
+WITH versions AS (
+    SELECT p.product_id, valid_from, valid_to, price, (valid_to - valid_from)::INT AS days,
+           coalesce(sum(quantity), 0)::BIGINT AS units,
+           coalesce(sum(f.revenue), 0)::DECIMAL(18,2) AS revenue
+    FROM ({SCD2_PRODUCT}) p LEFT JOIN ({FACT_SALES}) f
+      ON f.product_id = p.product_id AND product_valid_from = valid_from
+    GROUP BY 1, 2, 3, 4
+)
+SELECT n.product_id, n.valid_from AS changed_on, o.price AS old_price, n.price AS new_price,
+       if(o.price > 0, {percent("n.price - o.price", "o.price")}, NULL) AS change_pct,
+       if(o.price > 0, abs(n.price - o.price) > 0.12 * o.price, NULL) AS over_cap,
+       o.days AS days_before, n.days AS days_after, o.units AS units_before, n.units AS units_after,
+       o.revenue AS revenue_before, n.revenue AS revenue_after
+FROM versions n JOIN versions o ON o.product_id = n.product_id AND o.valid_to = n.valid_from
+"""
+
+STORED_STAR_REPORTS = f"""
+WITH described AS (
+    SELECT f.* REPLACE (p.product_id AS product_id), product_name, region, city,
+           date_trunc('week', sale_day)::DATE AS week_start, isodow(sale_day) > 5 AS is_weekend
+    FROM {_FACTS_WITH_PRODUCT} LEFT JOIN ({DIM_GEOGRAPHY}) USING (postal_code, country_code)
+), asked AS (
+    SELECT 'all' AS period, * FROM described
+    UNION ALL SELECT '2024-Q1', * FROM described WHERE date_id BETWEEN 20240101 AND 20240331
+)
+SELECT period,
+       CASE 0 WHEN grouping(week_start) THEN 'week' WHEN grouping(city) THEN 'city' ELSE 'product'
+       END AS breakdown,
+       week_start, is_weekend, product_id, product_name, country_code, region, city,
+       count(*) AS line_count, count(DISTINCT order_id) AS order_count, {_MEASURES}
+FROM asked f
+GROUP BY period, GROUPING SETS (
+    (week_start, is_weekend), (product_id, product_name), (country_code, region, city))
+"""
+
+WAREHOUSE_KEY_LOOKUPS = f"""
+WITH sales AS (
+    SELECT sale_id, customer_id, order_id, product_id, country_code, postal_code, date_id, quantity,
+           revenue, row_number() OVER (ORDER BY revenue DESC NULLS LAST, sale_id) AS place
+    FROM ({FACT_SALES}) JOIN ({CURRENT_ORDERS}) USING (order_id)
+), keyed AS (
+    SELECT 'customer' AS lookup, *, (customer_id, '', '') AS key FROM sales
+    WHERE customer_id IS NOT NULL
+    UNION ALL SELECT 'order', *, (order_id, '', '') FROM sales
+    UNION ALL SELECT 'product', *, (product_id, '', '') FROM sales
+    UNION ALL SELECT 'place', *, (0, country_code, postal_code) FROM sales
+    WHERE postal_code IS NOT NULL
+), asked AS (
+    SELECT lookup, key FROM keyed GROUP BY lookup, key
+    QUALIFY row_number() OVER (PARTITION BY lookup ORDER BY count(*) DESC, key) = 1
+         OR min(place) <= 10
+)
+SELECT * EXCLUDE (place, key) FROM keyed SEMI JOIN asked USING (lookup, key)
+"""
+
+
+def _judged(rows: str, key: str, required: str, bad: str, **parents: str) -> str:
+    """Each id with the first reason to refuse it. ``parents`` are the tables of its references."""
+    missing = " OR ".join(f"{name} IS NULL" for name in required.split())
+    dangling = [
+        f"({name} IS NOT NULL AND {name} NOT IN (SELECT row_id FROM {parent} WHERE reason IS NULL))"
+        for name, parent in parents.items()
+    ]
+    return f"""
+    SELECT DISTINCT {key} AS row_id,
+           CASE WHEN {missing} THEN 'missing_value' WHEN {bad} THEN 'bad_value'
+                WHEN {" OR ".join(dangling) or "false"} THEN 'bad_reference' END AS reason
+    FROM {rows}
+    """
+
+
+def _latest(table: str, key: str) -> tuple[str, str]:
+    return f"(FROM {table} QUALIFY updated_at = max(updated_at) OVER (PARTITION BY {key}))", key
+
+
+_SOUND_CUSTOMERS = _judged(
+    "shop_customers",
+    "customer_id",
+    "full_name email registered_at",
+    "length(full_name) > 255 OR length(email) > 255",
+)
+_JUDGED = {
+    "categories": f"""
+        WITH RECURSIVE {_ANCESTORS},
+        own AS ({_judged("shop_categories", "category_id", "name", "length(name) > 255")})
+        SELECT own.row_id,
+               coalesce(own.reason, if(bool_or(above.row_id IS NULL OR above.reason IS NOT NULL),
+                                       'bad_reference', NULL)) AS reason
+        FROM own JOIN ancestors ON member = own.row_id LEFT JOIN own above ON above.row_id = ancestor
+        GROUP BY own.row_id, own.reason
+    """,
+    "customers": f"""
+        WITH own AS (
+            SELECT row_id, min(email) AS email,
+                   if(count(DISTINCT c) > 1, 'conflicting_key', min(reason)) AS fault
+            FROM ({_SOUND_CUSTOMERS}) JOIN shop_customers c ON customer_id = row_id GROUP BY 1
+        )
+        SELECT row_id, coalesce(fault, if(row_id > min(row_id) OVER (PARTITION BY email, fault),
+                                          'duplicate_email', NULL)) AS reason
+        FROM own
+    """,
+    "products": _judged(
+        *_latest("shop_products", "product_id"),
+        "name price",
+        "length(name) > 255 OR abs(price) >= 100000000",
+        category_id="categories",
+    ),
+    "addresses": _judged(
+        *_latest("shop_addresses", "address_id"),
+        "customer_id",
+        """length(street) > 255 OR length(city) > 100 OR length(postal_code) > 20
+           OR length(region) > 100 OR length(country_code) > 10""",
+        customer_id="customers",
+    ),
+    "orders": _judged(
+        *_latest("shop_orders", "order_id"),
+        "customer_id ordered_at",
+        "status NOT IN ('pending', 'confirmed', 'shipped', 'delivered', 'cancelled', 'returned')",
+        customer_id="customers",
+        address_id="addresses",
+    ),
+    "order_items": _judged(
+        "shop_order_items",
+        "item_id",
+        "order_id product_id quantity unit_price",
+        "quantity <= 0 OR abs(unit_price) >= 100000000 OR abs(unit_cost) >= 100000000",
+        order_id="orders",
+        product_id="products",
+    ),
+    "transactions": _judged(
+        "shop_transactions",
+        "transaction_id",
+        "order_id transacted_at amount",
+        "abs(amount) >= 100000000 OR length(payment_method) > 50 OR length(status) > 50",
+        order_id="orders",
+    ),
+}
+
+OPERATIONAL_LOAD = f"""
+WITH {", ".join(f"{table} AS ({rows})" for table, rows in _JUDGED.items())}
+{" UNION ALL ".join(f"SELECT 'shop_{table}' AS table_name, * FROM {table}" for table in _JUDGED)}
+"""

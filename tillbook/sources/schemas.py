@@ -83,6 +83,9 @@ LANDED = {
         product_id=TEXT,
         loaded_on=DATE,
     ),
+    "price_approvals": schema_of(
+        approval_id=LONG, product_id=TEXT, cycle_date=DATE, verdict=TEXT, decided_at=TIMESTAMP
+    ),
     "shop_categories": schema_of(category_id=LONG, name=TEXT, parent_id=LONG, created_at=TIMESTAMP),
     "shop_products": schema_of(
         product_id=LONG,
@@ -126,6 +129,15 @@ LANDED = {
         unit_cost=LANDED_PRICE,
         loaded_on=DATE,
     ),
+    "shop_transactions": schema_of(
+        transaction_id=LONG,
+        order_id=LONG,
+        transacted_at=TIMESTAMP,
+        payment_method=TEXT,
+        amount=LANDED_PRICE,
+        status=TEXT,
+        loaded_on=DATE,
+    ),
 }
 
 
