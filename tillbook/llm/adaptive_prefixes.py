@@ -86,6 +86,8 @@ class Block:
     """A bounded number of indexed documents, and of documents that probe them."""
 
     def __init__(self, table: pa.Table, prefixes: PrefixFilter) -> None:
+        # A fixed order makes a task that is run again choose the same links.
+        table = table.sort_by([("doc_id", "ascending"), ("is_probe", "ascending")])
         self._prefixes = prefixes
         self._doc_ids, self._sizes, self._matches, self._families, family_sizes = integers(
             table, "doc_id", "size", "matches", "family", "family_size"

@@ -35,13 +35,15 @@ def repeated_entries(
     the number of entries; it sets the number of buckets and never changes the result.
 
     A key that a task holds twice is known to repeat. Only its first copy goes to the key's own
-    bucket and the others are dealt over all buckets, so a hot key overloads none.
+    bucket and the others are dealt over all buckets, so a hot key overloads none. Tasks take their
+    texts by ``doc_id``, so that one which is run again deals them in the same way.
     """
     partitions = shuffle_partitions(texts)
     buckets = partitions * (expected // (partitions * ENTRIES_IN_MEMORY) + 1)
     types = {"key": np.uint64, "known": np.bool_, **payload}
     packed_schema = ", ".join(["bucket int", *(f"{name} binary" for name in types)])
-    packed = map_batches(texts, _scatter, packed_schema, extract, types, buckets)
+    ordered = texts.sortWithinPartitions("doc_id")
+    packed = map_batches(ordered, _scatter, packed_schema, extract, types, buckets)
     dealt = packed.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
     return map_batches(dealt, _gather, schema, report, types)
 

@@ -137,7 +137,7 @@ def _repeated_ends(
     alike = lookup(remaining.where("NOT open"), undecided.select("key").distinct(), ["key"], "semi")
     compared = undecided.unionByName(alike.dropDuplicates(["content"]))
     compared = scratch.materialize(compared.select("doc_id", "start", "end", "open"), "stretches")
-    stretches = F.collect_list(F.struct("start", "end", "open")).alias("stretches")
+    stretches = F.sort_array(F.collect_list(F.struct("start", "end", "open"))).alias("stretches")
     n_windows = F.sum(F.col("end") - F.col("start") - sampling.min_bytes + 1)
     repeated = repeated_entries(
         texts.join(compared.groupBy("doc_id").agg(stretches), "doc_id"),
