@@ -28,7 +28,8 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(encode, texts):
     encoder = tokens.load_encoder(tokens.vocabulary_path(None))
     offsets, ids = encoder.encode_documents(pa.array(texts), end_id=7)
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encode(t) + [7] for t in texts]
+    found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
+    assert found == [encode(text) + [7] for text in texts]
 
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():

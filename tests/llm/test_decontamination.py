@@ -81,9 +81,9 @@ def test_the_sample_corpus_matches_brute_force(spark, medium_dir):
     sample = sample_rows(medium_dir, "documents")
     items = [tuple(row.values()) for row in sample_rows(medium_dir, "benchmark")]
     hits = hits_by_brute_force([row["text"] for row in sample], items)
-    expected = [
-        (row["doc_id"], n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
-        for row, (n, hit, ids) in zip(sample, hits)
-    ]
+    expected = []
+    for row, (n_words, n_hit, ids) in zip(sample, hits):
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((row["doc_id"], n_words, n_hit, len(ids), digest, n_hit > 0))
     assert any(row[-1] for row in expected)
     assert rows(queries.benchmark_contamination(spark, medium_dir)) == sorted(expected)

@@ -107,6 +107,7 @@ def test_no_documents_give_no_groups(spark):
 def test_the_sample_corpus_matches_brute_force(spark, small_dir):
     sample = sorted(sample_rows(small_dir, "documents"), key=lambda row: row["doc_id"])
     expected = groups_by_brute_force([row["text"] for row in sample])
-    assert rows(queries.near_duplicate_groups(spark, small_dir), "doc_id n_shingles component_id") == [
+    found = queries.near_duplicate_groups(spark, small_dir)
+    assert rows(found, "doc_id n_shingles component_id") == [
         (sample[i]["doc_id"], size, sample[root]["doc_id"]) for i, size, root in expected
     ]

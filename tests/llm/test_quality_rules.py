@@ -84,7 +84,8 @@ def test_policies_judge_the_same_bits_differently(spark):
 
 
 def test_an_ablation_counts_only_what_a_rule_alone_rejects(spark):
-    report = {row[0]: row[2:] for row in rows(quality_rules.ablation(ledger(spark, 0, 1, 1, 5, 72)))}
+    ablated = quality_rules.ablation(ledger(spark, 0, 1, 1, 5, 72))
+    report = {row[0]: row[2:] for row in rows(ablated)}
     assert report["too_few_words"] == (3, 2, 20, 0, 4)
     assert report["too_many_symbols"] == (1, 0, 0, 1, 1)
     assert report["few_letters"] == (1, 1, 10, 8, 8)

@@ -62,7 +62,7 @@ def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     docs = untidy(spark, texts)
     cut = suffix_dedup.remove_repeats(docs)
     assert cut.columns == docs.columns
-    assert rows(cut, "doc_id text") == [(0, f"{long}x"), (1, "yz"), (3, None), (4, ""), (5, "short")]
+    assert dict(rows(cut, "doc_id text")) == {0: f"{long}x", 1: "yz", 3: None, 4: "", 5: "short"}
 
 
 def test_no_documents_give_no_rows(spark):

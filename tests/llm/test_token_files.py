@@ -26,12 +26,15 @@ def test_code_lengths_are_the_best_within_the_limit(counts, limit):
 
 
 def test_codes_count_up_by_length_and_then_id():
-    bits, checkpoints = Codebook(np.array([3, 1, 0, 3, 2], np.uint8)).encode(np.array([1, 4, 0, 3]), 2)
+    codebook = Codebook(np.array([3, 1, 0, 3, 2], np.uint8))
+    bits, checkpoints = codebook.encode(np.array([1, 4, 0, 3]), 2)
     assert f"{int.from_bytes(bits[:2]):016b}" == "0" + "10" + "110" + "111" + "0000000"
     assert checkpoints.tolist() == [0, 3]
 
 
-@given(st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 40), st.integers(6, 24))
+@given(
+    st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 40), st.integers(6, 24)
+)
 @settings(deadline=None, max_examples=60)
 def test_each_block_decodes_on_its_own(ids, block_ids, limit):
     codebook = Codebook(limited_lengths(2 ** np.arange(40), limit))
@@ -51,7 +54,8 @@ def test_too_low_a_limit_is_refused():
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("tokens"))
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(untidy(spark, TEXTS).repartition(4), path, 2, block_ids=64, frame_ids=1000)
+        docs = untidy(spark, TEXTS).repartition(4)
+        write_token_files(docs, path, 2, block_ids=64, frame_ids=1000)
     return path
 
 

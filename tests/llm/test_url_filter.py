@@ -26,7 +26,12 @@ def pages(spark, *urls):
 
 @pytest.fixture(scope="module")
 def mined(spark):
-    kinds = {"free.{}/spins": True, "free.{}/maps": False, "gym.{}/spins": False, "casino.{}/": True}
+    kinds = {
+        "free.{}/spins": True,
+        "free.{}/maps": False,
+        "gym.{}/spins": False,
+        "casino.{}/": True,
+    }
     examples = [
         (f"http://{kind.format(tld)}", blocked)
         for kind, blocked in kinds.items()
@@ -76,7 +81,7 @@ def test_mined_rules_match_brute_force(spark):
     rng = random.Random(1)
     names = ["aa", "bb", "cc", "dd", "ee", "ff", "gg", "hh"]
     baskets = [set(rng.sample(names, rng.randint(1, 5))) for _ in range(400)]
-    examples = [(words, rng.random() < (0.9 if {"aa", "bb"} <= words else 0.3)) for words in baskets]
+    examples = [(own, rng.random() < (0.9 if {"aa", "bb"} <= own else 0.3)) for own in baskets]
     expected = {}
     for items in (items for size in (1, 2, 3) for items in combinations(names, size)):
         labels = [blocked for words, blocked in examples if words >= set(items)]

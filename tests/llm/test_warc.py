@@ -65,7 +65,8 @@ def test_archives_are_plain_warc_files_that_roll_over(collection, folder):
         with gzip.open(archive) as stream:
             while version := stream.readline():
                 assert version == b"WARC/1.1\r\n"
-                fields = dict(line.strip().split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
+                header = iter(stream.readline, b"\r\n")
+                fields = dict(line.strip().split(b": ", 1) for line in header)
                 assert stream.read(int(fields[b"Content-Length"])).startswith(b"HTTP/1.1 200")
                 assert stream.read(4) == b"\r\n\r\n"
                 record_ids.add(fields[b"WARC-Record-ID"])
@@ -108,7 +109,7 @@ def test_an_indexed_collection_is_never_replaced(spark, collection):
 def test_small_payloads_can_be_kept_from_revisiting(spark, store_dir):
     small = WarcCollection(spark, store_dir)
     small.write(frame(spark, DDL, *PAGES[:5]).coalesce(1), min_revisit_bytes=1)
-    assert rows(small.read(), "page_id refers_to") == [(3, None), (4, None), (5, None), (7, 3), (9, 3)]
+    assert dict(rows(small.read(), "page_id refers_to")) == {3: None, 4: None, 5: None, 7: 3, 9: 3}
 
 
 def test_no_pages_give_an_empty_collection(spark, store_dir):

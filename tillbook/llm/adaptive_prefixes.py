@@ -121,8 +121,9 @@ class Block:
                 joined, firsts = np.unique(groups[others], return_index=True)
                 groups[np.isin(groups, joined)] = groups[probe]
                 others, similarities = others[firsts], similarities[firsts]
+            doc_id = self._doc_ids[probe]
             for other_id, similarity in zip(self._doc_ids[others], similarities, strict=True):
-                yield {"doc_id": self._doc_ids[probe], "other_id": other_id, "similarity": similarity}
+                yield {"doc_id": doc_id, "other_id": other_id, "similarity": similarity}
 
     def _prefix_lengths(self, rows: np.ndarray | int, matches: int) -> np.ndarray:
         least = self._prefixes.least_overlap(self._sizes[rows])

@@ -183,7 +183,8 @@ class Sampling:
         end = np.minimum(first + windows - 1 + self.min_bytes, unique_end - 1)
 
         proven = np.flatnonzero(unique_at == 0)
-        opening, proven_ends = _merge(start[proven], start[proven + needed[proven] - 1] + self.block)
+        reach = start[proven + needed[proven] - 1] + self.block
+        opening, proven_ends = _merge(start[proven], reach)
         proven = proven[opening]
         covered_to = np.append(0, proven_ends)[np.searchsorted(start[proven], first, "right")]
         remaining = np.flatnonzero(end - first >= self.min_bytes)

@@ -113,7 +113,7 @@ class CaptureIndex:
         return self._search(searches.distinct())
 
     def scan(self, prefix: str = "") -> DataFrame:
-        """The captures whose key starts with ``prefix``, such as ``org,example,`` for subdomains."""
+        """The captures whose key starts with ``prefix``: ``org,example,`` finds subdomains."""
         low, high = F.lit(prefix).alias("low"), F.lit(prefix + _AFTER_ALL).alias("high")
         shards = self._spark.read.parquet(self._shards).select("*", low, high)
         return self._search(shards.where("last_key >= low AND first_key <= high"))

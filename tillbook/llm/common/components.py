@@ -13,8 +13,7 @@ def smallest_reachable(scratch: Scratch, links: DataFrame) -> DataFrame:
     No step gathers a node's neighbours, and the number of links never grows. The number of passes
     is about the logarithm of the longest chain.
     """
-    first, second = links.columns
-    edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
     edges = scratch.materialize(edges.where("node != root").distinct(), "edges")
     while not _only_stars(edges):
         edges = scratch.materialize(_small_star(_large_star(edges)), "edges")
@@ -28,7 +27,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return lookup(edges, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
+    root = F.coalesce("lowest", "root").alias("root")
+    return lookup(edges, lowest, ["root"]).select("node", root)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

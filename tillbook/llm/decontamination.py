@@ -96,8 +96,9 @@ def _suspects(texts: DataFrame, fingerprints: DataFrame, spans: list[int], gram:
     def fits(found: Column) -> Column:
         return (found["start"] >= 0) & (found["end"] <= F.col("n_words"))
 
+    summaries = F.transform(F.array(_hashes(_words(F.col("text")))), summary)
     marks = (
-        texts.select("doc_id", F.inline(F.transform(F.array(_hashes(_words(F.col("text")))), summary)))
+        texts.select("doc_id", F.inline(summaries))
         .select("doc_id", "n_words", F.posexplode_outer("marks").alias("number", "mark"))
         .withColumn("fingerprint", F.shiftright("mark", _POSITION_BITS))
     )

@@ -12,7 +12,7 @@ def limited_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """The best code lengths of at most ``max_bits``, by package-merge. Unused ids get 0."""
     used = np.flatnonzero(counts)
     if max_bits > LONGEST_CODE or len(used) > 2**max_bits:
-        raise ValueError(f"{len(used)} ids need a limit from their logarithm to {LONGEST_CODE} bits")
+        raise ValueError(f"{len(used)} ids need a limit from their log2 to {LONGEST_CODE} bits")
     used = used[np.argsort(counts[used], kind="stable")]
     weights = counts[used]
     level, leaves_by_level = weights[:0], []

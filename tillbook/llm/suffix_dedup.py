@@ -174,11 +174,9 @@ def _kept_pieces(text: Column, spans: Column) -> Column:
     ends = F.concat(spans["start"], F.array(F.octet_length(text)))
 
     def pieces(data: Column) -> Column:
-        return F.zip_with(
-            starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")
-        )
+        return F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
 
-    return let(text.cast("binary"), pieces)
+    return let(text.cast("binary"), pieces).cast("array<string>")
 
 
 def cut_bytes(docs: DataFrame, min_bytes: int = 200) -> DataFrame:

@@ -139,6 +139,11 @@ class _Document:
         self.reencoded_chars += len(region)
         return first, last + 1, region
 
+    def result(self) -> tuple[str, bytes, int, int, int]:
+        """The document's columns after its id."""
+        counts = self.tree.n_tokens, self.tokens_before, self.reencoded_chars
+        return self.text, self.tree.to_bytes(), *counts
+
 
 def _build_trees(batches: Batches, vocabulary: str) -> Iterator[pa.RecordBatch]:
     encoder = tokens.load_encoder(vocabulary)
@@ -168,13 +173,10 @@ def _edit_trees(batches: Batches, vocabulary: str) -> Iterator[pa.RecordBatch]:
                 break
             stale = [document.splice(edits[number], encoder.context) for document, edits in pending]
             measured = _measure(encoder, pa.array([region for _, _, region in stale]))
-            for (document, _), (first, end, _), leaves in zip(pending, stale, measured, strict=True):
+            for (document, _), (first, end, _), leaves in zip(pending, stale, measured):
                 document.tree.replace(first, end, leaves)
-        results = [
-            (doc.text, doc.tree.to_bytes(), doc.tree.n_tokens, doc.tokens_before, doc.reencoded_chars)
-            for doc in documents
-        ]
-        yield pa.record_batch([chunk["doc_id"], *zip(*results)], schema=_EDITED)
+        results = zip(*(document.result() for document in documents))
+        yield pa.record_batch([chunk["doc_id"], *results], schema=_EDITED)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -153,7 +153,9 @@ def _site_verdict(host: Column, path: Column, site_rules: Sequence[SiteRule]) ->
     return F.coalesce(*choices, F.lit(None).cast("array<string>"))
 
 
-def judge_urls(pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule] = ()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, mined: DataFrame, site_rules: Sequence[SiteRule] = ()
+) -> DataFrame:
     """For every page: ``host``, ``path``, the site ``rule`` and ``mined_rule`` that fit, a verdict.
 
     A site rule decides. Without one, the ``verdict`` is ``block`` if a rule of :func:`mine_rules`

@@ -89,7 +89,8 @@ class WarcCollection:
             F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
         )
         with Scratch(self._spark) as scratch:
-            marked = payloads.join(_revisits(scratch, payloads, min_revisit_bytes), "page_id", "left")
+            revisits = _revisits(scratch, payloads, min_revisit_bytes)
+            marked = payloads.join(revisits, "page_id", "left")
             settings = self._archives, moment, archive_bytes
             captures = map_batches(marked, _write_archives, from_arrow_schema(CAPTURES), *settings)
             self.index.build(scratch.materialize(captures, "captures"))
@@ -120,9 +121,8 @@ def _revisits(scratch: Scratch, payloads: DataFrame, min_bytes: int) -> DataFram
         "page_id", "url", F.unhex(F.sha2("payload", 256)).alias("digest")
     )
     digests = scratch.materialize(digests, "digests")
-    originals = (
-        digests.groupBy("digest")
-        .agg(F.min("page_id").alias("refers_to"), F.min_by("url", "page_id").alias("refers_to_url"))
+    originals = digests.groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.min_by("url", "page_id").alias("refers_to_url")
     )
     repeats = lookup(digests.drop("url"), originals, ["digest"], "inner")
     return scratch.materialize(repeats.where("page_id != refers_to").drop("digest"), "revisits")
