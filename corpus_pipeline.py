@@ -6,6 +6,8 @@ null and empty texts; from the second on, rows without a ``doc_id`` are dropped,
 share one only that with the greatest text stays. Long texts count whole. No rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillbook.llm import decontamination, jaccard_join, language_id, suffix_dedu
 from tillbook.llm.common.cluster import Scratch
 from tillbook.llm.common.inputs import read_table
 from tillbook.llm.queries import packing_plan
+from tillbook.session import get_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.close()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="holds the documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
