@@ -60,7 +60,8 @@ def test_a_stored_warehouse_serves_reports_and_lookups(spark, tillbook, small_di
     star, index, out = (tmp_path / name for name in ("star", "index", "out"))
     tillbook("create-store", store=star, ids_per_bucket=200)
     tillbook("load-warehouse", data=small_dir, store=star)
-    tillbook("report-sales", store=star, start="2024-02-05", end="2024-02-19", parquet=out / "weeks")
+    fortnight = {"start": "2024-02-05", "end": "2024-02-19"}
+    tillbook("report-sales", store=star, parquet=out / "weeks", **fortnight)
     weeks = spark.read.parquet(f"{out}/weeks").where("breakdown = 'week'")
     assert set(rows(weeks, "week_start")) == {("2024-02-05",), ("2024-02-12",)}
 

@@ -88,7 +88,8 @@ def test_elastic_and_inelastic_products_are_told_apart_and_priced_apart(spark):
     assert found == pytest.approx(true_values, abs=0.25)
     ddl = "price decimal(10,2), unit_cost decimal(10,2), elasticity double, forecast_units double"
     products = frame(spark, ddl, (10, 5, found["p0"], 1.0), (10, 5, found["p1"], 1.0))
-    assert rows(elasticity.most_profitable_prices(products), "best_price") == [("8.80",), ("11.20",)]
+    chosen = elasticity.most_profitable_prices(products)
+    assert rows(chosen, "best_price") == [("8.80",), ("11.20",)]
 
 
 def test_a_single_month_at_half_price_reveals_the_elasticity(spark):

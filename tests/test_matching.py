@@ -197,7 +197,7 @@ def test_accuracy_holds_in_a_tenfold_catalogue_of_the_same_words(spark, medium_d
         (f"decoy{n}", " ".join(name[i] for i, name in enumerate(dice.sample(names, 3))), *row[3:5])
         for n, row in enumerate(ours * 9)
     ]
-    larger = price_list.union(landed(spark, "price_list", "product_id name pack_grams price", *decoys))
+    added = landed(spark, "price_list", "product_id name pack_grams price", *decoys)
     offers = read_landed(spark, medium_dir, "competitor_offers")
-    again = learned_matching.learned_product_match(offers, larger, TEST_FROM)
+    again = learned_matching.learned_product_match(offers, price_list.union(added), TEST_FROM)
     assert held_out_accuracy(again) >= held_out_accuracy(learned) - 0.02

@@ -152,8 +152,8 @@ def test_running_a_cycle_again_leaves_other_cycles_alone(spark, cycles_dir):
 
 def test_verdicts_apply_once_and_the_undecided_wait(spark, catalogue, cycles_dir, store_dir):
     def run(*verdicts):
-        dated = [(*verdict, CYCLE) for verdict in verdicts]
-        approvals = landed(spark, "price_approvals", "product_id verdict decided_at cycle_date", *dated)
+        columns = "product_id verdict decided_at cycle_date"
+        approvals = landed(spark, "price_approvals", columns, *((*v, CYCLE) for v in verdicts))
         store = repricing.apply_verdicts(approvals, cycles_dir, store_dir, CYCLE)
         outcomes = rows(store.read(repricing.QUEUE_OUTCOMES), "product_id outcome")
         return dict(outcomes), rows(store.read(repricing.PRICE_CHANGES), "product_id new_price")

@@ -186,7 +186,7 @@ def test_recommendations_follow_the_newest_quote_and_never_compound(spark, feed)
 
 
 @pytest.mark.parametrize("restart_between", [False, True])
-def test_an_unusable_newer_offer_hides_no_quote_however_the_batches_fall(spark, feed, restart_between):
+def test_an_unusable_newer_offer_hides_no_quote_in_any_batches(spark, feed, restart_between):
     prices = landed(spark, "price_list", "product_id price pack_grams", ("p", 40, 2000))
     job = partial(pricing.keep_recommendations, price_list=prices)
     run = partial(feed.run, job, "recommendations", "competitor_avg")
@@ -204,7 +204,8 @@ def test_a_resent_early_line_opens_only_its_own_part_of_a_long_history(spark, fe
     run = partial(feed.run, job, sales.LOW_MARGIN_ALERTS, "total_revenue_eur")
 
     def deliver(first_row, *keys):
-        lines = [(n, f"LN-{key:04d}", "o", "p", "1", "1", "1") for n, key in enumerate(keys, first_row)]
+        numbered = enumerate(keys, first_row)
+        lines = [(n, f"LN-{key:04d}", "o", "p", "1", "1", "1") for n, key in numbered]
         feed.deliver("sales_order_item", LINE, *lines)
 
     deliver(0, *range(200))

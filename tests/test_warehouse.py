@@ -90,15 +90,16 @@ def test_a_lookup_of_each_kind_opens_only_the_folder_of_its_key(loaded, store_di
     assert rows(lookups.find_sales(store, "place", [])) == []
 
 
-def test_the_operational_tables_keep_every_constraint_after_a_restart(spark, awkward_dir, store_dir):
-    load = partial(operational.load_operational, spark, awkward_dir, store_dir, datetime(2025, 6, 2))
+def test_operational_tables_keep_every_constraint_after_a_restart(spark, awkward_dir, store_dir):
+    load = partial(operational.load_operational, spark, awkward_dir, store_dir)
     with stopped_before_publishing():
-        load()
-    store = load()
+        load(datetime(2025, 6, 1))
+    store = load(datetime(2025, 6, 2))
     tables = {name: store.read(name) for name in OPERATIONAL}
     assert all(table.schema == OPERATIONAL[name].schema for name, table in tables.items())
-    for check in (constraints.check_unique, constraints.check_foreign_keys, constraints.check_domain):
-        assert rows(check(tables)) == []
+    assert rows(constraints.check_unique(tables)) == []
+    assert rows(constraints.check_foreign_keys(tables)) == []
+    assert rows(constraints.check_domain(tables)) == []
     assert constraints.check_not_null(tables).where("null_count > 0").isEmpty()
     assert set(rows(tables["shop_categories"], "created_at")) == {("2025-06-02 00:00:00",)}
 

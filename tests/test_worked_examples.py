@@ -161,7 +161,10 @@ EXPECTED = {
         "loaded_on rows_arrived rows_missed stale_orders",
         *[(FIRST, 1, 0, 0), (SECOND, 2, 1, 1)],
     ],
-    "order_item_counts": ["order_id item_count item_count_or_null", (1, 2, 2), (2, 2, 2), (3, 0, None)],
+    "order_item_counts": [
+        "order_id item_count item_count_or_null",
+        *[(1, 2, 2), (2, 2, 2), (3, 0, None)],
+    ],
     "price_per_100g": [
         "offer_id price_per_100g comparable_price",
         (1, "2.0000", "40.0000"),
@@ -232,7 +235,10 @@ EXPECTED = {
 
 # Queries of which only the rows that meet a condition are listed.
 EXPECTED_WHERE = {
-    ("check_not_null", "null_count > 0"): ["table_name row_count null_count", ("shop_categories", 4, 1)],
+    ("check_not_null", "null_count > 0"): [
+        "table_name row_count null_count",
+        ("shop_categories", 4, 1),
+    ],
     ("dim_date", "date_id >= 20241229"): [
         "full_date quarter week is_weekend",
         *[("2024-12-29", 4, 52, True), ("2024-12-30", 4, 1, False), ("2024-12-31", 4, 1, False)],

@@ -1,3 +1,3 @@
 """Tillbook: sales, warehouse and pricing analytics for an online shop, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

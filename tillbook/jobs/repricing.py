@@ -147,7 +147,9 @@ def apply_cycle(
     return Store(spark, store_dir)
 
 
-def apply_verdicts(approvals: DataFrame, cycles_dir: str, store_dir: str, cycle_date: date) -> Store:
+def apply_verdicts(
+    approvals: DataFrame, cycles_dir: str, store_dir: str, cycle_date: date
+) -> Store:
     """Set the prices in a cycle's approval and review queues that people have approved.
 
     Each queued product's outcome is kept in ``queue_outcomes``. Without a verdict it is ``pending``

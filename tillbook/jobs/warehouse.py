@@ -42,7 +42,7 @@ FINDINGS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
 def _describe_dimensions(
     draft: Draft, order_times: DataFrame, categories: DataFrame, directory: PostalDirectory
 ) -> None:
-    """Write the calendar and the tree, and add today's category names and places to the stored keys."""
+    """Write the calendar and the tree, and add today's names and places to the stored keys."""
     described = {
         "dim_date": star.dim_date(order_times),
         "dim_category": categories.select("category_id", "name", "parent_id"),

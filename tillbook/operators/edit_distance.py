@@ -108,9 +108,8 @@ def _crowds(index: DataFrame) -> DataFrame:
 
 def _is_covered_elsewhere() -> Column:
     """Whether a probe of a crowd has all its edits in one segment, whose own pattern finds them."""
-    first, second = (
-        F.xxhash64(part).eqNullSafe(F.col(f"shared_{part}")) for part in ("first_part", "second_part")
-    )
+    first = F.xxhash64("first_part").eqNullSafe(F.col("shared_first_part"))
+    second = F.xxhash64("second_part").eqNullSafe(F.col("shared_second_part"))
     are_last, are_neighbours = F.col("first") == SEGMENTS - 2, F.col("second") == F.col("first") + 1
     return (first & ~are_last) | (second & ~are_neighbours)
 
@@ -126,9 +125,10 @@ def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
         if crowds.isEmpty():
             return reduce(DataFrame.union, found)
         probing = lookup(probes, shuffled(crowds), ["signature"], "inner")
+        probing = probing.where(~_is_covered_elsewhere())
         members = lookup(index, crowds, ["signature"], "left_semi")
         left, right = materialize_all(
-            left=probing.where(~_is_covered_elsewhere()).select("left_id", _free_parts(), "signature"),
+            left=probing.select("left_id", _free_parts(), "signature"),
             right=members.select("right_id", _free_parts(), "signature"),
         )
 

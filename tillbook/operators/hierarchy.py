@@ -85,7 +85,8 @@ def below_fault(nodes: DataFrame) -> DataFrame:
         )
 
     start = nodes.select("category_id", F.col("parent_id").alias("ancestor"), "faulty")
-    return _settle(stride(start), stride, F.count_if("faulty")).where("faulty").select("category_id")
+    settled = _settle(stride(start), stride, F.count_if("faulty"))
+    return settled.where("faulty").select("category_id")
 
 
 def _hand_sums_up(state: DataFrame, sums: Sequence[str]) -> DataFrame:

@@ -210,7 +210,8 @@ WITH verdicts AS (
     WHERE cycle_date = DATE '2025-06-02' AND verdict IN ('approved', 'refused') GROUP BY 1
 ), outcomes AS (
     SELECT product_id, recommended_price,
-           if(decision IN ('approval', 'review'), coalesce(verdict, 'pending'), decision) AS outcome,
+           if(decision IN ('approval', 'review'), coalesce(verdict, 'pending'), decision)
+               AS outcome,
            outcome IN ('auto', 'hold', 'approved') AS applied
     FROM ({REPRICING_RUN}) LEFT JOIN verdicts USING (product_id)
 )

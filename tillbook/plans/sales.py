@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import AMOUNT
 from tillbook.jobs.clean_lines import refresh_monthly_margin
-from tillbook.operators import cleaning, margins, order_value
+from tillbook.operators import margins, order_value
 from tillbook.operators.joins import lookup
 from tillbook.plans import inputs
 from tillbook.plans.geography import orders_enriched
@@ -57,7 +57,8 @@ def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of order value beside its mean, by country and month."""
     group = "country_code", "month"
     valued = _order_values(spark, data_dir, inputs.first_orders(spark, data_dir), *group)
-    return order_value.order_value_quantiles(materialize(valued.select(*group, _revenue()), "values"))
+    stored = materialize(valued.select(*group, _revenue()), "order-values")
+    return order_value.order_value_quantiles(stored)
 
 
 def _aov_of_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:

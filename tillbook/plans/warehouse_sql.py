@@ -233,7 +233,8 @@ WHERE ancestor IN (SELECT category_id FROM shop_categories) GROUP BY ancestor
 
 PAYMENT_RECONCILIATION = f"""
 WITH counted AS (
-    SELECT order_id, if(status = 'completed' AND abs(t.amount) < 100000000, t.amount, NULL) AS amount
+    SELECT order_id,
+           if(status = 'completed' AND abs(t.amount) < 100000000, t.amount, NULL) AS amount
     FROM (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions) t
 ), money AS (
     SELECT order_id, sum(greatest(amount, 0)) AS money_in, -sum(least(amount, 0)) AS money_out,
@@ -344,7 +345,8 @@ _JUDGED = {
         SELECT own.row_id,
                coalesce(own.reason, if(bool_or(above.row_id IS NULL OR above.reason IS NOT NULL),
                                        'bad_reference', NULL)) AS reason
-        FROM own JOIN ancestors ON member = own.row_id LEFT JOIN own above ON above.row_id = ancestor
+        FROM own JOIN ancestors ON member = own.row_id
+        LEFT JOIN own above ON above.row_id = ancestor
         GROUP BY own.row_id, own.reason
     """,
     "customers": f"""
