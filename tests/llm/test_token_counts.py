@@ -1,5 +1,5 @@
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ def one_edit(start, end, replacement):
 
 
 @given(PASSAGES, st.lists(EDIT, min_size=1, max_size=6))
+@example("", [(0, 0, "<|endoftext|>aaa漢 word\n\naa")])
+@example("a" * 126 + "\n\n" + "word " * 40, [(0, 0, "b")])
 @settings(max_examples=400, deadline=None)
 def test_any_edits_give_the_count_of_a_fresh_encoding(encode, text, edits):
     batch = pa.record_batch({"doc_id": [1], "text": [text]})

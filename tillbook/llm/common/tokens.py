@@ -36,6 +36,7 @@ def _byte_set(members: bytes) -> np.ndarray:
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _BEGINS_NO_SPACE = ~_byte_set(bytes(range(0x21)) + _WIDE_SPACE_LEADS)
+_GRAPHIC = _byte_set(bytes(range(0x21, 0x7F)))
 _ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
 
 
@@ -100,14 +101,15 @@ class PieceEncoder:
         return offsets + np.arange(len(offsets)), np.insert(encoded.ids, offsets[1:], end_id)
 
     def _cuts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """Mark the last space or newline before a word, and a stop or comma right after one."""
+        """Cut before a word's space or newline, after a lone newline, and before a word's stop."""
         is_cut = np.zeros(len(data) + 1, bool)
         if not self._can_cut:
             return is_cut
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         gaps = gaps[_BEGINS_NO_SPACE[data[gaps + 1]]]
         is_cut[gaps] = True
-        is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+        newlines = gaps[data[gaps] == ord("\n")]
+        is_cut[newlines[_GRAPHIC[data[newlines - 1]]] + 1] = True
         marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[marks[_ALPHANUMERIC[data[marks]]] + 1] = True
         # White space before the end of a text, or before an added token, is no word's to take.
