@@ -10,10 +10,11 @@ RATE = DecimalType(18, 8)
 
 # Decimal text with a point, an optional sign and exponent, and spaces around it. Spark's own
 # cast is laxer: it also reads non-ASCII digits and, for doubles, "NaN", "Infinity" and "1d".
-_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_DIGITS = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_NUMBER = rf"{_DIGITS}([eE][+-]?0*[0-9]{{1,4}})? *\z"
 
-# A decimal cast would write out all the zeros of such an exponent. A double is 0 or infinite.
-_HUGE_EXPONENT = r"[eE][+-]?0*+[0-9]{5}"
+# A decimal cast would write out all the zeros of a longer exponent. A double is 0 or infinite.
+_EXTREME_NUMBER = rf"{_DIGITS}[eE][+-]?[0-9]+ *\z"
 
 # Spark rounds the quotient of two such operands to six places.
 _OPERAND = DecimalType(38, 8)
@@ -22,8 +23,9 @@ _QUOTIENT_PLACES = 6
 
 def parse_number(text: Column, dtype: DataType = AMOUNT) -> Column:
     """Read decimal text as ``dtype``; anything else, or anything too large for it, is null."""
-    rough = F.when(text.rlike(_HUGE_EXPONENT), text.try_cast("double").try_cast(dtype))
-    return F.when(text.rlike(_NUMBER), rough.otherwise(text.try_cast(dtype)))
+    rough = text.try_cast("double").try_cast(dtype)
+    exact = F.when(text.rlike(_NUMBER), text.try_cast(dtype))
+    return exact.when(text.rlike(_EXTREME_NUMBER), rough)
 
 
 def number_or(text: Column, default: int, dtype: DecimalType = AMOUNT) -> Column:
