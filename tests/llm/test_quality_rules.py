@@ -92,10 +92,10 @@ def test_an_ablation_counts_only_what_a_rule_alone_rejects(spark):
     assert report["abusive"] == (0, 0, 0, None, None)
 
 
-def test_repeated_rows_and_null_ids_stay_and_no_rows_give_none(spark):
+def test_repeated_rows_and_null_ids_stay_and_no_rows_give_none(spark, store_dir):
     docs = frame(spark, "doc_id long, text string", (1, "a"), (1, "a"), (None, "b c"))
     assert rows(quality_rules.measure(docs), "doc_id n_words") == [(1, 1), (1, 1), (None, 2)]
-    assert rows(quality_rules.store_ledger(documents(spark, []))) == []
+    assert rows(quality_rules.store_ledger(documents(spark, []), store_dir)) == []
 
 
 def test_verdicts_agree_with_the_sample_labels(spark, medium_dir):

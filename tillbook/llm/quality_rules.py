@@ -9,13 +9,14 @@ import operator
 from collections.abc import Collection
 from dataclasses import dataclass
 from enum import IntFlag
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.common.arrays import let, phrases, sliding
+from tillbook.llm.common.cluster import keep
 from tillbook.llm.common.inputs import text_or_empty
-from tillbook.sources.parquet import publish
 
 REPEAT_WINDOW = 8
 
@@ -40,8 +41,9 @@ INSULTS = (
     "worthless",
 )
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM's patterns, \s stands for just these characters.
 _WHITE_SPACE = " \t\n\v\f\r"
+_WORD = r"\S+"
 _SENTENCE_ENDS = ".!?\"')…”’»。！？"
 
 
@@ -163,7 +165,7 @@ def measure(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
         F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "").alias("lines"),
         # Without its commonest characters a text is short, and cheap to search again and again.
-        F.regexp_replace(text, f"[a-z{_WHITE_SPACE}]+", "").alias("rest"),
+        F.regexp_replace(text, f"[{ascii_lowercase}{_WHITE_SPACE}]+", "").alias("rest"),
     )
     word_chars = F.length(F.array_join(words, ""))
     measurements = {
@@ -188,8 +190,12 @@ def measure(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
 def store_ledger(
     docs: DataFrame, out_dir: str | None = None, insults: Collection[str] = INSULTS
 ) -> DataFrame:
-    """Write :func:`measure` as ``quality_ledger`` in ``out_dir`` or scratch space, and read it."""
-    return publish(measure(docs, insults), "quality_ledger", out_dir)
+    """Write :func:`measure` to the new folder ``out_dir``, or to scratch space, and read it."""
+    ledger = measure(docs, insults)
+    if out_dir is None:
+        return keep(ledger, "ledger")
+    ledger.write.parquet(out_dir)
+    return docs.sparkSession.read.parquet(out_dir)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
