@@ -66,7 +66,8 @@ class KeyedTable:
     ) -> DataFrame:
         """Store ``reduce`` of the new ``rows`` together with the stored rows of their keys.
 
-        ``rows`` are computed once. Returns what is now stored for their keys.
+        ``rows`` are computed once, and reduced on their own first, so ``reduce`` must accept its
+        own output. Returns what is now stored for their keys.
         """
         if self.name not in draft:
             return self.replace(draft, reduce(rows))
