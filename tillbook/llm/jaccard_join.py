@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.adaptive_prefixes import LINKS, RANKED, Block, PrefixFilter
-from tillbook.llm.common.batches import boundaries, chunks, whole_groups
+from tillbook.llm.common.batches import binary_array, boundaries, chunks, flat_bytes, whole_groups
 from tillbook.llm.common.cluster import Batches, Scratch, keep, map_batches
 from tillbook.llm.common.components import smallest_reachable
 from tillbook.llm.common.inputs import document_texts, one_row_per_id, text_bytes
@@ -39,7 +39,11 @@ from tillbook.operators.joins import lookup, shuffled
 BLOCK_SHINGLES = 200_000
 _DOCUMENT_WEIGHT = 100
 
+# Partial counts travel packed, in one row for this many consecutive document ids.
+_IDS_PER_ROW = 4096
+
 _BYTES_PER_WORD = 6
+_SHARED = pa.schema({"doc_id": pa.int64(), "shared": pa.int64()})
 _SETS = "doc_id long, size long, digest binary, shingles array<long>"
 _BLOCK = ["hub", "in_family", "part"]
 
@@ -53,7 +57,16 @@ class SimilarPairs(NamedTuple):
 
 def _shared_per_document(entries: Entries) -> pa.RecordBatch:
     doc_ids, counts = np.unique(entries["doc_id"], return_counts=True)
-    return pa.record_batch({"doc_id": doc_ids, "shared": counts})
+    id_ranges, starts = np.unique(doc_ids // _IDS_PER_ROW, return_index=True)
+    packed = (binary_array(np.append(starts, len(doc_ids)), values) for values in (doc_ids, counts))
+    return pa.record_batch([id_ranges, *packed], ["id_range", "doc_ids", "counts"])
+
+
+def _sum_shared(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "id_range"):
+        listed, counts = (flat_bytes(packed)[1].view(np.int64) for packed in batch.columns[1:])
+        doc_ids, places = np.unique(listed, return_inverse=True)
+        yield pa.record_batch([doc_ids, np.bincount(places, counts).astype(int)], schema=_SHARED)
 
 
 def _sets(batches: Batches, words: int, prefixes: PrefixFilter) -> Iterator[pa.RecordBatch]:
@@ -120,10 +133,12 @@ class _Join:
             entries,
             {"doc_id": np.int64},
             _shared_per_document,
-            "doc_id long, shared long",
+            "id_range long, doc_ids binary, counts binary",
             expected=text_bytes(texts) // _BYTES_PER_WORD,
         )
-        shared = self._store(partial.groupBy("doc_id").agg(F.sum("shared").alias("shared")), "shared")
+        by_range = partial.repartition("id_range").sortWithinPartitions("id_range")
+        shared = map_batches(by_range, _sum_shared, from_arrow_schema(_SHARED))
+        shared = self._store(shared, "shared")
         counted = texts.join(shared, "doc_id", "left").fillna({"shared": 0})
         return self._store(map_batches(counted, _sets, _SETS, words, self._prefixes), "sets")
 
