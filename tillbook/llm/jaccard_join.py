@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.adaptive_prefixes import LINKS, RANKED, Block, PrefixFilter
 from tillbook.llm.common.batches import binary_array, boundaries, chunks, flat_bytes, whole_groups
-from tillbook.llm.common.cluster import Batches, Scratch, keep, map_batches
+from tillbook.llm.common.cluster import Batches, Scratch, broadcast_if_small, keep, map_batches
 from tillbook.llm.common.components import smallest_reachable
 from tillbook.llm.common.inputs import document_texts, one_row_per_id, text_bytes
 from tillbook.llm.common.repeats import Entries, repeated_entries
@@ -138,7 +138,7 @@ class _Join:
         )
         by_range = partial.repartition("id_range").sortWithinPartitions("id_range")
         shared = map_batches(by_range, _sum_shared, from_arrow_schema(_SHARED))
-        shared = self._store(shared, "shared")
+        shared = broadcast_if_small(self._store(shared, "shared"))
         counted = texts.join(shared, "doc_id", "left").fillna({"shared": 0})
         return self._store(map_batches(counted, _sets, _SETS, words, self._prefixes), "sets")
 
@@ -151,7 +151,7 @@ class _Join:
         return self._store(members.drop("digest"), "members")
 
     def _ranked(self, sets: DataFrame, members: DataFrame) -> DataFrame:
-        copies = members.where("doc_id != original_id")
+        copies = broadcast_if_small(members.where("doc_id != original_id"))
         held = (
             sets.where(F.isnotnull("digest"))
             .join(copies, "doc_id", "left_anti")
@@ -169,7 +169,8 @@ class _Join:
         least = F.expr(f"(size * {self._above} + {self._below - 1}) div {self._below}")
         prefix = F.slice("shingles", 1, (shared - least + matches).cast("int"))
         return (
-            ranked.select("*", shared.alias("shared"), F.posexplode(prefix).alias("place", "shingle"))
+            ranked.withColumn("shared", shared)
+            .select("*", F.posexplode(prefix).alias("place", "shingle"))
             .withColumn("left", F.col("shared") - F.col("place"))
             .drop("shingles", "shared", "place")
         )
@@ -191,19 +192,23 @@ class _Join:
             .groupBy("doc_id")
             .agg(F.max("leader")["hub"].alias("hub"))
         )
-        documents = ranked.join(chosen, "doc_id", "left")
-        hubs = ranked.select("doc_id", "size", "shingles").toDF("hub", "hub_size", "hub_shingles")
+        chosen = self._store(chosen.where("doc_id != hub"), "chosen")
+        hubs = (
+            ranked.select("doc_id", "size", "shingles")
+            .toDF("hub", "hub_size", "hub_shingles")
+            .join(broadcast_if_small(chosen.select("hub").distinct()), "hub", "left_semi")
+        )
         shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
         union = F.col("size") + F.col("hub_size") - shared
-        compared = lookup(documents.withColumn("hub", F.coalesce("hub", "doc_id")), hubs, ["hub"])
-        verdicts = compared.select(
+        verdicts = lookup(ranked.join(broadcast_if_small(chosen), "doc_id"), hubs, ["hub"]).select(
             "doc_id",
-            "size",
             "hub",
             (shared / union).alias("similarity"),
             (shared * self._below >= union * self._above).alias("linked"),
         )
-        return self._store(verdicts, "hubs")
+        everyone = ranked.select("doc_id", "size").join(verdicts, "doc_id", "left")
+        own_hubs = everyone.withColumn("hub", F.coalesce("hub", "doc_id")).fillna({"linked": True})
+        return self._store(own_hubs, "hubs")
 
     def _blocked(self, ranked: DataFrame, hubs: DataFrame) -> DataFrame:
         """The ranked documents with their block and their family, which may be only themselves."""
@@ -219,6 +224,7 @@ class _Join:
             F.when(in_family, F.col("members")).otherwise(1).alias("family_size"),
             F.when(in_family, F.col("hub")).otherwise(F.col("doc_id")).alias("family"),
         )
+        places = broadcast_if_small(self._store(places, "places"))
         return self._store(ranked.drop("centrality").join(places, "doc_id"), "blocked")
 
     def _visits(self, blocked: DataFrame) -> DataFrame:
@@ -267,11 +273,10 @@ class _Join:
         def verify(table: pa.Table) -> pa.Table:
             return Block(table, prefixes).links(every_link)
 
-        turns = visits.groupBy(_BLOCK).agg(_parts_needed().alias("turns"))
-        visitors = (
-            lookup(visits.drop("size"), turns, _BLOCK, "inner")
-            .join(blocked.drop(*_BLOCK), "doc_id")
-            .withColumns({"turn": F.pmod(F.hash("doc_id"), "turns"), "is_probe": F.lit(True)})
+        turns = broadcast_if_small(visits.groupBy(_BLOCK).agg(_parts_needed().alias("turns")))
+        visiting = blocked.drop("size", *_BLOCK).join(broadcast_if_small(visits), "doc_id")
+        visitors = lookup(visiting, turns, _BLOCK, "inner").withColumns(
+            {"turn": F.pmod(F.hash("doc_id"), "turns"), "is_probe": F.lit(True)}
         )
         hosts = (
             lookup(blocked, turns, _BLOCK, "inner")
@@ -319,5 +324,5 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.7
     """Of each of the :func:`similarity_groups`, the row with the smallest id, in all columns."""
     docs = one_row_per_id(docs)
     groups = similarity_groups(docs, words, threshold)
-    later = keep(groups.where("doc_id != component_id").select("doc_id"), "duplicates")
+    later = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id"))
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
