@@ -31,6 +31,9 @@ QUARTER_EDGES = ["2023-12-31 23:59:59", "2024-01-01", "2024-03-31 23:59:59.9", "
 ORDER_IDS = [number * 100_003 for number in range(155)]
 PRODUCTS = [f"p{number:02d}" for number in range(60)]
 
+# One product's margin falls through these months, which chance alone would not bring about.
+FALLING_MONTHS = range(5, 9)
+
 
 class Dice(random.Random):
     def of(self, values):
@@ -75,9 +78,23 @@ def _sales_orders(dice):
             "created_at": dice.of([*times, "2024-02-30 10:00:00", "2024-03-01", " " + times[0]]),
             "loaded_on": dice.day(),
         }
+    for month in FALLING_MONTHS:
+        order = {"pk_sales_order": f"m{month}", "created_at": f"2024-0{month}-01 12:00:00"}
+        yield order | {"row_no": 10_000 + month, "loaded_on": date(2024, 8, 1)}
 
 
 def _sales_lines(dice):
+    for month in FALLING_MONTHS:
+        yield {
+            "row_no": 100_000 + month,
+            "pk_sales_order_item": f"m{month}",
+            "fk_sales_order": f"m{month}",
+            "fk_item": "falling",
+            "product_price_local_currency": "10",
+            "product_cost_eur": str(month),
+            "sold_qty": "1",
+            "loaded_on": date(2024, 8, 1),
+        }
     for row_no in dice.sample(range(100_000), 3000):
         yield {
             "row_no": row_no,
