@@ -35,7 +35,7 @@ def mined(spark):
     examples = [
         (f"http://{kind.format(tld)}", blocked)
         for kind, blocked in kinds.items()
-        for tld in ("test", "invalid", "example")
+        for tld in ("test", "invalid", "example", "local", "home", "lan")
     ]
     rare = [("http://once.test/", True)] * 9
     unusable = [(None, True), ("http://casino.test/a", None)]
@@ -44,8 +44,8 @@ def mined(spark):
 
 def test_tokens_that_are_harmless_alone_form_a_rule_together(mined):
     assert rows(mined, "items support confidence") == [
-        (["host:casino"], 3, 1.0),
-        (["host:free", "path:spins"], 3, 1.0),
+        (["host:casino"], 6, 1.0),
+        (["host:free", "path:spins"], 6, 1.0),
     ]
 
 
@@ -86,10 +86,10 @@ def test_mined_rules_match_brute_force(spark):
     for items in (items for size in (1, 2, 3) for items in combinations(names, size)):
         labels = [blocked for words, blocked in examples if words >= set(items)]
         is_new = not any(set(shorter) < set(items) for shorter in expected)
-        if is_new and sum(labels) >= 10 and sum(labels) / len(labels) >= 0.55:
+        if is_new and sum(labels) >= 4 * len(items) and sum(labels) / len(labels) >= 0.55:
             expected[items] = (sum(labels), sum(labels) / len(labels))
     urls = [(f"x:///{'/'.join(words)}/{n}", blocked) for n, (words, blocked) in enumerate(examples)]
-    found = mine_rules(labelled(spark, *urls), min_count=10, min_confidence=0.55)
+    found = mine_rules(labelled(spark, *urls), min_count=4, min_confidence=0.55)
     assert len(expected) > 1
     assert rows(found, "items support confidence") == sorted(
         ([f"path:{word}" for word in items], *figures) for items, figures in expected.items()

@@ -107,9 +107,10 @@ def mine_rules(
     """Mine blocking rules from all rows of a ``url`` and a boolean ``blocked``.
 
     A rule has up to ``max_items`` ``items``. Its ``support``, the blocked URLs that hold them all,
-    is at least ``min_count`` and ``min_support`` of all blocked URLs. Its ``confidence``, the share
-    of blocked ones among all that hold them, is at least ``min_confidence``. A rule that contains
-    another is dropped. As FP-growth lists all subsets of what it finds, each URL proposes only its
+    is at least ``min_support`` of all blocked URLs, and at least ``min_count`` for each item, since
+    longer combinations more often look telling by chance. Its ``confidence``, the share of blocked
+    ones among all that hold them, is at least ``min_confidence``. A rule that contains another is
+    dropped. As FP-growth lists all subsets of what it finds, each URL proposes only its
     ``tokens_per_url`` most telling tokens; support and confidence are measured on all of them.
 
     A URL counts once, and is blocked if any of its rows says so. Rows with a null in either column
@@ -133,6 +134,7 @@ def mine_rules(
             _matches(examples, candidates)
             .groupBy("items", "rarest")
             .agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
+            .where(F.col("support") >= min_count * F.size("items"))
             .where(F.col("confidence") >= min_confidence)
         )
         confident = scratch.materialize(confident, "confident")
