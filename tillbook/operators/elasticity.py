@@ -85,13 +85,16 @@ def _weighted_regressions(monthly: DataFrame) -> DataFrame:
 def _assortment(fits: DataFrame) -> tuple[float, float, float]:
     """The mean elasticity, the variance of the true ones around it, and that of the noise.
 
-    The second is what the slopes vary by beyond their noise (DerSimonian and Laird, 1986).
+    The second is what the slopes vary by beyond their noise (DerSimonian and Laird, 1986). Noisy
+    slopes cannot prove products alike, so it is kept at least one standard error above zero.
     """
     slope, evidence = F.col("slope"), F.col("evidence")
     total = F.sum(evidence)
     noise = F.sum("residual") / F.sum(F.col("months_observed") - 2)
     scatter = F.sum(evidence * slope * slope) - F.sum(evidence * slope) ** 2 / total
-    excess = F.try_divide(scatter - noise * (F.count("*") - 1), total - F.sum(evidence**2) / total)
+    freedom = F.count("*") - 1
+    beyond_noise = F.greatest(scatter - noise * freedom, noise * F.sqrt(2 * freedom))
+    excess = F.try_divide(beyond_noise, total - F.sum(evidence**2) / total)
     # Rounding keeps the order of summation from showing; the floor keeps all weights finite.
     variances = [F.greatest(F.round(variance, 6), F.lit(1e-6)) for variance in (excess, noise)]
     between, noise = fits.agg(*variances).first()
