@@ -1,32 +1,39 @@
 """Token ids from a ``tokenizers`` vocabulary, encoding each distinct word once per worker.
 
 A byte-level BPE never merges across pre-tokens. So a text is cut into pieces at places where a
-pre-token is certain to end, and the ids of the pieces, joined, are those of the whole text.
+pre-token is certain to end, and the ids of the pieces, joined, are those of the whole text. Pieces
+are recognised by 64-bit fingerprints.
 """
 
 import functools
 import os
 import re
 import string
-from array import array
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillbook.llm.common.batches import binary_array, flat_bytes
+from tillbook.llm.common.batches import binary_array, boundaries, flat_bytes, ranges
+from tillbook.llm.common.hashing import eight_byte_words, span_hashes
 
 # Ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Larger slices of text hold fewer distinct words per byte, and need more memory.
-CHUNK_BYTES = 2 << 20
+# Slices of text that are small enough for their working arrays to stay in the processor's cache.
+CHUNK_BYTES = 1 << 18
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_PIECES = 690_000
-_MAX_REMEMBERED_BYTES = 48
+# A worker's memory of pieces takes up to 64 MB for its table and 32 MB for their ids.
+_TABLE_BITS = 22
+_REMEMBERED_IDS = 1 << 23
+
+# A piece of Latin or Cyrillic letters, which is certain to be a single pre-token.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]*$"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -39,6 +46,10 @@ _BEGINS_NO_SPACE = ~_byte_set(bytes(range(0x21)) + _WIDE_SPACE_LEADS)
 _GRAPHIC = _byte_set(bytes(range(0x21, 0x7F)))
 _ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
 
+# A byte-level vocabulary writes visible bytes as themselves, and the others from U+0100 upwards.
+_VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]))
+_BYTE_SYMBOLS = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
+
 
 def vocabulary_path(path: str | None) -> str:
     """``path``, or else the default vocabulary in ``$TOKENIZER_DIR``. Executors must see it too."""
@@ -68,7 +79,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._forget()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
         splitter = self._tokenizer.pre_tokenizer
@@ -78,6 +89,7 @@ class PieceEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(re.match(_PLAIN_WORD, token.content) for token in added)
         )
         # Whether a place is a cut depends on no more than this many characters on either side.
         self.context = max(map(len, self._added), default=0) + 2
@@ -88,11 +100,9 @@ class PieceEncoder:
         is_cut = self._cuts(offsets, data)
         is_cut[offsets] = True
         piece_bytes = np.flatnonzero(is_cut)
-        pieces = binary_array(piece_bytes, data).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        id_offsets, ids = flat_bytes(self._look_up(distinct).take(pieces.indices))
-        text_pieces = np.searchsorted(piece_bytes, offsets)
-        return Encoded(ids.view(ID_TYPE), piece_bytes, id_offsets // ID_TYPE.itemsize, text_pieces)
+        starts, lengths = self._look_up(piece_bytes, data)
+        ids = self._ids.take(ranges(starts, lengths))
+        return Encoded(ids, piece_bytes, boundaries(lengths), np.searchsorted(piece_bytes, offsets))
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The boundaries and the ids of the texts, with ``end_id`` after each."""
@@ -119,23 +129,50 @@ class PieceEncoder:
                 is_cut[max(found.start() - 1, 0) : found.end() + len(token)] = False
         return is_cut
 
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        """The ids of each piece. The earliest pieces seen are the common ones, and always stay."""
-        remembered = self._remembered
-        found = list(map(remembered.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(remembered) + len(missing) > _MAX_REMEMBERED_PIECES:
-            for _ in range(len(remembered) // 4):
-                remembered.popitem()
-        for first in range(0, len(missing), 512):
-            places = missing[first : first + 512]
-            texts = [pieces[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= _MAX_REMEMBERED_BYTES:
-                    remembered[pieces[place]] = found[place]
-        return pa.array(found, pa.binary())
+    def _forget(self) -> None:
+        # Each row holds a piece's fingerprint, and the start and number of its ids in 32 bits each.
+        self._table = np.zeros((1 << _TABLE_BITS, 2), np.int64)
+        self._ids = np.empty(_REMEMBERED_IDS, ID_TYPE)
+        self._used = 0
+
+    def _look_up(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece's ids start in ``_ids``, and how many they are. A new piece is added."""
+        if self._used > _REMEMBERED_IDS:
+            self._forget()
+        keys = span_hashes(eight_byte_words(data), offsets[:-1], np.diff(offsets)).view(np.int64)
+        rows = keys & (len(self._table) - 1)
+        held, places = self._table.take(rows, axis=0).T
+        missed = np.flatnonzero(held != keys)
+        _, firsts, copies = np.unique(keys[missed], return_index=True, return_inverse=True)
+        new = missed[firsts]
+        added = self._remember(self._encode_each(binary_array(offsets, data).take(new)))
+        places[missed] = added[copies]
+        claimed, winners = np.unique(rows[new], return_index=True)
+        self._table[claimed] = np.column_stack((keys[new], added))[winners]
+        return places >> 32, places & 0xFFFFFFFF
+
+    def _remember(self, encodings: list[list[int]]) -> np.ndarray:
+        lengths = np.fromiter(map(len, encodings), np.int64)
+        offsets = self._used + boundaries(lengths)
+        self._used = offsets[-1]
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used)
+        self._ids[offsets[0] : self._used] = np.fromiter(chain.from_iterable(encodings), ID_TYPE)
+        return offsets[:-1] << 32 | lengths
+
+    def _encode_each(self, pieces: pa.Array) -> list[list[int]]:
+        """A plain word goes straight to the tokenizer's model, which takes a third of the time."""
+        texts = pieces.view(pa.string())
+        is_plain = pc.and_(pc.match_substring_regex(texts, _PLAIN_WORD), self._can_cut)
+        others = texts.filter(pc.invert(is_plain)).to_pylist()
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        offsets, data = flat_bytes(pieces)
+        symbols = _BYTE_SYMBOLS[data].tobytes().decode("utf-16-le")
+        merge, bounds = self._tokenizer.model.tokenize, pairwise(offsets.tolist())
+        return [
+            [token.id for token in merge(symbols[start:end])] if plain else next(encoded).ids
+            for (start, end), plain in zip(bounds, np.asarray(is_plain).tolist(), strict=True)
+        ]
 
 
 @functools.lru_cache(maxsize=1)

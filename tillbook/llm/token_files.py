@@ -37,6 +37,7 @@ _MAGIC = b"TOKH"
 _VERSION = 1
 _HEADER = struct.Struct("<4sIII")
 _FRAMES = "file string, offset long, length long, first_doc_id long, last_doc_id long, n_ids long"
+_TOKENIZED = "doc_id long, ids binary, counts array<long>"
 _ALL_IDS = (-(2**63), 2**63 - 1)
 
 
@@ -66,26 +67,34 @@ def write_token_files(
     ordered = cluster(document_texts(docs), ["doc_id"])
     settings = tokens.vocabulary_path(vocabulary), end_id
     with Scratch(spark) as scratch:
-        encoded = map_batches(ordered, _tokenize, "doc_id long, ids binary", *settings)
+        encoded = map_batches(ordered, _tokenize, _TOKENIZED, *settings)
         encoded = encoded.withColumn("position", F.monotonically_increasing_id())
         encoded = scratch.materialize(encoded, "ids")
         lengths = huffman.limited_lengths(_global_counts(encoded), max_bits)
-        frames = map_batches(encoded, _write_files, _FRAMES, data_dir, lengths, block_ids, frame_ids)
+        documents = encoded.where(F.isnotnull("doc_id")).drop("counts")
+        layout = data_dir, lengths, block_ids, frame_ids
+        frames = map_batches(documents, _write_files, _FRAMES, *layout)
         frames = scratch.materialize(frames, "frames")
         placed = total_before(scratch, frames, ["first_doc_id"], F.col("n_ids"), "start")
         placed.write.parquet(f"{folder}/frames")
 
 
 def _tokenize(batches: Batches, vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = tokens.load_encoder(vocabulary)
+    """A row per document, and a last one with the ``counts`` of all ids in the partition."""
+    encoder, counts = tokens.load_encoder(vocabulary), np.zeros(0, np.int64)
+    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.list_(pa.int64())})
     for chunk in chunks(batches, max_bytes=tokens.CHUNK_BYTES):
-        ids = binary_array(*encoder.encode_documents(chunk["text"], end_id))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
+        offsets, ids = encoder.encode_documents(chunk["text"], end_id)
+        earlier, counts = counts, np.bincount(ids, minlength=len(counts))
+        counts[: len(earlier)] += earlier
+        columns = [chunk["doc_id"], binary_array(offsets, ids), [None] * len(chunk)]
+        yield pa.record_batch(columns, schema=schema)
+    yield pa.record_batch([[None], [None], [counts]], schema=schema)
 
 
 def _global_counts(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs. There is at most one row per id of the vocabulary to collect."""
-    partial = map_batches(encoded.select("ids"), _count_ids, "id long, n long")
+    partial = encoded.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
     totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids = totals["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
@@ -93,16 +102,6 @@ def _global_counts(encoded: DataFrame) -> np.ndarray:
     return counts
 
 
-def _count_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for chunk in chunks(batches, "ids", 4 << 20):
-        more = np.bincount(flat_bytes(chunk["ids"])[1].view(tokens.ID_TYPE), minlength=len(counts))
-        more[: len(counts)] += counts
-        counts = more
-    ids = np.flatnonzero(counts)
-    yield pa.record_batch({"id": ids, "n": counts[ids]})
-
-
 def _with_stretches(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Label runs of consecutive positions. A task may read runs that lie far apart."""
     seen = 0
@@ -147,14 +146,15 @@ def read_token_files(
     only their blocks decoded. A damaged frame fails the job.
     """
     lowest, highest = doc_ids
+    listed = spark.read.parquet(f"{folder}/frames")
     frames = (
-        spark.read.parquet(f"{folder}/frames")
-        .where((F.col("last_doc_id") >= lowest) & (F.col("first_doc_id") <= highest))
-        .repartitionByRange(shuffle_partitions(spark.range(0)), "first_doc_id")
+        listed.where((F.col("last_doc_id") >= lowest) & (F.col("first_doc_id") <= highest))
+        .repartitionByRange(shuffle_partitions(listed), "first_doc_id")
         .sortWithinPartitions("first_doc_id")
     )
     schema = "doc_id long, start long, n_tokens long, ids binary"
-    return map_batches(frames, _read_frames, schema, blobs.qualified(spark, f"{folder}/data"), doc_ids)
+    data_dir = blobs.qualified(spark, f"{folder}/data")
+    return map_batches(frames, _read_frames, schema, data_dir, doc_ids)
 
 
 @functools.lru_cache(maxsize=1)
@@ -162,7 +162,9 @@ def _codebook(lengths: bytes) -> huffman.Codebook:
     return huffman.Codebook(np.frombuffer(lengths, np.uint8))
 
 
-def _read_frames(batches: Batches, folder: str, wanted: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _read_frames(
+    batches: Batches, folder: str, wanted: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for name, frames in groupby(rows, itemgetter("file")):
         with blobs.reading(folder, name) as stream:
