@@ -1,5 +1,7 @@
 import os
 import random
+import time
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -46,6 +48,16 @@ def test_forgetting_pieces_changes_no_ids(encode, monkeypatch):
         assert encoder.encode(pa.array([text])).ids.tolist() == encode(text)
 
 
+def test_an_idle_encoder_is_released(monkeypatch):
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0.2)
+    tokens.load_encoder.cache_clear()
+    encoder = weakref.ref(tokens.load_encoder(tokens.vocabulary_path(None)))
+    deadline = time.monotonic() + 30
+    while encoder() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert encoder() is None
+
+
 @given(st.lists(st.binary(min_size=1, max_size=20) | st.sampled_from([b"\0", b"\0\0", b"a" * 16])))
 def test_stretches_have_equal_hashes_exactly_when_they_are_equal(values):
     offsets, data = flat_bytes(pa.array([*values, *values, b"x"]))

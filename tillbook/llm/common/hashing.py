@@ -9,6 +9,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIXER = np.uint64(0x94D049BB133111EB)
 
+# Stretches are hashed this many at a time, so that a very long text needs no huge arrays.
+_SLAB = 1 << 13
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
@@ -38,6 +41,9 @@ def fixed_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
 def span_hashes(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """As :func:`fixed_hashes`, for non-empty stretches of any lengths."""
+    if len(starts) > _SLAB:
+        slabs = (slice(first, first + _SLAB) for first in range(0, len(starts), _SLAB))
+        return np.concatenate([span_hashes(words, starts[slab], lengths[slab]) for slab in slabs])
     counts = (lengths + 7) >> 3
     offsets = boundaries(counts)
     places = ranges(np.zeros_like(counts), counts)

@@ -66,7 +66,8 @@ def _scatter(
 ) -> Iterator[pa.RecordBatch]:
     held: list[Entries] = []
     for chunk in chunks(batches):
-        held.append(extract(chunk))
+        found = extract(chunk)
+        held.append({name: found[name].astype(types[name], copy=False) for name in found})
         if sum(len(entries["key"]) for entries in held) >= ENTRIES_IN_MEMORY:
             yield _packed(held, types, buckets)
             held = []
@@ -75,7 +76,7 @@ def _scatter(
 
 
 def _packed(held: list[Entries], types: Mapping[str, type], buckets: int) -> pa.RecordBatch:
-    entries = {name: np.concatenate([part[name] for part in held]) for name in held[0]}
+    entries = {name: np.concatenate([part.pop(name) for part in held]) for name in list(held[0])}
     entries["known"], surplus = _copies(entries["key"])
     route = entries["key"].copy()
     route[surplus] += np.arange(len(surplus), dtype=np.uint64)
@@ -84,10 +85,7 @@ def _packed(held: list[Entries], types: Mapping[str, type], buckets: int) -> pa.
     route = route[order].astype(np.int32)
     starts = np.flatnonzero(np.diff(route, prepend=-1))
     offsets = np.append(starts, len(route))
-    columns = {
-        name: binary_array(offsets, entries[name].astype(kind, copy=False)[order])
-        for name, kind in types.items()
-    }
+    columns = {name: binary_array(offsets, entries.pop(name)[order]) for name in types}
     return pa.record_batch({"bucket": route[starts], **columns})
 
 

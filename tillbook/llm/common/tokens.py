@@ -9,6 +9,8 @@ import functools
 import os
 import re
 import string
+import threading
+import time
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -32,6 +34,9 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _TABLE_BITS = 22
 _REMEMBERED_IDS = 1 << 23
 
+# Workers outlive a job. They give that memory back after this long without tokenizing.
+_IDLE_SECONDS = 5
+
 # A piece of Latin or Cyrillic letters, which is certain to be a single pre-token.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]*$"
 
@@ -80,6 +85,7 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
+        self.last_used = time.monotonic()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
         splitter = self._tokenizer.pre_tokenizer
@@ -96,6 +102,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a string column."""
+        self.last_used = time.monotonic()
         offsets, data = flat_bytes(texts)
         is_cut = self._cuts(offsets, data)
         is_cut[offsets] = True
@@ -177,5 +184,13 @@ class PieceEncoder:
 
 @functools.lru_cache(maxsize=1)
 def load_encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for a vocabulary file."""
-    return PieceEncoder(path)
+    """The worker's encoder for a vocabulary file. Tasks that follow each other share it."""
+    encoder = PieceEncoder(path)
+
+    def release_when_idle() -> None:
+        while (remaining := encoder.last_used + _IDLE_SECONDS - time.monotonic()) > 0:
+            time.sleep(remaining)
+        load_encoder.cache_clear()
+
+    threading.Thread(target=release_when_idle, daemon=True).start()
+    return encoder
