@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm import huffman
 from tillbook.llm.common import blobs, tokens
@@ -37,7 +38,9 @@ _MAGIC = b"TOKH"
 _VERSION = 1
 _HEADER = struct.Struct("<4sIII")
 _FRAMES = "file string, offset long, length long, first_doc_id long, last_doc_id long, n_ids long"
-_TOKENIZED = "doc_id long, ids binary, counts array<long>"
+_TOKENIZED = pa.schema(
+    {"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.map_(pa.int64(), pa.int64())}
+)
 _ALL_IDS = (-(2**63), 2**63 - 1)
 
 
@@ -67,7 +70,7 @@ def write_token_files(
     ordered = cluster(document_texts(docs), ["doc_id"])
     settings = tokens.vocabulary_path(vocabulary), end_id
     with Scratch(spark) as scratch:
-        encoded = map_batches(ordered, _tokenize, _TOKENIZED, *settings)
+        encoded = map_batches(ordered, _tokenize, from_arrow_schema(_TOKENIZED), *settings)
         encoded = encoded.withColumn("position", F.monotonically_increasing_id())
         encoded = scratch.materialize(encoded, "ids")
         lengths = huffman.limited_lengths(_global_counts(encoded), max_bits)
@@ -82,19 +85,19 @@ def write_token_files(
 def _tokenize(batches: Batches, vocabulary: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """A row per document, and a last one with the ``counts`` of all ids in the partition."""
     encoder, counts = tokens.load_encoder(vocabulary), np.zeros(0, np.int64)
-    schema = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.list_(pa.int64())})
     for chunk in chunks(batches, max_bytes=tokens.CHUNK_BYTES):
         offsets, ids = encoder.encode_documents(chunk["text"], end_id)
         earlier, counts = counts, np.bincount(ids, minlength=len(counts))
         counts[: len(earlier)] += earlier
         columns = [chunk["doc_id"], binary_array(offsets, ids), [None] * len(chunk)]
-        yield pa.record_batch(columns, schema=schema)
-    yield pa.record_batch([[None], [None], [counts]], schema=schema)
+        yield pa.record_batch(columns, schema=_TOKENIZED)
+    seen = [(token, count) for token, count in enumerate(counts.tolist()) if count]
+    yield pa.record_batch([[None], [None], [seen]], schema=_TOKENIZED)
 
 
 def _global_counts(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs. There is at most one row per id of the vocabulary to collect."""
-    partial = encoded.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+    partial = encoded.select(F.explode("counts").alias("id", "n"))
     totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids = totals["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
