@@ -15,6 +15,7 @@ All numbers are little-endian. A file holds a header and then frames of whole do
 import functools
 import struct
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
@@ -95,9 +96,18 @@ def _tokenize(batches: Batches, vocabulary: str, end_id: int) -> Iterator[pa.Rec
     yield pa.record_batch([[None], [None], [seen]], schema=_TOKENIZED)
 
 
+def _sum_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    totals: Counter[int] = Counter()
+    for batch in batches:
+        for counts in batch["counts"].to_pylist():
+            totals.update(dict(counts))
+    if totals:
+        yield pa.record_batch({"id": list(totals), "n": list(totals.values())})
+
+
 def _global_counts(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs. There is at most one row per id of the vocabulary to collect."""
-    partial = encoded.select(F.explode("counts").alias("id", "n"))
+    partial = map_batches(encoded.select("counts").dropna(), _sum_counts, "id long, n long")
     totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids = totals["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
