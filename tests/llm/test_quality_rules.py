@@ -109,5 +109,4 @@ def test_verdicts_agree_with_the_sample_labels(spark, medium_dir):
 
     assert share_kept(quality=1, toxic=0) > 0.98
     assert share_kept(quality=0) < 0.05
-    # A quarter of the toxic samples abuse in invented words, which no English list holds.
-    assert share_kept(toxic=1) < 0.25
+    assert share_kept(toxic=1) < 0.1

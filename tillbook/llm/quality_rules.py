@@ -20,7 +20,7 @@ from tillbook.llm.common.inputs import text_or_empty
 
 REPEAT_WINDOW = 8
 
-# Everyday English terms of abuse. Pass a fuller list, or one for other languages, to `measure`.
+# Everyday English terms of abuse. `abusive_stems` learns those of other languages from labels.
 INSULTS = (
     "clown",
     "cretin",
@@ -142,9 +142,33 @@ def _repeated_words(words: Column) -> Column:
     return F.when(may_repeat, let(let(ordered, starts_of_repeats), covered)).otherwise(0)
 
 
-def measure(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
+def words_of(text: Column) -> Column:
+    """The runs of anything but ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def bare_words(words: Column) -> Column:
+    """The words in lower case, without the punctuation around them."""
+    return F.transform(words, lambda word: F.lower(F.btrim(word, F.lit('.,!?"'))))
+
+
+def _begins_with_any(word: Column, stems: Collection[str]) -> Column:
+    """One set lookup clears most words. The others take one for each length of stem."""
+    if not stems:
+        return F.lit(False)
+    lengths = sorted({len(stem) for stem in stems})
+    may_begin = F.substring(word, 1, lengths[0]).isin(*{stem[: lengths[0]] for stem in stems})
+    begins = (F.substring(word, 1, length).isin(*stems) for length in lengths)
+    return may_begin & functools.reduce(operator.or_, begins)
+
+
+def measure(
+    docs: DataFrame, insults: Collection[str] = INSULTS, stems: Collection[str] = ()
+) -> DataFrame:
     """The ledger: ``doc_id``, the measurements of the whole ``text``, and ``failure_bits``.
 
+    A word is abusive if it is one of ``insults``, or begins with one of ``stems``.
+
     Words are runs of anything but ASCII white space, and a line counts if it has a word. A null
     text is empty: all its measurements are 0 and it has too few words. Every row is measured on
     its own, so repeated rows and null ids stay, and no rows give no rows. Other columns are unused.
@@ -158,11 +182,11 @@ def measure(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
         return F.substring(trimmed(line), -1, 1).isin(*_SENTENCE_ENDS)
 
     def is_insult(word: Column) -> Column:
-        return F.lower(F.btrim(word, F.lit('.,!?"'))).isin(*insults)
+        return word.isin(*insults) | _begins_with_any(word, stems)
 
     parts = docs.select("doc_id", text_or_empty().alias("text")).select(
         "doc_id",
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "").alias("lines"),
         # Without its commonest characters a text is short, and cheap to search again and again.
         F.regexp_replace(text, f"[{ascii_lowercase}{_WHITE_SPACE}]+", "").alias("rest"),
@@ -179,7 +203,7 @@ def measure(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
         "n_letters": word_chars - F.regexp_count(rest, F.lit(r"[^\p{L}\p{M}]")),
         "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
-        "n_insults": F.size(F.filter(words, is_insult)),
+        "n_insults": F.size(F.filter(bare_words(words), is_insult)),
     }
     bits = [F.when(failed, int(rule)).otherwise(0) for rule, failed in _failures().items()]
     return parts.select(
@@ -188,10 +212,13 @@ def measure(docs: DataFrame, insults: Collection[str] = INSULTS) -> DataFrame:
 
 
 def store_ledger(
-    docs: DataFrame, out_dir: str | None = None, insults: Collection[str] = INSULTS
+    docs: DataFrame,
+    out_dir: str | None = None,
+    insults: Collection[str] = INSULTS,
+    stems: Collection[str] = (),
 ) -> DataFrame:
     """Write :func:`measure` to the new folder ``out_dir``, or to scratch space, and read it."""
-    ledger = measure(docs, insults)
+    ledger = measure(docs, insults, stems)
     if out_dir is None:
         return keep(ledger, "ledger")
     ledger.write.parquet(out_dir)

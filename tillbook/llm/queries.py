@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
+    abusive_stems,
     decontamination,
     jaccard_join,
     language_id,
@@ -15,6 +16,7 @@ from tillbook.llm import (
 from tillbook.llm.common.cluster import broadcast_if_small
 from tillbook.llm.common.inputs import read_table
 from tillbook.llm.warc import WarcCollection
+from tillbook.sources import files
 from tillbook.sources.scratch import scratch_dir
 
 PACKED_END_ID = 1
@@ -31,9 +33,18 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def _learned_stems(docs: DataFrame, data_dir: str) -> list[str]:
+    """The stems of abuse that the folder's ``labels`` teach; none if it has no such table."""
+    spark, path = docs.sparkSession, f"{data_dir}/labels.parquet"
+    if not files.exists(spark, path):
+        return []
+    return abusive_stems.learn_stems(docs, spark.read.parquet(path))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the quality ledger of all documents, and judge it by the base and current policies."""
-    ledger = quality_rules.store_ledger(read_table(spark, data_dir, "documents"), out_dir)
+    docs = read_table(spark, data_dir, "documents")
+    ledger = quality_rules.store_ledger(docs, out_dir, stems=_learned_stems(docs, data_dir))
     base_failed = ~quality_rules.BASE_POLICY.keeps(F.col("failure_bits"))
     judged = quality_rules.apply_policy(ledger).withColumn("base_failed", base_failed)
     leading = [*ledger.columns[: ledger.columns.index("n_lines")], "base_failed", "kept"]
@@ -42,7 +53,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def quality_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each quality rule costs the corpus under the current policy."""
-    return quality_rules.ablation(quality_rules.measure(read_table(spark, data_dir, "documents")))
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.ablation(quality_rules.measure(docs, stems=_learned_stems(docs, data_dir)))
 
 
 def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
