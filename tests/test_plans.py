@@ -44,6 +44,12 @@ def test_reports_read_only_the_columns_that_they_need(spark, small_dir):
     assert not re.search("product_cost_eur|postal_code|created_at|loaded_on", read)
 
 
+def test_the_quality_report_shuffles_the_line_keys_only_to_deduplicate(spark, small_dir):
+    plan = plan_at_scale(spark, quality.input_quality_report, small_dir)
+    assert len(re.findall("Exchange hashpartitioning.*pk_sales_order_item", plan)) == 1
+    assert len(re.findall("ReadSchema: .*pk_sales_order_item", plan)) == 1
+
+
 def test_offer_filters_reach_the_scan(spark, small_dir):
     assert "GreaterThan(price,0.00)" in plan_at_scale(spark, pricing.price_war_guard, small_dir)
 

@@ -107,11 +107,12 @@ def run_sales_batch(
     with closing(Workspace(spark)) as workspace:
         # CSV is parsed once. All later steps read Parquet, which can be split and read by column.
         raw_orders, raw_lines = workspace.materialize_all(orders=order_export, lines=line_export)
+        first_orders = cleaning.first_orders(raw_orders)
         orders, lines = workspace.materialize_all(
-            enriched=geography.enrich_orders(cleaning.first_orders(raw_orders), directory.places()),
-            clean=cleaning.clean_lines(raw_lines, raw_orders),
+            enriched=geography.enrich_orders(first_orders, directory.places()),
+            priced=cleaning.priced_first_lines(raw_lines, first_orders),
         )
-        tables = _outputs(orders, lines)
+        tables = _outputs(orders, cleaning.having_product(lines))
         counts, *exported = concurrently(
             spark,
             partial(_report_counts, raw_orders, raw_lines, orders, lines),

@@ -32,10 +32,19 @@ def type_orders(orders: DataFrame) -> DataFrame:
     ).withColumn("month", month_of(F.col("created_at")))
 
 
+def having_product(lines: DataFrame) -> DataFrame:
+    """The lines that name a product."""
+    return lines.where(F.col("fk_item").isNotNull())
+
+
+def _read_numbers(lines: DataFrame) -> DataFrame:
+    numbers = [number_or(F.col(name), 0).alias(name) for name in LINE_NUMBERS]
+    return lines.select(*LINE_IDS, *numbers)
+
+
 def type_lines(lines: DataFrame) -> DataFrame:
     """Drop lines without a product and read the numbers of the rest. Unreadable ones count as 0."""
-    numbers = [number_or(F.col(name), 0).alias(name) for name in LINE_NUMBERS]
-    return lines.where(F.col("fk_item").isNotNull()).select(*LINE_IDS, *numbers)
+    return _read_numbers(having_product(lines))
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
@@ -75,13 +84,20 @@ def price_lines(lines: DataFrame, orders: DataFrame, probe: DataFrame | None = N
     return priced.select(*(name for name in priced.columns if name != "month"), "month")
 
 
+def priced_first_lines(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One line per key, priced by the deduplicated ``orders``, whether or not it has a product.
+
+    Once these are stored, repeats and lines without a product can be counted without a shuffle.
+    """
+    return price_lines(_read_numbers(first_lines(raw_lines)), type_orders(orders), probe=raw_lines)
+
+
 def clean_lines(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Deduplicate both exports and price every line in EUR.
 
     Repeats go first, so a key whose first row has no product is not revived by a later row.
     """
-    lines, orders = type_lines(first_lines(raw_lines)), type_orders(first_orders(raw_orders))
-    return price_lines(lines, orders, probe=raw_lines)
+    return having_product(priced_first_lines(raw_lines, first_orders(raw_orders)))
 
 
 def is_paid() -> Column:

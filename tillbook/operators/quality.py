@@ -44,29 +44,26 @@ def input_quality(
 ) -> DataFrame:
     """A run's sizes, duplicates and defects, from the exports and what cleaning left of them.
 
-    ``orders`` are the first orders and ``lines`` the clean lines. Each table is aggregated once.
-    What a step dropped is the rows that went in, counted up, and those that came out, counted down.
+    ``orders`` are the first orders, and ``lines`` the priced first lines, with a product or not.
+    Each table is aggregated once, and no key is shuffled to count its repeats: they are the rows
+    that went in, counted up, and those that came out, counted down.
     """
     rows, valid = F.count("*"), F.col("postal_code_valid")
-    line_keys = F.count_distinct(F.struct("pk_sales_order_item"))
+    is_sale = F.isnotnull("fk_item") & is_paid()
     of_orders = {
         "duplicate_orders": -rows,
         "invalid_postal_codes": F.count_if(~valid),
         "postal_keys": F.count_distinct(F.when(valid, F.struct(LOOKUP_KEY))),
     }
-    of_raw_lines = {
-        "item_rows": rows,
-        "duplicate_items": rows - line_keys,
-        "null_product_lines": line_keys,
-    }
     of_lines = {
-        "null_product_lines": -rows,
-        "monthly_margin_rows": F.count_distinct(F.when(is_paid(), F.struct(PRODUCT_MONTH))),
+        "duplicate_items": -rows,
+        "null_product_lines": F.count_if(F.isnull("fk_item")),
+        "monthly_margin_rows": F.count_distinct(F.when(is_sale, F.struct(PRODUCT_MONTH))),
     }
     return (
         metrics(raw_orders, {"order_rows": rows, "duplicate_orders": rows})
         .unionByName(metrics(with_clean_postal_code(orders), of_orders))
-        .unionByName(metrics(raw_lines, of_raw_lines))
+        .unionByName(metrics(raw_lines, {"item_rows": rows, "duplicate_items": rows}))
         .unionByName(metrics(lines, of_lines))
         .groupBy("metric")
         .agg(F.sum("total").alias("total"))

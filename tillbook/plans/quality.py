@@ -14,12 +14,11 @@ from tillbook.sources.parquet import read_landed
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes, duplicates and defects of the two sales exports."""
-    return quality.input_quality(
-        read_landed(spark, data_dir, "sales_order"),
-        read_landed(spark, data_dir, "sales_order_item"),
-        inputs.first_orders(spark, data_dir),
-        inputs.clean_lines(spark, data_dir),
-    )
+    raw_orders = read_landed(spark, data_dir, "sales_order")
+    raw_lines = read_landed(spark, data_dir, "sales_order_item")
+    orders = cleaning.first_orders(raw_orders)
+    lines = cleaning.priced_first_lines(raw_lines, orders)
+    return quality.input_quality(raw_orders, raw_lines, orders, lines)
 
 
 def country_and_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
