@@ -96,6 +96,42 @@ def test_mined_rules_match_brute_force(spark):
     )
 
 
+def test_a_rule_is_found_behind_many_tokens_that_are_more_telling_alone(spark):
+    words = [letter * 2 for letter in "abcdefghij"]
+    query = "&".join(words)
+    kinds = [
+        (f"free.x/spins/{{}}?{query}", True, 100),
+        (f"other.x/{{}}?{query}", False, 50),
+        ("free.x/maps/{}", False, 100),
+        ("gym.x/spins/{}", False, 100),
+    ]
+    urls = [(f"http://{url.format(n)}", blocked) for url, blocked, k in kinds for n in range(k)]
+    found = mine_rules(labelled(spark, *urls))
+    weakest = ["host:free", "path:spins"]
+    pairs = [weakest, *([token, f"query:{word}"] for token in weakest for word in words)]
+    assert rows(found, "items support confidence") == [(pair, 100, 1.0) for pair in pairs]
+
+
+@pytest.mark.parametrize("max_items", [3, 4])
+def test_rules_from_short_and_long_urls_match_brute_force(spark, max_items):
+    rng = random.Random(2)
+    names = [letter * 2 for letter in "abcdefghijklmnopqrstuvwx"]
+    baskets = [set(rng.sample(names, rng.choice([3, 8, 10, 11, 15, 18]))) for _ in range(200)]
+    examples = [(own, rng.random() < 0.4) for own in baskets]
+    expected = {}
+    for items in (items for size in range(max_items) for items in combinations(names, size + 1)):
+        labels = [blocked for words, blocked in examples if words.issuperset(items)]
+        is_rule = sum(labels) >= 3 * len(items) and sum(labels) / len(labels) >= 0.55
+        if is_rule and not any(set(shorter) < set(items) for shorter in expected):
+            expected[items] = (sum(labels), sum(labels) / len(labels))
+    urls = [(f"x:///{'/'.join(words)}/{n}", blocked) for n, (words, blocked) in enumerate(examples)]
+    found = mine_rules(labelled(spark, *urls), min_confidence=0.55, max_items=max_items)
+    assert max(map(len, expected)) == max_items
+    assert rows(found, "items support confidence") == sorted(
+        ([f"path:{word}" for word in items], *figures) for items, figures in expected.items()
+    )
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     none = mine_rules(labelled(spark))
     assert rows(none) == rows(judge_urls(pages(spark), none)) == []

@@ -1,12 +1,14 @@
 """Filtering URLs by hand-written site rules and by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those that are
-also rare among the others become rules. Each rule is filed under its rarest token, so a URL meets
-only the few rules that it might satisfy. Everything here runs in the JVM.
+FP-growth finds the combinations of URL tokens that are frequent among blocked URLs; those of long
+URLs are counted level by level. Those that are also rare among the others become rules. Each rule
+is filed under its rarest token, so a URL meets only the few rules that it might satisfy. Everything
+here runs in the JVM.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -19,6 +21,9 @@ from tillbook.operators.joins import lookup
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# FP-growth lists all subsets of what it finds, so longer baskets are counted level by level.
+_SHORT_BASKET = 10
+
 
 class SiteRule(NamedTuple):
     """A verdict for a host and all its subdomains, on the paths that start with ``path``."""
@@ -73,25 +78,67 @@ def _url_id(url: Column) -> Column:
     return F.unhex(F.sha2(url, 256)).alias("url_id")
 
 
+def _by_fp_growth(baskets: DataFrame, needed: int, max_items: int) -> Iterator[DataFrame]:
+    """The combinations of two to ``max_items`` tokens that ``needed`` of the baskets hold."""
+    if (n_baskets := baskets.count()) >= needed:
+        share, partitions = (needed - 0.5) / n_baskets, shuffle_partitions(baskets)
+        miner = FPGrowth(itemsCol="tokens", minSupport=share, numPartitions=partitions)
+        found = miner.fit(baskets).freqItemsets.where(F.size("items").between(2, max_items))
+        yield found.select(F.sort_array("items").alias("items"))
+
+
+def _by_levels(
+    scratch: Scratch, held: DataFrame, needed: int, max_items: int
+) -> Iterator[DataFrame]:
+    """As :func:`_by_fp_growth`, from rows of ``url_id`` and ``token``, one size after the other.
+
+    A URL proposes a combination only from two of its frequent ones that differ in the last token.
+    """
+    held = held.select("url_id", F.array("token").alias("items"))
+    for size in range(2, max_items + 1):
+        later = F.slice("endings", F.col("pos") + 2, F.size("endings"))
+        proposed = (
+            held.groupBy("url_id", F.slice("items", 1, size - 2).alias("stem"))
+            .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
+            .select("*", F.posexplode("endings").alias("pos", "first"))
+            .withColumn("second", F.explode(later))
+            .select("url_id", F.concat("stem", F.array("first", "second")).alias("items"))
+        )
+        frequent = proposed.groupBy("items").count().where(F.col("count") >= needed)
+        frequent = scratch.materialize(frequent.select("items"), "level")
+        if frequent.isEmpty():
+            return
+        yield frequent
+        held = lookup(proposed, frequent, ["items"], "left_semi")
+
+
 def _frequent_combinations(
-    scratch: Scratch, examples: DataFrame, needed: int, tokens_per_url: int
+    scratch: Scratch, examples: DataFrame, needed: int, min_confidence: float, max_items: int
 ) -> DataFrame:
-    """The ``items`` that ``needed`` blocked URLs share, each with its ``rarest`` token."""
+    """The ``items`` that ``needed`` blocked URLs share, each with its ``rarest`` token.
+
+    A token that is a rule by itself joins no combination, as that would contain the rule.
+    """
     held = examples.select("url_id", "blocked", F.explode("tokens").alias("token"))
     counts = held.groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("hits"))
     counts = scratch.materialize(counts.where(F.col("hits") >= needed), "tokens")
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("n"), "token")))
+    harmless = counts.where(F.col("hits") / F.col("n") < min_confidence)
     baskets = (
-        lookup(held.where("blocked"), counts, ["token"], "inner")
+        lookup(held.where("blocked"), harmless, ["token"], "left_semi")
         .groupBy("url_id")
-        .agg(F.slice(ranked, 1, tokens_per_url)["token"].alias("items"))
+        .agg(F.collect_list("token").alias("tokens"))
     )
-    found = baskets = scratch.materialize(baskets.select("items"), "baskets")
-    if n_baskets := baskets.count():
-        share = (needed - 0.5) / n_baskets
-        miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
-        found = miner.fit(baskets).freqItemsets
-    members = found.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
+    baskets = scratch.materialize(baskets, "baskets")
+    is_short, token = F.size("tokens") <= _SHORT_BASKET, F.explode("tokens").alias("token")
+    found = [counts.select(F.array("token").alias("items"))]
+    found += _by_fp_growth(baskets.where(is_short), needed, max_items)
+    if not baskets.where(~is_short).isEmpty():
+        # What the short baskets alone do not make frequent lies within a long one. It is counted
+        # in all baskets, since its support may be split between the two kinds.
+        in_long = baskets.where(~is_short).select(token).distinct()
+        shared = lookup(baskets.select("url_id", token), in_long, ["token"], "left_semi")
+        found += _by_levels(scratch, shared, needed, max_items)
+    members = reduce(DataFrame.union, found).select("items", F.explode("items").alias("token"))
     rarest = F.min_by("token", F.struct("n", "token")).alias("rarest")
     return lookup(members, counts, ["token"], "inner").groupBy("items").agg(rarest)
 
@@ -102,7 +149,6 @@ def mine_rules(
     min_count: int = 3,
     min_confidence: float = 0.9,
     max_items: int = 3,
-    tokens_per_url: int = 10,
 ) -> DataFrame:
     """Mine blocking rules from all rows of a ``url`` and a boolean ``blocked``.
 
@@ -110,8 +156,7 @@ def mine_rules(
     is at least ``min_support`` of all blocked URLs, and at least ``min_count`` for each item, since
     longer combinations more often look telling by chance. Its ``confidence``, the share of blocked
     ones among all that hold them, is at least ``min_confidence``. A rule that contains another is
-    dropped. As FP-growth lists all subsets of what it finds, each URL proposes only its
-    ``tokens_per_url`` most telling tokens; support and confidence are measured on all of them.
+    dropped. All other rules are found, however many tokens a URL has.
 
     A URL counts once, and is blocked if any of its rows says so. Rows with a null in either column
     are no examples. Without blocked examples there are no rules. Other columns are unused.
@@ -127,8 +172,8 @@ def mine_rules(
         )
         examples = scratch.materialize(examples, "examples")
         needed = max(math.ceil(min_support * examples.where("blocked").count()), min_count, 1)
-        candidates = _frequent_combinations(scratch, examples, needed, tokens_per_url)
-        candidates = scratch.materialize(candidates.where(F.size("items") <= max_items), "itemsets")
+        candidates = _frequent_combinations(scratch, examples, needed, min_confidence, max_items)
+        candidates = scratch.materialize(candidates, "itemsets")
         support = F.count_if("blocked")
         confident = (
             _matches(examples, candidates)
