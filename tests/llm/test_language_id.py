@@ -67,6 +67,19 @@ def test_without_lessons_nothing_is_identified_and_no_words_are_rejected(spark,
     assert rows(language_id.identify(documents(spark, []), model)) == []
 
 
+@pytest.mark.parametrize("learned", [["en"], ["de", "en", "fr"]])
+def test_unlearned_languages_and_gibberish_are_rejected(spark, medium_dir, learned):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    is_learned = docs.lang.isin(learned)
+    model = language_id.train(docs.where(is_learned).where("doc_id % 2 = 0"))
+    kept = language_id.keep_languages(docs, model)
+    assert rows(kept.where(kept.lang.isin(learned)), "doc_id") == rows(docs[is_learned], "doc_id")
+    assert kept.where("lang = 'es'").count() < 0.05 * docs.where("lang = 'es'").count()
+    # Gibberish made up for this test.
+    gibberish = documents(spark, ["xqzj vkwp ghyb mzfx jjqk wvcp zxkq bfgm"])
+    assert rows(language_id.keep_languages(gibberish, model)) == []
+
+
 def test_held_out_documents_are_identified(spark, medium_dir):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(medium_dir, "documents")}
     found = queries.predicted_languages(spark, medium_dir).where("held_out").collect()

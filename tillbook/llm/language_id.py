@@ -65,15 +65,23 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the logarithms of its prior and of every bucket's probability."""
+    """For each language, the logarithms of its prior and of every bucket's probability.
+
+    ``usual_fit`` holds the mean and standard deviation of the latter over its training n-grams.
+    """
 
     features: Ngrams
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    usual_fit: np.ndarray
+
+    def predict(self, texts: pa.Array, max_shortfall: float | None = None) -> pa.StructArray:
+        """The likeliest language of each text and its posterior probability.
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and its posterior probability."""
+        With ``max_shortfall``, a text is undetermined if its mean log-likelihood per n-gram is over
+        so many standard deviations, plus three standard errors, below that language's usual one.
+        """
         rows, buckets = self.features.matrix(texts)
         judged = np.flatnonzero(np.diff(rows))
         names = np.full(len(texts), UNDETERMINED, object)
@@ -85,8 +93,15 @@ class LanguageModel:
             ]
             # Every letter is seen once per order, which would overstate the evidence.
             joint = np.array(likelihoods, float).T / self.features.max_order + self.log_priors
-            names[judged] = np.array(self.languages, object)[joint.argmax(axis=1)]
+            best = joint.argmax(axis=1)
+            names[judged] = np.array(self.languages, object)[best]
             scores[judged] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            if max_shortfall is not None:
+                sizes, (usual, spread) = np.diff(rows)[judged], self.usual_fit[best].T
+                fit = np.array(likelihoods)[best, np.arange(len(best))] / sizes
+                allowed = max_shortfall + 3 * np.sqrt(self.features.max_order / sizes)
+                foreign = judged[fit < usual - allowed * spread]
+                names[foreign], scores[foreign] = UNDETERMINED, 0
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -109,7 +124,19 @@ def train(docs: DataFrame, features: Ngrams = Ngrams(), smoothing: float = 0.1)
     ngrams, documents = counts[:, :-1] + smoothing, counts[:, -1]
     log_probabilities = np.log(ngrams / ngrams.sum(axis=1, keepdims=True)).astype(np.float32)
     log_priors = np.log(documents / documents.sum())
-    return LanguageModel(features, tuple(languages), log_priors, log_probabilities)
+    usual_fit = np.array([_usual_fit(own[:-1], smoothing) for own in counts])
+    return LanguageModel(features, tuple(languages), log_priors, log_probabilities, usual_fit)
+
+
+def _usual_fit(counts: np.ndarray, smoothing: float) -> tuple[float, float]:
+    """The mean and standard deviation of the log-probabilities of one language's n-grams.
+
+    Each is left out of its own count, or a small corpus would expect too much of new texts.
+    """
+    seen = counts[counts > 0]
+    logs = np.log((seen - 1 + smoothing) / (seen.sum() - 1 + smoothing * len(counts)))
+    mean = np.average(logs, weights=seen)
+    return mean, np.sqrt(np.average((logs - mean) ** 2, weights=seen))
 
 
 def _count_ngrams(batches: Batches, features: Ngrams) -> Iterator[pa.RecordBatch]:
@@ -128,21 +155,24 @@ def _count_ngrams(batches: Batches, features: Ngrams) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"lang": names, "bucket": buckets, "n": seen[buckets]})
 
 
-def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel, max_shortfall: float | None) -> Column:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         slices = chunks([pa.record_batch({"text": texts})], max_bytes=_CHUNK_BYTES)
-        return pa.concat_arrays([shared.value.predict(chunk["text"]) for chunk in slices])
+        found = [shared.value.predict(chunk["text"], max_shortfall) for chunk in slices]
+        return pa.concat_arrays(found)
 
     # Keeps the optimizer from copying the call into each filter that reads its result.
     return predict.asNondeterministic()(text_or_empty())
 
 
-def _with_prediction(docs: DataFrame, kept: DataFrame, model: LanguageModel) -> DataFrame:
-    prediction = _prediction(docs.sparkSession, model)
+def _with_prediction(
+    docs: DataFrame, kept: DataFrame, model: LanguageModel, max_shortfall: float | None = None
+) -> DataFrame:
+    prediction = _prediction(docs.sparkSession, model, max_shortfall)
     return docs.select(F.struct(*own_columns(kept)).alias("row"), prediction.alias("found"))
 
 
@@ -161,9 +191,14 @@ def keep_languages(
     model: LanguageModel,
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
+    max_shortfall: float | None = 1.0,
 ) -> DataFrame:
     """The rows that :func:`identify` puts in one of ``languages`` with at least ``min_score``.
 
+    The score only compares the learned languages with each other. So a text must also fit its
+    language within ``max_shortfall`` (see :meth:`LanguageModel.predict`), which rejects unlearned
+    languages and gibberish. The shorter a text, the more it gets the benefit of the doubt.
+
     By default any learned language will do. All columns stay as they are. A model that knows no
     language has no grounds to reject a text, unless it has no letter.
     """
@@ -171,4 +206,4 @@ def keep_languages(
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     accepted = F.col("found.lang_pred").isin(sorted(wanted)) & (F.col("found.score") >= min_score)
-    return _with_prediction(docs, docs, model).where(accepted).select("row.*")
+    return _with_prediction(docs, docs, model, max_shortfall).where(accepted).select("row.*")
