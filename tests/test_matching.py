@@ -188,6 +188,33 @@ def test_a_misspelt_title_finds_its_pack_among_any_number_of_namesakes(spark):
     assert rows(result, "predicted_product_id") == [(f"{brand}-500",) for brand in sizes]
 
 
+def test_the_price_tells_namesakes_apart_when_the_title_has_no_pack(spark):
+    products = [
+        ("acme-1", "Acme Whey Vanilla", 480, 195),
+        ("acme-2", "Acme Whey Vanilla", 500, 205),
+        ("bolt-1", "Bolt Oat Bar Lime", 500, 192),
+        ("bolt-2", "Bolt Oat Bar Plum", 500, 199),
+        ("bolt-3", "Bolt Oat Bar Mint", 500, 206),
+        ("bolt-4", "Bolt Oat Bar Pear", 500, 190),
+        *((f"crux-{n}", "Crux Rice Cake", n, n) for n in range(1000, 6000)),
+    ]
+    expected = {
+        ("a", "Acme Whey Vanila", 205): "acme-2",
+        ("b", "Acme Whey Vanila", None): "acme-1",
+        ("c", "Bolt Oat Bar", 200): "bolt-2",
+        ("d", "Bolt Oat Bar", 230): "bolt-3",
+        ("e", "Bolt Oat Bar", 170): "bolt-4",
+        ("f", "Crux Rice Cake", 3456): "crux-3456",
+    }
+    result = learned_matching.learned_product_match(
+        landed(spark, "competitor_offers", "competitor title price", *expected),
+        landed(spark, "price_list", "product_id name pack_grams price", *products),
+        TEST_FROM,
+    )
+    found = rows(result, "competitor predicted_product_id")
+    assert found == [(competitor, product) for (competitor, *_), product in expected.items()]
+
+
 def test_accuracy_holds_in_a_tenfold_catalogue_of_the_same_words(spark, medium_dir, learned):
     price_list = read_landed(spark, medium_dir, "price_list")
     ours = price_list.where("name LIKE '% % %'").collect()

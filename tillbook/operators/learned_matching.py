@@ -2,10 +2,10 @@
 
 A title's misspelt words are corrected to the catalogue's, and words that no product has are left
 out. Its candidates are then the most similar product at each price level, by an exact search that
-works alike for a catalogue of any size. A logistic regression, trained on the earlier listings'
-labels, scores each by wording, pack weight and price, and the best one wins. A listing whose
-wording is further from every candidate than that of nearly all true matches stands for goods that
-we do not sell.
+works alike for a catalogue of any size; of equally similar ones, the first and the nearest in
+price. A logistic regression, trained on the earlier listings' labels, scores each by wording, pack
+weight and price, and the best one wins. A listing whose wording is further from every candidate
+than that of nearly all true matches stands for goods that we do not sell.
 """
 
 import logging
@@ -129,10 +129,11 @@ def _in_catalogue_words(listings: DataFrame, products: DataFrame) -> DataFrame:
     by_use = lookup(near, ours, ["text"])
     nearest = keep_first(by_use, ["left_text"], "edit_distance", F.desc("count"), "text")
     spellings = nearest.select("left_text", "text").union(ours.select("text", "text"))
-    written = listings.select("listing_id", "grams", F.explode("words").alias("left_text"))
+    own = ["listing_id", "grams", "price"]
+    written = listings.select(*own, F.explode("words").alias("left_text"))
     return (
         lookup(written, spellings, ["left_text"])
-        .groupBy("listing_id", "grams")
+        .groupBy(own)
         .agg(F.collect_set("text").alias("words"))
     )
 
@@ -144,13 +145,39 @@ def _with_pack_as_word(df: DataFrame) -> DataFrame:
     return worded.withColumn("words", F.sort_array(F.array_compact(F.array_append("words", pack))))
 
 
+def _within_level(df: DataFrame) -> DataFrame:
+    """Mark each word with its row's price ``level``, so that only rows of one level are similar."""
+    marked = F.transform("words", lambda word: F.format_string("%d#%s", "level", word))
+    return df.where(F.isnotnull("level")).withColumn("words", marked)
+
+
 def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Pairs of ``listing_id`` and ``product_id`` that are worth scoring."""
-    asked = materialize(_with_pack_as_word(_in_catalogue_words(listings, products)), "corrected")
-    level = F.floor(F.log(_PRICE_STEP, "price"))
+    """Pairs of ``listing_id`` and ``product_id`` that are worth scoring.
+
+    Of the best worded products of a level, these are the first (``side`` 0) and the nearest in
+    price. That is the cheapest (1) in a level above the listing's and the dearest (-1) in one
+    below. Only the listing's own level is searched price by price.
+    """
+    price, side = F.col("price"), F.col("side")
+    level = F.floor(F.log(_PRICE_STEP, price))
+    asked = _with_pack_as_word(_in_catalogue_words(listings, products)).withColumn("level", level)
+    asked = materialize(asked, "corrected")
+    asked = asked.union(_within_level(asked)).drop("level")
+
     offered = _with_pack_as_word(products).withColumn("level", level)
-    closest = most_similar(asked, offered, ["level"], "product_id", MIN_SIMILARITY)
-    return lookup(asked, closest, ["words"], "inner").select(_PAIR)
+    ends = offered.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+    points = _within_level(offered).withColumns({"side": F.lit(1), "point": price})
+    item = F.struct((side * price).alias("rank"), "product_id", "price")
+    offered = ends.unionByName(points, allowMissingColumns=True).withColumn("item", item)
+
+    closest = most_similar(asked, offered, ["level", "side", "point"], "item", MIN_SIMILARITY)
+    found = (
+        lookup(asked, closest, ["words"], "inner")
+        .where((side == 0) | price.isNotNull())
+        .withColumns({"product_id": F.col("item.product_id"), "by_price": side != 0})
+    )
+    order = [F.desc("similarity"), F.abs(F.log(price / F.col("item.price"))), "product_id"]
+    return keep_first(found, ["listing_id", "level", "by_price"], *order).select(_PAIR).distinct()
 
 
 def _features(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
