@@ -228,3 +228,23 @@ def test_accuracy_holds_in_a_tenfold_catalogue_of_the_same_words(spark, medium_d
     offers = read_landed(spark, medium_dir, "competitor_offers")
     again = learned_matching.learned_product_match(offers, price_list.union(added), TEST_FROM)
     assert held_out_accuracy(again) >= held_out_accuracy(learned) - 0.02
+
+
+def test_products_that_differ_only_in_brand_are_searched_once(spark, monkeypatch):
+    products = [(f"p{n}", f"brand{n} whey isolate vanilla", 500, 20) for n in range(300)]
+    listings = [("a", f"{name} 500g", 20) for _, name, *_ in products]
+    searched, search = [], learned_matching.most_similar
+
+    def recording(asked, offered, *rest):
+        searched.append(offered.select("words").distinct().count())
+        return search(asked, offered, *rest)
+
+    monkeypatch.setattr(learned_matching, "most_similar", recording)
+    result = learned_matching.learned_product_match(
+        landed(spark, "competitor_offers", "competitor title price", *listings),
+        landed(spark, "price_list", "product_id name pack_grams price", *products),
+        TEST_FROM,
+    )
+    expected = {f"{name} 500g": product for product, name, *_ in products}
+    assert dict(rows(result, "title predicted_product_id")) == expected
+    assert 0 < sum(searched) < 10

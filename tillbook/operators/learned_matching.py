@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import pack_grams, words
 from tillbook.operators.dedup import keep_first
 from tillbook.operators.edit_distance import MAX_EDITS, within_two_edits
-from tillbook.operators.joins import lacking_key, lookup
+from tillbook.operators.joins import lacking_key, lookup, shuffled
 from tillbook.operators.offers import LISTING
-from tillbook.operators.word_overlap import most_similar
+from tillbook.operators.word_overlap import most_similar, sharing_rare_words, with_families
 from tillbook.sources.scratch import materialize, materialize_all
 
 log = logging.getLogger(__name__)
@@ -151,64 +151,119 @@ def _within_level(df: DataFrame) -> DataFrame:
     return df.where(F.isnotnull("level")).withColumn("words", marked)
 
 
-def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Pairs of ``listing_id`` and ``product_id`` that are worth scoring.
+def _best_of_families(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """For the ``words`` of each family of listings, the best worded products of every level.
 
-    Of the best worded products of a level, these are the first (``side`` 0) and the nearest in
-    price. That is the cheapest (1) in a level above the listing's and the dearest (-1) in one
-    below. Only the listing's own level is searched price by price.
+    These are the first (``side`` 0), the cheapest (1) and the dearest (-1). In the levels of the
+    listings themselves it is one for each price ``point``, with the next ``lower`` and ``higher``.
     """
-    price, side = F.col("price"), F.col("side")
-    level = F.floor(F.log(_PRICE_STEP, price))
-    asked = _with_pack_as_word(_in_catalogue_words(listings, products)).withColumn("level", level)
-    asked = materialize(asked, "corrected")
-    asked = asked.union(_within_level(asked)).drop("level")
-
-    offered = _with_pack_as_word(products).withColumn("level", level)
-    ends = offered.withColumn("side", F.explode(F.lit([-1, 0, 1])))
-    points = _within_level(offered).withColumns({"side": F.lit(1), "point": price})
-    item = F.struct((side * price).alias("rank"), "product_id", "price")
-    offered = ends.unionByName(points, allowMissingColumns=True).withColumn("item", item)
-
-    closest = most_similar(asked, offered, ["level", "side", "point"], "item", MIN_SIMILARITY)
-    found = (
-        lookup(asked, closest, ["words"], "inner")
-        .where((side == 0) | price.isNotNull())
-        .withColumns({"product_id": F.col("item.product_id"), "by_price": side != 0})
+    price, side, similarity = F.col("price"), F.col("side"), F.col("similarity")
+    asked = asked.select(F.col("family").alias("words"), "level").distinct()
+    asked = asked.union(_within_level(asked))
+
+    families = offered.select(F.col("family").alias("words"), "level", "product_id", "price")
+    ends = families.withColumn("side", F.explode(F.lit([-1, 0, 1])))
+    points = _within_level(families).withColumns({"side": F.lit(1), "point": price})
+    item = F.struct((side * price).alias("rank"), "product_id")
+    families = ends.unionByName(points, allowMissingColumns=True).withColumn("item", item)
+
+    level = Window.partitionBy("words", "level")
+    best = (
+        most_similar(asked, families, ["level", "side", "point"], "item", MIN_SIMILARITY)
+        .withColumn("highest", F.max(similarity).over(level))
+        .where(similarity == F.col("highest"))
+        .select(
+            "words",
+            "level",
+            "side",
+            "point",
+            "similarity",
+            "item.product_id",
+            F.lag("point").over(level.orderBy("point")).alias("lower"),
+            F.lead("point").over(level.orderBy("point")).alias("higher"),
+        )
     )
-    order = [F.desc("similarity"), F.abs(F.log(price / F.col("item.price"))), "product_id"]
-    return keep_first(found, ["listing_id", "level", "by_price"], *order).select(_PAIR).distinct()
+    described = lookup(best, offered.select("product_id", "ours"), ["product_id"], "inner")
+    return materialize(described, "best-of-families")
 
 
-def _features(pairs: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Describe each pair by :data:`FEATURES`, all between 0 and 1, and label the training pairs.
+def _by_family(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Pair each listing with those of its family's products that can be first or nearest in price.
 
-    ``overlap`` is the share of the shorter text's trigrams that the other has too, so it forgives
-    typos and added or dropped words. ``best_wording`` marks the candidates that share the most.
+    The nearest is the cheapest in a level above the listing's, the dearest in one below, and one
+    of the two around its price in its own.
     """
-    facets = F.struct("trigrams", "grams", "price")
-    training_label = F.when(F.col("split") == "train", F.col("label_product_id"))
-    left = listings.select("listing_id", facets.alias("theirs"), training_label.alias("label"))
-    right = products.select("product_id", facets.alias("ours"))
-    both = lookup(pairs, right, ["product_id"], "inner").join(left, "listing_id")
-
-    ours, theirs, shared = F.col("ours"), F.col("theirs"), F.col("shared")
-    most_shared = F.max(shared).over(Window.partitionBy("listing_id"))
+    price, side = F.col("theirs.price"), F.col("side")
+    members = asked.select("listing_id", "theirs", F.col("family").alias("words"), "level")
+    members = members.union(_within_level(members)).withColumnRenamed("level", "own_level")
+    is_facing = (side == 0) | (side == F.signum(F.col("level") - F.col("own_level")))
+    is_passed = (price <= F.col("lower")) | (price >= F.col("higher"))
+    wanted = F.when(F.isnull("point"), is_facing).otherwise(~is_passed.eqNullSafe(True))
+    best = shuffled(_best_of_families(asked, offered))
+    return lookup(members, best, ["words"], "inner").where(wanted)
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Reduce both sides' trigrams, weights and prices to a few numbers, before pairs are moved."""
+    ours, theirs = F.col("ours"), F.col("theirs")
     for_our_pack = theirs["price"] * F.coalesce(ours["grams"] / theirs["grams"], F.lit(1.0))
     gap = F.coalesce(F.abs(F.log(for_our_pack / ours["price"])), F.lit(0.25))
-    compared = both.select(
+    return pairs.select(
         *_PAIR,
+        "level",
+        "similarity",
+        F.abs(F.log(theirs["price"] / ours["price"])).alias("distance"),
         F.size(F.array_intersect("ours.trigrams", "theirs.trigrams")).alias("shared"),
         F.least(F.size("ours.trigrams"), F.size("theirs.trigrams")).alias("shorter"),
         F.when(ours["grams"] != theirs["grams"], 1.0).otherwise(0.0).alias("other_pack"),
         F.least(gap, F.lit(1.0)).alias("price_gap"),
-        (F.col("label") == F.col("product_id")).cast("double").alias("is_match"),
+        (theirs["label"] == F.col("product_id")).cast("double").alias("is_match"),
+    )
+
+
+def _candidates(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """The pairs of ``listing_id`` and ``product_id`` that are worth scoring, :func:`_compared`.
+
+    Of the best worded products of a level, these are the first and the nearest in price. Listings
+    that differ only in rare words, such as brands, share one search by their common ones.
+    """
+    level = F.floor(F.log(_PRICE_STEP, F.col("price"))).alias("level")
+    facets = ["trigrams", "grams", "price"]
+    label = F.when(F.col("split") == "train", F.col("label_product_id")).alias("label")
+    theirs = listings.select("listing_id", F.struct(*facets, label).alias("theirs"))
+    asked = _with_pack_as_word(_in_catalogue_words(listings, products))
+    asked = materialize(asked.select("listing_id", "words", level), "corrected")
+    offered = _with_pack_as_word(products).select(
+        "product_id", "words", "price", level, F.struct(facets).alias("ours")
+    )
+    asked, offered = with_families(
+        asked.join(theirs, "listing_id"), "listing_id", offered, "product_id"
     )
+    by_rare_word = sharing_rare_words(asked.drop("level"), offered, MIN_SIMILARITY)
+    found = _compared(by_rare_word).union(_compared(_by_family(asked, offered)))
+
+    def leads_by(*order: str) -> Column:
+        in_level = Window.partitionBy("listing_id", "level")
+        return F.row_number().over(in_level.orderBy(F.desc("similarity"), *order)) == 1
+
+    chosen = leads_by("product_id") | leads_by("distance", "product_id")
+    ranked = found.repartition("listing_id").withColumn("chosen", chosen)
+    return ranked.where("chosen").drop("chosen", "level", "similarity", "distance").distinct()
+
+
+def _features(pairs: DataFrame) -> DataFrame:
+    """Describe each pair by :data:`FEATURES`, all between 0 and 1, and label the training pairs.
+
+    ``overlap`` is the share of the shorter text's trigrams that the other has too, so it forgives
+    typos and added or dropped words. ``best_wording`` marks the candidates that share the most.
+    """
+    shared = F.col("shared")
+    most_shared = F.max(shared).over(Window.partitionBy("listing_id"))
     wording = {
         "overlap": shared / F.col("shorter"),
         "best_wording": (shared == most_shared).cast("double"),
     }
-    return compared.withColumns(wording).select(*_PAIR, *FEATURES, "is_match")
+    return pairs.withColumns(wording).select(*_PAIR, *FEATURES, "is_match")
 
 
 def fit(features: DataFrame, forgone: float) -> MatchModel:
@@ -250,8 +305,7 @@ def learned_product_match(
         listings=_describe(labelled, "title", pack_grams(F.col("title"))),
         products=_describe(price_list, "name", F.col("pack_grams")),
     )
-    pairs = _candidates(listings, products)
-    features = materialize(_features(pairs, listings, products), "features")
+    features = materialize(_features(_candidates(listings, products)), "features")
 
     model = fit(features, forgone)
     plausible = features.where(F.col("overlap") >= model.min_overlap)

@@ -22,6 +22,12 @@ COMMON_WORD_PAIRS = 10_000
 # Where fewer words link too many pairs, long sets are joined on up to this many.
 MAX_KEY_WORDS = 4
 
+# A word is rare when it links no more than this many pairs for each set that has it.
+RARE_PAIRS_PER_SET = 100
+
+# No word holds a space, so one marks the stand-ins for rare words.
+_STAND_IN = " "
+
 
 def _jaccard_at_least(pairs: DataFrame, shared: Column, total: Column, t: Fraction) -> DataFrame:
     """Add ``similarity`` from the overlap and the summed sizes, testing it in whole numbers."""
@@ -37,9 +43,14 @@ def _with_subsets(sets: DataFrame, t: Fraction) -> DataFrame:
         for size in range(1, SHORT_SET + 1)
     ]
     chosen = [F.when(F.getbit("_mask", F.lit(i)) == 1, F.get("words", i)) for i in range(SHORT_SET)]
+    stand_ins = sum(
+        F.when(F.get("words", i).contains(_STAND_IN), 1 << i).otherwise(0) for i in range(SHORT_SET)
+    )
     return (
         sets.where(F.size("words").between(1, SHORT_SET))
+        .withColumn("_stand_ins", stand_ins)
         .withColumn("_mask", F.explode(F.get(integer_table(masks), F.size("words") - 1)))
+        .where(F.col("_mask").bitwiseAND(F.col("_stand_ins")) == 0)
         .withColumn("_subset", F.concat_ws(" ", *chosen))
     )
 
@@ -217,3 +228,52 @@ def most_similar(
     short = _short_matches(asked, offered, variant, label, t).select(columns)
     long = _long_matches(asked, offered, variant, label, t).select(columns)
     return keep_first(short.unionByName(long), ["words", *variant], F.desc("similarity"), label)
+
+
+def with_families(
+    queries: DataFrame, query_id: str, targets: DataFrame, target_id: str
+) -> list[DataFrame]:
+    """Add to both sides each set's ``rare`` words, and its ``family``: the set without them.
+
+    Stand-ins that match nothing on the other side keep a family at the size of its sets. So sets
+    that share no rare word are exactly as similar as their families, which are far fewer. Those
+    that do share one are more similar, and :func:`sharing_rare_words` lists them.
+    """
+    sides = queries.select("words", F.lit(True).alias("is_query")).union(
+        targets.select("words", F.lit(False))
+    )
+    pairs = F.count_if("is_query").cast("double") * F.count_if(~F.col("is_query"))
+    uses = sides.select("is_query", F.explode("words").alias("word")).groupBy("word")
+    judged = uses.agg((pairs > RARE_PAIRS_PER_SET * F.count("*")).alias("is_common"))
+    common = materialize(judged.where("is_common").select("word"), "common-words")
+
+    def split(sets: DataFrame, key: str, side: str) -> DataFrame:
+        tokens = sets.select(key, F.explode("words").alias("word"))
+        found = lookup(tokens, common, ["word"], "left_semi")
+        kept = found.groupBy(key).agg(F.collect_set("word").alias("_common"))
+        rare = F.coalesce(F.array_except("words", "_common"), "words")
+        stand_ins = F.transform("rare", lambda _, n: F.concat(F.lit(side + _STAND_IN), n))
+        family = F.sort_array(F.concat(F.array_except("words", "rare"), stand_ins))
+        joined = lookup(sets, kept, [key], may_be_hot=False)
+        return joined.withColumn("rare", rare).withColumn("family", family).drop("_common")
+
+    return materialize_all(
+        queries=split(queries, query_id, "q"), targets=split(targets, target_id, "t")
+    )
+
+
+def sharing_rare_words(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of :func:`with_families` that share a rare word and reach ``threshold``.
+
+    Returns their ``similarity`` and the other columns of both sides, whose names must differ.
+    """
+    asked, offered = (
+        side.drop("family").withColumn("_word", F.explode("rare")) for side in (queries, targets)
+    )
+    offered = offered.withColumnRenamed("words", "_other").drop("rare")
+    shared = F.size(F.array_intersect("words", "_other"))
+    total = F.size("words") + F.size("_other")
+    pairs = asked.join(shuffled(offered), "_word")
+    similar = _jaccard_at_least(pairs, shared, total, Fraction(str(threshold)))
+    once = similar.where(F.col("_word") == F.array_min(F.array_intersect("rare", "_other")))
+    return once.drop("_word", "words", "_other", "rare")
