@@ -148,3 +148,9 @@ def test_only_a_changed_value_at_the_end_of_a_day_opens_a_version(spark):
         ("2024-03-01", "2024-04-01", 12, False),
         ("2024-04-01", None, 10, True),
     ]
+
+
+def test_rows_are_gathered_before_any_sort_unless_a_key_is_hot(skewed):
+    plan = final_plan(keep_first(joins.gathered(skewed, ["id"]), ["id"], "key"))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.partition("Exchange")[2]
+    assert joins.gathered(skewed, ["key"]) is skewed

@@ -75,3 +75,15 @@ def test_unnumbered_files_count_in_the_order_of_their_names(run, tmp_path):
     (tmp_path / "sales_order.csv/day 2.csv").write_text(later)
     orders = rows(run().outputs["orders_enriched"], "row_no pk_sales_order currency_rate")
     assert [order[1:] for order in orders] == [("o1", "0.0025"), ("o2", "1"), ("o3", "1")]
+
+
+def test_compressed_outputs_hold_the_same_rows(spark, tmp_path):
+    (tmp_path / "sales_order.csv").write_text(ORDERS)
+    (tmp_path / "sales_order_item.csv").write_text(LINES)
+    places = (landed(spark, table, "") for table in ("gazetteer", "geocoder_replies"))
+    out = tmp_path / "out"
+    result = run_sales_batch(spark, str(tmp_path), str(out), PostalDirectory(*places), "gzip")
+    assert {file.suffix for file in out.glob("*/part-*")} == {".gz"}
+    codes = rows(result.outputs["orders_enriched"], "postal_code")
+    assert codes == [("9437.0",), ('ring "B"\ntwice',)]
+    assert ("items_clean", 3, "31.0000") in rows(result.control_totals())

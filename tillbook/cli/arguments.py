@@ -74,7 +74,9 @@ def build_parser() -> ArgumentParser:
     _add_result_options(sub)
 
     exports = "holds sales_order.csv and sales_order_item.csv"
-    _add_use(command(commands.sales_batch, input=exports, data=_DATA, output="for the six tables"))
+    sub = command(commands.sales_batch, input=exports, data=_DATA, output="for the six tables")
+    sub.add_argument("--compression", choices=["none", "gzip"], default="none", help="of outputs")
+    _add_use(sub)
 
     sub = command(commands.geocode, data=_DATA, store=_STORE)
     sub.add_argument("geocoder", type=pkgutil.resolve_name, help="a function, as module:name")

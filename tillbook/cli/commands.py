@@ -121,7 +121,8 @@ def list_obsolete(spark: SparkSession, args: Namespace) -> None:
 
 def sales_batch(spark: SparkSession, args: Namespace) -> None:
     """Turn the two CSV exports into six CSV result tables."""
-    result = run_sales_batch(spark, args.input, args.output, Tables(spark, args).directory())
+    directory = Tables(spark, args).directory()
+    result = run_sales_batch(spark, args.input, args.output, directory, args.compression)
     result.control_totals().show()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.money import or_zero
 from tillbook.operators import cleaning, geography, margins, order_value, quality
 from tillbook.operators.geography import LOOKUP_KEY, PLACE, PostalDirectory
+from tillbook.operators.joins import gathered
 from tillbook.session import concurrently
 from tillbook.sources.csv import read_csv, read_numbered_csv, write_csv
 from tillbook.sources.schemas import LANDED, MissingColumnError
@@ -62,20 +63,21 @@ def _read_export(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
         return read_numbered_csv(spark, path, needed[1:], "row_no")
 
 
-def _export(df: DataFrame, path: str) -> DataFrame:
-    write_csv(df, path)
+def _export(df: DataFrame, path: str, compression: str) -> DataFrame:
+    write_csv(df, path, compression=compression)
     return read_csv(df.sparkSession, path, df.schema)
 
 
 def _outputs(orders: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     looked_up = orders.where(F.isnotnull("source"))
+    sold = gathered(lines, ["fk_item", "fk_sales_order"])
     return {
         "orders_enriched": orders,
         "items_clean": lines,
         "geo_lookup_cache": looked_up.select(*LOOKUP_KEY, *PLACE, "source").distinct(),
-        "monthly_margin": margins.by_product_and_month(margins.monthly_margin_detail(lines)),
+        "monthly_margin": margins.by_product_and_month(margins.monthly_margin_detail(sold)),
         "aov_by_city": order_value.by_aov(order_value.aov_all_orders(orders, lines)),
-        "top_products": margins.by_impact(margins.product_impact(lines)),
+        "top_products": margins.by_impact(margins.product_impact(sold)),
     }
 
 
@@ -94,28 +96,37 @@ def _report_counts(
 
 
 def run_sales_batch(
-    spark: SparkSession, input_dir: str, output_dir: str, directory: PostalDirectory
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    directory: PostalDirectory,
+    compression: str = "none",
 ) -> BatchResult:
     """Clean, convert, geocode and summarise the exports in ``input_dir``.
 
     ``sales_order.csv`` and ``sales_order_item.csv`` may each be a file or a folder of files.
     Every output is a folder in ``output_dir`` and is replaced as a whole, so running again, after
-    a stop or not, appends nothing.
+    a stop or not, appends nothing. Exports may be compressed, and ``compression``, such as
+    ``"gzip"``, does the same for the outputs.
     """
     order_export = _read_export(spark, input_dir, "sales_order")
     line_export = _read_export(spark, input_dir, "sales_order_item")
     with closing(Workspace(spark)) as workspace:
         # CSV is parsed once. All later steps read Parquet, which can be split and read by column.
         raw_orders, raw_lines = workspace.materialize_all(orders=order_export, lines=line_export)
-        first_orders = cleaning.first_orders(raw_orders)
+        first_orders = cleaning.first_orders(gathered(raw_orders, ["pk_sales_order"]))
+        by_key = gathered(raw_lines, ["pk_sales_order_item"])
         orders, lines = workspace.materialize_all(
             enriched=geography.enrich_orders(first_orders, directory.places()),
-            priced=cleaning.priced_first_lines(raw_lines, first_orders),
+            priced=cleaning.priced_first_lines(by_key, first_orders, probe=raw_lines),
         )
         tables = _outputs(orders, cleaning.having_product(lines))
         counts, *exported = concurrently(
             spark,
             partial(_report_counts, raw_orders, raw_lines, orders, lines),
-            *(partial(_export, df, f"{output_dir}/{name}") for name, df in tables.items()),
+            *(
+                partial(_export, df, f"{output_dir}/{name}", compression)
+                for name, df in tables.items()
+            ),
         )
     return BatchResult(dict(zip(tables, exported)), counts)

@@ -84,12 +84,16 @@ def price_lines(lines: DataFrame, orders: DataFrame, probe: DataFrame | None = N
     return priced.select(*(name for name in priced.columns if name != "month"), "month")
 
 
-def priced_first_lines(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
+def priced_first_lines(
+    raw_lines: DataFrame, orders: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
     """One line per key, priced by the deduplicated ``orders``, whether or not it has a product.
 
     Once these are stored, repeats and lines without a product can be counted without a shuffle.
+    Huge orders are looked for in ``probe``, by default in ``raw_lines``.
     """
-    return price_lines(_read_numbers(first_lines(raw_lines)), type_orders(orders), probe=raw_lines)
+    lines = _read_numbers(first_lines(raw_lines))
+    return price_lines(lines, type_orders(orders), probe=raw_lines if probe is None else probe)
 
 
 def clean_lines(raw_lines: DataFrame, raw_orders: DataFrame) -> DataFrame:

@@ -60,6 +60,16 @@ def _hot_hashes(rows: DataFrame, on: Sequence[str], one_in: int) -> list[int]:
     return [key for key, count in counts.items() if count * one_in >= total]
 
 
+def gathered(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together, ahead of a step by a key that seldom repeats.
+
+    Spark would first sort or aggregate each whole input partition, which spills and saves next to
+    nothing. Hot keys are looked for at once, and with one the rows are left to be reduced first.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows if _hot_hashes(rows, on, max(partitions, HOT_ONE_IN)) else rows.repartition(*on)
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -32,11 +32,18 @@ _READ_OPTIONS = {
 
 
 def write_csv(
-    df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite"
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    mode: str = "overwrite",
+    compression: str = "none",
+    rows_per_file: int | None = None,
 ) -> None:
     """Write ``df`` as a folder of headered CSV files, by default replacing the old table."""
     writer = df.write.options(partitionOverwriteMode="static", **_WRITE_OPTIONS)
-    writer.save(path, format="csv", mode=mode, partitionBy=partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.save(path, format="csv", mode=mode, partitionBy=partition_by, compression=compression)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:

@@ -14,6 +14,9 @@ from tillbook.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Spark's default, Snappy, leaves ids and digits at nearly their full size.
+PARQUET_CODEC = "zstd"
+
 
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
@@ -53,7 +56,7 @@ class Workspace:
         later step read only its own columns and tells the planner the true size.
         """
         path = f"{self._path}/{label}-{uuid4().hex[:8]}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=PARQUET_CODEC)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def materialize_all(self, **labelled: DataFrame) -> list[DataFrame]:
