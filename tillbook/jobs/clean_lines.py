@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.jobs.keyed_table import KeyedTable
 from tillbook.operators import cleaning, margins
 from tillbook.operators.dedup import keep_first
-from tillbook.operators.joins import having_key, lacking_key, lookup
+from tillbook.operators.joins import gathered, having_key, lacking_key, lookup, narrow_to
 from tillbook.session import concurrently
 from tillbook.sources.store import Draft, partitions_of, updating
 
@@ -32,14 +32,21 @@ def _first_so_far(draft: Draft, table: KeyedTable, rows: DataFrame) -> DataFrame
     These are nearly always new keys. The rest have ``displaces`` set: they were delivered after a
     row that follows them in the export.
     """
-    firsts = keep_first(rows, [table.key], "row_no")
+    key = table.key
     if table.name not in draft:
+        firsts = keep_first(gathered(rows, [key]), [key], "row_no")
         return draft.materialize(firsts.withColumn("displaces", F.lit(False)), table.name)
-    stored = table.near(draft, rows).groupBy(table.key).agg(F.min("row_no").alias("was"))
+    # A null-safe join would shuffle the rows again. One on these two columns finds them in place.
+    never_null = {key: F.coalesce(key, F.lit("")), "keyless": F.isnull(key)}
+    on = list(never_null)
+    firsts = keep_first(gathered(rows.withColumns(never_null), on), on, "row_no")
+    near = table.near(draft, rows).withColumns(never_null).repartition(*on)
+    stored = near.groupBy(on).agg(F.min("row_no").alias("was"))
     winners = (
-        lookup(firsts, stored, [table.key], null_safe=True)
+        lookup(firsts, stored, on, may_be_hot=False)
         .where(F.isnull("was") | (F.col("row_no") < F.col("was")))
-        .select(*firsts.columns, F.isnotnull("was").alias("displaces"))
+        .withColumn(key, F.when(~F.col("keyless"), F.col(key)))
+        .select(*rows.columns, F.isnotnull("was").alias("displaces"))
     )
     return draft.materialize(winners, table.name)
 
@@ -51,7 +58,7 @@ def _take_orders(draft: Draft, raw_orders: DataFrame) -> DataFrame:
 
 
 def _take_lines(draft: Draft, raw_lines: DataFrame) -> DataFrame:
-    lines = _first_so_far(draft, _LINE_KEYS, raw_lines)
+    lines = _first_so_far(draft, _LINE_KEYS, raw_lines.drop("loaded_on"))
     _LINE_KEYS.append(draft, lines.select(_LINE_KEY, "row_no", "fk_sales_order"))
     return lines
 
@@ -80,17 +87,22 @@ def _outdated_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFr
 
 def _price(draft: Draft, lines: DataFrame) -> DataFrame:
     """Price typed lines at the stored terms of their orders."""
-    return cleaning.price_lines(lines, cleaning.first_orders(_terms_of(draft, lines)))
+    wanted = lines.select(F.col("fk_sales_order").alias(_ORDER_KEY))
+    terms = narrow_to(_ORDER_TERMS.near(draft, wanted), wanted, _ORDER_KEY)
+    return cleaning.price_lines(lines, cleaning.first_orders(terms.repartition(_ORDER_KEY)))
 
 
 def _store_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> set[str | None]:
     """Price the new lines and the outdated ones, and return the months whose content changed."""
     new = cleaning.type_lines(lines)
     if ITEMS_CLEAN in draft:
-        outdated = draft.materialize(_outdated_lines(draft, orders, lines), "outdated-lines")
+        outdated = _outdated_lines(draft, orders, lines).select(*new.columns, "month")
+        outdated = draft.materialize(outdated, "outdated-lines")
         vacated = partitions_of(outdated, "month")
         staying = lacking_key(draft.read(ITEMS_CLEAN, vacated), outdated, ["row_no"])
-        returning = lacking_key(outdated, lines.where("displaces"), [_LINE_KEY])
+        returning, displacing = outdated, lines.where("displaces")
+        if not displacing.isEmpty():
+            returning = lacking_key(outdated, displacing, [_LINE_KEY])
         rows = _price(draft, new.unionByName(returning.select(new.columns))).unionByName(staying)
     else:
         vacated, rows = [], cleaning.price_lines(new, _ORDER_TERMS.read(draft))

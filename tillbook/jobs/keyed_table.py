@@ -84,7 +84,9 @@ class KeyedTable:
         return bucketing.bucket_of(F.col(self.key))
 
     def _laid_out(self, store: Store, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket(store)).hint("rebalance", _BUCKET)
+        """Writing sorts by bucket anyway, and keys in order take a fraction of the space."""
+        bucketed = rows.withColumn(_BUCKET, self._bucket(store)).hint("rebalance", _BUCKET)
+        return bucketed.sortWithinPartitions(_BUCKET, self.key)
 
     def _rewrite(
         self, draft: Draft, buckets: list[int], keys: DataFrame, rows: DataFrame

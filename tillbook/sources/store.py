@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.sources import files
-from tillbook.sources.scratch import Workspace
+from tillbook.sources.scratch import PARQUET_CODEC, Workspace
 
 log = logging.getLogger(__name__)
 
@@ -202,7 +202,7 @@ class Draft(Store):
     ) -> _Writes:
         write = f"{self.version + 1}_{uuid4().hex[:8]}{_SEALED if sealed else ''}"
         folder = f"{self.root}/{name}/write={write}"
-        df.write.parquet(folder, partitionBy=partition_by)
+        df.write.parquet(folder, partitionBy=partition_by, compression=PARQUET_CODEC)
         written = [_NULL_PARTITION]
         if partition_by:
             written = [part.partition("=")[2] for part in self._parts(folder)]
