@@ -57,3 +57,13 @@ def test_arriving_lines_and_stored_keys_are_shuffled_once_each(spark, store_dir)
     assert plan_of(plans, "/line_keys-").count("Exchange") == 2
     files = [pq.read_metadata(file) for file in Path(store_dir).rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_one_shuffle_finds_the_lines_that_a_stream_has_not_seen(spark, store_dir):
+    with written_plans(spark) as plans, updating(spark, store_dir) as draft:
+        seen = lines(spark, (1, None), (2, "a")).select("pk_sales_order_item")
+        sales._LINE_KEYS.append(draft, seen)
+        batch = lines(spark, (3, None), (6, "b"), (5, "a"), (4, "b"))
+        new = draft.materialize(sales._first_unseen(draft, sales._LINE_KEYS, batch), "unseen")
+        assert rows(new, "row_no") == [(4,)]
+    assert plan_of(plans, "/unseen-").count("Exchange") == 1
