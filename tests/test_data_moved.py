@@ -67,3 +67,12 @@ def test_one_shuffle_finds_the_lines_that_a_stream_has_not_seen(spark, store_dir
         new = draft.materialize(sales._first_unseen(draft, sales._LINE_KEYS, batch), "unseen")
         assert rows(new, "row_no") == [(4,)]
     assert plan_of(plans, "/unseen-").count("Exchange") == 1
+
+
+def test_a_refresh_stores_lines_and_margins_without_a_shuffle_by_month(spark, store_dir):
+    with written_plans(spark) as plans:
+        new = lines(spark, (1, "a"), (2, "b"))
+        report = clean_lines.refresh_monthly_margin(one_order(spark), new, store_dir)
+    assert rows(report, "month total_revenue_eur") == [("2025-01", "20.0000")]
+    for table in (clean_lines.ITEMS_CLEAN, clean_lines.MONTHLY_MARGIN):
+        assert "hashpartitioning(month" not in plan_of(plans, f"/{table}/write=")

@@ -106,7 +106,7 @@ def _store_lines(draft: Draft, orders: DataFrame, lines: DataFrame) -> set[str |
         rows = _price(draft, new.unionByName(returning.select(new.columns))).unionByName(staying)
     else:
         vacated, rows = [], cleaning.price_lines(new, _ORDER_TERMS.read(draft))
-    return draft.append(ITEMS_CLEAN, rows.hint("rebalance", "month"), "month", replacing=vacated)
+    return draft.append(ITEMS_CLEAN, rows, "month", replacing=vacated)
 
 
 def merge_clean_lines(draft: Draft, raw_orders: DataFrame, raw_lines: DataFrame) -> set[str | None]:
@@ -130,5 +130,5 @@ def refresh_monthly_margin(
     with updating(raw_lines.sparkSession, store_dir) as draft:
         months = merge_clean_lines(draft, raw_orders, raw_lines)
         report = margins.monthly_margin(draft.read(ITEMS_CLEAN, months))
-        draft.append(MONTHLY_MARGIN, report.hint("rebalance", "month"), "month", replacing=months)
+        draft.append(MONTHLY_MARGIN, report, "month", replacing=months)
         return draft.read(MONTHLY_MARGIN)
