@@ -76,3 +76,21 @@ def test_a_refresh_stores_lines_and_margins_without_a_shuffle_by_month(spark, st
     assert rows(report, "month total_revenue_eur") == [("2025-01", "20.0000")]
     for table in (clean_lines.ITEMS_CLEAN, clean_lines.MONTHLY_MARGIN):
         assert "hashpartitioning(month" not in plan_of(plans, f"/{table}/write=")
+
+
+def test_order_values_read_no_costs_and_count_no_line_without_a_product(spark, tmp_path, store_dir):
+    place = landed(spark, "gazetteer", "country_code postal_code place_name", ("HU", "111", "Eger"))
+    directory = PostalDirectory(place, landed(spark, "geocoder_replies", ""))
+    orders = enrich_orders(one_order(spark), directory.places())
+    delivery = lines(spark, (1, "a"), product=None).union(lines(spark, (2, "a"), (3, "b")))
+    delivery.write.parquet(f"{tmp_path}/inbox/sales_order_item")
+    carried, first_unseen = set(), sales._first_unseen
+
+    def recording(draft, table, batch):
+        carried.update(rows(batch, "fk_item product_cost_eur"))
+        return first_unseen(draft, table, batch)
+
+    with mock.patch.object(sales, "_first_unseen", recording):
+        sales.keep_aov_by_city(spark, f"{tmp_path}/inbox", store_dir, orders).awaitTermination()
+    assert rows(Store(spark, store_dir).read(sales.AOV_BY_CITY), "city aov") == [("Eger", "10.00")]
+    assert carried == {(None, "0"), ("", "0")}
