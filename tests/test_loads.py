@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    final_plan,
+    frame,
     landed,
     opened_partitions,
     partitions_scanned,
@@ -16,7 +18,7 @@ from tests.support import (
 )
 from tillbook.jobs import clean_lines, orders, staging
 from tillbook.operators.cleaning import LINE_IDS
-from tillbook.operators.load_audits import estimate_load_growth
+from tillbook.operators.load_audits import estimate_load_growth, row_counts
 from tillbook.plans import loads
 from tillbook.sources.parquet import LoadMode, read_landed
 from tillbook.sources.store import Store
@@ -146,3 +148,11 @@ def test_an_earlier_row_that_comes_late_displaces_a_line_from_its_month_alone(sp
         ("2025-04", "17.0000"),
     ]
     assert opened[clean_lines.ITEMS_CLEAN] == {"2025-02", "2025-04"}
+
+
+def test_distinct_rows_are_counted_exactly_without_an_entry_for_each(spark):
+    numbers = [*range(-130, 130), 0, 63, -1, 2**63 - 1, -(2**63), None]
+    values = [*(("full", number) for number in numbers), ("empty", None)]
+    counts = row_counts(frame(spark, "name string, row_no long", *values), ["name"])
+    assert rows(counts) == [("empty", 1, 0), ("full", 266, 262)]
+    assert "count(distinct" not in final_plan(counts)

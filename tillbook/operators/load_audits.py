@@ -107,3 +107,17 @@ def missed_by_high_water_mark(order_versions: DataFrame) -> DataFrame:
             F.min(F.when(missed, F.col("updated_at"))).alias("oldest_missed"),
         )
     )
+
+
+def row_counts(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Each group's ``row_count``, and its exact number of ``distinct_rows`` by ``row_no``.
+
+    A number is one bit in a word that it shares with its 63 neighbours, so tasks hold and shuffle
+    an entry per word where they would need one per row.
+    """
+    bit = F.expr("shiftleft(1L, int(row_no & 63))")
+    words = rows.groupBy(*by, F.shiftright("row_no", 6)).agg(
+        F.count("*").alias("rows"), F.bit_or(bit).alias("bits")
+    )
+    distinct = F.zeroifnull(F.sum(F.bit_count("bits")))
+    return words.groupBy(by).agg(F.sum("rows").alias("row_count"), distinct.alias("distinct_rows"))

@@ -30,11 +30,8 @@ def staging_replace_load(
         return stored.withColumn("load_mode", F.lit(mode.value))
 
     tables = concurrently(spark, *(partial(load_twice, mode) for mode in LoadMode))
-    return (
-        reduce(DataFrame.unionByName, tables)
-        .groupBy("load_mode", "load_month")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("row_no").alias("distinct_rows"))
-    )
+    stored = reduce(DataFrame.unionByName, tables)
+    return load_audits.row_counts(stored, ["load_mode", "load_month"])
 
 
 def orders_incremental_load(
